@@ -1,0 +1,202 @@
+"""The array arithmetic that tasks apply to one Arrow batch of vectors.
+
+Multiplying sparse vectors by a matrix has no built-in Spark function; as a join it would shuffle
+every recipe once per class. This module imports nothing from the library and is sent to the
+executors by value, so they need only numpy and pyarrow.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Naive Bayes scores this close to the best one tie with it, and the lowest label wins.
+TIE_TOLERANCE = 1e-9
+
+# Smaller probabilities are reported as 0.
+SMALLEST_PROBABILITY = 1e-12
+
+# A bucket of a model variant has the key ``variant * VARIANT_STRIDE + bucket``.
+VARIANT_STRIDE = 2**32
+
+
+class Entries(NamedTuple):
+    """A sparse matrix: the row, column and value of each entry that is not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a vector of one weight per column."""
+        return np.bincount(self.rows, weights[self.columns] * self.values, self.height)
+
+    def transposed_dot(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """A vector of one weight per row times the matrix."""
+        return np.bincount(self.columns, weights[self.rows] * self.values, width)
+
+
+def entries_of(buckets: pa.ListArray, tf: pa.ListArray) -> Entries:
+    """The matrix that has a batch's vectors as its rows."""
+    rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
+    columns = buckets.flatten().to_numpy().astype(np.int64)
+    return Entries(rows, columns, tf.flatten().to_numpy(), len(buckets))
+
+
+class BucketRows(NamedTuple):
+    """Some buckets' training counts, in key order. ``counts`` has one column per class."""
+
+    keys: np.ndarray
+    doc_freq: np.ndarray
+    counts: np.ndarray
+
+
+def bucket_rows_of(rows: pa.StructArray, num_classes: int) -> BucketRows:
+    """Sort structs of ``key``, ``doc_freq`` and ``counts`` into arrays."""
+    keys = rows.field("key").to_numpy()
+    counts = rows.field("counts").flatten().to_numpy().reshape(len(rows), num_classes)
+    order = np.argsort(keys)
+    return BucketRows(keys[order], rows.field("doc_freq").to_numpy()[order], counts[order])
+
+
+class ClassSums(NamedTuple):
+    """What Naive Bayes needs besides the buckets. ``sizes`` and ``totals`` are variant by class."""
+
+    num_features: np.ndarray
+    sizes: np.ndarray
+    totals: np.ndarray
+    weights: np.ndarray
+
+    def log_priors(self, smoothing: float) -> np.ndarray:
+        """The smoothed log share of each class; minus infinity if it has no training recipes."""
+        mass = np.where(self.sizes > 0, self.sizes * self.weights + smoothing, 0.0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.log(mass / mass.sum(axis=1, keepdims=True))
+
+    def log_normalizers(self, smoothing: float) -> np.ndarray:
+        """The log of the divisor that makes each class's likelihoods sum to 1."""
+        return np.log(self.totals * self.weights + self.num_features[:, None] * smoothing)
+
+
+def idf_of(keys: np.ndarray, doc_freq: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of each key, given the class sizes of all variants."""
+    return np.log((sizes.sum(axis=1)[keys // VARIANT_STRIDE] + 1) / (doc_freq + 1))
+
+
+def naive_bayes_scores(
+    batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothings: Sequence[float]
+) -> Iterator[np.ndarray]:
+    """For each smoothing value, the class-by-recipe scores of a batch.
+
+    A bucket's counts come from ``head``, or from the ``tail`` rows that the recipes carry. A bucket
+    that is in neither was not used in training.
+    """
+    num_classes = len(sums.weights)
+    variants = batch.field("variant").to_numpy().astype(np.int64)
+    entries = entries_of(batch.field("buckets"), batch.field("tf"))
+    keys, columns = np.unique(
+        variants[entries.rows] * VARIANT_STRIDE + entries.columns, return_inverse=True
+    )
+
+    sources = [head]
+    if "tail" in batch.type.names:
+        sources.append(bucket_rows_of(batch.field("tail").flatten(), num_classes))
+    doc_freq, counts = np.zeros(len(keys)), np.zeros((len(keys), num_classes))
+    for source in sources:
+        start = np.searchsorted(source.keys, keys)
+        found = np.searchsorted(source.keys, keys, side="right") > start
+        doc_freq[found] = source.doc_freq[start[found]]
+        counts[found] = source.counts[start[found]]
+
+    idf = idf_of(keys, doc_freq, sums.sizes)
+    features = entries._replace(columns=columns, values=entries.values * idf[columns])
+    lengths = features.dot(np.ones(len(keys)))
+    feature_sums = np.ascontiguousarray((counts * sums.weights).T) * idf
+    for smoothing in smoothings:
+        evidence = np.array([features.dot(np.log(row + smoothing)) for row in feature_sums])
+        normalizers = sums.log_normalizers(smoothing).T[:, variants]
+        yield sums.log_priors(smoothing).T[:, variants] + (evidence - normalizers * lengths)
+
+
+def winners(scores: np.ndarray, tolerance: float = 0.0) -> pa.StructArray:
+    """Each recipe's lowest ``label`` within ``tolerance`` of its best score, and that ``score``."""
+    labels = (scores >= scores.max(axis=0) - tolerance).argmax(axis=0)
+    best = scores[labels, np.arange(len(labels))]
+    return pa.StructArray.from_arrays([labels.astype(np.int32), best], ["label", "score"])
+
+
+def candidates(scores: np.ndarray) -> list[pa.StructArray]:
+    """For each class, every recipe's ``score`` and the ``probability`` that follows from it."""
+    odds = np.exp(scores - scores.max(axis=0))
+    probabilities = odds / odds.sum(axis=0)
+    probabilities[probabilities < SMALLEST_PROBABILITY] = 0.0
+    return [
+        pa.StructArray.from_arrays(list(pair), ["score", "probability"])
+        for pair in zip(scores, probabilities, strict=True)
+    ]
+
+
+def zip_to_lists(columns: Sequence[pa.Array]) -> pa.ListArray:
+    """One list per row, holding that row's value from each column."""
+    width, height = len(columns), len(columns[0])
+    row_by_row = np.arange(width * height).reshape(width, height).T.ravel()
+    offsets = np.arange(height + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(row_by_row))
+
+
+def design_matrix(buckets: pa.ListArray, tf: pa.ListArray, used_buckets: np.ndarray) -> Entries:
+    """A batch's vectors with one column for each of the ascending ``used_buckets``, and no others."""
+    entries = entries_of(buckets, tf)
+    positions = np.searchsorted(used_buckets, entries.columns)
+    used = np.append(used_buckets, -1)[positions] == entries.columns
+    return Entries(entries.rows[used], positions[used], entries.values[used], entries.height)
+
+
+def margins(matrix: Entries, coefficients: np.ndarray) -> np.ndarray:
+    """Each row's margin. The coefficients are one weight per column, then the intercept."""
+    return matrix.dot(coefficients) + coefficients[-1]
+
+
+def violation_sums(
+    batch: pa.RecordBatch,
+    used_buckets: np.ndarray,
+    problems: Sequence[tuple[int, int]],
+    coefficients: np.ndarray,
+) -> np.ndarray:
+    """Add up the recipes that are inside the margin, for each (held-out fold, target label).
+
+    A row of the result has their signed term counts by column, their signed number and their
+    number. These whole numbers determine the hinge loss and its gradient, and their total does not
+    depend on the order in which batches are added.
+    """
+    matrix = design_matrix(batch["buckets"], batch["tf"], used_buckets)
+    labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
+    sums = np.empty((len(problems), len(used_buckets) + 2), dtype=np.int64)
+    for row, (held_out, target), weights in zip(sums, problems, coefficients, strict=True):
+        signs = np.where(labels == target, 1.0, -1.0)
+        inside = (signs * margins(matrix, weights) < 1) & (folds != held_out)
+        pulls = signs * inside
+        row[:-2] = matrix.transposed_dot(pulls, len(used_buckets))
+        row[-2:] = pulls.sum(), inside.sum()
+    return sums
+
+
+def pack(values: np.ndarray) -> pa.RecordBatch:
+    """An array of whole numbers as one row with one binary column, ``sums``."""
+    return pa.record_batch({"sums": [values.tobytes()]})
+
+
+def add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of packed arrays, packed; nothing if there are none."""
+    arrays = (np.frombuffer(cell.as_buffer(), np.int64) for rows in batches for cell in rows["sums"])
+    first = next(arrays, None)
+    if first is not None:
+        yield pack(sum(arrays, first))

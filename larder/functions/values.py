@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,15 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """Python values as an array of a Spark type; dictionaries become structs.
+
+    Spark folds the one JSON literal into a constant. That is much quicker to build than a literal
+    for each element, and keeps its type when there are no elements.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def numbered_columns(array: Column | str, width: int) -> list[Column]:
     """The first ``width`` elements of an array as columns ``_1``, ``_2``...; null past its end."""
     return [F.get(array, index).alias(f"_{index + 1}") for index in range(width)]

@@ -8,7 +8,7 @@ executors by value, so they need only numpy and pyarrow.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,9 @@ SMALLEST_PROBABILITY = 1e-12
 # A bucket of a model variant has the key ``variant * VARIANT_STRIDE + bucket``.
 VARIANT_STRIDE = 2**32
 
+# The schema of a row that carries one array from task to task.
+PACKED = "sums binary"
+
 
 class Entries(NamedTuple):
     """A sparse matrix: the row, column and value of each entry that is not zero."""
@@ -168,7 +171,7 @@ def margins(matrix: Entries, coefficients: np.ndarray) -> np.ndarray:
 def violation_sums(
     batch: pa.RecordBatch,
     used_buckets: np.ndarray,
-    problems: Sequence[tuple[int, int]],
+    classifiers: Sequence[tuple[int, int]],
     coefficients: np.ndarray,
 ) -> np.ndarray:
     """Add up the recipes that are inside the margin, for each (held-out fold, target label).
@@ -179,8 +182,8 @@ def violation_sums(
     """
     matrix = design_matrix(batch["buckets"], batch["tf"], used_buckets)
     labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-    sums = np.empty((len(problems), len(used_buckets) + 2), dtype=np.int64)
-    for row, (held_out, target), weights in zip(sums, problems, coefficients, strict=True):
+    sums = np.empty((len(classifiers), len(used_buckets) + 2), dtype=np.int64)
+    for row, (held_out, target), weights in zip(sums, classifiers, coefficients, strict=True):
         signs = np.where(labels == target, 1.0, -1.0)
         inside = (signs * margins(matrix, weights) < 1) & (folds != held_out)
         pulls = signs * inside
@@ -189,14 +192,13 @@ def violation_sums(
     return sums
 
 
-def pack(values: np.ndarray) -> pa.RecordBatch:
-    """An array of whole numbers as one row with one binary column, ``sums``."""
-    return pa.record_batch({"sums": [values.tobytes()]})
-
-
-def add_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of packed arrays, packed; nothing if there are none."""
-    arrays = (np.frombuffer(cell.as_buffer(), np.int64) for rows in batches for cell in rows["sums"])
+def packed_sum(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sum of arrays of whole numbers as one ``PACKED`` row; no row if there are no arrays."""
     first = next(arrays, None)
     if first is not None:
-        yield pack(sum(arrays, first))
+        yield pa.record_batch({"sums": [sum(arrays, first).tobytes()]})
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The flat array in each ``PACKED`` row."""
+    return (np.frombuffer(cell.as_buffer(), np.int64) for rows in batches for cell in rows["sums"])

@@ -13,11 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.values import constant_array
 from larder.models import kernels
 from larder.models.term_counts import TermCounts, count_terms
+from larder.models.training_set import TrainingSet
 from larder.operators.features import every_bucket, hash_tokens, inverse_frequency, with_bucket
 from larder.operators.labels import Classes
 from larder.operators.profile import TOP_K
@@ -41,7 +43,7 @@ def _class_sums(counts: TermCounts, class_weights: Sequence[float] | None) -> ke
     return kernels.ClassSums(np.array(counts.num_features), counts.sizes, counts.totals, weights)
 
 
-def predict_variants(
+def predict_labels(
     counts: TermCounts,
     vectors: DataFrame,
     smoothings: Sequence[float],
@@ -49,7 +51,8 @@ def predict_variants(
 ) -> DataFrame:
     """Classify each vector by the model of its ``variant``, once for each smoothing value.
 
-    Adds ``smoothing``, ``predicted`` and ``score``. A variant without training recipes gives no rows.
+    Adds ``smoothing``, the ``predicted`` label and its ``score``. A variant without training recipes
+    gives no rows.
     """
     _check_smoothing(*smoothings)
     head, sums = counts.shared_head, _class_sums(counts, class_weights)
@@ -65,7 +68,7 @@ def predict_variants(
     return outcomes.select(
         *vectors.columns,
         F.get(F.lit(list(smoothings)), "_index").alias("smoothing"),
-        counts.classes.name_of("_winner.label").alias("predicted"),
+        F.col("_winner.label").alias("predicted"),
         "_winner.score",
     )
 
@@ -87,18 +90,16 @@ class NaiveBayesModel:
         _check_smoothing(self.smoothing)
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, classes: Classes, num_features: int, smoothing: float = SMOOTHING
-    ) -> NaiveBayesModel:
-        """Fit the inverse document frequencies and the classifier, in one pass over ``train``."""
-        counts = count_terms(hash_tokens(train, num_features))
-        return cls.from_counts(counts, classes, num_features, smoothing)
+    def fit(cls, training: TrainingSet, smoothing: float = SMOOTHING) -> NaiveBayesModel:
+        """Fit the inverse document frequencies and the classifier, in one pass."""
+        counts = count_terms(training.vectors(), "label")
+        return cls.from_counts(counts, training.classes, training.num_features, smoothing)
 
     @classmethod
     def from_counts(
         cls, counts: DataFrame, classes: Classes, num_features: int, smoothing: float = SMOOTHING
     ) -> NaiveBayesModel:
-        """The model of the recipes whose terms ``count_terms`` has counted."""
+        """The model of the recipes whose terms ``count_terms`` has counted by ``label``."""
         only_variant = counts.withColumn("variant", F.lit(0))
         return cls(TermCounts.from_counts(only_variant, classes, [num_features]), smoothing)
 
@@ -123,8 +124,9 @@ class NaiveBayesModel:
     def predict_at(self, recipes: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """Predict every recipe once for each ``smoothing``, in one pass."""
         vectors = self._vectors(recipes)
-        predictions = predict_variants(self.counts, vectors, smoothings, self.class_weights)
-        return predictions.select(*recipes.columns, "smoothing", "predicted", "score")
+        scored = predict_labels(self.counts, vectors, smoothings, self.class_weights)
+        predicted = self.counts.classes.name_of("predicted").alias("predicted")
+        return scored.select(*recipes.columns, "smoothing", predicted, "score")
 
     def probabilities(self, recipes: DataFrame) -> DataFrame:
         """Each recipe once for every trained ``candidate``, with ``score`` and ``probability``."""
@@ -147,67 +149,31 @@ class NaiveBayesModel:
     def parameters(self) -> DataFrame:
         """One row per trained ``cuisine`` and ``bucket``, unused buckets included.
 
-        The other columns are ``label``, ``n_recipes``, ``idf``, ``log_prior``, ``log_likelihood`` and
-        ``strength``, which is the log likelihood above the bucket's mean over the trained cuisines.
+        The other columns are ``label``, ``n_recipes``, ``idf``, ``log_prior`` and ``log_likelihood``.
         """
-        sums = self._sums()
-        classes = [
-            {
-                "cuisine": name,
-                "label": label,
-                "n_recipes": int(sums.sizes[0, label]),
-                "log_prior": log_prior,
-                "weight": float(sums.weights[label]),
-                "log_normalizer": log_normalizer,
-            }
-            for label, (name, log_prior, log_normalizer) in enumerate(
-                zip(
-                    self.counts.classes.names,
-                    sums.log_priors(self.smoothing)[0].tolist(),
-                    sums.log_normalizers(self.smoothing)[0].tolist(),
-                    strict=True,
-                )
-            )
-            if sums.sizes[0, label]
-        ]
-        class_type = (
-            "array<struct<cuisine: string, label: int, n_recipes: bigint, log_prior: double,"
-            " weight: double, log_normalizer: double>>"
+        buckets = every_bucket(self.counts.rows(), self.num_features)
+        cells = buckets.select(
+            "bucket", "counts", inverse_frequency(self.n_train).alias("idf"), self._each_class()
         )
-        likelihoods = f"""transform(classes, class ->
-            ln(coalesce(counts[class.label], 0) * idf * class.weight + {self.smoothing!r}D)
-            - class.log_normalizer)"""
-        buckets = (
-            every_bucket(self.counts.rows(), self.num_features)
-            .withColumn("idf", inverse_frequency(self.n_train))
-            .withColumn("classes", F.from_json(F.lit(json.dumps(classes)), class_type))
-            .withColumn("likelihoods", F.expr(likelihoods))
-        )
-        cells = buckets.selectExpr(
-            "bucket",
-            "idf",
-            "try_divide(aggregate(likelihoods, 0D, (a, b) -> a + b), size(likelihoods)) AS mean",
-            "arrays_zip(classes, likelihoods) AS cells",
-        ).select("bucket", "idf", "mean", F.inline_outer("cells").alias("class", "log_likelihood"))
-        return cells.where(F.isnotnull("class")).selectExpr(
-            "class.cuisine",
-            "bucket",
-            "class.label",
-            "class.n_recipes",
-            "idf",
-            "class.log_prior",
-            "log_likelihood",
-            "log_likelihood - mean AS strength",
+        feature_sum = F.expr("coalesce(counts[label], 0) * idf * class_weight")
+        log_likelihood = F.log(feature_sum + self.smoothing) - F.col("log_normalizer")
+        return cells.withColumn("log_likelihood", log_likelihood).select(
+            "cuisine", "bucket", "label", "n_recipes", "idf", "log_prior", "log_likelihood"
         )
 
     def telling_tokens(self, train: DataFrame, k: int = TOP_K) -> DataFrame:
         """The ``k`` tokens of each cuisine's own recipes that speak most for it.
 
-        Strengths are compared to six decimals, so that arithmetic noise does not decide the order.
+        ``strength`` is the log likelihood of the token's bucket above its mean over the cuisines. It
+        is compared to six decimals, so that arithmetic noise does not decide the order.
         """
+        mean = F.avg("log_likelihood").over(Window.partitionBy("bucket"))
+        strengths = self.parameters().withColumn("strength", F.col("log_likelihood") - mean)
         tokens = explode_tokens(train, "cuisine").select("cuisine", "token").distinct()
-        strengths = self.parameters().select("cuisine", "bucket", "strength")
-        rated = with_bucket(tokens, self.num_features).join(strengths, ["cuisine", "bucket"])
+        # The parameters come out of a generator, whose size Spark would underestimate and broadcast.
+        rated = with_bucket(tokens, self.num_features).join(
+            strengths.hint("merge"), ["cuisine", "bucket"]
+        )
         top = top_rows_by(rated, ["cuisine"], [F.round("strength", 6).desc(), "token"], k)
         return top.select("cuisine", "place", "token", "bucket", "strength")
 
@@ -241,5 +207,26 @@ class NaiveBayesModel:
     def _vectors(self, recipes: DataFrame) -> DataFrame:
         return hash_tokens(recipes, self.num_features).withColumn("variant", F.lit(0))
 
+    def _each_class(self) -> Column:
+        """A generator of one row for each trained class, with what is the same for all its buckets."""
+        sums = self._sums()
+        priors, normalizers = sums.log_priors(self.smoothing), sums.log_normalizers(self.smoothing)
+        classes = [
+            {
+                "cuisine": self.counts.classes.names[label],
+                "label": label,
+                "n_recipes": int(sums.sizes[0, label]),
+                "class_weight": float(sums.weights[label]),
+                "log_prior": priors[0, label],
+                "log_normalizer": normalizers[0, label],
+            }
+            for label in np.flatnonzero(sums.sizes[0]).tolist()
+        ]
+        fields = (
+            "cuisine: string, label: int, n_recipes: bigint, class_weight: double,"
+            " log_prior: double, log_normalizer: double"
+        )
+        return F.inline(constant_array(classes, f"struct<{fields}>"))
+
     def _sums(self) -> kernels.ClassSums:
         return _class_sums(self.counts, self.class_weights)

@@ -30,13 +30,13 @@ from larder.runtime.scratch import materialize
 
 
 def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataFrame:
-    """For each ``cuisine`` and ``bucket``: the recipes that use it, ``doc_freq``, and ``tf_sum``.
+    """For each group and ``bucket``: the recipes that use it, ``doc_freq``, and their ``tf_sum``.
 
-    The bucket ``EVERY_RECIPE`` gives the cuisine's size. A row may stand for several ``copies``.
+    The bucket ``EVERY_RECIPE`` gives the group's size. A row may stand for several ``copies``.
     """
     weighted = vectors.withColumn("_copies", F.lit(copies).cast("bigint"))
-    entries = vector_entries(weighted, *by, "cuisine", "_copies", every_recipe=True)
-    return entries.groupBy(*by, "cuisine", "bucket").agg(
+    entries = vector_entries(weighted, *by, "_copies", every_recipe=True)
+    return entries.groupBy(*by, "bucket").agg(
         F.sum("_copies").alias("doc_freq"), F.expr("sum(tf * _copies)").alias("tf_sum")
     )
 
@@ -64,15 +64,11 @@ class TermCounts:
     def from_counts(
         cls, counts: DataFrame, classes: Classes, num_features: Sequence[int]
     ) -> TermCounts:
-        """Add up rows of ``count_terms`` with a ``variant``; each variant has a feature count."""
+        """Add up ``count_terms`` by ``variant`` and ``label``; each variant has a feature count."""
         by_label = ", ".join(f"sum(IF(label = {label}, tf_sum, 0))" for label in range(len(classes)))
-        rows = (
-            counts.withColumn("label", classes.label_of())
-            .groupBy("variant", "bucket")
-            .agg(
-                F.sum("doc_freq").alias("doc_freq"),
-                F.expr(f"array({by_label})").cast("array<bigint>").alias("counts"),
-            )
+        rows = counts.groupBy("variant", "bucket").agg(
+            F.sum("doc_freq").alias("doc_freq"),
+            F.expr(f"array({by_label})").cast("array<bigint>").alias("counts"),
         )
         return cls.from_rows(rows, classes, num_features)
 

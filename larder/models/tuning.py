@@ -7,17 +7,20 @@ from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.models import svm
-from larder.models.naive_bayes import predict_variants
+from larder.models.naive_bayes import predict_labels
 from larder.models.term_counts import TermCounts, count_terms
+from larder.models.training_set import TrainingSet
 from larder.operators import metrics
 from larder.operators.features import hash_tokens_at_sizes
 from larder.operators.joins import union_all
-from larder.operators.labels import Classes
+from larder.operators.ranking import grand_total
 from larder.runtime.execution import cached
+from larder.runtime.limits import MODEL_CELLS
+from larder.runtime.scratch import materialize
 
 # Mean scores this close to the highest tie with it.
 _TIE_TOLERANCE = 1e-12
@@ -32,30 +35,28 @@ class GridPoint(NamedTuple):
 
 
 def search_naive_bayes(
-    folded: DataFrame,
-    classes: Classes,
-    feature_counts: Iterable[int],
-    smoothings: Iterable[float],
-    folds: int,
+    training: TrainingSet, feature_counts: Iterable[int], smoothings: Iterable[float], folds: int
 ) -> list[GridPoint]:
-    """Score every combination of feature count and smoothing on recipes that have a ``fold``.
+    """Score every combination of feature count and smoothing by its mean weighted F1.
 
     The whole search is two passes, whatever the size of the grid. The first counts terms by fold,
     and a fold's model is the sum of the other folds' counts. The second scores each recipe with all
     the models that were fitted without it.
     """
     sizes, smoothings = sorted(set(feature_counts)), sorted(set(smoothings))
-    hashed = hash_tokens_at_sizes(folded.select("id", "cuisine", "fold", "tokens"), sizes)
+    hashed = hash_tokens_at_sizes(training.recipes.select("id", "label", "fold", "tokens"), sizes)
     variant = F.expr(f"size_index * {folds} + fold")
     other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
     with cached(hashed.drop("tokens")) as vectors:
-        by_fold = count_terms(vectors, "size_index", "fold")
+        by_fold = count_terms(vectors, "size_index", "fold", "label")
         counts = TermCounts.from_counts(
             by_fold.withColumn("fold", other_folds).withColumn("variant", variant),
-            classes,
+            training.classes,
             [size for size in sizes for _ in range(folds)],
         )
-        predictions = predict_variants(counts, vectors.withColumn("variant", variant), smoothings)
+        scored = predict_labels(counts, vectors.withColumn("variant", variant), smoothings)
+        # Labels stand in for the names on both sides, as they are quicker to count.
+        predictions = scored.withColumnRenamed("label", "cuisine")
         trial = ("size_index", "smoothing", "fold")
         fold_scores = metrics.summary(metrics.confusion_cells(predictions, *trial), *trial)
         means = fold_scores.groupBy("size_index", "smoothing").agg(F.avg("weighted_f1")).collect()
@@ -85,33 +86,27 @@ def grid_table(spark: SparkSession, points: Sequence[GridPoint]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def search_svm(
-    folded: DataFrame,
-    classes: Classes,
-    num_features: int,
-    grid: Iterable[svm.SvmSettings],
-    folds: int,
-) -> DataFrame:
+def search_svm(training: TrainingSet, grid: Iterable[svm.SvmSettings], folds: int) -> DataFrame:
     """The ``weighted_f1`` of one-against-rest classifiers by grid point and fold, and its mean."""
+    return union_all(_validate_svm(training, settings, folds) for settings in grid)
 
-    def scores(settings: svm.SvmSettings) -> DataFrame:
-        model = svm.fit_folds(folded, classes, num_features, settings, folds)
-        cells = metrics.confusion_cells(model.predict(folded), "fold")
-        return metrics.summary(cells, "fold").select(
-            F.lit(float(settings.reg_param)).alias("reg_param"),
-            F.lit(settings.max_iter).alias("max_iter"),
-            "fold",
-            F.col("n_pairs").alias("n_validation"),
-            "weighted_f1",
-        )
 
-    point = Window.partitionBy("reg_param", "max_iter")
-    return union_all(map(scores, grid)).select(
-        "reg_param",
-        "max_iter",
+def _validate_svm(training: TrainingSet, settings: svm.SvmSettings, folds: int) -> DataFrame:
+    def score(held_out: range) -> DataFrame:
+        predictions = svm.fit_without_folds(training, settings, held_out).predict(training.recipes)
+        return materialize(metrics.summary(metrics.confusion_cells(predictions, "fold"), "fold"))
+
+    cells_per_fold = max(1, len(training.classes) * training.num_features)
+    together = max(1, MODEL_CELLS.get(training.recipes.sparkSession) // cells_per_fold)
+    scores = union_all(
+        score(range(folds)[first : first + together]) for first in range(0, folds, together)
+    )
+    return scores.select(
+        F.lit(float(settings.reg_param)).alias("reg_param"),
+        F.lit(settings.max_iter).alias("max_iter"),
         "fold",
-        (F.sum("n_validation").over(point) - F.col("n_validation")).alias("n_train"),
-        "n_validation",
+        (grand_total(scores, "n_pairs") - F.col("n_pairs")).alias("n_train"),
+        F.col("n_pairs").alias("n_validation"),
         "weighted_f1",
-        F.avg("weighted_f1").over(point).alias("mean_f1"),
+        scores.agg(F.avg("weighted_f1")).scalar().alias("mean_f1"),
     )

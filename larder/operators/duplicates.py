@@ -58,7 +58,8 @@ def with_list_verdict(recipes: DataFrame, judged: str) -> DataFrame:
     Only lists that repeat are joined back, and only their digests are grouped.
     """
     keyed = recipes.select("*", list_key())
-    judged_cuisine = F.when(F.col(judged), F.col("cuisine"))
+    # Comparing hashes of the names keeps the aggregate's state of fixed width, which saves a sort.
+    judged_cuisine = F.when(F.col(judged), F.xxhash64("cuisine"))
     lists = keyed.groupBy("list_key").agg(
         F.count("*").alias("n"),
         F.min(F.when(F.col(judged), F.col("id"))).alias("_first_id"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.values import constant_array
 from larder.operators.joins import lookup
 from larder.operators.profile import by_frequency, class_counts
 from larder.operators.ranking import grand_total, with_place
@@ -83,18 +83,14 @@ class Classes:
         return Classes(names, tuple(sizes[name] for name in names))
 
     def label_of(self, cuisine: str = "cuisine") -> Column:
-        """The label of the name in a column; null if it is not one of the classes."""
-        position = F.array_position(self._names_array(), F.col(cuisine)).cast("int")
-        return F.nullif(position, F.lit(0)) - 1
+        """The label of the name in a column; -1 if it is not one of the classes."""
+        position = F.array_position(constant_array(self.names, "string"), F.col(cuisine))
+        return position.cast("int") - 1
 
     def name_of(self, label: Column | str = "label") -> Column:
         """The name of the label in a column."""
-        return F.get(self._names_array(), label)
+        return F.get(constant_array(self.names, "string"), label)
 
     def weights(self, divisor: float = WEIGHT_DIVISOR) -> tuple[float, ...]:
         """Each class's recipe weight, as ``with_class_weight`` gives it."""
         return tuple(sum(self.sizes) / (size * divisor) for size in self.sizes)
-
-    def _names_array(self) -> Column:
-        # One literal that Spark folds into an array is much quicker to build than one per name.
-        return F.from_json(F.lit(json.dumps(self.names)), "array<string>")

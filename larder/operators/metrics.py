@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import percent
 from larder.operators.profile import TOP_K
-from larder.operators.ranking import grand_total, top_rows_by
+from larder.operators.ranking import top_rows_by
 
 MEASURES = (
     "accuracy",
@@ -68,7 +68,7 @@ def class_scores(cells: DataFrame, *by: str) -> DataFrame:
 
 def class_metrics(cells: DataFrame, *by: str) -> DataFrame:
     """The class scores with the false positive rate ``fpr``, which is null for a lone class."""
-    n_pairs = F.sum("n_true").over(Window.partitionBy(*by)) if by else grand_total(cells)
+    n_pairs = F.sum("n_true").over(Window.partitionBy(*by))
     rate = F.try_divide(F.expr("n_predicted - n_right"), n_pairs - F.col("n_true"))
     return class_scores(cells, *by).withColumn("fpr", rate)
 
@@ -78,17 +78,24 @@ def summary(cells: DataFrame, *by: str) -> DataFrame:
 
     Without ``by`` there is always one row; its measures are null if there are no cells.
     """
-    expressions = (
+    totals = (
         "coalesce(sum(n_true), 0) AS n_pairs",
         "count(*) AS n_classes",
         "sum(n_right) / sum(n_true) AS accuracy",
         "sum(n_true * precision) / sum(n_true) AS weighted_precision",
         "sum(n_right) / sum(n_true) AS weighted_recall",
         "sum(n_true * f1) / sum(n_true) AS weighted_f1",
-        "sum(n_true * fpr) / sum(n_true) AS weighted_fpr",
         "avg(f1) AS macro_f1",
+        # A false positive rate needs the total, so two numbers per class wait for it.
+        "collect_list(struct(n_true, n_predicted - n_right AS n_wrong)) AS classes",
+    )
+    weighted_fpr = """try_divide(
+        aggregate(classes, 0D, (sum, c) -> sum + c.n_true * try_divide(c.n_wrong, n_pairs - c.n_true)),
+        n_pairs)"""
+    summed = class_scores(cells, *by).groupBy(*by).agg(*map(F.expr, totals))
+    return summed.withColumn("weighted_fpr", F.expr(weighted_fpr)).select(
+        *by, "n_pairs", "n_classes", *MEASURES
     )
-    return class_metrics(cells, *by).groupBy(*by).agg(*map(F.expr, expressions))
 
 
 def top_mistakes(cells: DataFrame, by: str, k: int = TOP_K) -> DataFrame:

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.tokens import WORD_PATTERN, pattern_matches, quoted_items
+from larder.functions.tokens import quoted_items
 from larder.runtime.execution import spread
 
 
-def tokenize_recipes(recipes: DataFrame, literal: str = "ingredients") -> DataFrame:
-    """Add ``tokens``: the items of each row's list literal, in written order."""
-    return spread(recipes).withColumn("tokens", quoted_items(literal))
-
-
-def tokenize_text(
-    rows: DataFrame, *, key: str, label: str, text: str, pattern: str = WORD_PATTERN
-) -> DataFrame:
-    """Present any labelled text as ``id``, ``cuisine`` and ``tokens``, the pattern's matches."""
-    return spread(rows).select(
-        F.col(key).alias("id"),
-        F.col(label).cast("string").alias("cuisine"),
-        pattern_matches(text, pattern).alias("tokens"),
-    )
+def tokenize(rows: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """Add ``tokens``: the given expression, or by default the items of ``ingredients``."""
+    return spread(rows).withColumn("tokens", quoted_items("ingredients") if tokens is None else tokens)
 
 
 def sort_tokens(recipes: DataFrame) -> DataFrame:

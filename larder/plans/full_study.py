@@ -72,7 +72,7 @@ def run_full_study(
 def _claim_folder(study: Study, folder: str) -> None:
     """Record what the folder's results rest on, so that a resumed run cannot mix two studies."""
     checksum = F.sum(F.xxhash64(*RECIPES.names).cast("decimal(28)"))
-    n_recipes, total = study.recipes.agg(F.count("*"), checksum).first()
+    n_recipes, total = study.rows.agg(F.count("*"), checksum).first()
     identity = json.dumps(
         {"n_recipes": n_recipes, "checksum": str(total), "settings": asdict(study.settings)}
     )

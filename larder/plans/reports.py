@@ -7,16 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.values import constant_array
 from larder.models import svm, tuning
 from larder.models.logistic import LogisticModel
-from larder.models.naive_bayes import predict_variants
+from larder.models.naive_bayes import predict_labels
 from larder.models.term_counts import TermCounts, count_terms
 from larder.operators import metrics
 from larder.operators.features import hash_tokens
-from larder.operators.joins import union_all, union_tagged
+from larder.operators.joins import union_tagged
 from larder.operators.ranking import top_rows
-from larder.operators.splits import check_disjoint
 from larder.plans.study import Study
+from larder.runtime.execution import concurrently
 
 
 def _measured(
@@ -33,29 +34,32 @@ def _sizes(n_train: int, n_test: int) -> dict[str, object]:
 
 def untuned_report(study: Study) -> DataFrame:
     """One row: the untuned model's settings, the sizes of both sets, and all measures."""
-    check_disjoint(study.sides)
-    model = study.untuned_model
+    _, model, n_test = concurrently(
+        study.spark, study.check_split, lambda: study.untuned_model, lambda: study.n_test
+    )
     facts = {"num_features": model.num_features, "smoothing": model.smoothing}
-    facts |= _sizes(model.n_train, study.n_test)
+    facts |= _sizes(model.n_train, n_test)
     return _measured(study.untuned_predictions, facts, metrics.MEASURES)
 
 
 def tuned_report(study: Study) -> DataFrame:
     """The same for the winner of the cross-validation, with the score ``cv_f1`` that it won by."""
-    check_disjoint(study.sides)
+    _, model, n_test = concurrently(
+        study.spark, study.check_split, lambda: study.tuned_model, lambda: study.n_test
+    )
     best = tuning.best_point(study.grid)
     facts = {
         "num_features": best.num_features,
         "smoothing": best.smoothing,
         "cv_f1": F.lit(best.mean_f1).cast("double"),
     }
-    facts |= _sizes(study.tuned_model.n_train, study.n_test)
+    facts |= _sizes(model.n_train, n_test)
     return _measured(study.tuned_predictions, facts, metrics.MEASURES)
 
 
 def class_report(study: Study) -> DataFrame:
     """The untuned model's counts and scores for each true test cuisine, beside its ``n_train``."""
-    sizes = F.lit(study.untuned_model.counts.sizes[0].tolist()).cast("array<bigint>")
+    sizes = constant_array(study.untuned_model.counts.sizes[0].tolist(), "bigint")
     scores = metrics.class_scores(metrics.confusion_cells(study.untuned_predictions))
     n_train = F.get(sizes, study.classes.label_of()).alias("n_train")
     return scores.select("cuisine", n_train, *scores.drop("cuisine").columns)
@@ -71,7 +75,7 @@ def confusion_matrices(study: Study) -> DataFrame:
 def smoothing_curve(study: Study) -> DataFrame:
     """Macro F1 on the training and the test set for each smoothing value; a gap shows overfitting."""
     smoothings = sorted(set(study.settings.smoothing_grid))
-    sets = {"train": study.stored_train.select(*study.test.columns), "test": study.test}
+    sets = {"train": study.stored_training.recipes.select(*study.test.columns), "test": study.test}
     predictions = study.untuned_model.predict_at(union_tagged("side", sets), smoothings)
     by = ("smoothing", "side")
     scores = metrics.summary(metrics.confusion_cells(predictions, *by), *by)
@@ -100,42 +104,47 @@ def class_weighting_effect(study: Study) -> DataFrame:
 
 def cleaning_effect(study: Study) -> DataFrame:
     """Held-out quality after training on the training side at each stage of its cleaning."""
-    raw = hash_tokens(study.uncleaned_train, study.num_features)
-    clean = hash_tokens(study.train, study.num_features)
-    # Before duplicates are removed, each clean recipe is there as often as it has copies.
-    stages = clean.selectExpr("*", "stack(2, 1, n_copies, 2, 1L) AS (variant, copies)")
     names = ["uncleaned", "no_conflicts", "cleaned"]
-    term_counts = union_all(
-        [
-            count_terms(raw).withColumn("variant", F.lit(0)),
-            count_terms(stages, "variant", copies=F.col("copies")),
-        ]
-    )
-    counts = TermCounts.from_counts(term_counts, study.classes, [study.num_features] * len(names))
+    counts = _counts_by_cleaning_stage(study)
+    every_stage = F.posexplode(constant_array(names, "string")).alias("variant", "training_set")
 
-    every_variant = F.explode(F.lit(list(range(len(names)))))
-    vectors = hash_tokens(study.test, study.num_features).withColumn("variant", every_variant)
-    predictions = predict_variants(counts, vectors, [study.settings.smoothing])
+    vectors = hash_tokens(study.test, study.num_features).select("*", every_stage)
+    scored = predict_labels(counts, vectors, [study.settings.smoothing])
+    predictions = scored.withColumn("predicted", study.classes.name_of("predicted"))
     scores = metrics.summary(metrics.confusion_cells(predictions, "variant"), "variant")
-    sets = study.spark.range(1).select(F.posexplode(F.lit(names)).alias("variant", "training_set"))
-    n_train = F.get(F.lit(counts.sizes.sum(axis=1).tolist()), "variant").cast("bigint")
-    return sets.join(scores, "variant", "left").select(
-        "training_set", n_train.alias("n_train"), *metrics.HEADLINE_MEASURES
+
+    n_train = F.get(constant_array(counts.sizes.sum(axis=1).tolist(), "bigint"), "variant")
+    stages = study.spark.range(1).select(every_stage).join(scores, "variant", "left")
+    return stages.select("training_set", n_train.alias("n_train"), *metrics.HEADLINE_MEASURES)
+
+
+def _counts_by_cleaning_stage(study: Study) -> TermCounts:
+    """Three variants: the training side as it is, without conflicts, and without duplicates too."""
+    training = study.training
+    raw = hash_tokens(study.uncleaned_train, training.num_features).withColumns(
+        {"variant": F.lit(0), "label": training.classes.label_of()}
+    )
+    # Until duplicates are removed, each clean recipe is there as often as it has copies.
+    clean = training.vectors().selectExpr("*", "stack(2, 1, n_copies, 2, 1L) AS (variant, copies)")
+    counts = count_terms(raw, "variant", "label").unionByName(
+        count_terms(clean, "variant", "label", copies=F.col("copies"))
     )
+    return TermCounts.from_counts(counts, training.classes, [training.num_features] * 3)
 
 
 def classifier_comparison(study: Study) -> DataFrame:
     """Three kinds of classifier on the same split and features, placed by weighted F1."""
-    training = (study.stored_train, study.classes, study.num_features)
-    models = {
-        "naive_bayes": study.untuned_model,
-        "logistic_regression": LogisticModel.fit(*training),
-        "one_vs_rest_svm": svm.fit(*training),
+    training = study.stored_training
+    fits = {
+        "naive_bayes": lambda: study.untuned_model,
+        "logistic_regression": lambda: LogisticModel.fit(training),
+        "one_vs_rest_svm": lambda: svm.fit(training),
     }
+    models = concurrently(study.spark, *fits.values())
     sizes = _sizes(study.untuned_model.n_train, study.n_test)
     rows = {
         name: _measured(model.predict(study.test), sizes, metrics.HEADLINE_MEASURES)
-        for name, model in models.items()
+        for name, model in zip(fits, models, strict=True)
     }
     order = [F.desc("weighted_f1"), "classifier"]
-    return top_rows(union_tagged("classifier", rows), order, len(models))
+    return top_rows(union_tagged("classifier", rows), order, len(rows))

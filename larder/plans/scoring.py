@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.models.naive_bayes import NaiveBayesModel
 from larder.operators.ranking import latest_per_key
-from larder.operators.tokenize import tokenize_recipes
+from larder.operators.tokenize import tokenize
 from larder.plans import ingest, reports
 from larder.plans.study import Study, StudySettings
 from larder.sources.versioned import VersionedFolder
@@ -37,7 +37,7 @@ def train_from_uploads(
 
 def predict_messages(model: NaiveBayesModel, messages: DataFrame) -> DataFrame:
     """The ``predicted`` cuisine and ``score`` of distinct feed messages; their own is ignored."""
-    recipes = tokenize_recipes(messages).select(F.col("message_id").alias("id"), "recipe_id", "tokens")
+    recipes = tokenize(messages).select(F.col("message_id").alias("id"), "recipe_id", "tokens")
     return model.predict(recipes).withColumnRenamed("id", "message_id").drop("tokens")
 
 

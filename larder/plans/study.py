@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from larder.models import naive_bayes, tuning
 from larder.models.naive_bayes import NaiveBayesModel
+from larder.models.training_set import TrainingSet
 from larder.operators import splits
 from larder.operators.cleaning import clean_training_set
 from larder.operators.features import default_num_features
-from larder.operators.labels import Classes
-from larder.operators.tokenize import tokenize_recipes
+from larder.operators.labels import Classes, labelled
+from larder.operators.tokenize import tokenize
+from larder.runtime.execution import concurrently
 from larder.runtime.scratch import materialize
 from larder.sources.tables import read_named_table
 
@@ -26,8 +28,8 @@ log = logging.getLogger(__name__)
 class StudySettings:
     """How recipes are split, and which models are fitted and tried.
 
-    ``num_features`` defaults to the number of distinct tokens in all recipes. It is always tried in
-    addition to ``feature_grid``.
+    ``num_features`` defaults to the number of distinct tokens in all recipes. It is always tried
+    in addition to ``feature_grid``.
     """
 
     seed: int = splits.SEED
@@ -42,35 +44,45 @@ class StudySettings:
 class Study:
     """The steps that reports share. Each is computed when it is first needed, and only once.
 
+    ``rows`` have a unique ``id`` and a ``cuisine``. ``tokens`` is the expression that gives their
+    tokens; by default, the items of ``ingredients``. A step that was stored by an earlier run can be
+    assigned to its attribute and is then not computed.
+
     Test recipes reach the models only through the number of features and the order of the labels.
     """
 
-    def __init__(self, recipes: DataFrame, settings: StudySettings = StudySettings()):
-        self.spark = recipes.sparkSession
-        self.recipes = recipes
+    def __init__(
+        self,
+        rows: DataFrame,
+        settings: StudySettings = StudySettings(),
+        tokens: Column | None = None,
+    ):
+        self.spark = rows.sparkSession
+        self.rows = rows
         self.settings = settings
+        self.recipes = tokenize(rows, tokens)
+        self.side = splits.drawn_side(settings.train_fraction, settings.seed)
 
     @classmethod
     def of_table(
         cls, spark: SparkSession, table: str, settings: StudySettings = StudySettings()
     ) -> Study:
-        """A study of the raw recipes in a catalog table or view, whose columns are checked first."""
-        return cls(tokenize_recipes(read_named_table(spark, table)), settings)
+        """A study of the recipes in a catalog table or view, whose columns are checked first."""
+        return cls(read_named_table(spark, table), settings)
 
-    @cached_property
-    def side(self) -> Column:
-        """The expression that draws a recipe's side."""
-        return splits.drawn_side(self.settings.train_fraction, self.settings.seed)
+    def check_split(self) -> None:
+        """Raise ``LeakageError`` if a recipe is on both sides."""
+        splits.check_disjoint(self._with_side(self.rows))
 
     @cached_property
     def sides(self) -> DataFrame:
         """The labelled recipes with their ``side``, uncleaned."""
-        return splits.stratified_split(self.recipes, self.settings.train_fraction, self.settings.seed)
+        return self._with_side(self.recipes)
 
     @cached_property
     def classes(self) -> Classes:
         """The cuisines of all recipes, in label order."""
-        return Classes.of(self.recipes)
+        return Classes.of(self.rows)
 
     @cached_property
     def num_features(self) -> int:
@@ -83,7 +95,7 @@ class Study:
 
     @cached_property
     def n_test(self) -> int:
-        return self.test.count()
+        return self._with_side(self.rows).where(splits.on_side(splits.TEST)).count()
 
     @cached_property
     def uncleaned_train(self) -> DataFrame:
@@ -92,35 +104,36 @@ class Study:
 
     @cached_property
     def train(self) -> DataFrame:
-        """The clean training set, for work that reads it once."""
-        return clean_training_set(self.uncleaned_train, self.classes)
+        """The clean training recipes, each with its ``label`` and ``fold``."""
+        clean = clean_training_set(self.uncleaned_train, self.classes)
+        return splits.with_fold(clean, self.settings.folds, self.settings.seed)
 
     @cached_property
-    def stored_train(self) -> DataFrame:
-        """The clean training set, for work that reads it repeatedly. ``train`` then reads it too."""
-        self.train = materialize(self.train)
-        return self.train
+    def training(self) -> TrainingSet:
+        """What to fit a model on that reads its recipes only once."""
+        train, num_features = concurrently(self.spark, lambda: self.train, lambda: self.num_features)
+        return TrainingSet(train, self.classes, num_features)
 
     @cached_property
-    def folded_train(self) -> DataFrame:
-        """The stored training set with each recipe's ``fold``."""
-        return splits.with_fold(self.stored_train, self.settings.folds, self.settings.seed)
+    def stored_training(self) -> TrainingSet:
+        """The same as a scratch table, for repeated reading. From then on ``training`` uses it."""
+        train, num_features = concurrently(
+            self.spark, lambda: materialize(self.train), lambda: self.num_features
+        )
+        self.training = TrainingSet(train, self.classes, num_features)
+        return self.training
 
     @cached_property
     def untuned_model(self) -> NaiveBayesModel:
-        return NaiveBayesModel.fit(
-            self.train, self.classes, self.num_features, self.settings.smoothing
-        )
+        return NaiveBayesModel.fit(self.training, self.settings.smoothing)
 
     @cached_property
     def grid(self) -> list[tuning.GridPoint]:
-        """The cross-validated score of every grid point."""
+        """The cross-validated score of every grid point; each is also logged."""
+        training = self.stored_training
+        feature_counts = [*self.settings.feature_grid, training.num_features]
         points = tuning.search_naive_bayes(
-            self.folded_train,
-            self.classes,
-            [*self.settings.feature_grid, self.num_features],
-            self.settings.smoothing_grid,
-            self.settings.folds,
+            training, feature_counts, self.settings.smoothing_grid, self.settings.folds
         )
         for point in points:
             log.info("%s features, smoothing %s: mean weighted F1 %s", *point)
@@ -130,7 +143,10 @@ class Study:
     def tuned_model(self) -> NaiveBayesModel:
         """The best grid point, fitted again on all clean training recipes."""
         best = tuning.best_point(self.grid)
-        return NaiveBayesModel.fit(self.train, self.classes, best.num_features, best.smoothing)
+        if best.num_features == self.num_features:
+            return replace(self.untuned_model, smoothing=best.smoothing)
+        resized = replace(self.training, num_features=best.num_features)
+        return NaiveBayesModel.fit(resized, best.smoothing)
 
     @cached_property
     def untuned_predictions(self) -> DataFrame:
@@ -141,3 +157,6 @@ class Study:
         model = self.tuned_model
         point = {"num_features": F.lit(model.num_features), "smoothing": F.lit(model.smoothing)}
         return model.predict(self.test).drop("tokens").withColumns(point)
+
+    def _with_side(self, rows: DataFrame) -> DataFrame:
+        return labelled(rows).withColumn("side", self.side)

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators import splits
 from larder.operators.blocklist import exclude_blocked
 from larder.operators.cleaning import with_fate
 from larder.operators.duplicates import keep_first_per_list
@@ -31,8 +30,8 @@ def prepare_training_data(study: Study, folder: str) -> DataFrame:
     recipes = sort_tokens(study.recipes).select("id", "cuisine", "tokens")
     _, labels, fated = concurrently(
         study.spark,
-        lambda: splits.check_disjoint(study.sides),
-        lambda: label_table(recipes),
+        study.check_split,
+        lambda: label_table(study.rows),
         lambda: with_fate(recipes, study.side),
     )
     output = VersionedFolder(study.spark, folder)
@@ -50,7 +49,7 @@ def blocklist_training_set(study: Study, blocklist: DataFrame) -> DataFrame:
     kept, labels = concurrently(
         study.spark,
         lambda: materialize(keep_first_per_list(allowed)),
-        lambda: label_table(study.recipes),
+        lambda: label_table(study.rows),
     )
     n_allowed, n_kept = kept.agg(F.sum("n_copies"), F.count("*")).first()
     log.info("%d recipes left after blocking, %d after removing duplicates", n_allowed or 0, n_kept)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.tokenize import tokenize_text
+from larder.functions.tokens import pattern_matches
 from larder.plans import reports, scoring
 from larder.plans.study import Study
 from larder.queries import sql
@@ -70,7 +70,7 @@ WEIGHTED_NAIVE_BAYES_MODEL_SQL = sql.statement(
 def telling_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed model in words: the 20 ingredients that speak most for each cuisine."""
     study = recipe_study(spark, data_dir)
-    train = study.stored_train
+    train = study.stored_training.recipes
     return study.untuned_model.telling_tokens(train)
 
 
@@ -190,11 +190,15 @@ SCORE_FEED_WITH_SAVED_MODEL_SQL = sql.statement(
 def document_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same split, cleaning and classifier on other labelled text: each language's scores."""
     documents = read_table(spark, data_dir, "documents")
-    return reports.class_report(Study(tokenize_text(documents, key="doc_id", label="lang", text="text")))
+    rows = documents.withColumnsRenamed({"doc_id": "id", "lang": "cuisine"})
+    report = reports.class_report(Study(rows, tokens=pattern_matches("text")))
+    return report.withColumnRenamed("cuisine", "lang")
 
 
-DOCUMENT_LANGUAGE_REPORT_SQL = sql.class_report(
-    f"""parsed AS (
-        SELECT doc_id AS id, lang AS cuisine, {sql.WORDS} AS tokens, list_sort(tokens) AS list
-        FROM documents)"""
+_PARSED_DOCUMENTS = f"""parsed AS (
+    SELECT doc_id AS id, lang AS cuisine, {sql.WORDS} AS tokens, list_sort(tokens) AS list
+    FROM documents)"""
+
+DOCUMENT_LANGUAGE_REPORT_SQL = (
+    f"SELECT * RENAME (cuisine AS lang) FROM ({sql.class_report(_PARSED_DOCUMENTS)})"
 )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.tokenize import tokenize_recipes
+from larder.operators.tokenize import tokenize
 from larder.plans.study import Study
 from larder.sources.tables import read_table, register_view
 
 
 def tokenized_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recipe table with each recipe's ``tokens``."""
-    return tokenize_recipes(read_table(spark, data_dir, "recipes"))
+    return tokenize(read_table(spark, data_dir, "recipes"))
 
 
 def recipe_study(spark: SparkSession, data_dir: str) -> Study:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.tokens import joined
+from larder.functions.tokens import joined, pattern_matches
 from larder.operators import profile
-from larder.operators.tokenize import explode_tokens, sort_tokens, tokenize_text
+from larder.operators.tokenize import explode_tokens, sort_tokens, tokenize
 from larder.queries import sql
 from larder.queries.inputs import tokenized_recipes
 from larder.sources.tables import read_table
@@ -54,11 +54,9 @@ SORTED_INGREDIENT_LISTS_SQL = sql.statement(
 
 def text_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each free-text document."""
-    documents = read_table(spark, data_dir, "documents")
-    return tokenize_text(documents, key="doc_id", label="lang", text="text").select(
-        F.col("id").alias("doc_id"),
-        F.size("tokens").alias("n_tokens"),
-        joined("tokens", " ").alias("tokens"),
+    documents = tokenize(read_table(spark, data_dir, "documents"), pattern_matches("text"))
+    return documents.select(
+        "doc_id", F.size("tokens").alias("n_tokens"), joined("tokens", " ").alias("tokens")
     )
 
 

@@ -109,7 +109,7 @@ LEAKED_TEST_RECIPES_SQL = sql.statement(
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean training recipe's validation fold, the same for every search."""
-    return splits.with_fold(recipe_study(spark, data_dir).train).select("id", "cuisine", "fold")
+    return recipe_study(spark, data_dir).train.select("id", "cuisine", "fold")
 
 
 FOLD_ASSIGNMENT_SQL = sql.statement(sql.PARSED, sql.FATES, "SELECT id, cuisine, fold FROM train")

@@ -9,7 +9,7 @@ from larder.plans import ingest
 from larder.plans.scoring import train_from_uploads
 from larder.queries import sql
 from larder.runtime.scratch import scratch_path
-from larder.sources.csv_files import read_upload_files, write_upload_files
+from larder.sources.csv_files import land_upload_files
 from larder.sources.tables import read_table
 from larder.sources.versioned import write_named_table
 
@@ -34,8 +34,8 @@ CSV_UPLOAD_VALIDATION_SQL = sql.statement(
 def csv_upload_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads as CSV files, load these into a named table, and read the table back."""
     folder, table = scratch_path(spark, "upload"), "larder_uploaded_lines"
-    write_upload_files(read_table(spark, data_dir, "upload_lines"), f"{folder}/files")
-    ingest.load_lines(read_upload_files(spark, f"{folder}/files"), table, folder)
+    lines = land_upload_files(read_table(spark, data_dir, "upload_lines"), f"{folder}/files")
+    ingest.load_lines(lines, table, folder)
     return spark.table(table)
 
 

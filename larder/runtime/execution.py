@@ -17,10 +17,11 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _WORTHWHILE_TASK_BYTES = 256 * 1024
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Deal out an input that is too small to give every core a split, ahead of costly parsing.
 
-    Streams and anything above a few megabytes per core are returned as they are, unshuffled.
+    Rows are dealt by ``key``, or else by their first column. Streams, and anything above a few
+    megabytes per core, are returned as they are, unshuffled.
     """
     if rows.isStreaming:
         return rows
@@ -29,7 +30,7 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
     if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, key or rows[0])
 
 
 @contextmanager

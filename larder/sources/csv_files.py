@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.csv_fields import BYTE_ORDER_MARK
+
 # A long upload is written in parts of this many lines, each by a task of its own.
 _LINES_PER_PART = 250_000
 
@@ -12,11 +14,19 @@ _LINES_PER_PART = 250_000
 _ROWS_PER_TASK = 2**33
 
 
-def write_upload_files(lines: DataFrame, folder: str) -> None:
-    """Lay out rows of ``file_name``, ``line_no`` and ``line`` as one sub-folder per upload."""
-    parts = lines.repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Lay out rows of ``file_name``, ``line_no`` and ``line`` as files, and read the lines back.
+
+    Each upload gets a sub-folder. A file would cut a line at a line feed within it, and swallow one
+    of two leading byte order marks, so such lines are passed on directly instead.
+    """
+    line = F.coalesce("line", F.lit(""))
+    unfit = line.contains("\n") | line.startswith(BYTE_ORDER_MARK * 2)
+    parts = lines.where(~unfit).repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
     ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
     ordered.write.partitionBy("file_name").text(folder, lineSep="\n")
+    landed = read_upload_files(lines.sparkSession, folder)
+    return landed.select(*ordered.columns).union(lines.where(unfit).select(*ordered.columns))
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,8 +78,8 @@ def write_named_table(rows: DataFrame, name: str, folder: str) -> None:
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(name):
-        path = VersionedFolder(spark, folder).write(rows)
-        spark.catalog.createTable(name, path, source="parquet", schema=rows.schema)
+        VersionedFolder(spark, folder).write(rows)
+        attach_named_table(spark, name, folder)
         return
     is_external = spark.catalog.getTable(name).tableType == "EXTERNAL"
     if not is_external or dict(spark.table(name).dtypes) != dict(rows.dtypes):
@@ -88,3 +88,14 @@ def write_named_table(rows: DataFrame, name: str, folder: str) -> None:
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", args={"name": name})
     spark.catalog.refreshTable(name)
+
+
+def attach_named_table(spark: SparkSession, name: str, folder: str) -> bool:
+    """Enter the newest version in ``folder`` into a catalog that lacks the table.
+
+    A session without a metastore forgets its tables when it ends. Returns whether the table exists.
+    """
+    stored = VersionedFolder(spark, folder)
+    if not spark.catalog.tableExists(name) and stored.exists():
+        spark.catalog.createTable(name, stored.latest(), "parquet", stored.read().schema)
+    return spark.catalog.tableExists(name)

@@ -18,7 +18,7 @@ from larder.operators.features import EVERY_RECIPE, hash_tokens
 from larder.operators.labels import Classes, labelled
 from larder.operators.profile import token_counts
 from larder.operators.ranking import with_share
-from larder.operators.tokenize import sort_tokens, tokenize_recipes
+from larder.operators.tokenize import sort_tokens, tokenize
 from larder.plans.scoring import predict_messages
 from larder.runtime.execution import cached
 from larder.streaming.job import StreamJob
@@ -68,7 +68,7 @@ class IngredientCounts(StreamJob):
         self.counts = UpsertTable(spark, f"{folder}/counts", "token string, n bigint", ["token"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return token_counts(tokenize_recipes(first_deliveries(stream, "ingredients")))
+        return token_counts(tokenize(first_deliveries(stream, "ingredients")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, batch_id)
@@ -114,7 +114,7 @@ class CleanTrainingSet(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         messages = first_deliveries(labelled(stream), "cuisine", "ingredients")
-        lists = sort_tokens(tokenize_recipes(messages)).groupBy("tokens")
+        lists = sort_tokens(tokenize(messages)).groupBy("tokens")
         return lists.agg(
             F.min("message_id").alias("message_id"),
             F.min("cuisine").alias("cuisine"),
@@ -152,13 +152,14 @@ class CurrentModel(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         messages = first_deliveries(labelled(stream), "cuisine", "ingredients")
-        return count_terms(hash_tokens(tokenize_recipes(messages), self.num_features))
+        return count_terms(hash_tokens(tokenize(messages), self.num_features), "cuisine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as counts:
             sizes = counts.where(F.col("bucket") == EVERY_RECIPE)
             classes = Classes.from_counts(sizes.withColumnRenamed("doc_freq", "n"))
-            model = NaiveBayesModel.from_counts(counts, classes, self.num_features, self.smoothing)
+            numbered = counts.withColumn("label", classes.label_of())
+            model = NaiveBayesModel.from_counts(numbered, classes, self.num_features, self.smoothing)
         model.save(self.model_folder, batch_id)
 
     def model(self) -> NaiveBayesModel:

@@ -22,8 +22,12 @@ def quoted_items(literal: Column | str) -> Column:
 
     Items stay as written, escapes included. Empty items give no token, and null gives none at all.
     """
-    items = F.regexp_extract_all(F.coalesce(literal, F.lit("")), F.lit(_NEXT_ITEM), 2)
-    return F.transform(F.array_remove(items, ""), lambda item: F.lower(item))
+    text = F.coalesce(literal, F.lit(""))
+    # Lowering the whole text at once keeps this in generated code. Only a capital sigma is lowered
+    # by its neighbours, and spaces around the items keep it from looking past its own.
+    spaced = F.regexp_replace(text, _NEXT_ITEM, " $1$2$1 ")
+    isolated = F.when(text.contains("\N{GREEK CAPITAL LETTER SIGMA}"), spaced).otherwise(text)
+    return F.array_remove(F.regexp_extract_all(F.lower(isolated), F.lit(_NEXT_ITEM), 2), "")
 
 
 def has_unclosed_item(literal: Column | str) -> Column:

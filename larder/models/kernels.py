@@ -29,29 +29,44 @@ VARIANT_STRIDE = 2**32
 # The schema of a row that carries one array from task to task.
 PACKED = "sums binary"
 
+# Weights are gathered in blocks of this many values, which fit a processor's cache.
+_BLOCK_CELLS = 100_000
 
-class Entries(NamedTuple):
-    """A sparse matrix: the row, column and value of each entry that is not zero."""
 
-    rows: np.ndarray
+class SparseMatrix(NamedTuple):
+    """How many entries each row has, and the column and value of every entry, row by row."""
+
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    height: int
-
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The matrix times a vector of one weight per column."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.height)
-
-    def transposed_dot(self, weights: np.ndarray, width: int) -> np.ndarray:
-        """A vector of one weight per row times the matrix."""
-        return np.bincount(self.columns, weights[self.rows] * self.values, width)
 
-
-def entries_of(buckets: pa.ListArray, tf: pa.ListArray) -> Entries:
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. Rows of equal length are multiplied as dense blocks."""
+        product = np.zeros((len(self.lengths), weights.shape[1]))
+        starts = np.cumsum(self.lengths) - self.lengths
+        for length in np.setdiff1d(self.lengths, [0]).tolist():
+            alike = np.flatnonzero(self.lengths == length)
+            height = max(1, _BLOCK_CELLS // (length * weights.shape[1]))
+            for rows in np.split(alike, range(height, len(alike), height)):
+                entries = starts[rows, None] + np.arange(length)
+                block = weights.take(self.columns[entries], axis=0)
+                product[rows] = np.einsum("re,rek->rk", self.values[entries], block)
+        return product
+
+    def add_rows_to(self, total: np.ndarray, row_weights: np.ndarray) -> None:
+        """Add the weighted rows to ``total``. Rows of weight 0, usually most, are not visited."""
+        rows = np.flatnonzero(row_weights)
+        lengths = self.lengths[rows]
+        skipped = np.cumsum(self.lengths)[rows] - np.cumsum(lengths)
+        entries = np.arange(lengths.sum()) + skipped.repeat(lengths)
+        weighted = self.values[entries] * row_weights[rows].repeat(lengths)
+        np.add.at(total, self.columns[entries], weighted)
+
+
+def matrix_of(buckets: pa.ListArray, tf: pa.ListArray) -> SparseMatrix:
     """The matrix that has a batch's vectors as its rows."""
-    rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
     columns = buckets.flatten().to_numpy().astype(np.int64)
-    return Entries(rows, columns, tf.flatten().to_numpy(), len(buckets))
+    return SparseMatrix(buckets.value_lengths().to_numpy(), columns, tf.flatten().to_numpy())
 
 
 class BucketRows(NamedTuple):
@@ -94,19 +109,27 @@ def idf_of(keys: np.ndarray, doc_freq: np.ndarray, sizes: np.ndarray) -> np.ndar
     return np.log((sizes.sum(axis=1)[keys // VARIANT_STRIDE] + 1) / (doc_freq + 1))
 
 
+def _locate(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value belongs among the ascending ones, and whether it is there."""
+    positions = np.searchsorted(ascending, wanted)
+    found = positions < len(ascending)
+    found[found] = ascending[positions[found]] == wanted[found]
+    return positions, found
+
+
 def naive_bayes_scores(
     batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothings: Sequence[float]
 ) -> Iterator[np.ndarray]:
-    """For each smoothing value, the class-by-recipe scores of a batch.
+    """For each smoothing value, the recipe-by-class scores of a batch.
 
     A bucket's counts come from ``head``, or from the ``tail`` rows that the recipes carry. A bucket
     that is in neither was not used in training.
     """
     num_classes = len(sums.weights)
     variants = batch.field("variant").to_numpy().astype(np.int64)
-    entries = entries_of(batch.field("buckets"), batch.field("tf"))
+    tf = matrix_of(batch.field("buckets"), batch.field("tf"))
     keys, columns = np.unique(
-        variants[entries.rows] * VARIANT_STRIDE + entries.columns, return_inverse=True
+        variants.repeat(tf.lengths) * VARIANT_STRIDE + tf.columns, return_inverse=True
     )
 
     sources = [head]
@@ -114,36 +137,35 @@ def naive_bayes_scores(
         sources.append(bucket_rows_of(batch.field("tail").flatten(), num_classes))
     doc_freq, counts = np.zeros(len(keys)), np.zeros((len(keys), num_classes))
     for source in sources:
-        start = np.searchsorted(source.keys, keys)
-        found = np.searchsorted(source.keys, keys, side="right") > start
-        doc_freq[found] = source.doc_freq[start[found]]
-        counts[found] = source.counts[start[found]]
+        positions, found = _locate(keys, source.keys)
+        doc_freq[found] = source.doc_freq[positions[found]]
+        counts[found] = source.counts[positions[found]]
 
     idf = idf_of(keys, doc_freq, sums.sizes)
-    features = entries._replace(columns=columns, values=entries.values * idf[columns])
-    lengths = features.dot(np.ones(len(keys)))
-    feature_sums = np.ascontiguousarray((counts * sums.weights).T) * idf
+    features = SparseMatrix(tf.lengths, columns, tf.values * idf[columns])
+    feature_totals = features.times(np.ones((len(keys), 1)))
+    bucket_sums = counts * sums.weights * idf[:, None]
     for smoothing in smoothings:
-        evidence = np.array([features.dot(np.log(row + smoothing)) for row in feature_sums])
-        normalizers = sums.log_normalizers(smoothing).T[:, variants]
-        yield sums.log_priors(smoothing).T[:, variants] + (evidence - normalizers * lengths)
+        scores = features.times(np.log(bucket_sums + smoothing))
+        scores -= sums.log_normalizers(smoothing)[variants] * feature_totals
+        yield scores + sums.log_priors(smoothing)[variants]
 
 
 def winners(scores: np.ndarray, tolerance: float = 0.0) -> pa.StructArray:
     """Each recipe's lowest ``label`` within ``tolerance`` of its best score, and that ``score``."""
-    labels = (scores >= scores.max(axis=0) - tolerance).argmax(axis=0)
-    best = scores[labels, np.arange(len(labels))]
+    labels = (scores >= scores.max(axis=1, keepdims=True) - tolerance).argmax(axis=1)
+    best = scores[np.arange(len(labels)), labels]
     return pa.StructArray.from_arrays([labels.astype(np.int32), best], ["label", "score"])
 
 
 def candidates(scores: np.ndarray) -> list[pa.StructArray]:
     """For each class, every recipe's ``score`` and the ``probability`` that follows from it."""
-    odds = np.exp(scores - scores.max(axis=0))
-    probabilities = odds / odds.sum(axis=0)
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    probabilities = odds / odds.sum(axis=1, keepdims=True)
     probabilities[probabilities < SMALLEST_PROBABILITY] = 0.0
     return [
         pa.StructArray.from_arrays(list(pair), ["score", "probability"])
-        for pair in zip(scores, probabilities, strict=True)
+        for pair in zip(scores.T, probabilities.T, strict=True)
     ]
 
 
@@ -155,21 +177,20 @@ def zip_to_lists(columns: Sequence[pa.Array]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(row_by_row))
 
 
-def design_matrix(buckets: pa.ListArray, tf: pa.ListArray, used_buckets: np.ndarray) -> Entries:
-    """A batch's vectors with one column for each of the ascending ``used_buckets``, and no others."""
-    entries = entries_of(buckets, tf)
-    positions = np.searchsorted(used_buckets, entries.columns)
-    used = np.append(used_buckets, -1)[positions] == entries.columns
-    return Entries(entries.rows[used], positions[used], entries.values[used], entries.height)
+def design_matrix(buckets: pa.ListArray, tf: pa.ListArray, used: np.ndarray) -> SparseMatrix:
+    """A batch's vectors with a column for each of the ascending ``used`` buckets; others count 0."""
+    matrix = matrix_of(buckets, tf)
+    positions, found = _locate(matrix.columns, used)
+    return SparseMatrix(matrix.lengths, positions, matrix.values * found)
 
 
-def margins(matrix: Entries, coefficients: np.ndarray) -> np.ndarray:
-    """Each row's margin. The coefficients are one weight per column, then the intercept."""
-    return matrix.dot(coefficients) + coefficients[-1]
+def margins(matrix: SparseMatrix, coefficients: np.ndarray) -> np.ndarray:
+    """Recipe-by-classifier margins. Each column of coefficients is weights, then the intercept."""
+    return matrix.times(coefficients) + coefficients[-1]
 
 
 def violation_sums(
-    batch: pa.RecordBatch,
+    batches: Iterable[pa.RecordBatch],
     used_buckets: np.ndarray,
     classifiers: Sequence[tuple[int, int]],
     coefficients: np.ndarray,
@@ -178,27 +199,31 @@ def violation_sums(
 
     A row of the result has their signed term counts by column, their signed number and their
     number. These whole numbers determine the hinge loss and its gradient, and their total does not
-    depend on the order in which batches are added.
+    depend on how the recipes are divided among tasks.
     """
-    matrix = design_matrix(batch["buckets"], batch["tf"], used_buckets)
-    labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
-    sums = np.empty((len(classifiers), len(used_buckets) + 2), dtype=np.int64)
-    for row, (held_out, target), weights in zip(sums, classifiers, coefficients, strict=True):
-        signs = np.where(labels == target, 1.0, -1.0)
-        inside = (signs * margins(matrix, weights) < 1) & (folds != held_out)
-        pulls = signs * inside
-        row[:-2] = matrix.transposed_dot(pulls, len(used_buckets))
-        row[-2:] = pulls.sum(), inside.sum()
+    sums = np.zeros((len(classifiers), len(used_buckets) + 2))
+    for batch in batches:
+        matrix = design_matrix(batch["buckets"], batch["tf"], used_buckets)
+        labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
+        by_classifier = np.ascontiguousarray(margins(matrix, coefficients).T)
+        for row, (held_out, target), margin in zip(sums, classifiers, by_classifier, strict=True):
+            signs = np.where(labels == target, 1.0, -1.0)
+            inside = (signs * margin < 1) & (folds != held_out)
+            pulls = signs * inside
+            matrix.add_rows_to(row, pulls)
+            row[-2:] += pulls.sum(), inside.sum()
     return sums
 
 
-def packed_sum(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The sum of arrays of whole numbers as one ``PACKED`` row; no row if there are no arrays."""
-    first = next(arrays, None)
-    if first is not None:
-        yield pa.record_batch({"sums": [sum(arrays, first).tobytes()]})
+def pack(values: np.ndarray) -> pa.RecordBatch:
+    """An array of doubles as one ``PACKED`` row."""
+    return pa.record_batch({"sums": [values.tobytes()]})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The flat array in each ``PACKED`` row."""
-    return (np.frombuffer(cell.as_buffer(), np.int64) for rows in batches for cell in rows["sums"])
+def add_packed(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the arrays in ``PACKED`` rows."""
+    total = np.zeros(shape)
+    for batch in batches:
+        for cell in batch["sums"]:
+            total += np.frombuffer(cell.as_buffer()).reshape(shape)
+    return total

@@ -54,7 +54,9 @@ def search_naive_bayes(
             training.classes,
             [size for size in sizes for _ in range(folds)],
         )
-        scored = predict_labels(counts, vectors.withColumn("variant", variant), smoothings)
+        # A batch of one variant needs few of the counts, so sorting more than pays for itself.
+        in_order = vectors.withColumn("variant", variant).sortWithinPartitions("variant")
+        scored = predict_labels(counts, in_order, smoothings)
         # Labels stand in for the names on both sides, as they are quicker to count.
         predictions = scored.withColumnRenamed("label", "cuisine")
         trial = ("size_index", "smoothing", "fold")

@@ -25,12 +25,15 @@ def repeated_lists(recipes: DataFrame, *within: str) -> DataFrame:
 
 def label_conflicts(recipes: DataFrame) -> DataFrame:
     """Lists (``tokens``) in conflict, with ``first_id``, ``n_recipes`` and ``n_cuisines``."""
-    lists = sort_tokens(labelled(recipes)).groupBy("tokens")
-    return lists.agg(
+    # A set of cuisines needs one shuffle where a distinct count needs two. It makes Spark sort by
+    # the key, which the leading hash speeds up.
+    lists = sort_tokens(labelled(recipes)).groupBy(F.xxhash64("tokens").alias("_hash"), "tokens")
+    counted = lists.agg(
         F.min("id").alias("first_id"),
         F.count("*").alias("n_recipes"),
-        F.count_distinct("cuisine").alias("n_cuisines"),
-    ).where("n_cuisines > 1")
+        F.size(F.collect_set("cuisine")).cast("bigint").alias("n_cuisines"),
+    )
+    return counted.where("n_cuisines > 1").drop("_hash")
 
 
 def conflicting_class_pairs(recipes: DataFrame) -> DataFrame:

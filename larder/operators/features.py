@@ -92,9 +92,9 @@ class TfIdf:
     moments: DataFrame
 
     @classmethod
-    def fit(cls, recipes: DataFrame, num_features: int) -> TfIdf:
-        """Count how the recipes use the buckets, in one pass."""
-        moments = materialize(bucket_moments(hash_tokens(recipes, num_features)))
+    def fit(cls, vectors: DataFrame, num_features: int) -> TfIdf:
+        """Count how the vectors use their buckets, in one pass."""
+        moments = materialize(bucket_moments(vectors))
         overall = moments.where(F.col("bucket") == EVERY_RECIPE).collect()
         n_recipes = overall[0].doc_freq if overall else 0
         return cls(num_features, n_recipes, moments.where(F.col("bucket") != EVERY_RECIPE))
@@ -108,12 +108,12 @@ class TfIdf:
             self._deviation().alias("deviation"),
         )
 
-    def transform(self, recipes: DataFrame) -> DataFrame:
+    def transform(self, vectors: DataFrame) -> DataFrame:
         """Each ``id`` and ``bucket`` it uses, with ``tfidf`` and that ``scaled`` to unit variance.
 
         No mean is subtracted, which keeps the vectors sparse. A constant feature is scaled to 0.
         """
-        entries = vector_entries(hash_tokens(recipes, self.num_features), "id")
+        entries = vector_entries(vectors, "id")
         facts = self.moments.select("bucket", "doc_freq", self._deviation().alias("deviation"))
         tfidf = F.col("tf") * inverse_frequency(self.n_recipes)
         scaled = F.coalesce(F.try_divide(tfidf, "deviation"), F.lit(0.0))

@@ -32,19 +32,23 @@ def on_side(side: str) -> Column:
     return F.col("side") == side
 
 
-def drawn_side(
-    train_fraction: float = TRAIN_FRACTION,
-    seed: int = SEED,
-    fractions: Mapping[str, float] | None = None,
-) -> Column:
-    """The side that a row's id draws. ``fractions`` gives some cuisines a chance of their own."""
+def _side(draw: Column, train_fraction: float, fractions: Mapping[str, float] | None) -> Column:
     fractions = fractions or {}
     if not all(0 <= fraction <= 1 for fraction in (train_fraction, *fractions.values())):
         raise ValueError("Training fractions must lie between 0 and 1")
     chance = F.lit(float(train_fraction))
     for cuisine, fraction in fractions.items():
         chance = F.when(F.col("cuisine") == cuisine, float(fraction)).otherwise(chance)
-    return F.when(uniform_draw("id", "split", seed) < chance, TRAIN).otherwise(TEST)
+    return F.when(draw < chance, TRAIN).otherwise(TEST)
+
+
+def drawn_side(
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int = SEED,
+    fractions: Mapping[str, float] | None = None,
+) -> Column:
+    """The side that a row's id draws. ``fractions`` gives some cuisines a chance of their own."""
+    return _side(uniform_draw("id", "split", seed), train_fraction, fractions)
 
 
 def stratified_split(
@@ -64,6 +68,19 @@ def random_split(
     return recipes.withColumn("side", drawn_side(train_fraction, seed))
 
 
+def sampled_split(
+    rows: DataFrame,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int = SEED,
+    fractions: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Rows without an id, with a ``side``; the training side is the one ``sampleBy`` would draw.
+
+    Such a draw follows the order of the rows, so it is made once and stored.
+    """
+    return materialize(rows.withColumn("side", _side(F.rand(seed), train_fraction, fractions)))
+
+
 def with_fold(recipes: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, drawn independently of the side."""
     if folds < 2:

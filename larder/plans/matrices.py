@@ -10,23 +10,28 @@ from larder.operators.metrics import square_matrix
 from larder.runtime.scratch import materialize
 from larder.sources.versioned import VersionedFolder
 
-_ROW_COLUMNS = ("model", "label", "cuisine", "n_other")
-
 
 def store_square_matrices(cells: DataFrame, folder: str) -> DataFrame:
     """Store every ``model``'s matrix, and return the rows of ``square_matrix``.
 
-    All matrices are written at once, however many models there are. The table is as wide as the
-    largest; a model with K classes fills ``_1`` to ``_K`` and has nulls in the other columns.
+    A matrix of K classes has the count columns ``_1`` to ``_K`` and goes to the sub-folder
+    ``classes=K``. Models of equal size are written together, however many there are.
     """
     rows = materialize(square_matrix(cells, "model"))
-    widest = rows.agg(F.max(F.size("counts"))).first()[0] or 0
-    table = rows.select(*_ROW_COLUMNS, *numbered_columns("counts", widest))
-    VersionedFolder(cells.sparkSession, folder).write(table)
+    sizes = rows.select(F.size("counts")).distinct().collect()
+    with VersionedFolder(cells.sparkSession, folder).publish() as path:
+        for (size,) in sizes:
+            matrices = rows.where(F.size("counts") == size).select(
+                "model", "label", "cuisine", "n_other", *numbered_columns("counts", size)
+            )
+            matrices.write.parquet(f"{path}/classes={size}")
     return rows
 
 
 def read_square_matrix(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    """One model's stored matrix in label order, with exactly its own columns ``_1`` to ``_K``."""
-    rows = VersionedFolder(spark, folder).read().where(F.col("model") == model)
-    return rows.select(*rows.columns[: len(_ROW_COLUMNS) + rows.count()]).orderBy("label")
+    """One model's stored matrix, in label order."""
+    path, is_wanted = VersionedFolder(spark, folder).latest(), F.col("model") == model
+    size = spark.read.schema("model string").parquet(path).where(is_wanted).count()
+    if size == 0:
+        raise KeyError(f"{folder} holds no matrix of {model!r}")
+    return spark.read.parquet(f"{path}/classes={size}").where(is_wanted).orderBy("label")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,15 @@ def prepare_training_data(study: Study, folder: str) -> DataFrame:
     return output.read()
 
 
-def blocklist_training_set(study: Study, blocklist: DataFrame) -> DataFrame:
+class BlocklistResult(NamedTuple):
+    """The training recipes, and how many were left after each step."""
+
+    recipes: DataFrame
+    n_after_blocking: int
+    n_after_deduplication: int
+
+
+def blocklist_training_set(study: Study, blocklist: DataFrame) -> BlocklistResult:
     """The training side without blocked lists, and with the lowest id of each other list.
 
     Conflicts that the blocklist misses keep one recipe. The rows left by each step are logged.
@@ -51,6 +60,7 @@ def blocklist_training_set(study: Study, blocklist: DataFrame) -> DataFrame:
         lambda: materialize(keep_first_per_list(allowed)),
         lambda: label_table(study.rows),
     )
-    n_allowed, n_kept = kept.agg(F.sum("n_copies"), F.count("*")).first()
-    log.info("%d recipes left after blocking, %d after removing duplicates", n_allowed or 0, n_kept)
-    return with_label(kept, labels).select("id", "cuisine", "label", "tokens")
+    n_allowed, n_kept = kept.agg(F.zeroifnull(F.sum("n_copies")), F.count("*")).first()
+    log.info("%d recipes left after blocking, %d after removing duplicates", n_allowed, n_kept)
+    recipes = with_label(kept, labels).select("id", "cuisine", "label", "tokens")
+    return BlocklistResult(recipes, n_allowed, n_kept)

@@ -182,7 +182,7 @@ def blocklist_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = training_data.blocklist_training_set(
         recipe_study(spark, data_dir), read_table(spark, data_dir, "blocked_lists")
     )
-    return kept.select("id", "cuisine", "label", _sorted_list())
+    return kept.recipes.select("id", "cuisine", "label", _sorted_list())
 
 
 BLOCKLIST_TRAINING_SET_SQL = sql.statement(

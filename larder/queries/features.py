@@ -9,13 +9,24 @@ from larder.operators.features import TfIdf
 from larder.plans.study import StudySettings
 from larder.queries import sql
 from larder.queries.inputs import recipe_study, tokenized_recipes
+from larder.runtime.scratch import materialize
 from larder.sources.tables import read_table
 
 _N_RECIPES = "(SELECT count(*) FROM recipes)"
 
 
-def _fit_on_all(recipes: DataFrame) -> TfIdf:
-    return TfIdf.fit(recipes, features.default_num_features(recipes))
+def _all_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The vectors of all recipes with one bucket per distinct token, and that number."""
+    recipes = tokenized_recipes(spark, data_dir)
+    num_features = features.default_num_features(recipes)
+    return features.hash_tokens(recipes, num_features).select("id", "buckets", "tf"), num_features
+
+
+def _weighted_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors, num_features = _all_vectors(spark, data_dir)
+    # Reading stored vectors a second time is cheaper than parsing and hashing again.
+    stored = materialize(vectors)
+    return TfIdf.fit(stored, num_features).transform(stored)
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +53,7 @@ FROM recipes WHERE cuisine IS NOT NULL"""
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipe's ingredient counts in as many hash buckets as there are ingredients."""
-    recipes = tokenized_recipes(spark, data_dir)
-    vectors = features.hash_tokens(recipes, features.default_num_features(recipes))
+    vectors, _ = _all_vectors(spark, data_dir)
     return features.vector_entries(vectors, "id")
 
 
@@ -52,7 +62,7 @@ HASHED_TERM_COUNTS_SQL = sql.statement(sql.PARSED, sql.TERM_COUNTS, "FROM term_c
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and inverse document frequency of every bucket."""
-    return _fit_on_all(tokenized_recipes(spark, data_dir)).weights().drop("deviation")
+    return TfIdf.fit(*_all_vectors(spark, data_dir)).weights().drop("deviation")
 
 
 IDF_WEIGHTS_SQL = sql.statement(
@@ -66,8 +76,7 @@ IDF_WEIGHTS_SQL = sql.statement(
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse TF-IDF vectors of all recipes."""
-    recipes = tokenized_recipes(spark, data_dir)
-    return _fit_on_all(recipes).transform(recipes).select("id", "bucket", "tfidf")
+    return _weighted_entries(spark, data_dir).select("id", "bucket", "tfidf")
 
 
 TFIDF_FEATURES_SQL = sql.statement(
@@ -81,8 +90,7 @@ TFIDF_FEATURES_SQL = sql.statement(
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF vectors with every feature scaled to unit variance, still sparse."""
-    recipes = tokenized_recipes(spark, data_dir)
-    return _fit_on_all(recipes).transform(recipes).select("id", "bucket", "scaled")
+    return _weighted_entries(spark, data_dir).select("id", "bucket", "scaled")
 
 
 SCALED_FEATURES_SQL = sql.statement(
@@ -99,8 +107,9 @@ SCALED_FEATURES_SQL = sql.statement(
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF vectors of the test recipes, with weights from the clean training recipes only."""
     study = recipe_study(spark, data_dir)
-    weights = TfIdf.fit(study.training.recipes, study.num_features)
-    return weights.transform(study.test).select("id", "bucket", "tfidf")
+    weights = TfIdf.fit(study.training.vectors(), study.num_features)
+    held_out = features.hash_tokens(study.test, study.num_features)
+    return weights.transform(held_out).select("id", "bucket", "tfidf")
 
 
 HOLDOUT_FEATURES_SQL = sql.statement(

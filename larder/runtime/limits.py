@@ -38,4 +38,4 @@ MODEL_CELLS = Limit("spark.larder.modelCells", 8_000_000)
 DENSE_MODEL_CELLS = Limit("spark.larder.denseModelCells", 32_000_000)
 
 # The most classes that a classifier is fitted on.
-MODEL_CLASSES = Limit("spark.larder.modelClasses", 2_000)
+MODEL_CLASSES = Limit("spark.larder.modelClasses", 1_000)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.csv_fields import BYTE_ORDER_MARK
 
 # A long upload is written in parts of this many lines, each by a task of its own.
-_LINES_PER_PART = 250_000
+_LINES_PER_PART = 25_000
 
 # ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33

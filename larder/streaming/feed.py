@@ -6,6 +6,10 @@ however often and however late it comes, and takes an edit as a message of its o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +33,18 @@ STREAM_NUM_FEATURES = 3000
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each message once. The state holds only the ids that were seen."""
-    return feed.select("message_id", *columns).dropDuplicates(["message_id"])
+    """Each message once. The state holds only the ids that were seen.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a message that is sent
+    again and again would flood one task. Each Arrow batch therefore drops its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    messages = feed.select("message_id", *columns)
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
 
 
 class FeedPredictions(StreamJob):

@@ -26,7 +26,8 @@ def test_weights_and_scaling_equal_those_of_mllib(spark, awkward_recipes):
         StandardScaler(inputCol="tfidf", outputCol="scaled"),
     ]
     vectors = {row.id: row for row in Pipeline(stages=stages).fit(recipes).transform(recipes).collect()}
-    entries = TfIdf.fit(recipes, 64).transform(recipes).collect()
+    hashed = features.hash_tokens(recipes, 64)
+    entries = TfIdf.fit(hashed, 64).transform(hashed).collect()
     assert len(entries) == sum(len(row.counts.indices) for row in vectors.values())
     for key, bucket, tfidf, scaled in entries:
         assert tfidf == pytest.approx(vectors[key].tfidf[bucket])
@@ -35,6 +36,6 @@ def test_weights_and_scaling_equal_those_of_mllib(spark, awkward_recipes):
 
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_constant_feature_keeps_its_rows_and_is_scaled_to_zero(spark, size):
-    recipes = frame(spark, [(key, "a", ["the"]) for key in range(size)])
-    entries = TfIdf.fit(recipes, 1000).transform(recipes)
+    hashed = features.hash_tokens(frame(spark, [(key, "a", ["the"]) for key in range(size)]), 1000)
+    entries = TfIdf.fit(hashed, 1000).transform(hashed)
     assert rows_of(entries) == [(key, 17, 0.0, 0.0) for key in range(size)]

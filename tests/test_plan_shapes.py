@@ -18,21 +18,23 @@ def final_plan(spark, name, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles"),
+    ("name", "parses", "shuffles"),
     [
-        ("ingredient_occurrences", 0),
-        ("exclude_blocked_lists", 0),
-        ("tfidf_features", 0),
-        ("naive_bayes_predictions", 0),
-        ("duplicates_any_cuisine", 1),
-        ("dedup_ingredient_lists", 1),
-        ("fold_assignment", 1),
-        ("csv_upload_validation", 1),
+        ("ingredient_occurrences", 1, 0),
+        ("exclude_blocked_lists", 1, 0),
+        ("tfidf_features", 0, 0),
+        ("holdout_features", 1, 0),
+        ("naive_bayes_predictions", 1, 0),
+        ("label_conflicts", 1, 1),
+        ("duplicates_any_cuisine", 1, 1),
+        ("dedup_ingredient_lists", 1, 1),
+        ("fold_assignment", 1, 1),
+        ("csv_upload_validation", 1, 1),
     ],
 )
-def test_the_last_pass_parses_once_and_shuffles_no_more_than_it_must(spark, sample_dir, name, shuffles):
+def test_how_often_the_last_pass_parses_and_shuffles(spark, sample_dir, name, parses, shuffles):
     plan = final_plan(spark, name, sample_dir)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("regexp_extract_all") == parses
     assert len(re.findall(r"- Exchange ", plan)) == shuffles
 
 

@@ -39,6 +39,14 @@ def test_another_seed_draws_other_sides(recipes):
     assert rows_of(splits.random_split(recipes, seed=1)) != rows_of(splits.random_split(recipes))
 
 
+def test_rows_without_an_id_are_split_as_spark_samples_them(recipes):
+    rows, fractions = recipes.withColumnRenamed("id", "serial"), {"a": 0.8, "b": 0.8, "c": 0.1}
+    sides = splits.sampled_split(rows, 0.0, fractions=fractions)
+    assert sides.count() == 4000
+    training_side = sides.where("side = 'train'").drop("side")
+    assert rows_of(training_side) == rows_of(rows.sampleBy("cuisine", fractions, 42))
+
+
 def test_the_training_side_fills_all_folds_evenly(recipes):
     folded = splits.with_fold(splits.random_split(recipes).where("side = 'train'"))
     sizes = dict(rows_of(folded.groupBy("fold").count()))

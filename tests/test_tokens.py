@@ -37,7 +37,7 @@ def test_odd_literals(spark):
 
 
 def test_every_short_mix_of_quotes_and_escapes(spark):
-    assert_read_like_brute_force(spark, ["".join(text) for text in product("'\"\\A", repeat=6)])
+    assert_read_like_brute_force(spark, ["".join(text) for text in product("'\"\\AΣ", repeat=6)])
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)

@@ -1,0 +1,121 @@
+"""What a gradient fit finds out before its first iteration: classifiers, buckets and scales."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.values import constant_array
+from larder.models.linear import bucket_table
+from larder.operators.features import bucket_moments, tf_deviation
+from larder.operators.joins import lookup
+from larder.runtime.limits import MODEL_CELLS
+from larder.runtime.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """How the head's term counts are standardized on the recipes outside one fold."""
+
+    n_recipes: int
+    mean: np.ndarray
+    scale: np.ndarray
+
+    def coefficients(self, standardized: np.ndarray) -> np.ndarray:
+        """The weights and intercept on term counts that equal those on standardized features."""
+        weights = standardized[:-1] * self.scale
+        return np.append(weights, standardized[-1] - weights @ self.mean)
+
+    def gradient(self, sums: np.ndarray) -> np.ndarray:
+        """The mean gradient on standardized features, from the summed one on term counts."""
+        return np.append((sums[:-1] - sums[-1] * self.mean) * self.scale, sums[-1]) / self.n_recipes
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The classifiers to fit, as (held-out fold, target), and where each bucket's weights are."""
+
+    classifiers: list[tuple[int, int]]
+    head_buckets: np.ndarray
+    scalings: dict[int, Scaling]
+    tail_features: DataFrame | None
+    partitions: int
+    n_entries: int
+
+    @classmethod
+    def of(
+        cls,
+        vectors: DataFrame,
+        targets: Sequence[int] | None,
+        held_out_folds: Sequence[int],
+        may_need_tail: bool,
+    ) -> Layout:
+        """Count cached vectors with ``fold`` and ``label``. A fold that is alone is left out."""
+        groups = (
+            vectors.withColumn("partition", F.spark_partition_id())
+            .groupBy("fold", "label")
+            .agg(
+                F.count("*").alias("n"),
+                F.sum(F.size("buckets")).alias("n_entries"),
+                F.max("partition").alias("last_partition"),
+            )
+            .collect()
+        )
+        sizes, classifiers = {}, []
+        for fold in held_out_folds:
+            if others := [group for group in groups if group.fold != fold]:
+                sizes[fold] = sum(group.n for group in others)
+                labels = {group.label for group in others} if targets is None else targets
+                classifiers += [(fold, label) for label in sorted(labels)]
+
+        head, tail = _varying_features(vectors, sizes), None
+        if may_need_tail and classifiers:
+            head, tail = _split(head, MODEL_CELLS.get(vectors.sparkSession) // len(classifiers))
+        rows = head.toArrow().to_pandas().set_index("bucket")
+        buckets = np.unique(rows.index)
+        scalings = {}
+        for fold, size in sizes.items():
+            own = rows[rows["held_out"] == fold].reindex(buckets, fill_value=0)
+            scalings[fold] = Scaling(size, own["mean"].to_numpy(), own["scale"].to_numpy())
+        partitions = 1 + max((group.last_partition for group in groups), default=0)
+        n_entries = sum(group.n + group.n_entries for group in groups)
+        return cls(classifiers, buckets, scalings, tail, partitions, n_entries)
+
+
+def _varying_features(vectors: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The ``mean`` and ``scale`` of each ``bucket`` that varies outside each ``held_out`` fold."""
+    sets = [{"held_out": fold, "n_recipes": size} for fold, size in sizes.items()]
+    each_set = F.inline(constant_array(sets, "struct<held_out: int, n_recipes: bigint>"))
+    moments = (
+        bucket_moments(vectors, "fold")
+        .select("*", each_set)
+        .where("fold != held_out")
+        .groupBy("held_out", "n_recipes", "bucket")
+        .agg(*[F.sum(name).alias(name) for name in ("doc_freq", "tf_sum", "tf_squares")])
+    )
+    # A bucket that every recipe uses has no idf, so its feature is constant.
+    return moments.where("doc_freq < n_recipes").select(
+        "held_out",
+        "n_recipes",
+        "bucket",
+        "doc_freq",
+        F.expr("tf_sum / n_recipes").alias("mean"),
+        (1 / tf_deviation(F.col("n_recipes"))).alias("scale"),
+    )
+
+
+def _split(features: DataFrame, head_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The features of the ``head_size`` most used buckets, and the others if there are any."""
+    stored = materialize(features)
+    usage = stored.groupBy("bucket").agg(F.sum("doc_freq").alias("n"))
+    most_used = usage.orderBy(F.desc("n"), "bucket").limit(head_size).toArrow()
+    head = bucket_table(features.sparkSession, most_used["bucket"].to_numpy())
+    inside, outside = (
+        lookup(stored, head, ["bucket"], how, row_key="held_out")
+        for how in ("left_semi", "left_anti")
+    )
+    return inside, None if outside.isEmpty() else outside

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
-from larder.models import kernels
+from larder.models.kernels import bayes as kernel
 from larder.models.term_counts import TermCounts, count_terms
 from larder.models.training_set import TrainingSet
 from larder.operators.features import every_bucket, hash_tokens, inverse_frequency, with_bucket
@@ -38,9 +38,9 @@ def _check_smoothing(*values: float) -> None:
         raise ValueError("Smoothing must be positive")
 
 
-def _class_sums(counts: TermCounts, class_weights: Sequence[float] | None) -> kernels.ClassSums:
+def _class_sums(counts: TermCounts, class_weights: Sequence[float] | None) -> kernel.ClassSums:
     weights = np.ones(len(counts.classes)) if class_weights is None else np.array(class_weights)
-    return kernels.ClassSums(np.array(counts.num_features), counts.sizes, counts.totals, weights)
+    return kernel.ClassSums(np.array(counts.num_features), counts.sizes, counts.totals, weights)
 
 
 def predict_labels(
@@ -51,16 +51,15 @@ def predict_labels(
 ) -> DataFrame:
     """Classify each vector by the model of its ``variant``, once for each smoothing value.
 
-    Adds ``smoothing``, the ``predicted`` label and its ``score``. A variant without training recipes
-    gives no rows.
+    Adds ``smoothing``, the ``predicted`` label and its ``score``. A variant without training
+    recipes gives no rows.
     """
     _check_smoothing(*smoothings)
     head, sums = counts.shared_head, _class_sums(counts, class_weights)
 
     @F.arrow_udf("array<struct<label: int, score: double>>")
     def classify(batch: pa.Array) -> pa.Array:
-        scores = kernels.naive_bayes_scores(batch, kernels.BucketRows(*head.value), sums, smoothings)
-        return kernels.zip_to_lists([kernels.winners(s, kernels.TIE_TOLERANCE) for s in scores])
+        return kernel.classify(batch, kernel.BucketRows(*head.value), sums, smoothings)
 
     outcomes = _scorable(counts, vectors).select(
         *vectors.columns, F.posexplode_outer(classify("_input")).alias("_index", "_winner")
@@ -80,7 +79,7 @@ def _scorable(counts: TermCounts, vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NaiveBayesModel:
-    """One fitted classifier: counts with a single variant, and how they are smoothed and weighted."""
+    """One classifier: counts with a single variant, and how they are smoothed and weighted."""
 
     counts: TermCounts
     smoothing: float = SMOOTHING
@@ -104,7 +103,7 @@ class NaiveBayesModel:
         return cls(TermCounts.from_counts(only_variant, classes, [num_features]), smoothing)
 
     def weighted(self, class_weights: Sequence[float]) -> NaiveBayesModel:
-        """The model that results if each training recipe has its class's weight; idf is unchanged."""
+        """The model if each training recipe has its class's weight; idf is unchanged."""
         if len(class_weights) != len(self.counts.classes):
             raise ValueError("There must be one weight for each class")
         return replace(self, class_weights=tuple(class_weights))
@@ -134,9 +133,7 @@ class NaiveBayesModel:
 
         @F.arrow_udf("array<struct<score: double, probability: double>>")
         def weigh(batch: pa.Array) -> pa.Array:
-            buckets = kernels.BucketRows(*head.value)
-            (scores,) = kernels.naive_bayes_scores(batch, buckets, sums, [smoothing])
-            return kernels.zip_to_lists(kernels.candidates(scores))
+            return kernel.weigh(batch, kernel.BucketRows(*head.value), sums, smoothing)
 
         weighed = _scorable(self.counts, self._vectors(recipes)).select(
             *recipes.columns, F.posexplode_outer(weigh("_input")).alias("_label", "_odds")
@@ -149,7 +146,7 @@ class NaiveBayesModel:
     def parameters(self) -> DataFrame:
         """One row per trained ``cuisine`` and ``bucket``, unused buckets included.
 
-        The other columns are ``label``, ``n_recipes``, ``idf``, ``log_prior`` and ``log_likelihood``.
+        With them come ``label``, ``n_recipes``, ``idf``, ``log_prior`` and ``log_likelihood``.
         """
         buckets = every_bucket(self.counts.rows(), self.num_features)
         cells = buckets.select(
@@ -164,13 +161,13 @@ class NaiveBayesModel:
     def telling_tokens(self, train: DataFrame, k: int = TOP_K) -> DataFrame:
         """The ``k`` tokens of each cuisine's own recipes that speak most for it.
 
-        ``strength`` is the log likelihood of the token's bucket above its mean over the cuisines. It
-        is compared to six decimals, so that arithmetic noise does not decide the order.
+        ``strength`` is the log likelihood of the token's bucket above its mean over the cuisines.
+        It is compared to six decimals, so that arithmetic noise does not decide the order.
         """
         mean = F.avg("log_likelihood").over(Window.partitionBy("bucket"))
         strengths = self.parameters().withColumn("strength", F.col("log_likelihood") - mean)
         tokens = explode_tokens(train, "cuisine").select("cuisine", "token").distinct()
-        # The parameters come out of a generator, whose size Spark would underestimate and broadcast.
+        # Spark underestimates the size of a generator's output and would broadcast it.
         rated = with_bucket(tokens, self.num_features).join(
             strengths.hint("merge"), ["cuisine", "bucket"]
         )
@@ -201,14 +198,15 @@ class NaiveBayesModel:
         buckets = spark.read.schema(_SAVED_BUCKETS).parquet(f"{path}/buckets")
         classes = Classes(tuple(saved["cuisines"]), tuple(saved["cuisine_sizes"]))
         rows = buckets.withColumn("variant", F.lit(0))
-        model = cls(TermCounts.from_rows(rows, classes, [saved["num_features"]]), saved["smoothing"])
+        counts = TermCounts.from_rows(rows, classes, [saved["num_features"]])
+        model = cls(counts, saved["smoothing"])
         return model if saved["class_weights"] is None else model.weighted(saved["class_weights"])
 
     def _vectors(self, recipes: DataFrame) -> DataFrame:
         return hash_tokens(recipes, self.num_features).withColumn("variant", F.lit(0))
 
     def _each_class(self) -> Column:
-        """A generator of one row for each trained class, with what is the same for all its buckets."""
+        """A generator of one row per trained class, with what all its buckets have in common."""
         sums = self._sums()
         priors, normalizers = sums.log_priors(self.smoothing), sums.log_normalizers(self.smoothing)
         classes = [
@@ -228,5 +226,5 @@ class NaiveBayesModel:
         )
         return F.inline(constant_array(classes, f"struct<{fields}>"))
 
-    def _sums(self) -> kernels.ClassSums:
+    def _sums(self) -> kernel.ClassSums:
         return _class_sums(self.counts, self.class_weights)

@@ -1,0 +1,84 @@
+"""Optimizing weights that are too many to collect.
+
+A gradient method that starts at zero only ever reaches combinations of the gradients it has seen.
+The tail's weights can therefore be written as a few coordinates along an orthonormal basis of those
+gradients. The basis stays in a table, and the optimizer takes the same steps on the coordinates
+that it would take on the weights. (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014,
+likewise reduce the vectors to their dot products.)
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.values import constant_array
+from larder.runtime.scratch import RollingTable
+
+# A gradient adds no direction if less than this share of its squared length is new.
+_NEGLIGIBLE = 1e-8
+
+
+class TailSpace:
+    """The directions that several searches have found so far.
+
+    ``features`` has a row for each tail weight: its ``search``, ``classifier`` and ``bucket``, the
+    ``mean`` and ``scale`` that standardize the bucket, and the classifier's ``n_recipes``.
+    """
+
+    def __init__(self, features: DataFrame, capacity: int):
+        self.capacity = capacity
+        self._size = 0
+        self._storage = RollingTable()
+        self._table = self._storage.replace(
+            features.withColumn("basis", constant_array([], "double"))
+        )
+
+    def weights(self, points: Mapping[int, np.ndarray]) -> DataFrame:
+        """The ``weight`` on term counts that each given search's coordinates stand for."""
+        weight = (F.col("combined") * F.col("scale")).alias("weight")
+        combined = self._combine(self._table.where(F.col("search").isin(list(points))), points)
+        return combined.select("classifier", "bucket", weight, "mean")
+
+    def absorb(self, slopes: DataFrame, intercept_slopes: np.ndarray) -> dict[int, np.ndarray]:
+        """Extend the basis by new gradients, and return each search's gradient as coordinates.
+
+        ``slopes`` has the sum over all recipes, ``slope``, by ``classifier`` and ``bucket``;
+        ``intercept_slopes`` has that sum for each classifier's intercept.
+        """
+        joined = self._table.join(slopes, ["classifier", "bucket"], "left")
+        overall = F.get(constant_array(intercept_slopes.tolist(), "double"), "classifier")
+        gradient = (F.zeroifnull("slope") - overall * F.col("mean")) * F.expr("scale / n_recipes")
+        table = self._storage.replace(joined.withColumn("gradient", gradient).drop("slope"))
+        products = [F.expr(f"sum(gradient * basis[{axis}])") for axis in range(self._size)]
+        sums = table.groupBy("search").agg(F.expr("sum(gradient * gradient)"), *products)
+
+        gradients = {}
+        for search, squared_length, *along_basis in sums.collect():
+            coordinates = gradients[search] = np.zeros(self.capacity)
+            coordinates[: self._size] = along_basis
+            new = squared_length - coordinates @ coordinates
+            coordinates[self._size] = np.sqrt(new) if new > _NEGLIGIBLE * squared_length else 0.0
+
+        direction = F.expr(f"coalesce(try_divide(gradient - combined, point[{self._size}]), 0)")
+        extended = self._combine(table, gradients).withColumn(
+            "basis", F.array_append("basis", direction)
+        )
+        self._table = extended.select(*self._table.columns)
+        self._size += 1
+        return gradients
+
+    def _combine(self, table: DataFrame, points: Mapping[int, np.ndarray]) -> DataFrame:
+        """Add each row's search's ``point``, and the basis ``combined`` by its coordinates."""
+        by_search = [
+            points[search][: self._size + 1].tolist() if search in points else None
+            for search in range(max(points, default=-1) + 1)
+        ]
+        terms = [f"basis[{axis}] * point[{axis}]" for axis in range(self._size)]
+        located = table.withColumn(
+            "point", F.get(constant_array(by_search, "array<double>"), "search")
+        )
+        return located.withColumn("combined", F.expr(" + ".join(["0D", *terms])))

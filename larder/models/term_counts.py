@@ -1,8 +1,8 @@
 """The counts that a Naive Bayes model is made of.
 
 Multinomial Naive Bayes on TF-IDF features depends on its training recipes only through how often
-each cuisine uses each bucket. Such counts can be added up, so one pass over the recipes serves every
-fold, smoothing value and class weighting, and a stream can keep them current.
+each cuisine uses each bucket. Such counts can be added up, so one pass over the recipes serves
+every fold, smoothing value and class weighting, and a stream can keep them current.
 
 Several *variants*, such as the training sets of a cross-validation, are held side by side and are
 told apart by a ``variant`` column that counts from 0.
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.models import kernels
+from larder.models.kernels import bayes as kernel
 from larder.operators.features import EVERY_RECIPE, inverse_frequency, vector_entries
 from larder.operators.joins import lookup
 from larder.operators.labels import Classes
@@ -42,7 +42,7 @@ def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataF
 
 
 def _key() -> Column:
-    return F.expr(f"variant * {kernels.VARIANT_STRIDE} + bucket AS key")
+    return F.expr(f"variant * {kernel.VARIANT_STRIDE} + bucket AS key")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class TermCounts:
         cls, counts: DataFrame, classes: Classes, num_features: Sequence[int]
     ) -> TermCounts:
         """Add up ``count_terms`` by ``variant`` and ``label``; each variant has a feature count."""
-        by_label = ", ".join(f"sum(IF(label = {label}, tf_sum, 0))" for label in range(len(classes)))
+        by_label = ", ".join(f"sum(IF(label = {n}, tf_sum, 0))" for n in range(len(classes)))
         rows = counts.groupBy("variant", "bucket").agg(
             F.sum("doc_freq").alias("doc_freq"),
             F.expr(f"array({by_label})").cast("array<bigint>").alias("counts"),
@@ -73,7 +73,9 @@ class TermCounts:
         return cls.from_rows(rows, classes, num_features)
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, classes: Classes, num_features: Sequence[int]) -> TermCounts:
+    def from_rows(
+        cls, rows: DataFrame, classes: Classes, num_features: Sequence[int]
+    ) -> TermCounts:
         """Divide rows such as ``rows()`` returns into head and tail."""
         spark = rows.sparkSession
         rows = rows.select("variant", "bucket", "doc_freq", "counts", _key())
@@ -107,8 +109,8 @@ class TermCounts:
         """The sum of all TF-IDF features, by variant and label."""
         totals = np.zeros(self.sizes.shape)
         keys, doc_freq, counts = self._head_rows
-        idf = kernels.idf_of(keys, doc_freq, self.sizes)
-        np.add.at(totals, keys // kernels.VARIANT_STRIDE, counts * idf[:, None])
+        idf = kernel.idf_of(keys, doc_freq, self.sizes)
+        np.add.at(totals, keys // kernel.VARIANT_STRIDE, counts * idf[:, None])
         if self.tail is not None:
             n_recipes = F.get(F.lit(self.sizes.sum(axis=1).tolist()), "variant")
             cells = self.tail.select("*", F.posexplode("counts").alias("label", "tf_sum"))
@@ -123,14 +125,14 @@ class TermCounts:
         return self.spark.sparkContext.broadcast(tuple(self._head_rows))
 
     @cached_property
-    def _head_rows(self) -> kernels.BucketRows:
+    def _head_rows(self) -> kernel.BucketRows:
         buckets = self.head.filter(pc.field("bucket") != EVERY_RECIPE)
         columns = [column.combine_chunks() for column in buckets.columns]
         structs = pa.StructArray.from_arrays(columns, buckets.column_names)
-        return kernels.bucket_rows_of(structs, len(self.classes))
+        return kernel.bucket_rows_of(structs, len(self.classes))
 
     def with_kernel_input(self, vectors: DataFrame) -> DataFrame:
-        """Add ``_input``: all that scoring a row of ``id``, ``variant`` and vector needs but the head.
+        """Add ``_input``: what scoring needs besides the head, by ``id`` and ``variant``.
 
         Without a tail this is a projection, and scoring needs no shuffle at all.
         """

@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators.features import hash_tokens
 from larder.operators.labels import Classes
-from larder.runtime.limits import DENSE_MODEL_CELLS
-
-
-class ModelSizeError(ValueError):
-    """A model with dense coefficients would be too large to hold."""
+from larder.runtime.limits import MODEL_CELLS
 
 
 @dataclass(frozen=True)
@@ -30,12 +26,6 @@ class TrainingSet:
         """The recipes with their hashed term counts."""
         return hash_tokens(self.recipes, self.num_features)
 
-    def check_dense_size(self, classifiers: int) -> None:
-        """Refuse, before any work is done, a coefficient matrix that exceeds its limit."""
-        limit = DENSE_MODEL_CELLS.get(self.recipes.sparkSession)
-        if classifiers * self.num_features > limit:
-            raise ModelSizeError(
-                f"{classifiers} classes times {self.num_features} features exceed "
-                f"{DENSE_MODEL_CELLS.key}; raise it, or hash into at most "
-                f"{limit // classifiers} features"
-            )
+    def room_for_classifiers(self) -> int:
+        """How many classifiers with a weight for every bucket fit within the model size limit."""
+        return MODEL_CELLS.get(self.recipes.sparkSession) // self.num_features

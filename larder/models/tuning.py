@@ -1,4 +1,4 @@
-"""Cross-validation. Features and classifier are always fitted without the fold they are scored on."""
+"""Cross-validation. Features and classifier are always fitted without the fold that scores them."""
 
 from __future__ import annotations
 
@@ -19,7 +19,6 @@ from larder.operators.features import hash_tokens_at_sizes
 from larder.operators.joins import union_all
 from larder.operators.ranking import grand_total
 from larder.runtime.execution import cached
-from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
 
 # Mean scores this close to the highest tie with it.
@@ -98,8 +97,8 @@ def _validate_svm(training: TrainingSet, settings: svm.SvmSettings, folds: int)
         predictions = svm.fit_without_folds(training, settings, held_out).predict(training.recipes)
         return materialize(metrics.summary(metrics.confusion_cells(predictions, "fold"), "fold"))
 
-    cells_per_fold = max(1, len(training.classes) * training.num_features)
-    together = max(1, MODEL_CELLS.get(training.recipes.sparkSession) // cells_per_fold)
+    # Folds take turns rather than push each other's weights out into a table.
+    together = max(1, training.room_for_classifiers() // max(1, len(training.classes)))
     scores = union_all(
         score(range(folds)[first : first + together]) for first in range(0, folds, together)
     )

@@ -24,7 +24,7 @@ def exclude_blocked(recipes: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 
 def audit(recipes: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """What each blocklist row removes: a ``conflict``, ``harmless`` recipes, or is ``unmatched``."""
+    """What each row removes, and its ``verdict``: conflict, harmless or unmatched."""
     removed = (
         _match(recipes, blocklist, "left_semi")
         .groupBy("list_key")

@@ -18,7 +18,7 @@ from larder.runtime.scratch import materialize
 
 
 def repeated_lists(recipes: DataFrame, *within: str) -> DataFrame:
-    """Lists (``tokens``) with ``n`` > 1 recipes in a group of ``within``, and their ``first_id``."""
+    """Lists (``tokens``) that occur ``n`` > 1 times in a group of ``within``, with ``first_id``."""
     groups = sort_tokens(recipes).groupBy("tokens", *within)
     return groups.agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
 

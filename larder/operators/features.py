@@ -83,6 +83,14 @@ def bucket_moments(vectors: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def tf_deviation(n_recipes: Column | int) -> Column:
+    """The sample standard deviation of a bucket's counts, from its moments; other recipes are 0."""
+    n = F.lit(n_recipes)
+    # Whole-number arithmetic makes this exactly 0 for a constant count, at any size.
+    scatter = F.expr("tf_squares::decimal(19)") * n - F.expr("tf_sum::decimal(19) * tf_sum")
+    return F.sqrt(F.try_divide(scatter.cast("double"), n.cast("double") * (n - 1)))
+
+
 @dataclass(frozen=True)
 class TfIdf:
     """TF-IDF weights fitted on some recipes."""
@@ -122,12 +130,7 @@ class TfIdf:
         )
 
     def _deviation(self) -> Column:
-        """The sample standard deviation of a TF-IDF feature, counting other recipes as zeros."""
-        n = self.n_recipes
-        # Whole-number arithmetic makes this exactly 0 for a constant feature, at any size.
-        scatter = F.expr(f"tf_squares::decimal(19) * {n} - tf_sum::decimal(19) * tf_sum")
-        variance = F.try_divide(scatter.cast("double"), F.lit(float(n * (n - 1))))
-        return F.coalesce(F.sqrt(variance) * inverse_frequency(n), F.lit(0.0))
+        return F.zeroifnull(tf_deviation(self.n_recipes) * inverse_frequency(self.n_recipes))
 
 
 def collision_report(recipes: DataFrame, sizes: Iterable[int]) -> DataFrame:

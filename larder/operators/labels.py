@@ -76,7 +76,7 @@ class Classes:
         return len(self.names)
 
     def present_in(self, recipes: DataFrame) -> Classes:
-        """Those of the classes that ``recipes`` has, in the same order but numbered without gaps."""
+        """The classes that ``recipes`` has, in the same order but numbered without gaps."""
         found = Classes.of(recipes)
         sizes = dict(zip(found.names, found.sizes, strict=True))
         names = tuple(name for name in self.names if name in sizes)

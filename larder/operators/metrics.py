@@ -30,7 +30,7 @@ def _is_judged() -> Column:
 
 
 def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
-    """``n_pairs`` that can be judged, ``n_skipped`` others, ``n_right`` and ``accuracy_percent``."""
+    """Complete ``n_pairs``, ``n_skipped`` other rows, ``n_right`` and ``accuracy_percent``."""
     counts = predictions.groupBy(*by).agg(
         F.count_if(_is_judged()).alias("n_pairs"),
         F.count_if(~_is_judged()).alias("n_skipped"),
@@ -90,7 +90,8 @@ def summary(cells: DataFrame, *by: str) -> DataFrame:
         "collect_list(struct(n_true, n_predicted - n_right AS n_wrong)) AS classes",
     )
     weighted_fpr = """try_divide(
-        aggregate(classes, 0D, (sum, c) -> sum + c.n_true * try_divide(c.n_wrong, n_pairs - c.n_true)),
+        aggregate(
+            classes, 0D, (sum, c) -> sum + c.n_true * try_divide(c.n_wrong, n_pairs - c.n_true)),
         n_pairs)"""
     summed = class_scores(cells, *by).groupBy(*by).agg(*map(F.expr, totals))
     return summed.withColumn("weighted_fpr", F.expr(weighted_fpr)).select(
@@ -133,6 +134,7 @@ def square_matrix(cells: DataFrame, by: str) -> DataFrame:
             "header": F.collect_list("cuisine").over(all_classes),
         }
     )
-    laid_out = rows.withColumn("counts", F.expr("transform(header, name -> coalesce(row[name], 0))"))
+    counts = F.expr("transform(header, name -> coalesce(row[name], 0))")
+    laid_out = rows.withColumn("counts", counts)
     n_other = F.expr("n_true - aggregate(counts, 0L, (total, n) -> total + n)")
     return laid_out.select(by, "label", "cuisine", "counts", n_other.alias("n_other"))

@@ -104,7 +104,7 @@ def top_tokens_by_class(recipes: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_token_spread(recipes: DataFrame, k: int = TOP_K) -> DataFrame:
-    """For the ``k`` most frequent tokens, how many recipes of every cuisine hold each, even none."""
+    """How many recipes of every cuisine hold each of the ``k`` most frequent tokens, even none."""
     top = token_counts(recipes).orderBy(*by_frequency("token")).limit(k)
     tokens = [row.token for row in top.collect()]
     holders = F.array(*[F.count_if(F.array_contains("tokens", token)) for token in tokens])

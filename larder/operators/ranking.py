@@ -16,7 +16,8 @@ Order = Sequence[Column | str]
 
 def top_rows(rows: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1. Each task sends on only its own ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_rows_by(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -11,7 +11,9 @@ from larder.runtime.execution import spread
 
 def tokenize(rows: DataFrame, tokens: Column | None = None) -> DataFrame:
     """Add ``tokens``: the given expression, or by default the items of ``ingredients``."""
-    return spread(rows).withColumn("tokens", quoted_items("ingredients") if tokens is None else tokens)
+    if tokens is None:
+        tokens = quoted_items("ingredients")
+    return spread(rows).withColumn("tokens", tokens)
 
 
 def sort_tokens(recipes: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ RECENCY = ("uploaded_at", "line_id")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each ``line``'s ``status`` and its typed fields, which are valid if the status is good."""
+    """Add each ``line``'s ``status`` and its typed fields, which are valid if it is good."""
     split = (
         spread(lines, "line")
         .withColumn("_text", csv_fields.without_line_marks(F.coalesce("line", F.lit(""))))

@@ -30,7 +30,7 @@ class OtherStudyError(ValueError):
 def run_full_study(
     spark: SparkSession, table: str, folder: str, settings: StudySettings = StudySettings()
 ) -> DataFrame:
-    """Store nine results about the recipes in ``table``; return each ``result`` with its ``n_rows``.
+    """Store nine results about the recipes in ``table``; return each ``result``'s ``n_rows``.
 
     Each result is a versioned folder of its own name. One that is complete is read instead of being
     computed again, also where later results build on it.

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
-from larder.models import svm, tuning
-from larder.models.logistic import LogisticModel
+from larder.models import logistic, svm, tuning
 from larder.models.naive_bayes import predict_labels
 from larder.models.term_counts import TermCounts, count_terms
 from larder.operators import metrics
@@ -73,14 +72,15 @@ def confusion_matrices(study: Study) -> DataFrame:
 
 
 def smoothing_curve(study: Study) -> DataFrame:
-    """Macro F1 on the training and the test set for each smoothing value; a gap shows overfitting."""
+    """Macro F1 on the training and the test set by smoothing value; a gap shows overfitting."""
     smoothings = sorted(set(study.settings.smoothing_grid))
     sets = {"train": study.stored_training.recipes.select(*study.test.columns), "test": study.test}
     predictions = study.untuned_model.predict_at(union_tagged("side", sets), smoothings)
     by = ("smoothing", "side")
     scores = metrics.summary(metrics.confusion_cells(predictions, *by), *by)
     curve = scores.groupBy("smoothing").agg(
-        *[F.expr(f"max(macro_f1) FILTER (WHERE side = '{side}') AS {side}_macro_f1") for side in sets]
+        F.expr("max(macro_f1) FILTER (WHERE side = 'train') AS train_macro_f1"),
+        F.expr("max(macro_f1) FILTER (WHERE side = 'test') AS test_macro_f1"),
     )
     every_value = study.spark.range(1).select(F.explode(F.lit(smoothings)).alias("smoothing"))
     return every_value.join(curve, "smoothing", "left")
@@ -137,7 +137,7 @@ def classifier_comparison(study: Study) -> DataFrame:
     training = study.stored_training
     fits = {
         "naive_bayes": lambda: study.untuned_model,
-        "logistic_regression": lambda: LogisticModel.fit(training),
+        "logistic_regression": lambda: logistic.fit(training),
         "one_vs_rest_svm": lambda: svm.fit(training),
     }
     models = concurrently(study.spark, *fits.values())

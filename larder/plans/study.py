@@ -45,8 +45,8 @@ class Study:
     """The steps that reports share. Each is computed when it is first needed, and only once.
 
     ``rows`` have a unique ``id`` and a ``cuisine``. ``tokens`` is the expression that gives their
-    tokens; by default, the items of ``ingredients``. A step that was stored by an earlier run can be
-    assigned to its attribute and is then not computed.
+    tokens; by default, the items of ``ingredients``. A step that was stored by an earlier run can
+    be assigned to its attribute and is then not computed.
 
     Test recipes reach the models only through the number of features and the order of the labels.
     """
@@ -111,7 +111,9 @@ class Study:
     @cached_property
     def training(self) -> TrainingSet:
         """What to fit a model on that reads its recipes only once."""
-        train, num_features = concurrently(self.spark, lambda: self.train, lambda: self.num_features)
+        train, num_features = concurrently(
+            self.spark, lambda: self.train, lambda: self.num_features
+        )
         return TrainingSet(train, self.classes, num_features)
 
     @cached_property

@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 def prepare_training_data(study: Study, folder: str) -> DataFrame:
     """Store every recipe's ``id``, ``cuisine``, ``label`` and sorted ``tokens`` under its ``fate``.
 
-    One write makes a sub-folder for each fate: ``fate=train`` is the clean training set, ``fate=test``
-    the untouched test set, and the others hold what was set aside. Nothing is stored if a recipe is
-    on both sides. Returns all rows as they were stored.
+    One write makes a sub-folder for each fate: ``fate=train`` is the clean training set,
+    ``fate=test`` the untouched test set, and the others hold what was set aside. Nothing is stored
+    if a recipe is on both sides. Returns all rows as they were stored.
     """
     recipes = sort_tokens(study.recipes).select("id", "cuisine", "tokens")
     _, labels, fated = concurrently(

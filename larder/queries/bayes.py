@@ -13,7 +13,8 @@ from larder.runtime.scratch import scratch_path
 from larder.sources.tables import read_table
 
 _WEIGHTED = sql.naive_bayes(
-    "weighted", training="SELECT 0, id, cuisine, weight, tokens FROM train JOIN classes USING (cuisine)"
+    "weighted",
+    training="SELECT 0, id, cuisine, weight, tokens FROM train JOIN classes USING (cuisine)",
 )
 
 
@@ -56,7 +57,7 @@ NAIVE_BAYES_PROBABILITIES_SQL = sql.statement(
 
 
 def weighted_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters when recipes are weighted so that rare cuisines count as much as common ones."""
+    """The parameters when rare cuisines are weighted to count as much as common ones."""
     study = recipe_study(spark, data_dir)
     parameters = study.untuned_model.weighted(study.classes.weights()).parameters()
     return parameters.select("cuisine", "bucket", "log_prior", "log_likelihood")
@@ -81,7 +82,8 @@ TELLING_INGREDIENTS_SQL = sql.statement(
             log_likelihood - avg(log_likelihood) OVER (PARTITION BY bucket) AS strength
         FROM untuned_model)""",
     """SELECT cuisine,
-        row_number() OVER (PARTITION BY cuisine ORDER BY round(strength, 6) DESC, token)::INT AS place,
+        row_number() OVER (
+            PARTITION BY cuisine ORDER BY round(strength, 6) DESC, token)::INT AS place,
         token, bucket, strength
     FROM (SELECT DISTINCT cuisine, unnest(tokens) AS token FROM train)
     JOIN token_buckets USING (token) JOIN strengths USING (cuisine, bucket) QUALIFY place <= 20""",
@@ -119,7 +121,8 @@ SMOOTHING_CURVE_SQL = sql.statement(
     ),
     *[
         sql.measures(
-            side, f"SELECT trial, cuisine, predicted FROM curve_predictions SEMI JOIN {side} USING (id)"
+            side,
+            f"SELECT trial, cuisine, predicted FROM curve_predictions SEMI JOIN {side} USING (id)",
         )
         for side in ("train", "test")
     ],
@@ -172,7 +175,7 @@ CLEANING_EFFECT_SQL = sql.statement(
 
 
 def score_feed_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model, load it in a separate step, and store a cuisine for each recipe in the feed."""
+    """Save the model, load it in a separate step, and store a cuisine for each feed recipe."""
     folder = scratch_path(spark, "feed-scoring")
     recipe_study(spark, data_dir).untuned_model.save(f"{folder}/model")
     feed = read_table(spark, data_dir, "recipe_feed")

@@ -1,4 +1,4 @@
-"""Duplicates, label conflicts and blocked lists, and the training sets that are left without them."""
+"""Duplicates, label conflicts and blocked lists, and the training sets left without them."""
 
 from __future__ import annotations
 

@@ -12,7 +12,8 @@ from larder.queries import sql
 from larder.runtime.scratch import scratch_path
 from larder.sources.tables import read_table
 
-_PAIRS = "SELECT model, cuisine, guess FROM guess_log WHERE cuisine IS NOT NULL AND guess IS NOT NULL"
+_PAIRS = """
+SELECT model, cuisine, guess FROM guess_log WHERE cuisine IS NOT NULL AND guess IS NOT NULL"""
 _MEASURES = sql.measures("log", _PAIRS)
 _CELLS = f"cells AS (SELECT *, count(*) AS n FROM ({_PAIRS}) GROUP BY ALL)"
 
@@ -42,7 +43,9 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_metrics(_cells(spark, data_dir), "model")
 
 
-PER_CLASS_METRICS_SQL = sql.statement(_MEASURES, "SELECT * RENAME (trial AS model) FROM log_classes")
+PER_CLASS_METRICS_SQL = sql.statement(
+    _MEASURES, "SELECT * RENAME (trial AS model) FROM log_classes"
+)
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,17 +57,21 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEIGHTED_METRICS_SQL = sql.statement(
     _MEASURES,
-    """SELECT trial AS model, n_pairs, weighted_precision, weighted_recall, weighted_f1, weighted_fpr
+    """SELECT trial AS model, n_pairs,
+        weighted_precision, weighted_recall, weighted_f1, weighted_fpr
     FROM log_measures""",
 )
 
 
 def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's mean F1, in which rare cuisines count as much as common ones."""
-    return metrics.summary(_cells(spark, data_dir), "model").select("model", "n_classes", "macro_f1")
+    measures = metrics.summary(_cells(spark, data_dir), "model")
+    return measures.select("model", "n_classes", "macro_f1")
 
 
-MACRO_F1_SQL = sql.statement(_MEASURES, "SELECT trial AS model, n_classes, macro_f1 FROM log_measures")
+MACRO_F1_SQL = sql.statement(
+    _MEASURES, "SELECT trial AS model, n_classes, macro_f1 FROM log_measures"
+)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_INDEX_SQL = sql.statement(
-    sql.PARSED, sql.CLASSES, "SELECT id, cuisine, label FROM recipes LEFT JOIN classes USING (cuisine)"
+    sql.PARSED,
+    sql.CLASSES,
+    "SELECT id, cuisine, label FROM recipes LEFT JOIN classes USING (cuisine)",
 )
 
 

@@ -131,7 +131,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingredients with 0.5% of all occurrences or more, found without counting the rare ones."""
+    """The ingredients with at least 0.5% of all occurrences, without counting the rare ones."""
     return sketches.estimate_frequent_tokens(tokenized_recipes(spark, data_dir))
 
 

@@ -23,7 +23,8 @@ STRATIFIED_SPLIT_SQL = (
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe's side in an 80/20 split that pays no regard to cuisine."""
-    return splits.random_split(read_table(spark, data_dir, "recipes")).select("id", "cuisine", "side")
+    sides = splits.random_split(read_table(spark, data_dir, "recipes"))
+    return sides.select("id", "cuisine", "side")
 
 
 RANDOM_SPLIT_SQL = f"SELECT id, cuisine, {sql.SIDE} AS side FROM recipes"
@@ -35,7 +36,8 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_BALANCE_SQL = f"""
-SELECT cuisine, count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test,
+SELECT cuisine,
+    count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test,
     n_train / count(*) AS train_fraction,
     100 * n_train / nullif(sum(n_train) OVER (), 0) AS percent_of_train,
     100 * n_test / nullif(sum(n_test) OVER (), 0) AS percent_of_test
@@ -66,7 +68,8 @@ def split_complement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_COMPLEMENT_SQL = """
-SELECT id, row_index, cuisine, ingredients FROM recipes ANTI JOIN training_picks ON id = recipe_id"""
+SELECT id, row_index, cuisine, ingredients
+FROM recipes ANTI JOIN training_picks ON id = recipe_id"""
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

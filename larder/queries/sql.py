@@ -139,7 +139,7 @@ def naive_bayes(
 {name}_model AS MATERIALIZED (
     SELECT trial, cuisine, bucket, n_recipes, idf, log_prior,
         ln((coalesce(total, 0) + smoothing)
-            / (sum(coalesce(total, 0)) OVER (PARTITION BY trial, cuisine) + num_features * smoothing)
+            / sum(coalesce(total, 0) + smoothing) OVER (PARTITION BY trial, cuisine)
         ) AS log_likelihood
     FROM {name}_priors JOIN {name}_trials USING (trial) JOIN {name}_idf USING (trial)
     LEFT JOIN {name}_sums USING (trial, cuisine, bucket)),
@@ -153,7 +153,8 @@ def naive_bayes(
           FROM {name}_priors JOIN classes USING (cuisine)) USING (trial)
     LEFT JOIN {name}_evidence USING (trial, id, candidate)),
 {name}_predictions AS (
-    SELECT trial, id, cuisine, arg_min(candidate, label) AS predicted, arg_min(score, label) AS score
+    SELECT trial, id, cuisine,
+        arg_min(candidate, label) AS predicted, arg_min(score, label) AS score
     FROM (FROM {name}_scores QUALIFY score >= max(score) OVER (PARTITION BY trial, id) - 1e-9)
     GROUP BY trial, id, cuisine)"""
 
@@ -172,7 +173,8 @@ def measures(name: str, pairs: str) -> str:
         coalesce(n_right / guessed, 0) AS precision, n_right / n_true AS recall,
         coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1,
         (n_predicted - n_right) / nullif(sum(n_true) OVER (PARTITION BY trial) - n_true, 0) AS fpr
-    FROM (SELECT trial, cuisine, count(*) AS n_true, count(*) FILTER (cuisine = predicted) AS n_right
+    FROM (SELECT trial, cuisine, count(*) AS n_true,
+              count(*) FILTER (cuisine = predicted) AS n_right
           FROM {name}_pairs GROUP BY trial, cuisine)
     LEFT JOIN (SELECT trial, predicted AS cuisine, count(*) AS guessed
                FROM {name}_pairs GROUP BY trial, predicted) USING (trial, cuisine)),
@@ -193,7 +195,7 @@ def measured(name: str) -> str:
 
 
 def class_report(parsed_rows: str) -> str:
-    """The whole statement for the untuned model's scores by class, given a ``parsed`` expression."""
+    """The statement for the untuned model's scores by class, given a ``parsed`` expression."""
     return statement(
         parsed_rows,
         FATES,
@@ -224,11 +226,11 @@ split_lines AS (
         ) AS fields,
         list_transform(
             fields[1:2],
-            lambda field: IF(regexp_full_match(field, '[+-]?[0-9]+'), try_cast(field AS BIGINT), NULL)
+            lambda n: IF(regexp_full_match(n, '[+-]?[0-9]+'), try_cast(n AS BIGINT), NULL)
         ) AS numbers
     FROM upload_lines),
 checked_lines AS (
-    SELECT line_id, file_name, uploaded_at, line_no, line, numbers[1] AS row_index, numbers[2] AS id,
+    SELECT line_id, file_name, uploaded_at, numbers[1] AS row_index, numbers[2] AS id,
         fields[3] AS cuisine, fields[4] AS ingredients, CASE
             WHEN coalesce(text, '') IN ('', ',id,cuisine,ingredients') THEN 'skipped'
             WHEN NOT regexp_full_match(text || ',', '(?:(?:{_CSV_FIELD}),)+') THEN 'bad_quoting'

@@ -81,7 +81,8 @@ STREAM_CLEAN_TRAINING_SET_SQL = sql.statement(
     _MESSAGES,
     f"""SELECT min(id) AS message_id, any_value(cuisine) AS cuisine,
         {sql.joined("list")} AS sorted_list, count(*) AS n_copies
-    FROM parsed WHERE cuisine IS NOT NULL GROUP BY list HAVING count(DISTINCT parsed.cuisine) = 1""",
+    FROM parsed WHERE cuisine IS NOT NULL
+    GROUP BY list HAVING count(DISTINCT parsed.cuisine) = 1""",
 )
 
 

@@ -21,10 +21,11 @@ _SEARCH = ",".join(
                 SELECT *, unnest(range(1, 8))::INT AS smoothing FROM (
                     SELECT DISTINCT unnest([100, 500, 1000, 3000, {sql.VOCABULARY_SIZE}])
                         AS num_features))))""",
+        "others AS (SELECT trial, (held_out + unnest(range(1, 5))) % 5 AS fold FROM plan)",
         sql.naive_bayes(
             "search",
             trials="SELECT trial, num_features, smoothing FROM plan",
-            training="SELECT trial, id, cuisine, 1, tokens FROM train JOIN plan ON fold != held_out",
+            training="SELECT trial, id, cuisine, 1, tokens FROM train JOIN others USING (fold)",
             scoring="SELECT trial, id, cuisine, tokens FROM train JOIN plan ON fold = held_out",
         ),
         sql.measured("search"),

@@ -16,7 +16,8 @@ from larder.sources.versioned import write_named_table
 
 def csv_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uploaded file, how many lines would load and why the others would not."""
-    return uploads.validation_report(uploads.parse_lines(read_table(spark, data_dir, "upload_lines")))
+    lines = read_table(spark, data_dir, "upload_lines")
+    return uploads.validation_report(uploads.parse_lines(lines))
 
 
 CSV_UPLOAD_VALIDATION_SQL = sql.statement(
@@ -59,7 +60,8 @@ MERGE_UPLOADS_INTO_RECIPES_SQL = sql.statement(
         IF(id IN (SELECT id FROM recipes), 'replaced', 'inserted') AS outcome
     FROM latest_lines
     UNION ALL
-    SELECT id, row_index, cuisine, ingredients, 'kept' FROM recipes ANTI JOIN latest_lines USING (id)""",
+    SELECT id, row_index, cuisine, ingredients, 'kept'
+    FROM recipes ANTI JOIN latest_lines USING (id)""",
 )
 
 

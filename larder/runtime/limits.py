@@ -30,12 +30,9 @@ SMALL_TABLE_ROWS = Limit("spark.larder.smallTableRows", 500_000)
 # In a shuffled join, a key with more rows than this is cut into slices of about this size.
 HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 1_000_000)
 
-# The most model values, of eight bytes each, that a pass sends to its tasks. Naive Bayes joins what
-# does not fit, and support vector classifiers are trained in turns.
+# The most model values, of eight bytes each, that are collected and sent to the executors. What a
+# model has beyond them stays in a table.
 MODEL_CELLS = Limit("spark.larder.modelCells", 8_000_000)
 
-# The most classes times features of a model that is fitted by iteration and so held in one piece.
-DENSE_MODEL_CELLS = Limit("spark.larder.denseModelCells", 32_000_000)
-
 # The most classes that a classifier is fitted on.
 MODEL_CLASSES = Limit("spark.larder.modelClasses", 1_000)

@@ -40,7 +40,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet is used rather than a row checkpoint because later passes often need few columns.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class RollingTable:
+    """The state of a loop as a scratch table. Only the newest state takes up space."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may derive from the previous state; then remove that one."""
+        previous, self._path = self._path, scratch_path(rows.sparkSession, "state")
+        stored = _write_and_read(rows, self._path)
+        if previous is not None:
+            files.remove_folder(rows.sparkSession, previous)
+        return stored
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

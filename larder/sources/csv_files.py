@@ -1,4 +1,4 @@
-"""Uploaded CSV files, read and written as raw lines so that none is altered before it is checked."""
+"""Uploaded CSV files, handled as raw lines so that none is altered before it is checked."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     line = F.coalesce("line", F.lit(""))
     unfit = line.contains("\n") | line.startswith(BYTE_ORDER_MARK * 2)
-    parts = lines.where(~unfit).repartition("file_name", F.floor(F.col("line_no") / _LINES_PER_PART))
+    part = F.floor(F.col("line_no") / _LINES_PER_PART)
+    parts = lines.where(~unfit).repartition("file_name", part)
     ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
     ordered.write.partitionBy("file_name").text(folder, lineSep="\n")
     landed = read_upload_files(lines.sparkSession, folder)
@@ -30,7 +31,7 @@ def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below ``folder``: ``file_name``, ``uploaded_at``, ``line_id``, ``line``.
+    """Each ``line`` below ``folder``, with its ``file_name``, ``uploaded_at`` and ``line_id``.
 
     ``uploaded_at`` is the file's modification time. ``line_id`` is a value that sorts lines by file
     name and then by their order in the file; it is not a line number.

@@ -47,6 +47,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder in ``parent`` that is removed when the application exits."""
     file_system, hadoop_path = _resolve(spark, f"{parent}/{name}")

@@ -92,16 +92,20 @@ class IngredientCounts(StreamJob):
 
 
 class DailyCuisineCounts(StreamJob):
-    """Keeps the labelled messages of each cuisine by the UTC day they were sent, or else arrived."""
+    """Counts each cuisine's messages by the UTC day they were sent, or else arrived."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = UpsertTable(
-            spark, f"{folder}/counts", "sent_on date, cuisine string, n bigint", ["sent_on", "cuisine"]
+            spark,
+            f"{folder}/counts",
+            "sent_on date, cuisine string, n bigint",
+            ["sent_on", "cuisine"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        dated = labelled(stream).withColumn("sent_on", utc_date(F.coalesce("sent_at", "arrived_at")))
+        sent_on = utc_date(F.coalesce("sent_at", "arrived_at"))
+        dated = labelled(stream).withColumn("sent_on", sent_on)
         messages = first_deliveries(dated, "sent_on", "cuisine")
         return messages.groupBy("sent_on", "cuisine").agg(F.count("*").alias("n"))
 
@@ -114,7 +118,7 @@ class DailyCuisineCounts(StreamJob):
 
 
 class CleanTrainingSet(StreamJob):
-    """Keeps one labelled message for each list, and withdraws a list that gains a second cuisine."""
+    """Keeps one labelled message per list, and withdraws a list that gains a second cuisine."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -173,7 +177,9 @@ class CurrentModel(StreamJob):
             sizes = counts.where(F.col("bucket") == EVERY_RECIPE)
             classes = Classes.from_counts(sizes.withColumnRenamed("doc_freq", "n"))
             numbered = counts.withColumn("label", classes.label_of())
-            model = NaiveBayesModel.from_counts(numbered, classes, self.num_features, self.smoothing)
+            model = NaiveBayesModel.from_counts(
+                numbered, classes, self.num_features, self.smoothing
+            )
         model.save(self.model_folder, batch_id)
 
     def model(self) -> NaiveBayesModel:

@@ -37,7 +37,8 @@ class DailyModelMetrics(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         guesses = stream.withColumnRenamed("guess", "predicted")
-        return metrics.confusion_cells(guesses.withColumn("scored_on", utc_date("scored_at")), *_DAY)
+        dated = guesses.withColumn("scored_on", utc_date("scored_at"))
+        return metrics.confusion_cells(dated, *_DAY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.cells.upsert(batch, batch_id).select(*_DAY).distinct()

@@ -14,8 +14,8 @@ from larder.streaming.sinks import AppendTable, UpsertTable
 class UploadedRecipes(StreamJob):
     """Keeps each id's most recently uploaded good line, and sets bad lines aside.
 
-    Recency is a property of the line, so a late upload cannot replace a newer one, and the job needs
-    no state besides its table.
+    Recency is a property of the line, so a late upload cannot replace a newer one, and the job
+    needs no state besides its table.
     """
 
     output_mode = "append"

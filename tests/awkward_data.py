@@ -90,7 +90,8 @@ def _dishes(generator: random.Random, count: int) -> list[tuple[str | None, str
         number = min(generator.randrange(len(CUISINES)), generator.randrange(len(CUISINES) + 3))
         luck = generator.random()
         if luck < 0.35:
-            dishes.append((CUISINES[number], generator.choice(["['salt', 'oil']", "['OIL','salt']"])))
+            hot_list = generator.choice(["['salt', 'oil']", "['OIL','salt']"])
+            dishes.append((CUISINES[number], hot_list))
         elif luck < 0.45:
             dishes.append(generator.choice(dishes))
         else:
@@ -123,8 +124,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         key = generator.choice([generator.choice(ids), generator.randrange(300)])
         lines.append(_csv_line(place, key, cuisine, literal))
     upload_lines = [
-        (place, f"upload {place % 3}=%.csv", START - timedelta(days=place % 3 // 2), place + 1, line)
-        for place, line in enumerate(lines + lines[-5:])
+        (n, f"upload {n % 3}=%.csv", START - timedelta(days=n % 3 // 2), n + 1, line)
+        for n, line in enumerate(lines + lines[-5:])
     ]
 
     messages = [
@@ -135,7 +136,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     generator.shuffle(feed)
 
     names = [*CUISINES, None]
-    pairs = [("mixed", generator.choice(names), generator.choice([*names, "never true"])) for _ in range(300)]
+    guesses = [*names, "never true"]
+    pairs = [("mixed", generator.choice(names), generator.choice(guesses)) for _ in range(300)]
     pairs += [("constant", generator.choice(CUISINES), "north") for _ in range(30)]
     pairs += [("one/class", "north", generator.choice(CUISINES[:3])) for _ in range(10)]
     pairs += [("unjudged", None, "north"), ("", "north", "north")]
@@ -144,13 +146,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
     documents = [(place, text, "north") for place, text in enumerate(texts)]
     documents += [(key, literal, cuisine) for key, _, cuisine, literal in recipes[:120]]
 
-    blocked = [["oil", "salt"], ["oil", "salt"], ["salt", "oil"], ["a|b"], ["A", "B"], ["salt", None]]
+    blocked = [["oil", "salt"], ["oil", "salt"], ["salt", "oil"], ["a|b"], ["A", "B"]]
+    blocked += [["salt", None], [], None]
     return {
         "recipes": recipes,
         "upload_lines": upload_lines,
         "recipe_feed": feed,
         "guess_log": [(n, model, moment(), *pair) for n, (model, *pair) in enumerate(pairs)],
         "training_picks": [(key, START) for key in [*ids[:90], *[ids[0]] * 50, None, None, 5, 5]],
-        "blocked_lists": list(enumerate([*blocked, [], None])),
+        "blocked_lists": list(enumerate(blocked)),
         "documents": documents,
     }

@@ -1,4 +1,4 @@
-"""Running DuckDB statements over a data folder, and comparing tables without regard to row order."""
+"""Running DuckDB statements over a data folder, and comparing tables in any row order."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def _as_table(rows) -> pa.Table:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Require equal column names, types and rows of Spark or Arrow tables; floats to nine digits."""
+    """Require equal columns and rows of Spark or Arrow tables; floats to nine digits."""
     actual, expected = _as_table(actual), _as_table(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -36,7 +36,12 @@ def assert_same_rows(actual, expected) -> None:
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), field.name
             np.testing.assert_allclose(
-                got.drop_null(), wanted.drop_null(), 1e-9, 1e-11, equal_nan=False, err_msg=field.name
+                got.drop_null(),
+                wanted.drop_null(),
+                rtol=1e-9,
+                atol=1e-11,
+                equal_nan=False,
+                err_msg=field.name,
             )
         else:
             assert got.to_pylist() == wanted.to_pylist(), field.name

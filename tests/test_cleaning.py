@@ -59,7 +59,7 @@ def test_clean_training_set(recipes):
 
 
 def test_blocklist_entries_match_only_as_stored(spark, recipes):
-    entries = [["egg", "rice"], ["egg", "rice"], ["lime", "corn"], ["Oil"], ["kale", None], [], None]
+    entries = [["egg", "rice"]] * 2 + [["lime", "corn"], ["Oil"], ["kale", None], [], None]
     allowed = exclude_blocked(recipes, frame(spark, enumerate(entries), BLOCKLIST))
     assert [key for (key,) in rows_of(allowed, "id")] == [3, 4, 5, 6, 7, 8, 9, 11]
 

@@ -27,7 +27,8 @@ def test_every_query_is_listed_with_its_purpose(run):
 
 
 def test_a_query_is_shown_and_stored(spark, run, awkward_dir, tmp_path):
-    assert "n_distinct" in run("query", "vocabulary_size", "--data", awkward_dir, "--output", tmp_path)
+    shown = run("query", "vocabulary_size", "--data", awkward_dir, "--output", tmp_path)
+    assert "n_distinct" in shown
     assert VersionedFolder(spark, str(tmp_path)).read().first().n_recipes == 360
 
 
@@ -36,7 +37,8 @@ def test_a_trained_model_scores_the_feed(spark, run, awkward_dir, tmp_path):
     run("train", "--data", awkward_dir, "--output", model, "--num-features", 64, "--smoothing", 0.5)
     saved = NaiveBayesModel.load(spark, str(model))
     assert (saved.num_features, saved.smoothing) == (64, 0.5)
-    assert "predicted" in run("score", "--data", awkward_dir, "--model", model, "--output", tmp_path / "out")
+    shown = run("score", "--data", awkward_dir, "--model", model, "--output", tmp_path / "out")
+    assert "predicted" in shown
 
 
 def test_a_second_load_upserts_even_if_the_catalog_forgot_the_table(spark, run, tmp_path):

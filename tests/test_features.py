@@ -12,7 +12,8 @@ from tests.frames import frame
 
 
 def test_buckets_of_every_byte_length(spark):
-    known = {"a": 467, "of": 495, "the": 17, "gear": 895, "plate": 925, "red bolt": 678, "größe": 209}
+    known = {"a": 467, "of": 495, "the": 17, "gear": 895, "plate": 925}
+    known |= {"red bolt": 678, "größe": 209}
     tokens = frame(spark, [(token,) for token in known], "token string")
     assert dict(rows_of(features.with_bucket(tokens, 1000))) == known
     assert {token: brute_force.bucket_of(token, 1000) for token in known} == known
@@ -25,7 +26,8 @@ def test_weights_and_scaling_equal_those_of_mllib(spark, awkward_recipes):
         IDF(inputCol="counts", outputCol="tfidf"),
         StandardScaler(inputCol="tfidf", outputCol="scaled"),
     ]
-    vectors = {row.id: row for row in Pipeline(stages=stages).fit(recipes).transform(recipes).collect()}
+    transformed = Pipeline(stages=stages).fit(recipes).transform(recipes)
+    vectors = {row.id: row for row in transformed.collect()}
     hashed = features.hash_tokens(recipes, 64)
     entries = TfIdf.fit(hashed, 64).transform(hashed).collect()
     assert len(entries) == sum(len(row.counts.indices) for row in vectors.values())

@@ -12,7 +12,7 @@ from larder.sources.versioned import VersionedFolder
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
-def test_a_stopped_study_resumes_and_ends_with_the_right_results(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_study_resumes_to_the_right_results(spark, awkward_dir, tmp_path, monkeypatch):
     table, folder = register_view(spark, awkward_dir, "recipes"), str(tmp_path)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):

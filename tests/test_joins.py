@@ -50,7 +50,8 @@ def test_a_large_table_is_numbered_across_ranges(spark, tiny_limits):
 
 
 def test_latest_per_key_takes_null_as_earliest(spark):
-    rows = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None), (2, None, 1, "c"), (2, None, 3, "d")]
+    rows = [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)]
+    rows += [(2, None, 1, "c"), (2, None, 3, "d")]
     versions = frame(spark, rows, "key int, time int, serial int, value string")
     latest = latest_per_key(versions, ["key"], ["time", "serial"])
     assert rows_of(latest) == [(1, 5, 2, None), (2, None, 3, "d")]

@@ -8,13 +8,12 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from larder.models import descent, svm, tuning
-from larder.models.logistic import LogisticModel
-from larder.models.training_set import ModelSizeError
+from larder.models import descent, gradient_fit, logistic, svm, tuning
+from larder.models.kernels.linear import hinge_loss, softmax_loss
 from larder.queries import bayes, linear
 from larder.runtime import limits
 from tests import brute_force
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.frames import frame, training_set
 
 QUICK = svm.SvmSettings(reg_param=0.01, max_iter=4)
@@ -34,7 +33,8 @@ class Dense:
         self.features = self.matrix(self.train)
         self.deviation = self.features.std(axis=0, ddof=1)
         varying = self.deviation > 0
-        self.standardized = (self.features - self.features.mean(0))[:, varying] / self.deviation[varying]
+        centred = self.features - self.features.mean(axis=0)
+        self.standardized = centred[:, varying] / self.deviation[varying]
         self.cuisines = np.array([row[1] for row in self.train], dtype=object)
 
     def matrix(self, rows):
@@ -87,8 +87,9 @@ def hinge_objective(dense, parameters, signs, reg_param):
     return loss + reg_param / 2 * ((weights * dense.deviation) ** 2).sum()
 
 
-def test_logistic_regression_is_within_a_percent_of_the_optimum(spark, awkward_dir, dense):
-    table = linear.logistic_regression_model(spark, awkward_dir).toArrow().to_pandas()
+def assert_logistic_optimum(dense, parameters):
+    """Require an objective within 1% of the least; return the cuisines, weights and intercepts."""
+    table = parameters.toArrow().to_pandas()
     names = [name for name in dense.order if name in set(dense.cuisines)]
     grid = table.pivot(index="bucket", columns="cuisine")
     weights, intercepts = grid["weight"][names].to_numpy(), grid["intercept"][names].to_numpy()[0]
@@ -100,7 +101,12 @@ def test_logistic_regression_is_within_a_percent_of_the_optimum(spark, awkward_d
     loss = -np.log(softmax(dense.features @ weights + intercepts)[truth]).mean()
     objective = loss + 0.01 / 2 * ((weights * dense.deviation[:, None]) ** 2).sum()
     assert objective == pytest.approx(least_logistic_objective(dense.standardized, truth), rel=0.01)
+    return names, weights, intercepts
 
+
+def test_logistic_regression_reaches_the_optimum_and_predicts_by_it(spark, awkward_dir, dense):
+    parameters = linear.logistic_regression_model(spark, awkward_dir)
+    names, weights, intercepts = assert_logistic_optimum(dense, parameters)
     expected = softmax(dense.matrix(dense.test) @ weights + intercepts)
     assert rows_of(linear.logistic_regression_predictions(spark, awkward_dir)) == [
         (key, cuisine, names[odds.argmax()], pytest.approx(odds.max(), rel=1e-5))
@@ -127,23 +133,37 @@ def test_the_binary_classifier_is_close_to_the_least_loss(spark, awkward_dir, de
 def test_classifiers_that_share_passes_each_reach_their_penalized_optimum(spark, dense):
     training = training_set(spark, dense.train, dense.num_features)
     table = svm.fit(training, svm.SvmSettings(0.01, 50)).parameters().toArrow().to_pandas()
-    assert set(table["target"]) == set(dense.cuisines)
-    for target, parameters in table.groupby("target"):
+    assert set(table["cuisine"]) == set(dense.cuisines)
+    for target, parameters in table.groupby("cuisine"):
         signs = np.where(dense.cuisines == target, 1.0, -1.0)
         least = least_hinge_objective(dense.standardized, signs, 0.01)
         assert hinge_objective(dense, parameters, signs, 0.01) <= least + 0.02
 
 
-def test_classifiers_do_not_depend_on_partitions_or_on_taking_turns(spark, dense, set_conf, monkeypatch):
+def test_support_vector_classifiers_do_not_depend_on_partitions(spark, dense, monkeypatch):
     training = training_set(spark, dense.train, 30)
-    together = svm.fit(training, QUICK, targets=[0, 1]).coefficients
-    set_conf(limits.MODEL_CELLS.key, 40)
-    monkeypatch.setattr(svm, "_PRODUCTS_PER_TASK", 1)
-    scattered = replace(training, recipes=training.recipes.repartition(11))
-    apart = svm.fit(scattered, QUICK, targets=[0, 1]).coefficients
-    assert list(together) == list(apart)
-    for classifier, coefficients in together.items():
-        np.testing.assert_array_equal(coefficients, apart[classifier])
+    together = svm.fit(training, QUICK)
+    monkeypatch.setattr(gradient_fit, "_PRODUCTS_PER_TASK", 1)
+    apart = svm.fit(replace(training, recipes=training.recipes.repartition(11)), QUICK)
+    np.testing.assert_array_equal(together.head.values, apart.head.values)
+
+
+def test_the_softmax_search_reaches_the_optimum_too(spark, dense):
+    training = training_set(spark, dense.train, dense.num_features)
+    model = gradient_fit.fit(training, softmax_loss, gradient_fit.FitSettings(0.01, 50, 1e-4))
+    assert_logistic_optimum(dense, model.parameters())
+
+
+@pytest.mark.parametrize("loss", [hinge_loss, softmax_loss])
+def test_weights_in_a_table_take_the_same_steps(spark, dense, set_conf, loss):
+    training, test = training_set(spark, dense.train, 90), frame(spark, dense.test)
+    whole = gradient_fit.fit(training, loss, QUICK)
+    set_conf(limits.MODEL_CELLS.key, 100)
+    divided = gradient_fit.fit(training, loss, QUICK)
+    assert whole.tail is None
+    assert divided.head.values[:-1].size <= 100
+    assert_same_rows(divided.parameters(), whole.parameters())
+    assert_same_rows(divided.predict(test).drop("tokens"), whole.predict(test).drop("tokens"))
 
 
 def test_a_fold_is_scored_by_classifiers_fitted_on_the_other_folds_only(spark, dense):
@@ -152,11 +172,11 @@ def test_a_fold_is_scored_by_classifiers_fitted_on_the_other_folds_only(spark, d
     model = svm.fit(replace(training, recipes=training.recipes.where("fold != 3")), QUICK)
     pairs = rows_of(model.predict(training.recipes.where("fold = 3")), "cuisine", "predicted")
     assert scores[3].weighted_f1 == pytest.approx(brute_force.weighted_f1(pairs))
-    assert (scores[3].n_train, scores[3].n_validation) == (len(dense.train) - len(pairs), len(pairs))
+    assert scores[3].n_validation == len(pairs) == len(dense.train) - scores[3].n_train
     assert scores[3].mean_f1 == pytest.approx(mean(row.weighted_f1 for row in scores.values()))
 
 
-@pytest.mark.parametrize("fit", [LogisticModel.fit, svm.fit])
+@pytest.mark.parametrize("fit", [logistic.fit, svm.fit])
 def test_one_class_is_always_predicted_and_none_never(spark, fit):
     rows = [(1, "b", ["leek"]), (2, "b", ["plum"])]
     training = training_set(spark, rows, 20, names="ab")
@@ -165,20 +185,16 @@ def test_one_class_is_always_predicted_and_none_never(spark, fit):
     assert untrained.predict(frame(spark, rows)).isEmpty()
 
 
-@pytest.mark.parametrize("fit", [LogisticModel.fit, svm.fit])
-def test_oversized_dense_models_are_refused(spark, fit):
-    training = training_set(spark, [(1, "a", ["leek"]), (2, "b", ["plum"])], 2**30)
-    with pytest.raises(ModelSizeError, match="at most 16000000 features"):
-        fit(training)
-
-
 def test_searches_share_evaluations_and_finish_separately():
     scales = {"even": np.ones(4), "steep": np.array([1.0, 10, 100, 1000])}
     calls = []
 
     def evaluate(points):
         calls.append(set(points))
-        return {name: (scales[name] @ (x - 3) ** 2, 2 * scales[name] * (x - 3)) for name, x in points.items()}
+        return {
+            name: (scales[name] @ (x - 3) ** 2, 2 * scales[name] * (x - 3))
+            for name, x in points.items()
+        }
 
     searches = {name: descent.lbfgs(np.zeros(4), 100, 1e-12) for name in scales}
     for point in descent.run_together(searches, evaluate).values():
@@ -188,10 +204,11 @@ def test_searches_share_evaluations_and_finish_separately():
 
 
 def test_all_classifiers_beat_guessing_on_held_out_sample_recipes(spark, sample_dir):
-    rows = {row.classifier: row for row in linear.classifier_comparison(spark, sample_dir).collect()}
+    comparison = linear.classifier_comparison(spark, sample_dir)
+    rows = {row.classifier: row for row in comparison.collect()}
     (report,) = run_sql(bayes.UNTUNED_MODEL_REPORT_SQL, sample_dir).to_pylist()
     assert rows["naive_bayes"].weighted_f1 == pytest.approx(report["weighted_f1"])
     assert rows["logistic_regression"].accuracy >= 0.35
     assert rows["one_vs_rest_svm"].accuracy >= 0.3
-    assert {(row.n_train, row.n_test) for row in rows.values()} == {(report["n_train"], report["n_test"])}
-    assert [row.place for row in sorted(rows.values(), key=lambda row: -row.weighted_f1)] == [1, 2, 3]
+    for place, row in enumerate(sorted(rows.values(), key=lambda row: -row.weighted_f1), start=1):
+        assert (row.place, row.n_train, row.n_test) == (place, report["n_train"], report["n_test"])

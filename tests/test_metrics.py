@@ -19,7 +19,8 @@ def cells_of(spark, **models):
 
 
 def test_measures_equal_those_of_mllib(spark):
-    numbers = frame(spark, [(float(a), float(b)) for a, b in PAIRS], "label double, prediction double")
+    numeric_pairs = [(float(truth), float(guess)) for truth, guess in PAIRS]
+    numbers = frame(spark, numeric_pairs, "label double, prediction double")
     (summary,) = metrics.summary(cells_of(spark, m=[*PAIRS, (None, "0"), ("0", None)])).collect()
     for ours, theirs in {
         "accuracy": "accuracy",

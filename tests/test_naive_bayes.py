@@ -35,7 +35,8 @@ def model(training):
 
 
 def assert_predicts_like_brute_force(spark, model, train_rows, recipes):
-    expected = brute_force.NaiveBayes(train_rows, brute_force.label_order(train_rows), NUM_FEATURES, 0.5)
+    order = brute_force.label_order(train_rows)
+    expected = brute_force.NaiveBayes(train_rows, order, NUM_FEATURES, 0.5)
     predictions = model.predict(frame(spark, recipes)).collect()
     assert len(predictions) == len(recipes)
     for row in predictions:
@@ -66,7 +67,9 @@ def test_predictions(spark, model, train_rows, awkward_recipes):
 
 
 @pytest.mark.parametrize("cells", [1, 200])
-def test_a_model_that_is_too_large_to_broadcast(spark, training, train_rows, awkward_recipes, set_conf, cells):
+def test_a_model_that_is_too_large_to_broadcast(
+    spark, training, train_rows, awkward_recipes, set_conf, cells
+):
     set_conf(MODEL_CELLS.key, cells)
     model = NaiveBayesModel.fit(training, smoothing=0.5)
     assert model.counts.tail is not None
@@ -82,7 +85,8 @@ def test_a_class_without_training_recipes_is_skipped_and_shifts_no_other(spark):
 
 
 def test_ties_go_to_the_lowest_label(spark):
-    model = NaiveBayesModel.fit(training_set(spark, [(1, "a", ["x"]), (2, "z", ["y"])], 50, names="za"))
+    rows = [(1, "a", ["x"]), (2, "z", ["y"])]
+    model = NaiveBayesModel.fit(training_set(spark, rows, 50, names="za"))
     undecided = frame(spark, [(1, None, []), (2, None, ["x", "y"])])
     assert rows_of(model.predict(undecided), "predicted") == [("z",), ("z",)]
 
@@ -90,13 +94,14 @@ def test_ties_go_to_the_lowest_label(spark):
 def test_probabilities_sum_to_one_however_long_the_recipe(spark, model):
     recipes = frame(spark, [(1, None, []), (2, None, ["spice 1", "unknown"] * 50_000)])
     totals = defaultdict(float)
-    for key, score, probability in rows_of(model.probabilities(recipes), "id", "score", "probability"):
+    candidates = rows_of(model.probabilities(recipes), "id", "score", "probability")
+    for key, score, probability in candidates:
         totals[key] += probability
         assert probability == (pytest.approx(math.exp(score)) if key == 1 else round(probability))
     assert totals == pytest.approx({1: 1.0, 2: 1.0})
 
 
-def test_the_newest_saved_model_is_loaded_and_predicts_exactly_alike(spark, model, awkward_recipes, tmp_path):
+def test_the_newest_saved_model_predicts_exactly_alike(spark, model, awkward_recipes, tmp_path):
     weighted = model.weighted(model.counts.classes.weights())
     model.save(str(tmp_path))
     weighted.save(str(tmp_path))

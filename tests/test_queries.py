@@ -51,7 +51,9 @@ def test_awkward_rows(spark, awkward_dir, name):
         assert operator not in plan
 
 
-@pytest.mark.parametrize("name", ["ingredient_tokens", "untuned_model_report", "csv_upload_to_table"])
+@pytest.mark.parametrize(
+    "name", ["ingredient_tokens", "untuned_model_report", "csv_upload_to_table"]
+)
 def test_sample_data(spark, sample_dir, name):
     check(spark, name, sample_dir)
 

@@ -39,7 +39,7 @@ def test_estimates_on_awkward_rows(spark, awkward_dir, awkward_recipes):
 @pytest.fixture
 def long_tail(spark):
     """Far more distinct tokens than any sketch holds; the frequent ones come in runs."""
-    run = "CASE WHEN id < 1010 THEN 'first' WHEN id >= 98990 THEN 'last' ELSE string(id DIV 590) END"
+    run = "IF(id < 1010, 'first', IF(id >= 98990, 'last', string(id DIV 590)))"
     tokens = f"array(concat('rare ', id), {run}) AS tokens"
     return spark.range(0, 100_000, numPartitions=3).selectExpr("'a' AS cuisine", tokens)
 
@@ -50,7 +50,8 @@ def test_frequent_tokens_survive_a_long_tail_wherever_they_stand(long_tail):
 
 
 def test_large_distinct_counts(long_tail):
-    assert sketches.estimate_vocabulary(long_tail).first().approx_distinct == pytest.approx(100_169, rel=0.03)
+    (vocabulary,) = sketches.estimate_vocabulary(long_tail).collect()
+    assert vocabulary.approx_distinct == pytest.approx(100_169, rel=0.03)
     assert 97_000 <= sketches.estimate_distinct_lists(long_tail).first().approx_lists <= 100_000
 
 

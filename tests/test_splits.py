@@ -13,13 +13,15 @@ from tests.frames import frame
 
 @pytest.fixture
 def recipes(spark):
-    return spark.range(-1000, 3000).selectExpr("id", "array('a', 'b', 'c', NULL)[pmod(id, 4)] AS cuisine")
+    cuisine = "array('a', 'b', 'c', NULL)[pmod(id, 4)] AS cuisine"
+    return spark.range(-1000, 3000).selectExpr("id", cuisine)
 
 
 def test_a_side_depends_on_nothing_but_the_id(recipes):
     shuffled = recipes.where("id % 3 = 0").repartition(5)
     sides = rows_of(splits.stratified_split(shuffled), "id", "side")
-    assert sides == [(key, brute_force.side_of(key)) for key in range(-999, 3000, 3) if key % 4 != 3]
+    labelled_ids = [key for key in range(-999, 3000, 3) if key % 4 != 3]
+    assert sides == [(key, brute_force.side_of(key)) for key in labelled_ids]
 
 
 def test_each_cuisine_can_have_its_own_fraction(recipes):
@@ -61,12 +63,13 @@ def test_impossible_settings_are_refused(recipes):
 
 
 def test_an_id_on_both_sides_is_an_error(spark):
-    sides = frame(spark, [(1, "train"), (1, "test"), (2, "test"), (2, "test")], "id int, side string")
+    rows = [(1, "train"), (1, "test"), (2, "test"), (2, "test")]
+    sides = frame(spark, rows, "id int, side string")
     with pytest.raises(splits.LeakageError, match="^1 recipe ids"):
         splits.check_disjoint(sides)
     splits.check_disjoint(sides.where("id = 2"))
 
 
 def test_overlap_counts_pairs_without_forming_them(spark):
-    sides = spark.range(400_000).selectExpr("'same' AS key", "IF(id % 4 = 0, 'test', 'train') AS side")
+    sides = spark.range(400_000).selectExpr("1 AS key", "IF(id % 4 = 0, 'test', 'train') AS side")
     assert rows_of(splits.overlap(sides, "key")) == [(1, 300_000, 100_000, 30_000_000_000)]

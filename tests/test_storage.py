@@ -3,7 +3,6 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.runtime import scratch
 from larder.runtime.execution import cached
@@ -19,7 +18,7 @@ def test_a_failed_write_leaves_the_version_before_it(spark, tmp_path):
     assert not folder.exists()
     folder.write(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        folder.write(spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stopped"))))
+        folder.write(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"))
     assert rows_of(folder.read()) == [(0,), (1,)]
     folder.write(spark.range(1))
     assert rows_of(folder.read()) == [(0,)]
@@ -35,15 +34,17 @@ def test_an_empty_partitioned_version_keeps_its_columns(spark, tmp_path):
 def test_a_named_table_can_be_rewritten_from_itself_but_not_with_other_columns(spark, tmp_path):
     folder = str(tmp_path / "it's 100% odd")
     write_named_table(spark.range(2), "default.rewritten", folder)
-    write_named_table(spark.table("rewritten").selectExpr("id + 5 AS id"), "default.rewritten", folder)
+    shifted = spark.table("rewritten").selectExpr("id + 5 AS id")
+    write_named_table(shifted, "default.rewritten", folder)
     with pytest.raises(ValueError, match="not an external table with columns"):
         write_named_table(spark.range(1).selectExpr("id AS other"), "rewritten", folder)
     assert rows_of(spark.table("rewritten")) == [(5,), (6,)]
 
 
 def test_all_faults_of_a_table_are_named_at_once(spark):
-    frame(spark, [], "id string, row_index bigint, cuisine string").createOrReplaceTempView("faulty")
-    with pytest.raises(SchemaError, match="id is string, not bigint; column ingredients is missing"):
+    faulty = frame(spark, [], "id string, row_index bigint, cuisine string")
+    faulty.createOrReplaceTempView("faulty")
+    with pytest.raises(SchemaError, match="id is string, not bigint; .* ingredients is missing"):
         read_named_table(spark, "faulty")
 
 

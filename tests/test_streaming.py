@@ -28,7 +28,9 @@ from tests.frames import frame
         ("stream_daily_model_metrics", DailyModelMetrics, "guess_log"),
     ],
 )
-def test_a_stop_between_storing_and_checkpointing(spark, tmp_path, monkeypatch, name, job_class, table):
+def test_a_stop_between_storing_and_checkpointing(
+    spark, tmp_path, monkeypatch, name, job_class, table
+):
     tables, query = awkward_tables(), QUERIES[name]
     rows, half = tables[table], len(tables[table]) // 2
     write_table(tmp_path, "recipes", tables["recipes"])

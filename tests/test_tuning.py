@@ -17,11 +17,13 @@ from tests.frames import training_set
 
 
 def test_scores_equal_those_of_the_mllib_cross_validator(spark, awkward_recipes):
-    training = training_set(spark, [row for row in awkward_recipes if row[1] in CUISINES[:3]], 1, folds=2)
+    rows = [row for row in awkward_recipes if row[1] in CUISINES[:3]]
+    training = training_set(spark, rows, 1, folds=2)
+    idf = IDF(inputCol="counts", outputCol="features")
     hasher, classifier = HashingTF(inputCol="tokens", outputCol="counts"), NaiveBayes()
     points = tuning.search_naive_bayes(training, [16, 200], [0.5, 6], folds=2)
     validator = CrossValidator(
-        estimator=Pipeline(stages=[hasher, IDF(inputCol="counts", outputCol="features"), classifier]),
+        estimator=Pipeline(stages=[hasher, idf, classifier]),
         estimatorParamMaps=[
             {hasher.numFeatures: point.num_features, classifier.smoothing: point.smoothing}
             for point in points

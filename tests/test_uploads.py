@@ -22,12 +22,13 @@ from tests.frames import frame
 
 
 def lines_of(spark, lines):
-    return frame(spark, [(n, "a.csv", START, n + 1, line) for n, line in enumerate(lines)], UPLOAD_LINES)
+    rows = [(n, "a.csv", START, n + 1, line) for n, line in enumerate(lines)]
+    return frame(spark, rows, UPLOAD_LINES)
 
 
 def test_each_odd_line_gets_its_status(spark):
     parsed = uploads.parse_lines(lines_of(spark, [line for line, _ in ODD_LINES]))
-    assert [(line, status) for _, line, status in rows_of(parsed, "line_id", "line", "status")] == ODD_LINES
+    assert [row[1:] for row in rows_of(parsed, "line_id", "line", "status")] == ODD_LINES
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -78,14 +79,16 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatc
     assert rows_of(spark.table("merged")) == original
 
     merged = [(1, 0, "kept", "[]"), (2, 6, None, None), (3, 7, "added", "[]")]
-    assert rows_of(ingest.merge_lines(lines, "merged", str(tmp_path))) == [(2, "replaced"), (3, "inserted")]
+    outcomes = ingest.merge_lines(lines, "merged", str(tmp_path))
+    assert rows_of(outcomes) == [(2, "replaced"), (3, "inserted")]
     assert rows_of(spark.table("merged")) == merged
     ingest.merge_lines(lines, "merged", str(tmp_path))
     assert rows_of(spark.table("merged")) == merged
 
 
-def test_training_from_uploads_stores_a_model_that_gives_the_stored_predictions(spark, awkward_dir, tmp_path):
-    report = train_from_uploads(read_table(spark, awkward_dir, "upload_lines"), str(tmp_path), "uploaded")
+def test_the_stored_model_gives_the_stored_predictions(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "upload_lines")
+    report = train_from_uploads(lines, str(tmp_path), "uploaded")
     stored = rows_of(VersionedFolder(spark, str(tmp_path / "predictions")).read())
     model = NaiveBayesModel.load(spark, str(tmp_path / "model"))
     assert stored == rows_of(model.predict(Study.of_table(spark, "uploaded").test).drop("tokens"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """Python values as an array of a Spark type; dictionaries become structs.
 
     Spark folds the one JSON literal into a constant. That is much quicker to build than a literal

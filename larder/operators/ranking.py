@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.values import percent
+from larder.functions.values import constant_array, percent
 from larder.runtime.limits import SMALL_TABLE_ROWS
 from larder.runtime.scratch import materialize
 
@@ -16,8 +16,9 @@ Order = Sequence[Column | str]
 
 def top_rows(rows: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1. Each task sends on only its own ``k``."""
-    first = rows.orderBy(*order).limit(k)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    # Within a single partition these ids count from 0 without gaps.
+    return first.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_rows_by(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -32,8 +33,8 @@ def top_rows_by(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> Dat
 def with_place(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Number all rows of a stored table from 1 in ``order``.
 
-    A small table is numbered by one task. A large one is sorted into ranges, and each range
-    continues from the size of those before it.
+    A small table is numbered by one task. A large one is sorted into one range per shuffle
+    partition, and each range continues from the size of those before it.
     """
     size = rows.count()
     if size <= SMALL_TABLE_ROWS.get(rows.sparkSession):
@@ -41,12 +42,13 @@ def with_place(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
 
     position = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(position))
-    ranges = ordered.groupBy("_range").agg(F.count("*").alias("n"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("n").over(Window.orderBy("_range"))
-    # One row for each shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(ranges.select("_range", (rows_so_far - F.col("last")).alias("_shift")))
-    place = (F.col("_serial") + F.col("_shift")).cast("int")
-    return ordered.join(shifts, "_range").select(*rows.columns, place.alias(name))
+    ranges = ordered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, next_place = {}, 1
+    for number, first_serial, n_rows in sorted(ranges):
+        shifts[number] = next_place - first_serial
+        next_place += n_rows
+    shift = F.get(constant_array(map(shifts.get, range(max(shifts) + 1)), "bigint"), "_range")
+    return ordered.select(*rows.columns, (F.col("_serial") + shift).cast("int").alias(name))
 
 
 def grand_total(counts: DataFrame, column: str = "n") -> Column:

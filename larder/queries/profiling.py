@@ -34,9 +34,8 @@ INGREDIENT_COUNTS_SQL = sql.statement(
 def cuisine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's size and share, and its place by size and by name."""
     balance = profile.class_balance(read_table(spark, data_dir, "recipes"))
-    return with_place(balance, [F.asc_nulls_last("cuisine")], "name_place").select(
-        "place", "cuisine", "n", "percent_count", "name_place"
-    )
+    placed = with_place(balance, [F.asc_nulls_last("cuisine")], "name_place")
+    return placed.select("place", "cuisine", "n", "percent_count", "name_place").orderBy("place")
 
 
 CUISINE_COUNTS_SQL = """

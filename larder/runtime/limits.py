@@ -28,7 +28,7 @@ class Limit:
 SMALL_TABLE_ROWS = Limit("spark.larder.smallTableRows", 500_000)
 
 # In a shuffled join, a key with more rows than this is cut into slices of about this size.
-HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 1_000_000)
+HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 100_000)
 
 # The most model values, of eight bytes each, that are collected and sent to the executors. What a
 # model has beyond them stays in a table.

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.sources import files
+
 # No message is ever too late, so no state expires. It is therefore kept on disk instead of on the
 # heap, and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -46,11 +48,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval`` (such as "1 minute"), or without one until nothing is left."""
+        checkpoint = f"{self.folder}/checkpoint"
+        has_data = files.find(self.spark, self.folder, "*/*")
+        if has_data and not files.find(self.spark, checkpoint, "*"):
+            # Batches would be numbered from 0 again and be mixed up with the stored ones.
+            raise ValueError(f"{self.folder} holds data but no checkpoint; use a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.changes(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self.store)
         )

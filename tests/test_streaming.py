@@ -83,3 +83,10 @@ def test_bad_lines_are_set_aside_once_and_the_session_is_left_as_it_was(spark, t
         assert job.catch_up(stream_table(spark, str(tmp_path), "upload_lines")).isEmpty()
     assert rows_of(job.quarantine.read(), "line", "status") == [('1,2,"cut off', "bad_quoting")]
     assert spark.conf.getAll == settings
+
+
+def test_stored_batches_without_their_checkpoint_are_not_continued(spark, awkward_dir, tmp_path):
+    job = feed.IngredientCounts(spark, str(tmp_path))
+    job.store(frame(spark, [("salt", 1)], "token string, n bigint"), 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        job.start(stream_table(spark, awkward_dir, "recipe_feed"))

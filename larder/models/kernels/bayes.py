@@ -19,6 +19,9 @@ SMALLEST_PROBABILITY = 1e-12
 # A bucket of a model variant has the key ``variant * VARIANT_STRIDE + bucket``.
 VARIANT_STRIDE = 2**32
 
+# How many recipes of a variant and true label were predicted as what; a trial is a smoothing value.
+OUTCOMES = "trial bigint, variant bigint, label bigint, predicted bigint, n bigint"
+
 
 class BucketRows(NamedTuple):
     """Some buckets' training counts, in key order. ``counts`` has one column per class."""
@@ -95,11 +98,28 @@ def _scores(
 
 
 def classify(
-    batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothings: Sequence[float]
-) -> pa.ListArray:
-    """For each recipe, the winning ``label`` and its ``score`` at each smoothing value."""
-    by_smoothing = _scores(batch, head, sums, smoothings)
-    return arrays.zip_to_lists([arrays.winners(scores, TIE_TOLERANCE) for scores in by_smoothing])
+    batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothing: float
+) -> pa.StructArray:
+    """Each recipe's winning ``label`` and its ``score``."""
+    (scores,) = _scores(batch, head, sums, [smoothing])
+    return arrays.winners(scores, TIE_TOLERANCE)
+
+
+def count_outcomes(
+    batch: pa.StructArray,
+    labels: pa.Array,
+    head: BucketRows,
+    sums: ClassSums,
+    smoothings: Sequence[float],
+) -> Iterator[pa.RecordBatch]:
+    """The ``OUTCOMES`` of a batch whose true labels are given, at each smoothing value."""
+    shape = (*sums.sizes.shape, len(sums.weights))
+    for trial, scores in enumerate(_scores(batch, head, sums, smoothings)):
+        predicted = arrays.winners(scores, TIE_TOLERANCE).field("label")
+        outcomes = np.ravel_multi_index((batch.field("variant"), labels, predicted), shape)
+        cells, sizes = np.unique(outcomes, return_counts=True)
+        columns = [np.full(len(cells), trial), *np.unravel_index(cells, shape), sizes]
+        yield pa.record_batch(columns, names=["trial", "variant", "label", "predicted", "n"])
 
 
 def weigh(

@@ -8,7 +8,7 @@ and a model may be larger than any one process can hold.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -38,37 +38,41 @@ def _check_smoothing(*values: float) -> None:
         raise ValueError("Smoothing must be positive")
 
 
-def _class_sums(counts: TermCounts, class_weights: Sequence[float] | None) -> kernel.ClassSums:
-    weights = np.ones(len(counts.classes)) if class_weights is None else np.array(class_weights)
-    return kernel.ClassSums(np.array(counts.num_features), counts.sizes, counts.totals, weights)
+def _class_sums(counts: TermCounts, weights: Sequence[float] | None = None) -> kernel.ClassSums:
+    by_label = np.ones(len(counts.classes)) if weights is None else np.array(weights)
+    return kernel.ClassSums(np.array(counts.num_features), counts.sizes, counts.totals, by_label)
 
 
-def predict_labels(
-    counts: TermCounts,
-    vectors: DataFrame,
-    smoothings: Sequence[float],
-    class_weights: Sequence[float] | None = None,
+def evaluate_variants(
+    counts: TermCounts, vectors: DataFrame, smoothings: Sequence[float]
 ) -> DataFrame:
-    """Classify each vector by the model of its ``variant``, once for each smoothing value.
+    """The confusion cells of many models, by ``variant`` and ``smoothing``, from one pass.
 
-    Adds ``smoothing``, the ``predicted`` label and its ``score``. A variant without training
-    recipes gives no rows.
+    Each vector has a true ``label`` and is classified by the models of its ``variant``. Tasks
+    return counts, not predictions. A variant without training recipes has no cells.
     """
     _check_smoothing(*smoothings)
-    head, sums = counts.shared_head, _class_sums(counts, class_weights)
-
-    @F.arrow_udf("array<struct<label: int, score: double>>")
-    def classify(batch: pa.Array) -> pa.Array:
-        return kernel.classify(batch, kernel.BucketRows(*head.value), sums, smoothings)
-
-    outcomes = _scorable(counts, vectors).select(
-        *vectors.columns, F.posexplode_outer(classify("_input")).alias("_index", "_winner")
+    head, sums = counts.shared_head, _class_sums(counts)
+
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = kernel.BucketRows(*head.value)
+        for batch in batches:
+            inputs, labels = batch.columns
+            yield from kernel.count_outcomes(inputs, labels, buckets, sums, smoothings)
+
+    cells = (
+        _scorable(counts, vectors)
+        .select("_input", "label")
+        .mapInArrow(count_task, kernel.OUTCOMES)
+        .groupBy("variant", "trial", "label", "predicted")
+        .agg(F.sum("n").alias("n"))
     )
-    return outcomes.select(
-        *vectors.columns,
-        F.get(F.lit(list(smoothings)), "_index").alias("smoothing"),
-        F.col("_winner.label").alias("predicted"),
-        "_winner.score",
+    return cells.select(
+        F.col("variant").cast("int"),
+        F.get(F.lit(list(smoothings)), "trial").alias("smoothing"),
+        counts.classes.name_of("label").alias("cuisine"),
+        counts.classes.name_of("predicted").alias("predicted"),
+        "n",
     )
 
 
@@ -118,14 +122,15 @@ class NaiveBayesModel:
 
     def predict(self, recipes: DataFrame) -> DataFrame:
         """Add the ``predicted`` cuisine and its ``score``; no rows if nothing was trained on."""
-        return self.predict_at(recipes, [self.smoothing]).drop("smoothing")
+        head, sums, smoothing = self.counts.shared_head, self._sums(), self.smoothing
 
-    def predict_at(self, recipes: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-        """Predict every recipe once for each ``smoothing``, in one pass."""
-        vectors = self._vectors(recipes)
-        scored = predict_labels(self.counts, vectors, smoothings, self.class_weights)
-        predicted = self.counts.classes.name_of("predicted").alias("predicted")
-        return scored.select(*recipes.columns, "smoothing", predicted, "score")
+        @F.arrow_udf("struct<label: int, score: double>")
+        def classify(batch: pa.Array) -> pa.Array:
+            return kernel.classify(batch, kernel.BucketRows(*head.value), sums, smoothing)
+
+        scored = self._scorable(recipes).withColumn("_winner", classify("_input"))
+        predicted = self.counts.classes.name_of("_winner.label").alias("predicted")
+        return scored.select(*recipes.columns, predicted, "_winner.score")
 
     def probabilities(self, recipes: DataFrame) -> DataFrame:
         """Each recipe once for every trained ``candidate``, with ``score`` and ``probability``."""
@@ -135,7 +140,7 @@ class NaiveBayesModel:
         def weigh(batch: pa.Array) -> pa.Array:
             return kernel.weigh(batch, kernel.BucketRows(*head.value), sums, smoothing)
 
-        weighed = _scorable(self.counts, self._vectors(recipes)).select(
+        weighed = self._scorable(recipes).select(
             *recipes.columns, F.posexplode_outer(weigh("_input")).alias("_label", "_odds")
         )
         trained = np.flatnonzero(sums.sizes[0]).tolist()
@@ -158,6 +163,21 @@ class NaiveBayesModel:
             "cuisine", "bucket", "label", "n_recipes", "idf", "log_prior", "log_likelihood"
         )
 
+    def class_summary(self) -> DataFrame:
+        """For each trained cuisine: its size, its prior, and how much of the feature space it uses.
+
+        ``unused_share`` is the likelihood that smoothing alone hands to the cuisine's unused
+        buckets. Where it is large, the cuisine has too few recipes for this many features.
+        """
+        buckets = every_bucket(self.counts.rows(), self.num_features)
+        cells = buckets.select("counts", self._each_class())
+        classes = cells.groupBy("cuisine", "label", "n_recipes", "log_prior", "log_normalizer").agg(
+            F.expr("count_if(counts[label] > 0)").alias("n_buckets")
+        )
+        unused_mass = (self.num_features - F.col("n_buckets")) * self.smoothing
+        unused_share = unused_mass / F.exp("log_normalizer")
+        return classes.withColumn("unused_share", unused_share).drop("log_normalizer")
+
     def telling_tokens(self, train: DataFrame, k: int = TOP_K) -> DataFrame:
         """The ``k`` tokens of each cuisine's own recipes that speak most for it.
 
@@ -202,8 +222,9 @@ class NaiveBayesModel:
         model = cls(counts, saved["smoothing"])
         return model if saved["class_weights"] is None else model.weighted(saved["class_weights"])
 
-    def _vectors(self, recipes: DataFrame) -> DataFrame:
-        return hash_tokens(recipes, self.num_features).withColumn("variant", F.lit(0))
+    def _scorable(self, recipes: DataFrame) -> DataFrame:
+        vectors = hash_tokens(recipes, self.num_features)
+        return _scorable(self.counts, vectors.withColumn("variant", F.lit(0)))
 
     def _each_class(self) -> Column:
         """A generator of one row per trained class, with what all its buckets have in common."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.models import svm
-from larder.models.naive_bayes import predict_labels
+from larder.models.naive_bayes import evaluate_variants
 from larder.models.term_counts import TermCounts, count_terms
 from larder.models.training_set import TrainingSet
 from larder.operators import metrics
@@ -55,12 +55,10 @@ def search_naive_bayes(
         )
         # A batch of one variant needs few of the counts, so sorting more than pays for itself.
         in_order = vectors.withColumn("variant", variant).sortWithinPartitions("variant")
-        scored = predict_labels(counts, in_order, smoothings)
-        # Labels stand in for the names on both sides, as they are quicker to count.
-        predictions = scored.withColumnRenamed("label", "cuisine")
-        trial = ("size_index", "smoothing", "fold")
-        fold_scores = metrics.summary(metrics.confusion_cells(predictions, *trial), *trial)
-        means = fold_scores.groupBy("size_index", "smoothing").agg(F.avg("weighted_f1")).collect()
+        cells = evaluate_variants(counts, in_order, smoothings)
+        fold_scores = metrics.summary(cells, "variant", "smoothing")
+        by_point = fold_scores.groupBy(F.expr(f"variant DIV {folds}"), "smoothing")
+        means = by_point.agg(F.avg("weighted_f1")).collect()
     scores = {(sizes[index], smoothing): mean for index, smoothing, mean in means}
     return [GridPoint(*point, scores.get(point)) for point in product(sizes, smoothings)]
 

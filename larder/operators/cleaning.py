@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.tokens import list_key
-from larder.operators.duplicates import with_list_verdict
+from larder.operators.duplicates import with_copy_flags
 from larder.operators.labels import Classes
 from larder.operators.splits import TEST, TRAIN
 from larder.operators.tokenize import sort_tokens
@@ -64,7 +64,7 @@ def with_fate(recipes: DataFrame, side: Column) -> DataFrame:
 
     ``fate`` is the first that applies of unlabelled, test, conflict, duplicate and train.
     """
-    verdicts = with_list_verdict(recipes.withColumn("_training", _in_training(side)), "_training")
+    flagged = with_copy_flags(recipes.withColumn("_training", _in_training(side)), "_training")
     fate = (
         F.when(F.isnull("cuisine"), UNLABELLED)
         .when(~F.col("_training"), TEST)
@@ -72,7 +72,7 @@ def with_fate(recipes: DataFrame, side: Column) -> DataFrame:
         .when(F.col("is_duplicate"), DUPLICATE)
         .otherwise(TRAIN)
     )
-    return verdicts.select(*recipes.columns, fate.alias("fate"))
+    return flagged.select(*recipes.columns, fate.alias("fate"))
 
 
 def stage_counts(recipes: DataFrame, side: Column) -> DataFrame:

@@ -54,19 +54,19 @@ def conflicting_class_pairs(recipes: DataFrame) -> DataFrame:
     return pairs.groupBy("cuisine_a", "cuisine_b").agg(F.sum("n_lists").alias("n_lists"))
 
 
-def with_list_verdict(recipes: DataFrame, judged: str) -> DataFrame:
-    """Tell every recipe about the copies of its list for which the column ``judged`` is true.
+def with_copy_flags(recipes: DataFrame, counted: str) -> DataFrame:
+    """Tell every recipe about the copies of its list for which the column ``counted`` is true.
 
     ``is_conflict`` says that those have several cuisines, ``is_duplicate`` that one has a lower id.
     Only lists that repeat are joined back, and only their digests are grouped.
     """
     keyed = recipes.select("*", list_key())
     # Comparing hashes of the names keeps the aggregate's state of fixed width, which saves a sort.
-    judged_cuisine = F.when(F.col(judged), F.xxhash64("cuisine"))
+    counted_cuisine = F.when(F.col(counted), F.xxhash64("cuisine"))
     lists = keyed.groupBy("list_key").agg(
         F.count("*").alias("n"),
-        F.min(F.when(F.col(judged), F.col("id"))).alias("_first_id"),
-        (F.min(judged_cuisine) != F.max(judged_cuisine)).alias("_disputed"),
+        F.min(F.when(F.col(counted), F.col("id"))).alias("_first_id"),
+        (F.min(counted_cuisine) != F.max(counted_cuisine)).alias("_disputed"),
     )
     repeated = materialize(lists.where("n > 1"))
     return lookup(keyed, repeated.drop("n"), ["list_key"], key_counts=repeated).select(
@@ -78,8 +78,8 @@ def with_list_verdict(recipes: DataFrame, judged: str) -> DataFrame:
 
 def drop_label_conflicts(recipes: DataFrame) -> DataFrame:
     """The labelled recipes whose list has one cuisine. Even a large majority does not save it."""
-    verdicts = with_list_verdict(labelled(recipes).withColumn("_judged", F.lit(True)), "_judged")
-    return verdicts.where("NOT is_conflict").select(*recipes.columns)
+    flagged = with_copy_flags(labelled(recipes).withColumn("_counted", F.lit(True)), "_counted")
+    return flagged.where("NOT is_conflict").select(*recipes.columns)
 
 
 def keep_first_per_list(recipes: DataFrame) -> DataFrame:

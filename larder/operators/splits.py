@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ class LeakageError(ValueError):
     """A recipe is on both sides of a split."""
 
 
+class SideSizes(NamedTuple):
+    """The number of recipes on each side."""
+
+    n_train: int
+    n_test: int
+
+
 def on_side(side: str) -> Column:
     """Whether a row's ``side`` is the given one."""
     return F.col("side") == side
@@ -147,11 +155,15 @@ def leakage_report(sides: DataFrame) -> DataFrame:
     return union_tagged("compared_on", {name: overlap(sides, key) for name, key in keys.items()})
 
 
-def check_disjoint(sides: DataFrame) -> None:
-    """Raise ``LeakageError`` if any id is on both sides."""
-    shared = side_counts(sides, "id").where("n_train > 0 AND n_test > 0").count()
+def check_disjoint(sides: DataFrame) -> SideSizes:
+    """Count the recipes on each side, and raise ``LeakageError`` if any id is on both."""
+    totals = side_counts(sides, "id").selectExpr(
+        "count_if(n_train > 0 AND n_test > 0)", "sum(n_train)", "sum(n_test)"
+    )
+    shared, n_train, n_test = totals.first()
     if shared:
         raise LeakageError(f"{shared} recipe ids are on both sides of the split")
+    return SideSizes(n_train or 0, n_test or 0)
 
 
 def leaked_test_recipes(sides: DataFrame) -> DataFrame:

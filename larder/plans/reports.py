@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
 from larder.models import logistic, svm, tuning
-from larder.models.naive_bayes import predict_labels
+from larder.models.naive_bayes import evaluate_variants
 from larder.models.term_counts import TermCounts, count_terms
 from larder.operators import metrics
 from larder.operators.features import hash_tokens
@@ -31,28 +31,28 @@ def _sizes(n_train: int, n_test: int) -> dict[str, object]:
     return {"n_train": F.lit(n_train).cast("bigint"), "n_test": F.lit(n_test).cast("bigint")}
 
 
+def _test_vectors(study: Study) -> DataFrame:
+    return hash_tokens(study.test, study.num_features).withColumn("label", study.classes.label_of())
+
+
 def untuned_report(study: Study) -> DataFrame:
     """One row: the untuned model's settings, the sizes of both sets, and all measures."""
-    _, model, n_test = concurrently(
-        study.spark, study.check_split, lambda: study.untuned_model, lambda: study.n_test
-    )
+    sides, model = concurrently(study.spark, study.check_split, lambda: study.untuned_model)
     facts = {"num_features": model.num_features, "smoothing": model.smoothing}
-    facts |= _sizes(model.n_train, n_test)
+    facts |= _sizes(model.n_train, sides.n_test)
     return _measured(study.untuned_predictions, facts, metrics.MEASURES)
 
 
 def tuned_report(study: Study) -> DataFrame:
     """The same for the winner of the cross-validation, with the score ``cv_f1`` that it won by."""
-    _, model, n_test = concurrently(
-        study.spark, study.check_split, lambda: study.tuned_model, lambda: study.n_test
-    )
+    sides, model = concurrently(study.spark, study.check_split, lambda: study.tuned_model)
     best = tuning.best_point(study.grid)
     facts = {
         "num_features": best.num_features,
         "smoothing": best.smoothing,
         "cv_f1": F.lit(best.mean_f1).cast("double"),
     }
-    facts |= _sizes(model.n_train, n_test)
+    facts |= _sizes(model.n_train, sides.n_test)
     return _measured(study.tuned_predictions, facts, metrics.MEASURES)
 
 
@@ -74,10 +74,13 @@ def confusion_matrices(study: Study) -> DataFrame:
 def smoothing_curve(study: Study) -> DataFrame:
     """Macro F1 on the training and the test set by smoothing value; a gap shows overfitting."""
     smoothings = sorted(set(study.settings.smoothing_grid))
-    sets = {"train": study.stored_training.recipes.select(*study.test.columns), "test": study.test}
-    predictions = study.untuned_model.predict_at(union_tagged("side", sets), smoothings)
-    by = ("smoothing", "side")
-    scores = metrics.summary(metrics.confusion_cells(predictions, *by), *by)
+    sides = {"train": study.stored_training.vectors(), "test": _test_vectors(study)}
+    counts = study.untuned_model.counts
+    cells = {
+        side: evaluate_variants(counts, vectors.withColumn("variant", F.lit(0)), smoothings)
+        for side, vectors in sides.items()
+    }
+    scores = metrics.summary(union_tagged("side", cells), "smoothing", "side")
     curve = scores.groupBy("smoothing").agg(
         F.expr("max(macro_f1) FILTER (WHERE side = 'train') AS train_macro_f1"),
         F.expr("max(macro_f1) FILTER (WHERE side = 'test') AS test_macro_f1"),
@@ -108,10 +111,9 @@ def cleaning_effect(study: Study) -> DataFrame:
     counts = _counts_by_cleaning_stage(study)
     every_stage = F.posexplode(constant_array(names, "string")).alias("variant", "training_set")
 
-    vectors = hash_tokens(study.test, study.num_features).select("*", every_stage)
-    scored = predict_labels(counts, vectors, [study.settings.smoothing])
-    predictions = scored.withColumn("predicted", study.classes.name_of("predicted"))
-    scores = metrics.summary(metrics.confusion_cells(predictions, "variant"), "variant")
+    vectors = _test_vectors(study).select("*", every_stage)
+    cells = evaluate_variants(counts, vectors, [study.settings.smoothing])
+    scores = metrics.summary(cells, "variant")
 
     n_train = F.get(constant_array(counts.sizes.sum(axis=1).tolist(), "bigint"), "variant")
     stages = study.spark.range(1).select(every_stage).join(scores, "variant", "left")
@@ -140,8 +142,8 @@ def classifier_comparison(study: Study) -> DataFrame:
         "logistic_regression": lambda: logistic.fit(training),
         "one_vs_rest_svm": lambda: svm.fit(training),
     }
-    models = concurrently(study.spark, *fits.values())
-    sizes = _sizes(study.untuned_model.n_train, study.n_test)
+    sides, *models = concurrently(study.spark, study.check_split, *fits.values())
+    sizes = _sizes(study.untuned_model.n_train, sides.n_test)
     rows = {
         name: _measured(model.predict(study.test), sizes, metrics.HEADLINE_MEASURES)
         for name, model in zip(fits, models, strict=True)

@@ -70,9 +70,9 @@ class Study:
         """A study of the recipes in a catalog table or view, whose columns are checked first."""
         return cls(read_named_table(spark, table), settings)
 
-    def check_split(self) -> None:
-        """Raise ``LeakageError`` if a recipe is on both sides."""
-        splits.check_disjoint(self._with_side(self.rows))
+    def check_split(self) -> splits.SideSizes:
+        """Count the sides before cleaning; raise ``LeakageError`` if a recipe is on both."""
+        return splits.check_disjoint(self._with_side(self.rows))
 
     @cached_property
     def sides(self) -> DataFrame:
@@ -93,10 +93,6 @@ class Study:
         """The test side, duplicates included."""
         return self.sides.where(splits.on_side(splits.TEST)).select("id", "cuisine", "tokens")
 
-    @cached_property
-    def n_test(self) -> int:
-        return self._with_side(self.rows).where(splits.on_side(splits.TEST)).count()
-
     @cached_property
     def uncleaned_train(self) -> DataFrame:
         """The training side with its conflicts and duplicates."""

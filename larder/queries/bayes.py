@@ -31,6 +31,20 @@ NAIVE_BAYES_MODEL_SQL = sql.statement(
 )
 
 
+def naive_bayes_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model in one row per cuisine, which shows where smoothing outweighs the recipes."""
+    return recipe_study(spark, data_dir).untuned_model.class_summary()
+
+
+NAIVE_BAYES_CLASS_SUMMARY_SQL = sql.statement(
+    sql.UNTUNED,
+    """SELECT cuisine, label, n_recipes, log_prior, count(total) AS n_buckets,
+        sum(IF(total IS NULL, exp(log_likelihood), 0)) AS unused_share
+    FROM untuned_model JOIN classes USING (cuisine) LEFT JOIN untuned_sums USING (cuisine, bucket)
+    GROUP BY ALL""",
+)
+
+
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted cuisine of every held-out recipe."""
     return recipe_study(spark, data_dir).untuned_predictions

@@ -67,7 +67,7 @@ def test_an_id_on_both_sides_is_an_error(spark):
     sides = frame(spark, rows, "id int, side string")
     with pytest.raises(splits.LeakageError, match="^1 recipe ids"):
         splits.check_disjoint(sides)
-    splits.check_disjoint(sides.where("id = 2"))
+    assert splits.check_disjoint(sides.where("id = 2")) == (0, 2)
 
 
 def test_overlap_counts_pairs_without_forming_them(spark):

@@ -23,11 +23,17 @@ def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
     line = F.coalesce("line", F.lit(""))
     unfit = line.contains("\n") | line.startswith(BYTE_ORDER_MARK * 2)
     part = F.floor(F.col("line_no") / _LINES_PER_PART)
-    parts = lines.where(~unfit).repartition("file_name", part)
-    ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
-    ordered.write.partitionBy("file_name").text(folder, lineSep="\n")
-    landed = read_upload_files(lines.sparkSession, folder)
-    return landed.select(*ordered.columns).union(lines.where(unfit).select(*ordered.columns))
+    # An uploader chooses the name, so it is reduced to what any file system accepts.
+    safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-"), F.lit(100))
+    ordered = (
+        lines.where(~unfit)
+        .withColumn("upload", safe_name)
+        .repartition("file_name", part)
+        .sortWithinPartitions("upload", "line_no")
+    )
+    ordered.select("upload", "line").write.partitionBy("upload").text(folder, lineSep="\n")
+    landed = read_upload_files(lines.sparkSession, folder).select("file_name", "line")
+    return landed.union(lines.where(unfit).select("file_name", "line"))
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,8 +123,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     for place, (cuisine, literal) in enumerate(_dishes(generator, 200)):
         key = generator.choice([generator.choice(ids), generator.randrange(300)])
         lines.append(_csv_line(place, key, cuisine, literal))
+    file_names = ["", "../_100% \N{HOT PEPPER}.csv", "long " * 80]
     upload_lines = [
-        (n, f"upload {n % 3}=%.csv", START - timedelta(days=n % 3 // 2), n + 1, line)
+        (n, file_names[n % 3], START - timedelta(days=n % 3 // 2), n + 1, line)
         for n, line in enumerate(lines + lines[-5:])
     ]
 

@@ -16,6 +16,11 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.frames import frame
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.mark.parametrize(
     ("name", "job_class", "table"),
     [

@@ -77,8 +77,8 @@ class TailSpace:
             points[search][: self._size + 1].tolist() if search in points else None
             for search in range(max(points, default=-1) + 1)
         ]
-        terms = [f"basis[{axis}] * point[{axis}]" for axis in range(self._size)]
         located = table.withColumn(
             "point", F.get(constant_array(by_search, "array<double>"), "search")
         )
-        return located.withColumn("combined", F.expr(" + ".join(["0D", *terms])))
+        terms = "transform(basis, (value, axis) -> value * point[axis])"
+        return located.withColumn("combined", F.expr(f"aggregate({terms}, 0D, (a, b) -> a + b)"))

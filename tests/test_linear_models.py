@@ -150,7 +150,7 @@ def test_support_vector_classifiers_do_not_depend_on_partitions(spark, dense, mo
 
 def test_the_softmax_search_reaches_the_optimum_too(spark, dense):
     training = training_set(spark, dense.train, dense.num_features)
-    model = gradient_fit.fit(training, softmax_loss, gradient_fit.FitSettings(0.01, 50, 1e-4))
+    model = gradient_fit.fit(training, softmax_loss, logistic.LogisticSettings())
     assert_logistic_optimum(dense, model.parameters())
 
 

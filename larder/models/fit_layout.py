@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +19,14 @@ from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
 
 
+class Classifier(NamedTuple):
+    """The fold that a classifier is not trained on, its label, and that label's other recipes."""
+
+    held_out: int
+    target: int
+    n_targets: int
+
+
 @dataclass(frozen=True)
 class Scaling:
     """How the head's term counts are standardized on the recipes outside one fold."""
@@ -37,9 +47,9 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Layout:
-    """The classifiers to fit, as (held-out fold, target), and where each bucket's weights are."""
+    """The classifiers to fit, and where each bucket's weights are."""
 
-    classifiers: list[tuple[int, int]]
+    classifiers: list[Classifier]
     head_buckets: np.ndarray
     scalings: dict[int, Scaling]
     tail_features: DataFrame | None
@@ -67,10 +77,14 @@ class Layout:
         )
         sizes, classifiers = {}, []
         for fold in held_out_folds:
-            if others := [group for group in groups if group.fold != fold]:
-                sizes[fold] = sum(group.n for group in others)
-                labels = {group.label for group in others} if targets is None else targets
-                classifiers += [(fold, label) for label in sorted(labels)]
+            by_label = Counter()
+            for group in groups:
+                if group.fold != fold:
+                    by_label[group.label] += group.n
+            if by_label:
+                sizes[fold] = by_label.total()
+                labels = sorted(by_label if targets is None else targets)
+                classifiers += [Classifier(fold, label, by_label[label]) for label in labels]
 
         head, tail = _varying_features(vectors, sizes), None
         if may_need_tail and classifiers:

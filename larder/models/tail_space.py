@@ -1,6 +1,6 @@
 """Optimizing weights that are too many to collect.
 
-A gradient method that starts at zero only ever reaches combinations of the gradients it has seen.
+Weights that start at zero only ever become combinations of the gradients that a search has seen.
 The tail's weights can therefore be written as a few coordinates along an orthonormal basis of those
 gradients. The basis stays in a table, and the optimizer takes the same steps on the coordinates
 that it would take on the weights. (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014,

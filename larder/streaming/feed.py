@@ -25,6 +25,7 @@ from larder.operators.ranking import with_share
 from larder.operators.tokenize import sort_tokens, tokenize
 from larder.plans.scoring import predict_messages
 from larder.runtime.execution import cached
+from larder.sources.versioned import VersionedFolder
 from larder.streaming.job import StreamJob
 from larder.streaming.sinks import AppendTable, UpsertTable
 
@@ -169,6 +170,9 @@ class CurrentModel(StreamJob):
         self.model_folder = f"{folder}/model"
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        resuming = VersionedFolder(self.spark, self.model_folder).exists()
+        if resuming and self.model().num_features != self.num_features:
+            raise ValueError("A stream's counts cannot be continued with another feature count")
         messages = first_deliveries(labelled(stream), "cuisine", "ingredients")
         return count_terms(hash_tokens(tokenize(messages), self.num_features), "cuisine")
 

@@ -78,6 +78,19 @@ def test_the_current_model_is_usable_after_every_batch(spark, tmp_path):
     assert deliver(spark, tmp_path, job, (1, None, "['plum']")).isEmpty()
     deliver(spark, tmp_path, job, (2, "a", "['leek']"), (3, "b", "['plum']"))
     assert rows_of(job.model().predict(plums), "predicted") == [("b",)]
+    with pytest.raises(ValueError, match="another feature count"):
+        deliver(spark, tmp_path, feed.CurrentModel(spark, job.folder), (4, "a", "['leek']"))
+
+
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_table(tmp_path, "recipe_feed", [(1, 1, START, START, "a", "['salt']")] * 5000)
+    job = feed.IngredientCounts(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path), "recipe_feed"))
+    query.awaitTermination()
+    assert rows_of(job.read()) == [("salt", 1, 100.0)]
+    (state,) = [each for each in query.lastProgress.stateOperators if each.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert state.customMetrics["rocksdbPutCount"] == 1
 
 
 def test_bad_lines_are_set_aside_once_and_the_session_is_left_as_it_was(spark, tmp_path):

@@ -5,14 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from larder.runtime.limits import HOT_KEY_ROWS, SMALL_TABLE_ROWS
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
+
+from larder.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_TABLE_ROWS
 from larder.runtime.scratch import materialize
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# What Spark's row format sets aside for each field or element, apart from its content.
+_SLOT_BYTES = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -25,9 +37,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, with ``facts`` about those keys.
 
-    The facts are counted first, so they should be stored or cheap to compute. Few facts are
-    broadcast. Otherwise both sides are shuffled, and the rows of each hot key are cut into slices
-    by ``row_key``, each with its own copy of the key's facts.
+    The facts are measured first, so they should be stored or cheap to compute. If they have few
+    rows and few bytes they are broadcast. Otherwise both sides are shuffled, and the rows of each
+    hot key are cut into slices by ``row_key``, each with its own copy of the key's facts.
 
     Finding the hot keys takes a pass over ``rows``, unless ``key_counts`` already gives the number
     of rows, ``n``, of every key that repeats.
@@ -35,7 +47,7 @@ def lookup(
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = list(on)
-    if facts.count() <= SMALL_TABLE_ROWS.get(rows.sparkSession):
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), keys, how)
 
     if key_counts is None:
@@ -52,6 +64,33 @@ def lookup(
     return sliced_rows.join(sliced_facts, [*keys, "_slice"], how).drop("_slice", "_slices")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, as measured now, is within the limits on broadcast rows and bytes."""
+    spark = table.sparkSession
+    row_bytes = _bytes_of(F.struct("*"), table.schema)
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= SMALL_TABLE_ROWS.get(spark) and (n_bytes or 0) <= BROADCAST_BYTES.get(spark)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, UserDefinedType):
+        return _bytes_of(F.unwrap_udt(value), kind.sqlType())
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        content = nothing
+    return F.coalesce(content, nothing) + _SLOT_BYTES
+
+
 def _hot_keys(key_counts: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the most frequent keys, few enough to broadcast, and the slices each needs.
 

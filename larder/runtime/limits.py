@@ -27,6 +27,9 @@ class Limit:
 # The most rows of a narrow table that are broadcast, or numbered by one task.
 SMALL_TABLE_ROWS = Limit("spark.larder.smallTableRows", 500_000)
 
+# The most bytes of a table that are broadcast, however few its rows.
+BROADCAST_BYTES = Limit("spark.larder.broadcastBytes", 32 * 1024 * 1024)
+
 # In a shuffled join, a key with more rows than this is cut into slices of about this size.
 HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 100_000)
 

@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators.joins import lookup
+from larder.operators.joins import fits_broadcast, lookup
 from larder.operators.ranking import latest_per_key, with_place
+from larder.runtime.limits import BROADCAST_BYTES
 from tests.compare import rows_of
 from tests.frames import frame, plan_of
 
@@ -37,6 +38,18 @@ def test_few_facts_are_broadcast_and_the_rows_stay_in_place(skewed):
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    "fact", ["sequence(id, id + 200)", "repeat('x', 2000 + id)", "map(id, array(repeat('x', 2000)))"]
+)
+def test_few_but_wide_facts_are_not_broadcast(spark, set_conf, fact):
+    set_conf(BROADCAST_BYTES.key, 10_000)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = spark.range(10).selectExpr("id", f"{fact} AS fact")
+    assert fits_broadcast(facts.select("id"))
+    assert not fits_broadcast(facts)
+    assert "SortMergeJoin" in plan_of(lookup(spark.range(100), facts, ["id"]))
+
+
 def test_joins_that_would_repeat_facts_are_refused(skewed):
     with pytest.raises(ValueError, match="how must be"):
         lookup(*skewed, ["key"], "full")

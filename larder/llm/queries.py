@@ -7,8 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, pii, secret_scan, spans, urls
+from larder.llm import (
+    bpe,
+    decontamination,
+    language,
+    minhash,
+    pii,
+    secret_scan,
+    shards,
+    spans,
+    toxicity,
+    urls,
+)
 from larder.llm.corpus import read_table
+from larder.llm.training import held_out
 from larder.operators.joins import lookup
 from larder.runtime.scratch import materialize, scratch_path
 
@@ -20,6 +32,47 @@ URL_RULES = (
 )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return minhash.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; give the token count and a digest of each form."""
+    vocabulary = bpe.Vocabulary.load()
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(bpe.as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards in the shared folder, and list every slot."""
+    documents = read_table(spark, data_dir, "documents")
+    folder = scratch_path(spark, "shards")
+    return shards.write_shards(documents, bpe.Vocabulary.load(), folder).index(spark)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model from which a third of them were held out."""
+    documents = read_table(spark, data_dir, "documents")
+    unseen = held_out(3, 1)
+    predicted = language.fit(documents.where(~unseen)).predict(documents)
+    return predicted.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model from which a quarter of them were held out."""
+    documents = read_table(spark, data_dir, "documents")
+    unseen = held_out(4, 2)
+    model = toxicity.fit(documents, read_table(spark, data_dir, "labels").where(~unseen))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return model.scores(documents).select("doc_id", unseen.alias("held_out"), "score", predicted)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by rule or else by the reputation of its host.
 

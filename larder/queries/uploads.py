@@ -8,7 +8,7 @@ from larder.operators import uploads
 from larder.plans import ingest
 from larder.plans.scoring import train_from_uploads
 from larder.queries import sql
-from larder.runtime.scratch import scratch_path
+from larder.runtime.scratch import scratch_path, scratch_table_name
 from larder.sources.csv_files import land_upload_files
 from larder.sources.tables import read_table
 from larder.sources.versioned import write_named_table
@@ -34,10 +34,11 @@ CSV_UPLOAD_VALIDATION_SQL = sql.statement(
 
 def csv_upload_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads as CSV files, load these into a named table, and read the table back."""
-    folder, table = scratch_path(spark, "upload"), "larder_uploaded_lines"
+    folder = scratch_path(spark, "upload")
     lines = land_upload_files(read_table(spark, data_dir, "upload_lines"), f"{folder}/files")
-    ingest.load_lines(lines, table, folder)
-    return spark.table(table)
+    with scratch_table_name(spark, "uploaded_lines") as table:
+        ingest.load_lines(lines, table, folder)
+        return spark.table(table)
 
 
 CSV_UPLOAD_TO_TABLE_SQL = sql.statement(
@@ -48,10 +49,11 @@ CSV_UPLOAD_TO_TABLE_SQL = sql.statement(
 
 def merge_uploads_into_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the uploads into a stored copy of the recipes, and tell what became of each id."""
-    folder, table = scratch_path(spark, "merge"), "larder_merged_recipes"
-    write_named_table(read_table(spark, data_dir, "recipes"), table, f"{folder}/table")
-    outcomes = ingest.merge_lines(read_table(spark, data_dir, "upload_lines"), table, folder)
-    return spark.table(table).join(outcomes, "id", "left").fillna({"outcome": "kept"})
+    folder = scratch_path(spark, "merge")
+    with scratch_table_name(spark, "merged_recipes") as table:
+        write_named_table(read_table(spark, data_dir, "recipes"), table, f"{folder}/table")
+        outcomes = ingest.merge_lines(read_table(spark, data_dir, "upload_lines"), table, folder)
+        return spark.table(table).join(outcomes, "id", "left").fillna({"outcome": "kept"})
 
 
 MERGE_UPLOADS_INTO_RECIPES_SQL = sql.statement(
@@ -68,7 +70,8 @@ MERGE_UPLOADS_INTO_RECIPES_SQL = sql.statement(
 def csv_to_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw uploads to a stored model, stored predictions and a held-out report by cuisine."""
     lines = read_table(spark, data_dir, "upload_lines")
-    return train_from_uploads(lines, scratch_path(spark, "training"), "larder_uploaded_recipes")
+    with scratch_table_name(spark, "uploaded_recipes") as table:
+        return train_from_uploads(lines, scratch_path(spark, "training"), table)
 
 
 CSV_TO_CLASS_REPORT_SQL = sql.class_report(f"{sql.CHECKED_LINES}, {sql.parsed('latest_lines')}")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This process's own folder within each shared folder that it has used.
 _run_folders: dict[str, str] = {}
 
+# The tables that this thread has materialized within its innermost ``scratch_scope``.
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -40,7 +46,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet is used rather than a row checkpoint because later passes often need few columns.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    _scoped_tables.get([]).append(path)
+    return _write_and_read(rows, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, as a long-running job must."""
+    tables: list[str] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in tables:
+            files.remove_folder(spark, path)
+
+
+@contextmanager
+def scratch_table_name(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A name of this run's own for a catalog table over scratch files, which do not last.
+
+    The table leaves the catalog when the block ends. What was read from it stays readable.
+    """
+    name = f"larder_{purpose}_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class RollingTable:

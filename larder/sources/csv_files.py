@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.csv_fields import BYTE_ORDER_MARK
+from larder.operators.joins import lookup
+from larder.runtime.execution import concurrently
+from larder.runtime.scratch import materialize
 
 # A long upload is written in parts of this many lines, each by a task of its own.
 _LINES_PER_PART = 25_000
@@ -15,25 +17,37 @@ _ROWS_PER_TASK = 2**33
 
 
 def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Lay out rows of ``file_name``, ``line_no`` and ``line`` as files, and read the lines back.
+    """Lay out rows of ``file_name``, ``line_no`` and ``line`` as files, and read the rows back.
 
-    Each upload gets a sub-folder. A file would cut a line at a line feed within it, and swallow one
-    of two leading byte order marks, so such lines are passed on directly instead.
+    An uploader chooses the name, so each part of an upload goes to a sub-folder named by a hash. A
+    list of the parts restores names and line numbers, and any part or line that does not come back
+    is an error. A file would cut a line at a line feed within it, so such lines bypass the files.
     """
     line = F.coalesce("line", F.lit(""))
-    unfit = line.contains("\n") | line.startswith(BYTE_ORDER_MARK * 2)
     part = F.floor(F.col("line_no") / _LINES_PER_PART)
-    # An uploader chooses the name, so it is reduced to what any file system accepts.
-    safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-"), F.lit(100))
-    ordered = (
-        lines.where(~unfit)
-        .withColumn("upload", safe_name)
-        .repartition("file_name", part)
-        .sortWithinPartitions("upload", "line_no")
+    part_name = F.concat(F.lit("h"), F.sha2(F.to_json(F.struct("file_name", part)), 256))
+    fitting = lines.where(~line.contains("\n")).select(
+        part_name.alias("part"), "file_name", "line_no", line.alias("line")
     )
-    ordered.select("upload", "line").write.partitionBy("upload").text(folder, lineSep="\n")
-    landed = read_upload_files(lines.sparkSession, folder).select("file_name", "line")
-    return landed.union(lines.where(unfit).select("file_name", "line"))
+    ordered = fitting.repartition("part").sortWithinPartitions("part", "line_no")
+    numbers = F.sort_array(F.collect_list(F.struct("line_no")))["line_no"].alias("numbers")
+    writer = ordered.select("part", "line").write.partitionBy("part")
+    _, parts = concurrently(
+        lines.sparkSession,
+        lambda: writer.text(folder, lineSep="\n"),
+        lambda: materialize(fitting.groupBy("part", "file_name").agg(numbers)),
+    )
+
+    reader = lines.sparkSession.read.schema("content string, part string")
+    landed = reader.text(folder, wholetext=True)
+    if len(landed.inputFiles()) != parts.count():
+        raise OSError(f"{folder} does not list all the files that were written to it")
+    texts = F.split(F.regexp_replace("content", r"\n\z", ""), "\n")
+    whole = F.when(F.size("texts") == F.size("numbers"), F.arrays_zip("numbers", "texts"))
+    damaged = F.raise_error(F.concat(F.lit("Lines were lost from the upload "), "file_name"))
+    named = lookup(landed.withColumn("texts", texts), parts, ["part"], row_key="part")
+    numbered = named.select("file_name", F.inline(whole.otherwise(damaged)).alias("line_no", "line"))
+    return numbered.union(lines.where(line.contains("\n")).select(*numbered.columns))
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ from larder.operators import uploads
 from larder.plans import ingest
 from larder.plans.scoring import train_from_uploads
 from larder.plans.study import Study
+from larder.queries import uploads as upload_queries
 from larder.sources import versioned
-from larder.sources.csv_files import read_upload_files
+from larder.sources.csv_files import land_upload_files, read_upload_files
 from larder.sources.tables import RECIPES, UPLOAD_LINES, read_table
 from larder.sources.versioned import VersionedFolder, write_named_table
 from tests.awkward_data import BOM, ODD_LINES, START
@@ -54,6 +55,24 @@ def test_loading_again_leaves_the_same_table_and_bad_lines_keep_their_text(spark
     assert rows_of(quarantine, "line", "status") == bad
 
 
+def test_no_file_name_loses_lines_and_bad_ones_keep_their_origin(spark, tmp_path):
+    names = ["a.csv", "b.csv._COPYING_", "_hidden", ".dot", "a/../b", "", "é" * 400, "a?csv", "a*csv"]
+    lines = {1: "0,1,north,[]", 7: '1,2,"cut off', 9: None, 60_000: "2,3,north,[]", 60_001: ""}
+    rows = [(0, name, START, number, line) for name in names for number, line in lines.items()]
+    landed = land_upload_files(frame(spark, rows[::-1], UPLOAD_LINES), str(tmp_path / "files"))
+    ingest.load_lines(landed, "awkward_names", str(tmp_path))
+    assert spark.table("awkward_names").count() == 2 * len(names)
+    quarantine = VersionedFolder(spark, str(tmp_path / "quarantine")).read()
+    assert rows_of(quarantine) == [(name, 7, lines[7], "bad_quoting") for name in sorted(names)]
+
+
+def test_queries_leave_no_table_in_the_catalog_whose_files_will_go(spark, awkward_dir):
+    before = spark.catalog.listTables()
+    assert not upload_queries.csv_upload_to_table(spark, awkward_dir).isEmpty()
+    assert not upload_queries.merge_uploads_into_recipes(spark, awkward_dir).isEmpty()
+    assert spark.catalog.listTables() == before
+
+
 def test_the_newest_file_and_its_last_line_win_even_when_files_are_split(spark, tmp_path, set_conf):
     (tmp_path / "new.csv").write_text("".join(f"{n},1,new,\r\n" for n in range(300)), newline="")
     (tmp_path / "old.csv").write_text(f"{BOM},id,cuisine,ingredients\n0,1,old,\n1,2,old,", "utf-8")

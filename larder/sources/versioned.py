@@ -28,28 +28,33 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder
 
-    def versions(self) -> dict[int, str]:
-        """The path of each complete version, oldest first; of repeated attempts, only one."""
-        markers = files.find(self.spark, self.folder, f"v[0-9]*-*/{_MARKER}")
-        paths = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(path.rpartition("/v")[2].partition("-")[0]): path for path in paths}
+    def versions(self, after: int = -1) -> dict[int, str]:
+        """The path of each complete version above a number, oldest first; of attempts, only one."""
+        later = ((number, path) for number, path in self._attempts() if number > after)
+        return {number: path for number, path in later if self._is_complete(path)}
+
+    def newest(self) -> tuple[int, str] | None:
+        """The number and path of the newest complete version. Older ones are not looked into."""
+        attempts = reversed(self._attempts())
+        return next((attempt for attempt in attempts if self._is_complete(attempt[1])), None)
 
     def exists(self) -> bool:
         """Whether there is a complete version."""
-        return bool(self.versions())
+        return self.newest() is not None
 
     def latest(self) -> str:
         """The path of the newest complete version."""
-        versions = self.versions()
-        if not versions:
+        newest = self.newest()
+        if newest is None:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
-        return versions[max(versions)]
+        return newest[1]
 
     @contextmanager
     def publish(self, version: int | None = None) -> Iterator[str]:
         """Give a path to write to, and mark it complete if the block ends without an error."""
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            newest = self.newest()
+            version = 0 if newest is None else newest[0] + 1
         path = files.absolute(self.spark, f"{self.folder}/v{version:010d}-{uuid.uuid4().hex[:12]}")
         yield path
         files.create_text(self.spark, f"{path}/{_MARKER}", "")
@@ -69,6 +74,13 @@ class VersionedFolder:
         schema = json.loads(files.read_text(self.spark, f"{path}/{_SCHEMA_FILE}"))
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(path)
 
+    def _attempts(self) -> list[tuple[int, str]]:
+        paths = files.find(self.spark, self.folder, f"v{'[0-9]' * 10}-*")
+        return [(int(path.rpartition("/v")[2].partition("-")[0]), path) for path in paths]
+
+    def _is_complete(self, path: str) -> bool:
+        return files.exists(self.spark, f"{path}/{_MARKER}")
+
 
 def write_named_table(rows: DataFrame, name: str, folder: str) -> None:
     """Store ``rows`` as the next version in ``folder``, then point the catalog table at it.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.values import utc_date
 from larder.operators import metrics
@@ -26,6 +27,7 @@ class DailyModelMetrics(StreamJob):
             f"{folder}/cells",
             "model string, scored_on date, cuisine string, predicted string, n bigint",
             [*_DAY, "cuisine", "predicted"],
+            partition_by=["scored_on"],
         )
         self.measures = UpsertTable(
             spark,
@@ -42,7 +44,9 @@ class DailyModelMetrics(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.cells.upsert(batch, batch_id).select(*_DAY).distinct()
-        days = metrics.summary(self.cells.read().join(touched, _DAY, "left_semi"), *_DAY)
+        dates = [date for (date,) in touched.select("scored_on").distinct().collect()]
+        cells = self.cells.read(F.col("scored_on").isin(dates))
+        days = metrics.summary(cells.join(touched, _DAY, "left_semi"), *_DAY)
         self.measures.upsert(days.select(*_DAY, "n_pairs", *metrics.HEADLINE_MEASURES), batch_id)
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.runtime.scratch import scratch_scope
 from larder.sources import files
 
 # No message is ever too late, so no state expires. It is therefore kept on disk instead of on the
@@ -59,7 +60,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_release)
         )
         with _state_on_disk(self.spark):
             return writer.start()
@@ -69,6 +70,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _store_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

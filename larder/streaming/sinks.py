@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import latest_per_key
+from larder.sources import files
 from larder.sources.versioned import VersionedFolder
 
 BATCHES_PER_SNAPSHOT = 20
@@ -36,7 +37,8 @@ class UpsertTable:
     """One row per key: the one with the highest ``recency`` columns, then from the latest batch.
 
     A batch stores only its changed rows. Now and then the whole table is stored as a snapshot, so
-    that a reader has only a few batches to apply to it.
+    that a reader has only a few batches to apply to it. What this object itself wrote before the
+    previous snapshot is then removed; a reader thus has a whole period to finish.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class UpsertTable:
         key: Sequence[str],
         recency: Sequence[str] = (),
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = f"{schema}, batch_id bigint"
@@ -55,23 +58,35 @@ class UpsertTable:
         self.batches_per_snapshot = batches_per_snapshot
         self.batches = VersionedFolder(spark, f"{folder}/batches")
         self.snapshots = VersionedFolder(spark, f"{folder}/snapshots")
+        self.partition_by = partition_by
+        self._written: list[str] = []
+        self._superseded: list[str] = []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch that has at most one row per key, and return it as stored."""
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         path = self.batches.write(numbered, batch_id)
+        self._written.append(path)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self.snapshots.write(self._current(), batch_id)
+            self._take_snapshot(batch_id)
         return _read_paths(self.spark, self.schema, [path]).drop("batch_id")
 
-    def read(self) -> DataFrame:
-        return self._current().drop("batch_id")
-
-    def _current(self) -> DataFrame:
-        snapshots = self.snapshots.versions()
-        covered = max(snapshots, default=-1)
-        paths = [path for number, path in self.batches.versions().items() if number > covered]
-        if snapshots:
-            paths.append(snapshots[covered])
-        rows = _read_paths(self.spark, self.schema, paths)
-        return rows if len(paths) < 2 else latest_per_key(rows, self.key, self.recency)
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current rows, or those whose key meets a condition. That prunes the partitions."""
+        return self._current(keys).drop("batch_id")
+
+    def _take_snapshot(self, batch_id: int) -> None:
+        snapshot = self.snapshots.write(self._current(), batch_id, self.partition_by)
+        for path in self._superseded:
+            files.remove_folder(self.spark, path)
+        self._superseded, self._written = self._written, [snapshot]
+
+    def _current(self, keys: Column | None = None) -> DataFrame:
+        covered, snapshot = self.snapshots.newest() or (-1, None)
+        batches = self.batches.versions(after=covered).values()
+        rows = _read_paths(self.spark, self.schema, batches)
+        if snapshot is not None:
+            rows = rows.unionByName(_read_paths(self.spark, self.schema, [snapshot]))
+        rows = rows if keys is None else rows.where(keys)
+        n_sources = len(batches) + (snapshot is not None)
+        return rows if n_sources < 2 else latest_per_key(rows, self.key, self.recency)

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.runtime import scratch
 from larder.runtime.execution import cached
+from larder.sources import files
 from larder.sources.tables import SchemaError, read_named_table
 from larder.sources.versioned import VersionedFolder, write_named_table
 from larder.streaming.sinks import UpsertTable
 from tests.compare import rows_of
-from tests.frames import frame
+from tests.frames import frame, plan_of
 
 
 def test_a_failed_write_leaves_the_version_before_it(spark, tmp_path):
@@ -76,3 +79,29 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, tmp_path):
         table.upsert(frame(spark, batches[batch_id], schema), batch_id)
     assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 1)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_long_stream_reads_and_keeps_a_bounded_number_of_files(spark, tmp_path):
+    table = UpsertTable(
+        spark, str(tmp_path), "n int, day int", ["day"], batches_per_snapshot=5, partition_by=["day"]
+    )
+    read, kept = [], []
+    for batch_id in range(50):
+        table.upsert(frame(spark, [(batch_id, batch_id // 2)], "n int, day int"), batch_id)
+        kept.append(len(list(tmp_path.glob("*/v*"))))
+        if batch_id % 10 == 8:
+            one_day = table.read(F.col("day") == 1)
+            assert rows_of(one_day) == [(3, 1)]
+            assert re.search(r"PartitionFilters: \[.*day#\d+ = 1", plan_of(one_day))
+            read.append(sum("/batches/" in path for path in one_day.inputFiles()))
+    assert read == [4] * 5
+    assert max(kept[25:]) == max(kept[:25])
+    assert rows_of(table.read()) == [(2 * day + 1, day) for day in range(25)]
+
+
+def test_a_scope_releases_only_its_own_scratch_tables(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(spark.range(3)).inputFiles()
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3

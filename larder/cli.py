@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.models.naive_bayes import NaiveBayesModel
-from larder.operators import uploads
-from larder.plans import ingest, reports, scoring
+from larder.models import tuning
+from larder.models.classifiers import CLASSIFIERS, BayesClassifier, load_model
+from larder.models.naive_bayes import NAIVE_BAYES
+from larder.operators import metrics, uploads
+from larder.plans import ingest, reports, scoring, selection
 from larder.plans.full_study import run_full_study
 from larder.plans.study import Study, StudySettings
 from larder.plans.training_data import prepare_training_data
@@ -68,13 +70,32 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fit Naive Bayes, save it, and report its held-out quality."""
+    """Fit a classifier, save it, and report its held-out quality."""
     study = _open_study(spark, args)
+    if args.classifier != NAIVE_BAYES:
+        classifier, training, setting = CLASSIFIERS[args.classifier], study.stored_training, None
+        if args.tune:
+            means = classifier.validate(training, args.folds, args.metric)
+            setting = list(means)[tuning.best_place(list(means.values()), args.metric)]
+        model = classifier.fit(training, setting)
+        model.save(args.output)
+        return reports.model_report(study, model)
     report = reports.tuned_report(study) if args.tune else reports.untuned_report(study)
     (study.tuned_model if args.tune else study.untuned_model).save(args.output)
     return report
 
 
+def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tune every classifier on the same folds; save the best of each, and the winner."""
+    classifiers = CLASSIFIERS | {NAIVE_BAYES: BayesClassifier(grid=args.smoothing_grid)}
+    return selection.select_classifier(_open_study(spark, args), args.output, classifiers)
+
+
+def _fill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the recipes with every missing cuisine predicted."""
+    return scoring.fill_missing_cuisines(_open_study(spark, args), args.output)
+
+
 def _train_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from CSV files to a table, a saved model, predictions and a report by cuisine."""
     lines = read_upload_files(spark, args.csv)
@@ -96,7 +117,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_class, table = _STREAM_JOBS[args.job]
     if (args.model is None) == (job_class is feed.FeedPredictions):
         raise ValueError("--model is needed by the predictions job, and by no other")
-    models = [] if args.model is None else [NaiveBayesModel.load(spark, args.model)]
+    models = [] if args.model is None else [load_model(spark, args.model)]
     job = job_class(spark, args.output, *models)
     job.start(stream_table(spark, args.data, table), args.every).awaitTermination()
     return job.read()
@@ -117,9 +138,18 @@ def _settings(args: argparse.Namespace) -> StudySettings:
         num_features=args.num_features,
         smoothing=args.smoothing,
         folds=args.folds,
+        fractions=dict(args.fraction) or None,
+        feature_grid=tuple(args.feature_grid),
+        smoothing_grid=tuple(args.smoothing_grid),
+        metric=args.metric,
     )
 
 
+def _cuisine_and_fraction(argument: str) -> tuple[str, float]:
+    cuisine, fraction = argument.rsplit("=", 1)
+    return cuisine, float(fraction)
+
+
 def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
@@ -139,6 +169,19 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--num-features", type=int, help="default: one per distinct token")
     settings.add_argument("--smoothing", type=float, default=StudySettings.smoothing)
     settings.add_argument("--folds", type=int, default=StudySettings.folds)
+    settings.add_argument(
+        "--fraction",
+        type=_cuisine_and_fraction,
+        action="append",
+        default=[],
+        metavar="CUISINE=SHARE",
+        help="a training fraction for one cuisine; may be repeated",
+    )
+    settings.add_argument("--feature-grid", type=int, nargs="+", default=StudySettings.feature_grid)
+    settings.add_argument(
+        "--smoothing-grid", type=float, nargs="+", default=StudySettings.smoothing_grid
+    )
+    settings.add_argument("--metric", choices=metrics.MEASURES, default=StudySettings.metric)
 
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -160,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     command("prepare", _prepare, recipes, output, settings)
     train = command("train", _train, recipes, output, settings)
     train.add_argument("--tune", action="store_true", help="choose settings by cross-validation")
+    train.add_argument("--classifier", choices=CLASSIFIERS, default=NAIVE_BAYES)
+    command("select", _select, recipes, output, settings)
+    command("fill", _fill, recipes, output, settings)
     score = command("score", _score, data, output)
     score.add_argument("--model", required=True, help="folder of a saved model")
     command("study", _study, recipes, output, settings)

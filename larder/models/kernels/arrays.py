@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,9 @@ import pyarrow as pa
 # Weights are gathered in blocks of this many values, which fit a processor's cache.
 _BLOCK_CELLS = 100_000
 
+# A batch is worked off in slices that need about this many values, however many classes there are.
+_SLICE_CELLS = 1_000_000
+
 
 class SparseMatrix(NamedTuple):
     """How many entries each row has, and the column and value of every entry, row by row."""
@@ -33,11 +36,13 @@ class SparseMatrix(NamedTuple):
         return product
 
     def add_rows_to(self, total: np.ndarray, row_weights: np.ndarray) -> None:
-        """Add the weighted rows to ``total``. Rows of weight 0, usually most, are not visited."""
-        rows = np.flatnonzero(row_weights)
-        lengths = self.lengths[rows]
-        skipped = np.cumsum(self.lengths)[rows] - np.cumsum(lengths)
-        entries = np.arange(lengths.sum()) + skipped.repeat(lengths)
+        """Add the weighted rows to ``total``. If most have weight 0, those are not visited."""
+        rows, entries, lengths = np.flatnonzero(row_weights), slice(None), self.lengths
+        if 2 * len(rows) > len(lengths):
+            rows = slice(None)
+        else:
+            lengths = lengths[rows]
+            entries = ranges(np.cumsum(self.lengths)[rows] - lengths, lengths)
         weighted = self.values[entries] * row_weights[rows].repeat(lengths)
         np.add.at(total, self.columns[entries], weighted)
 
@@ -48,6 +53,18 @@ def matrix_of(buckets: pa.ListArray, tf: pa.ListArray) -> SparseMatrix:
     return SparseMatrix(buckets.value_lengths().to_numpy(), columns, tf.flatten().to_numpy())
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one after another."""
+    return np.arange(lengths.sum()) + (starts - np.cumsum(lengths) + lengths).repeat(lengths)
+
+
+def slices(batch: pa.RecordBatch | pa.Array, row_cells: np.ndarray | int) -> Iterator:
+    """Consecutive parts of a batch whose rows each need so many values; at least one part."""
+    reached = np.cumsum(np.broadcast_to(row_cells, len(batch))) // _SLICE_CELLS
+    bounds = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(batch)]
+    return (batch[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
 def locate(wanted: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value belongs among the ascending ones, and whether it is there."""
     positions = np.searchsorted(ascending, wanted)
@@ -69,9 +86,10 @@ def winners(scores: np.ndarray, tolerance: float = 0.0) -> pa.StructArray:
     return pa.StructArray.from_arrays([labels.astype(np.int32), best], ["label", "score"])
 
 
-def zip_to_lists(columns: Sequence[pa.Array]) -> pa.ListArray:
-    """One list per row, holding that row's value from each column."""
-    width, height = len(columns), len(columns[0])
-    row_by_row = np.arange(width * height).reshape(width, height).T.ravel()
-    offsets = np.arange(height + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(row_by_row))
+def score_lists(scores: np.ndarray, probabilities: np.ndarray) -> pa.ListArray:
+    """One list for each recipe, with the ``score`` and ``probability`` of every class."""
+    pairs = pa.StructArray.from_arrays(
+        [scores.ravel(), probabilities.ravel()], ["score", "probability"]
+    )
+    offsets = np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1]
+    return pa.ListArray.from_arrays(offsets, pairs)

@@ -24,19 +24,30 @@ OUTCOMES = "trial bigint, variant bigint, label bigint, predicted bigint, n bigi
 
 
 class BucketRows(NamedTuple):
-    """Some buckets' training counts, in key order. ``counts`` has one column per class."""
+    """Some buckets' training counts, in key order.
+
+    A bucket has ``lengths`` cells from ``starts`` on: a label that uses it and how often it does.
+    """
 
     keys: np.ndarray
     doc_freq: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    labels: np.ndarray
     counts: np.ndarray
 
 
-def bucket_rows_of(rows: pa.StructArray, num_classes: int) -> BucketRows:
-    """Sort structs of ``key``, ``doc_freq`` and ``counts`` into arrays."""
-    keys = rows.field("key").to_numpy()
-    counts = rows.field("counts").flatten().to_numpy().reshape(len(rows), num_classes)
-    order = np.argsort(keys)
-    return BucketRows(keys[order], rows.field("doc_freq").to_numpy()[order], counts[order])
+def bucket_rows_of(cells: pa.Table | pa.RecordBatch) -> BucketRows:
+    """Sort cells of ``key``, ``label``, ``doc_freq`` and ``tf_sum``; repeated ones count once."""
+    keys, labels, doc_freq, counts = (
+        cells[name].to_numpy() for name in ("key", "label", "doc_freq", "tf_sum")
+    )
+    order = np.lexsort((labels, keys))
+    is_new = (np.diff(keys[order], prepend=-1) != 0) | (np.diff(labels[order], prepend=-1) != 0)
+    order = order[is_new]
+    distinct, starts, lengths = np.unique(keys[order], return_index=True, return_counts=True)
+    users = np.add.reduceat(doc_freq[order], starts)
+    return BucketRows(distinct, users, starts, lengths, labels[order], counts[order])
 
 
 class ClassSums(NamedTuple):
@@ -65,44 +76,70 @@ def idf_of(keys: np.ndarray, doc_freq: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 def _scores(
     batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothings: Sequence[float]
-) -> Iterator[np.ndarray]:
-    """For each smoothing value, the recipe-by-class scores of a batch.
+) -> np.ndarray:
+    """The scores of a batch, by smoothing value, recipe and class.
 
-    A bucket's counts come from ``head``, or from the ``tail`` rows that the recipes carry. A bucket
-    that is in neither was not used in training.
+    A bucket's counts come from ``head``, or from the ``tail`` cells that the recipes carry. A bucket
+    that is in neither was not used in training. Every class is first scored as if it had used no
+    bucket, and only the cells that exist are then visited.
     """
     num_classes = len(sums.weights)
     variants = batch.field("variant").to_numpy().astype(np.int64)
     tf = arrays.matrix_of(batch.field("buckets"), batch.field("tf"))
-    keys, columns = np.unique(
-        variants.repeat(tf.lengths) * VARIANT_STRIDE + tf.columns, return_inverse=True
-    )
+    recipes = np.arange(len(batch)).repeat(tf.lengths)
+    keys, columns = np.unique(variants[recipes] * VARIANT_STRIDE + tf.columns, return_inverse=True)
 
     sources = [head]
     if "tail" in batch.type.names:
-        sources.append(bucket_rows_of(batch.field("tail").flatten(), num_classes))
-    doc_freq, counts = np.zeros(len(keys)), np.zeros((len(keys), num_classes))
-    for source in sources:
-        positions, found = arrays.locate(keys, source.keys)
+        tail = pa.RecordBatch.from_struct_array(batch.field("tail").flatten())
+        sources.append(bucket_rows_of(tail))
+    used = _gather(keys, sources)
+    idf = idf_of(keys, used.doc_freq, sums.sizes)
+    features = tf.values * idf[columns]
+    feature_totals = np.bincount(recipes, features, len(batch))[:, None]
+    bucket_sums = used.counts * sums.weights[used.labels] * idf.repeat(used.lengths)
+
+    n_cells = used.lengths[columns]
+    cells = arrays.ranges(used.starts[columns], n_cells)
+    places = (recipes * num_classes).repeat(n_cells) + used.labels[cells]
+    cell_features = features.repeat(n_cells)
+    scores = np.empty((len(smoothings), len(batch), num_classes))
+    for own, smoothing in zip(scores, smoothings):
+        gains = np.log1p(bucket_sums / smoothing).take(cells) * cell_features
+        own[:] = np.bincount(places, gains, own.size).reshape(own.shape)
+        own += (np.log(smoothing) - sums.log_normalizers(smoothing))[variants] * feature_totals
+        own += sums.log_priors(smoothing)[variants]
+    return scores
+
+
+def _gather(keys: np.ndarray, sources: Sequence[BucketRows]) -> BucketRows:
+    """The rows of just these keys, each from the source that has it."""
+    doc_freq, lengths = np.zeros((2, len(keys)), np.int64)
+    located = [(source, *arrays.locate(keys, source.keys)) for source in sources]
+    for source, positions, found in located:
         doc_freq[found] = source.doc_freq[positions[found]]
-        counts[found] = source.counts[positions[found]]
+        lengths[found] = source.lengths[positions[found]]
+    starts = np.cumsum(lengths) - lengths
+    labels, counts = np.zeros((2, lengths.sum()), np.int64)
+    for source, positions, found in located:
+        target = arrays.ranges(starts[found], lengths[found])
+        origin = arrays.ranges(source.starts[positions[found]], lengths[found])
+        labels[target], counts[target] = source.labels[origin], source.counts[origin]
+    return BucketRows(keys, doc_freq, starts, lengths, labels, counts)
 
-    idf = idf_of(keys, doc_freq, sums.sizes)
-    features = arrays.SparseMatrix(tf.lengths, columns, tf.values * idf[columns])
-    feature_totals = features.times(np.ones((len(keys), 1)))
-    bucket_sums = counts * sums.weights * idf[:, None]
-    for smoothing in smoothings:
-        scores = features.times(np.log(bucket_sums + smoothing))
-        scores -= sums.log_normalizers(smoothing)[variants] * feature_totals
-        yield scores + sums.log_priors(smoothing)[variants]
+
+def _slices(batch: pa.StructArray, sums: ClassSums) -> Iterator[pa.StructArray]:
+    n_buckets = batch.field("buckets").value_lengths().to_numpy().astype(np.int64)
+    return arrays.slices(batch, (n_buckets + 1) * len(sums.weights))
 
 
 def classify(
-    batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothing: float
+    batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothing: float, normalized: bool
 ) -> pa.StructArray:
-    """Each recipe's winning ``label`` and its ``score``."""
-    (scores,) = _scores(batch, head, sums, [smoothing])
-    return arrays.winners(scores, TIE_TOLERANCE)
+    """Each recipe's winning ``label`` and its ``score``, a log probability if ``normalized``."""
+    scores = (_scores(part, head, sums, [smoothing])[0] for part in _slices(batch, sums))
+    scores = map(arrays.log_softmax, scores) if normalized else scores
+    return pa.concat_arrays([arrays.winners(part, TIE_TOLERANCE) for part in scores])
 
 
 def count_outcomes(
@@ -113,9 +150,15 @@ def count_outcomes(
     smoothings: Sequence[float],
 ) -> Iterator[pa.RecordBatch]:
     """The ``OUTCOMES`` of a batch whose true labels are given, at each smoothing value."""
+    # Recipes of one variant share many buckets, which are then looked up once.
+    order = np.argsort(batch.field("variant").to_numpy(), kind="stable")
+    batch, labels = batch.take(order), labels.take(order)
+    by_slice = [
+        [arrays.winners(scores, TIE_TOLERANCE).field("label") for scores in by_smoothing]
+        for by_smoothing in (_scores(part, head, sums, smoothings) for part in _slices(batch, sums))
+    ]
     shape = (*sums.sizes.shape, len(sums.weights))
-    for trial, scores in enumerate(_scores(batch, head, sums, smoothings)):
-        predicted = arrays.winners(scores, TIE_TOLERANCE).field("label")
+    for trial, predicted in enumerate(map(pa.concat_arrays, zip(*by_slice))):
         outcomes = np.ravel_multi_index((batch.field("variant"), labels, predicted), shape)
         cells, sizes = np.unique(outcomes, return_counts=True)
         columns = [np.full(len(cells), trial), *np.unravel_index(cells, shape), sizes]
@@ -126,11 +169,7 @@ def weigh(
     batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothing: float
 ) -> pa.ListArray:
     """For each recipe, every label's ``score`` and the ``probability`` that follows from it."""
-    (scores,) = _scores(batch, head, sums, [smoothing])
+    scores = np.vstack([_scores(part, head, sums, [smoothing])[0] for part in _slices(batch, sums)])
     probabilities = np.exp(arrays.log_softmax(scores))
     probabilities[probabilities < SMALLEST_PROBABILITY] = 0.0
-    by_label = [
-        pa.StructArray.from_arrays(list(pair), ["score", "probability"])
-        for pair in zip(scores.T, probabilities.T, strict=True)
-    ]
-    return arrays.zip_to_lists(by_label)
+    return arrays.score_lists(scores, probabilities)

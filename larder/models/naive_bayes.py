@@ -7,7 +7,6 @@ and a model may be larger than any one process can hold.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,20 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
+from larder.models import storage
 from larder.models.kernels import bayes as kernel
 from larder.models.term_counts import TermCounts, count_terms
 from larder.models.training_set import TrainingSet
-from larder.operators.features import every_bucket, hash_tokens, inverse_frequency, with_bucket
+from larder.operators.features import (
+    EVERY_RECIPE,
+    every_bucket,
+    hash_tokens,
+    inverse_frequency,
+    with_bucket,
+)
 from larder.operators.labels import Classes
 from larder.operators.profile import TOP_K
 from larder.operators.ranking import top_rows_by
 from larder.operators.tokenize import explode_tokens
-from larder.sources import files
-from larder.sources.versioned import VersionedFolder
 
-SMOOTHING = 2
+NAIVE_BAYES = "naive_bayes"
 
-_SAVED_BUCKETS = "bucket int, doc_freq bigint, idf double, counts array<bigint>"
+SMOOTHING = 2
+SMOOTHING_GRID = (1, 2, 3, 4, 5, 6, 7)
 
 
 def _check_smoothing(*values: float) -> None:
@@ -104,7 +109,7 @@ class NaiveBayesModel:
     ) -> NaiveBayesModel:
         """The model of the recipes whose terms ``count_terms`` has counted by ``label``."""
         only_variant = counts.withColumn("variant", F.lit(0))
-        return cls(TermCounts.from_counts(only_variant, classes, [num_features]), smoothing)
+        return cls(TermCounts.from_cells(only_variant, classes, [num_features]), smoothing)
 
     def weighted(self, class_weights: Sequence[float]) -> NaiveBayesModel:
         """The model if each training recipe has its class's weight; idf is unchanged."""
@@ -122,15 +127,12 @@ class NaiveBayesModel:
 
     def predict(self, recipes: DataFrame) -> DataFrame:
         """Add the ``predicted`` cuisine and its ``score``; no rows if nothing was trained on."""
-        head, sums, smoothing = self.counts.shared_head, self._sums(), self.smoothing
+        return self._winners(recipes, normalized=False)
 
-        @F.arrow_udf("struct<label: int, score: double>")
-        def classify(batch: pa.Array) -> pa.Array:
-            return kernel.classify(batch, kernel.BucketRows(*head.value), sums, smoothing)
-
-        scored = self._scorable(recipes).withColumn("_winner", classify("_input"))
-        predicted = self.counts.classes.name_of("_winner.label").alias("predicted")
-        return scored.select(*recipes.columns, predicted, "_winner.score")
+    def predict_with_probability(self, recipes: DataFrame) -> DataFrame:
+        """Add the ``predicted`` cuisine and its ``probability``."""
+        winners = self._winners(recipes, normalized=True)
+        return winners.withColumn("probability", F.exp("score")).drop("score")
 
     def probabilities(self, recipes: DataFrame) -> DataFrame:
         """Each recipe once for every trained ``candidate``, with ``score`` and ``probability``."""
@@ -153,11 +155,12 @@ class NaiveBayesModel:
 
         With them come ``label``, ``n_recipes``, ``idf``, ``log_prior`` and ``log_likelihood``.
         """
-        buckets = every_bucket(self.counts.rows(), self.num_features)
-        cells = buckets.select(
-            "bucket", "counts", inverse_frequency(self.n_train).alias("idf"), self._each_class()
+        used = self.counts.cells().groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
+        every_cell = every_bucket(used, self.num_features).select(
+            "bucket", inverse_frequency(self.n_train).alias("idf"), self._each_class()
         )
-        feature_sum = F.expr("coalesce(counts[label], 0) * idf * class_weight")
+        cells = every_cell.join(self.counts.cells(), ["bucket", "label"], "left")
+        feature_sum = F.expr("coalesce(tf_sum, 0) * idf * class_weight")
         log_likelihood = F.log(feature_sum + self.smoothing) - F.col("log_normalizer")
         return cells.withColumn("log_likelihood", log_likelihood).select(
             "cuisine", "bucket", "label", "n_recipes", "idf", "log_prior", "log_likelihood"
@@ -169,10 +172,12 @@ class NaiveBayesModel:
         ``unused_share`` is the likelihood that smoothing alone hands to the cuisine's unused
         buckets. Where it is large, the cuisine has too few recipes for this many features.
         """
-        buckets = every_bucket(self.counts.rows(), self.num_features)
-        cells = buckets.select("counts", self._each_class())
-        classes = cells.groupBy("cuisine", "label", "n_recipes", "log_prior", "log_normalizer").agg(
-            F.expr("count_if(counts[label] > 0)").alias("n_buckets")
+        in_use = F.count_if(F.col("bucket") != EVERY_RECIPE).alias("n_buckets")
+        classes = (
+            self.counts.spark.range(1)
+            .select(self._each_class())
+            .join(self.counts.cells().groupBy("label").agg(in_use), "label")
+            .select("cuisine", "label", "n_recipes", "log_prior", "log_normalizer", "n_buckets")
         )
         unused_mass = (self.num_features - F.col("n_buckets")) * self.smoothing
         unused_share = unused_mass / F.exp("log_normalizer")
@@ -196,32 +201,40 @@ class NaiveBayesModel:
 
     def save(self, folder: str, version: int | None = None) -> None:
         """Store the model as a new version in ``folder``: ``model.json`` and a table of buckets."""
-        spark = self.counts.spark
         description = {
+            "kind": NAIVE_BAYES,
             "num_features": self.num_features,
             "smoothing": self.smoothing,
             "cuisines": self.counts.classes.names,
             "cuisine_sizes": self.counts.classes.sizes,
             "class_weights": self.class_weights,
         }
-        idf = inverse_frequency(self.n_train).alias("idf")
-        buckets = self.counts.rows().select("bucket", "doc_freq", idf, "counts")
-        with VersionedFolder(spark, folder).publish(version) as path:
-            buckets.write.parquet(f"{path}/buckets")
-            files.create_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
+        cells = self.counts.cells()
+        used = cells.groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
+        idf = used.select("bucket", inverse_frequency(self.n_train).alias("idf"))
+        storage.save(folder, description, cells.join(idf, "bucket"), version)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NaiveBayesModel:
         """The newest model that was saved in ``folder``. It needs no training data."""
-        path = VersionedFolder(spark, folder).latest()
-        saved = json.loads(files.read_text(spark, f"{path}/model.json"))
-        buckets = spark.read.schema(_SAVED_BUCKETS).parquet(f"{path}/buckets")
+        saved, cells = storage.load(spark, folder, NAIVE_BAYES)
         classes = Classes(tuple(saved["cuisines"]), tuple(saved["cuisine_sizes"]))
-        rows = buckets.withColumn("variant", F.lit(0))
-        counts = TermCounts.from_rows(rows, classes, [saved["num_features"]])
+        counts = TermCounts.from_cells(cells, classes, [saved["num_features"]])
         model = cls(counts, saved["smoothing"])
         return model if saved["class_weights"] is None else model.weighted(saved["class_weights"])
 
+    def _winners(self, recipes: DataFrame, normalized: bool) -> DataFrame:
+        head, sums, smoothing = self.counts.shared_head, self._sums(), self.smoothing
+
+        @F.arrow_udf("struct<label: int, score: double>")
+        def classify(batch: pa.Array) -> pa.Array:
+            buckets = kernel.BucketRows(*head.value)
+            return kernel.classify(batch, buckets, sums, smoothing, normalized)
+
+        scored = self._scorable(recipes).withColumn("_winner", classify("_input"))
+        predicted = self.counts.classes.name_of("_winner.label").alias("predicted")
+        return scored.select(*recipes.columns, predicted, "_winner.score")
+
     def _scorable(self, recipes: DataFrame) -> DataFrame:
         vectors = hash_tokens(recipes, self.num_features)
         return _scorable(self.counts, vectors.withColumn("variant", F.lit(0)))

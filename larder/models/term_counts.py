@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from larder.models.kernels import bayes as kernel
 from larder.operators.features import EVERY_RECIPE, inverse_frequency, vector_entries
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, shuffled_lookup
 from larder.operators.labels import Classes
 from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
 
+# What is collected of each cell: its key, its label and its two counts.
+_VALUES_PER_CELL = 4
+
 
 def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataFrame:
     """For each group and ``bucket``: the recipes that use it, ``doc_freq``, and their ``tf_sum``.
@@ -47,11 +50,11 @@ def _key() -> Column:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """One row per ``variant`` and used ``bucket``, with ``doc_freq`` and ``counts`` by label.
+    """A *cell* for each ``variant``, ``bucket`` and ``label`` that occur together, and no other.
 
-    The rows are kept in two parts. The *head* has the most used buckets, as many as the model size
-    limit allows, and is sent to every executor. The *tail* has the rest, if there is any, and stays
-    a table that is joined to the few recipe entries that need it.
+    The cells are kept in two parts. The *head* has those of the most used buckets, as many as the
+    model size limit allows, and is sent to every executor. The *tail* has the rest, if there is
+    any, and stays a table that is joined to the few recipe entries that need it.
     """
 
     spark: SparkSession
@@ -65,34 +68,27 @@ class TermCounts:
         cls, counts: DataFrame, classes: Classes, num_features: Sequence[int]
     ) -> TermCounts:
         """Add up ``count_terms`` by ``variant`` and ``label``; each variant has a feature count."""
-        by_label = ", ".join(f"sum(IF(label = {n}, tf_sum, 0))" for n in range(len(classes)))
-        rows = counts.groupBy("variant", "bucket").agg(
-            F.sum("doc_freq").alias("doc_freq"),
-            F.expr(f"array({by_label})").cast("array<bigint>").alias("counts"),
+        cells = counts.groupBy("variant", "bucket", "label").agg(
+            F.sum("doc_freq").alias("doc_freq"), F.sum("tf_sum").alias("tf_sum")
         )
-        return cls.from_rows(rows, classes, num_features)
+        return cls.from_cells(cells, classes, num_features)
 
     @classmethod
-    def from_rows(
-        cls, rows: DataFrame, classes: Classes, num_features: Sequence[int]
+    def from_cells(
+        cls, cells: DataFrame, classes: Classes, num_features: Sequence[int]
     ) -> TermCounts:
-        """Divide rows such as ``rows()`` returns into head and tail."""
-        spark = rows.sparkSession
-        rows = rows.select("variant", "bucket", "doc_freq", "counts", _key())
-        head_size = max(1, MODEL_CELLS.get(spark) // (len(classes) + 2))
-        tail = None
-        if sum(num_features) > head_size:
-            rows = materialize(rows)
-            is_size_row = F.col("bucket") == EVERY_RECIPE
-            most_used = rows.where(~is_size_row).orderBy(F.desc("doc_freq")).limit(head_size + 1)
-            found, cutoff = most_used.agg(F.count("*"), F.min("doc_freq")).first()
-            if found > head_size:
-                in_head = is_size_row | (F.col("doc_freq") > cutoff)
-                rows, tail = rows.where(in_head), rows.where(~in_head)
-        return cls(spark, classes, tuple(num_features), rows.toArrow(), tail)
-
-    def rows(self) -> DataFrame:
-        """All rows, head and tail."""
+        """Divide rows such as ``cells()`` returns into head and tail."""
+        spark = cells.sparkSession
+        cells = cells.select("variant", "bucket", "label", "doc_freq", "tf_sum", _key())
+        room, tail = MODEL_CELLS.get(spark) // _VALUES_PER_CELL, None
+        if sum(num_features) * len(classes) > room:
+            cells = materialize(cells)
+            if cells.count() > room:
+                cells, tail = _divide(cells, room)
+        return cls(spark, classes, tuple(num_features), cells.toArrow(), tail)
+
+    def cells(self) -> DataFrame:
+        """All cells, head and tail. Those of the bucket ``EVERY_RECIPE`` are the class sizes."""
         head = self.spark.createDataFrame(self.head)
         return (head if self.tail is None else head.unionByName(self.tail)).drop("key")
 
@@ -100,21 +96,21 @@ class TermCounts:
     def sizes(self) -> np.ndarray:
         """The number of training recipes, by variant and label."""
         sizes = np.zeros((len(self.num_features), len(self.classes)), dtype=np.int64)
-        for row in self.head.filter(pc.field("bucket") == EVERY_RECIPE).to_pylist():
-            sizes[row["variant"]] = row["counts"]
+        rows = self.head.filter(pc.field("bucket") == EVERY_RECIPE)
+        sizes[rows["variant"].to_numpy(), rows["label"].to_numpy()] = rows["doc_freq"].to_numpy()
         return sizes
 
     @cached_property
     def totals(self) -> np.ndarray:
         """The sum of all TF-IDF features, by variant and label."""
-        totals = np.zeros(self.sizes.shape)
-        keys, doc_freq, counts = self._head_rows
-        idf = kernel.idf_of(keys, doc_freq, self.sizes)
-        np.add.at(totals, keys // kernel.VARIANT_STRIDE, counts * idf[:, None])
+        totals, head = np.zeros(self.sizes.shape), self._head_rows
+        variants = (head.keys // kernel.VARIANT_STRIDE).repeat(head.lengths)
+        idf = kernel.idf_of(head.keys, head.doc_freq, self.sizes).repeat(head.lengths)
+        np.add.at(totals, (variants, head.labels), head.counts * idf)
         if self.tail is not None:
             n_recipes = F.get(F.lit(self.sizes.sum(axis=1).tolist()), "variant")
-            cells = self.tail.select("*", F.posexplode("counts").alias("label", "tf_sum"))
             total = F.sum(F.col("tf_sum") * inverse_frequency(n_recipes))
+            cells = self.tail.drop("doc_freq").join(_bucket_usage(self.tail), "key")
             for variant, label, value in cells.groupBy("variant", "label").agg(total).collect():
                 totals[variant, label] += value
         return totals
@@ -126,10 +122,7 @@ class TermCounts:
 
     @cached_property
     def _head_rows(self) -> kernel.BucketRows:
-        buckets = self.head.filter(pc.field("bucket") != EVERY_RECIPE)
-        columns = [column.combine_chunks() for column in buckets.columns]
-        structs = pa.StructArray.from_arrays(columns, buckets.column_names)
-        return kernel.bucket_rows_of(structs, len(self.classes))
+        return kernel.bucket_rows_of(self.head.filter(pc.field("bucket") != EVERY_RECIPE))
 
     def with_kernel_input(self, vectors: DataFrame) -> DataFrame:
         """Add ``_input``: what scoring needs besides the head, by ``id`` and ``variant``.
@@ -139,13 +132,33 @@ class TermCounts:
         fields = ["variant", "buckets", "tf"]
         if self.tail is None:
             return vectors.withColumn("_input", F.struct(*fields))
-        head_keys = self.spark.createDataFrame(self.head.select(["key"]))
+        head_keys = self.spark.createDataFrame(pa.table({"key": self._head_rows.keys}))
         entries = vector_entries(vectors, "id", "variant").select("id", "variant", _key())
         rare = materialize(lookup(entries, head_keys, ["key"], "left_anti"))
+        cell = ["key", "label", "doc_freq", "tf_sum"]
         tails = (
-            lookup(rare, self.tail.select("key", "doc_freq", "counts"), ["key"], "inner")
+            shuffled_lookup(rare, self.tail.select(*cell), ["key"], "inner")
             .groupBy("id", "variant")
-            .agg(F.collect_list(F.struct("key", "doc_freq", "counts")).alias("tail"))
+            .agg(F.collect_list(F.struct(*cell)).alias("tail"))
         )
-        carrying = vectors.join(tails, ["id", "variant"], "left")
+        carrying = vectors.join(tails.hint("merge"), ["id", "variant"], "left")
         return carrying.select(*vectors.columns, F.struct(*fields, "tail").alias("_input"))
+
+
+def _bucket_usage(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("key").agg(F.sum("doc_freq").alias("doc_freq"), F.count("*").alias("n"))
+
+
+def _divide(cells: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
+    """The class sizes and at most ``room`` cells of the most used buckets, and all other cells."""
+    usage = materialize(_bucket_usage(cells.where(F.col("bucket") != EVERY_RECIPE)))
+    # Buckets are ranked in steps of a few percent of usage, which makes the histogram short.
+    level = F.floor(F.log2("doc_freq") * 16)
+    cutoff = -1
+    for own_level, n_cells in sorted(usage.groupBy(level).sum("n").collect(), reverse=True):
+        room -= n_cells
+        if room < 0:
+            cutoff = own_level
+            break
+    rare = usage.where(level <= cutoff).select("key")
+    return cells.join(rare, "key", "left_anti"), materialize(cells.join(rare, "key", "left_semi"))

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.models import svm
+from larder.models import gradient_fit
+from larder.models.kernels.linear import Loss, hinge_loss
 from larder.models.naive_bayes import evaluate_variants
 from larder.models.term_counts import TermCounts, count_terms
 from larder.models.training_set import TrainingSet
@@ -18,94 +19,137 @@ from larder.operators import metrics
 from larder.operators.features import hash_tokens_at_sizes
 from larder.operators.joins import union_all
 from larder.operators.ranking import grand_total
-from larder.runtime.execution import cached
 from larder.runtime.scratch import materialize
 
-# Mean scores this close to the highest tie with it.
+DEFAULT_METRIC = "weighted_f1"
+
+# Mean scores this close to the best tie with it.
 _TIE_TOLERANCE = 1e-12
 
 
 class GridPoint(NamedTuple):
-    """Naive Bayes settings and their mean weighted F1, which is None if no fold could be scored."""
+    """Naive Bayes settings and their mean ``score``, which is None if no fold could be scored."""
 
     num_features: int
     smoothing: float
-    mean_f1: float | None
+    score: float | None
 
 
 def search_naive_bayes(
-    training: TrainingSet, feature_counts: Iterable[int], smoothings: Iterable[float], folds: int
+    training: TrainingSet,
+    feature_counts: Iterable[int],
+    smoothings: Iterable[float],
+    folds: int,
+    metric: str = DEFAULT_METRIC,
 ) -> list[GridPoint]:
-    """Score every combination of feature count and smoothing by its mean weighted F1.
-
-    The whole search is two passes, whatever the size of the grid. The first counts terms by fold,
-    and a fold's model is the sum of the other folds' counts. The second scores each recipe with all
-    the models that were fitted without it.
+    """Score every combination of feature count and smoothing by its mean ``metric``."""
+    return search_by_metrics(training, feature_counts, smoothings, folds, [metric])[metric]
+
+
+def search_by_metrics(
+    training: TrainingSet,
+    feature_counts: Iterable[int],
+    smoothings: Iterable[float],
+    folds: int,
+    measures: Sequence[str],
+) -> dict[str, list[GridPoint]]:
+    """The same search for several measures at once.
+
+    It is two passes, whatever the size of the grid. The first counts terms by fold, and a fold's
+    model is the sum of the other folds' counts. The second scores each recipe with all the models
+    that were fitted without it. Hashing again costs less than keeping the vectors would.
     """
+    metrics.check_measures(*measures)
     sizes, smoothings = sorted(set(feature_counts)), sorted(set(smoothings))
     hashed = hash_tokens_at_sizes(training.recipes.select("id", "label", "fold", "tokens"), sizes)
+    vectors = hashed.drop("tokens")
     variant = F.expr(f"size_index * {folds} + fold")
     other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
-    with cached(hashed.drop("tokens")) as vectors:
-        by_fold = count_terms(vectors, "size_index", "fold", "label")
-        counts = TermCounts.from_counts(
-            by_fold.withColumn("fold", other_folds).withColumn("variant", variant),
-            training.classes,
-            [size for size in sizes for _ in range(folds)],
-        )
-        # A batch of one variant needs few of the counts, so sorting more than pays for itself.
-        in_order = vectors.withColumn("variant", variant).sortWithinPartitions("variant")
-        cells = evaluate_variants(counts, in_order, smoothings)
-        fold_scores = metrics.summary(cells, "variant", "smoothing")
-        by_point = fold_scores.groupBy(F.expr(f"variant DIV {folds}"), "smoothing")
-        means = by_point.agg(F.avg("weighted_f1")).collect()
-    scores = {(sizes[index], smoothing): mean for index, smoothing, mean in means}
-    return [GridPoint(*point, scores.get(point)) for point in product(sizes, smoothings)]
-
-
-def best_point(points: Sequence[GridPoint]) -> GridPoint:
-    """The highest score; of tied points, the one with fewer features, then less smoothing."""
-    highest = max(point.mean_f1 or 0.0 for point in points)
-    return min(point for point in points if (point.mean_f1 or 0.0) >= highest - _TIE_TOLERANCE)
-
-
-def grid_table(spark: SparkSession, points: Sequence[GridPoint]) -> DataFrame:
-    """The points as rows, the winner marked by ``is_best``."""
-    best = best_point(points)
+    by_fold = count_terms(vectors, "size_index", "fold", "label")
+    counts = TermCounts.from_counts(
+        by_fold.withColumn("fold", other_folds).withColumn("variant", variant),
+        training.classes,
+        [size for size in sizes for _ in range(folds)],
+    )
+    cells = evaluate_variants(counts, vectors.withColumn("variant", variant), smoothings)
+    fold_scores = metrics.summary(cells, "variant", "smoothing")
+    by_point = fold_scores.groupBy(F.expr(f"variant DIV {folds}"), "smoothing")
+    found = by_point.agg(*(F.avg(name).alias(name) for name in measures)).collect()
+    means = {(sizes[row[0]], row.smoothing): row.asDict() for row in found}
+    points = list(product(sizes, smoothings))
+    return {
+        name: [GridPoint(*point, means.get(point, {}).get(name)) for point in points]
+        for name in measures
+    }
+
+
+def best_place(scores: Sequence[float | None], metric: str = DEFAULT_METRIC) -> int:
+    """The first place of the best score. Missing scores lose, unless all are missing."""
+    sign = -1 if metric in metrics.LOWER_IS_BETTER else 1
+    merits = [float("-inf") if score is None else sign * score for score in scores]
+    return [merit >= max(merits) - _TIE_TOLERANCE for merit in merits].index(True)
+
+
+def best_point(points: Sequence[GridPoint], metric: str = DEFAULT_METRIC) -> GridPoint:
+    """The best score; of tied points, the one with fewer features, then less smoothing."""
+    simplest_first = sorted(points, key=lambda point: point[:2])
+    return simplest_first[best_place([point.score for point in simplest_first], metric)]
+
+
+def grid_table(
+    spark: SparkSession, points: Sequence[GridPoint], metric: str = DEFAULT_METRIC
+) -> DataFrame:
+    """The points as rows, the winner marked by ``is_best``. Scores are named like ``mean_f1``."""
+    best = best_point(points, metric)
     whole_smoothing = all(isinstance(point.smoothing, int) for point in points)
     schema = pa.schema(
         {
             "num_features": pa.int32(),
             "smoothing": pa.int32() if whole_smoothing else pa.float64(),
-            "mean_f1": pa.float64(),
+            f"mean_{metrics.short_name(metric)}": pa.float64(),
             "is_best": pa.bool_(),
         }
     )
-    rows = [{**point._asdict(), "is_best": point == best} for point in points]
+    rows = [dict(zip(schema.names, (*point, point == best))) for point in points]
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def search_svm(training: TrainingSet, grid: Iterable[svm.SvmSettings], folds: int) -> DataFrame:
-    """The ``weighted_f1`` of one-against-rest classifiers by grid point and fold, and its mean."""
-    return union_all(_validate_svm(training, settings, folds) for settings in grid)
+def validate_linear(
+    training: TrainingSet, loss: Loss, grid: Sequence[gradient_fit.FitSettings], folds: int
+) -> DataFrame:
+    """All measures for each ``point``, a place in ``grid``, and each ``fold`` that can be scored."""
+    places = list(product(range(len(grid)), range(folds)))
+    trials = [gradient_fit.Trial(grid[point], fold) for point, fold in places]
+    recipes = training.recipes
+    predictions = union_all(
+        model.predict(recipes.where(F.col("fold") == fold).withColumn("point", F.lit(point)))
+        for (point, fold), model in zip(places, gradient_fit.fit_trials(training, loss, trials))
+    )
+    cells = metrics.confusion_cells(predictions, "point", "fold")
+    return materialize(metrics.summary(cells, "point", "fold"))
 
 
-def _validate_svm(training: TrainingSet, settings: svm.SvmSettings, folds: int) -> DataFrame:
-    def score(held_out: range) -> DataFrame:
-        predictions = svm.fit_without_folds(training, settings, held_out).predict(training.recipes)
-        return materialize(metrics.summary(metrics.confusion_cells(predictions, "fold"), "fold"))
+def search_svm(
+    training: TrainingSet, grid: Sequence[gradient_fit.FitSettings], folds: int
+) -> DataFrame:
+    """The ``weighted_f1`` of one-against-rest classifiers by grid point and fold, and its mean.
 
-    # Folds take turns rather than push each other's weights out into a table.
-    together = max(1, training.room_for_classifiers() // max(1, len(training.classes)))
-    scores = union_all(
-        score(range(folds)[first : first + together]) for first in range(0, folds, together)
-    )
-    return scores.select(
-        F.lit(float(settings.reg_param)).alias("reg_param"),
-        F.lit(settings.max_iter).alias("max_iter"),
-        "fold",
-        (grand_total(scores, "n_pairs") - F.col("n_pairs")).alias("n_train"),
-        F.col("n_pairs").alias("n_validation"),
-        "weighted_f1",
-        scores.agg(F.avg("weighted_f1")).scalar().alias("mean_f1"),
-    )
+    Every fold that has recipes has a row. One that leaves nothing to train on gets none right.
+    """
+    scores = validate_linear(training, hinge_loss, grid, folds)
+    sizes = materialize(training.recipes.groupBy("fold").agg(F.count("*").alias("n")))
+
+    def by_fold(point: int, settings: gradient_fit.FitSettings) -> DataFrame:
+        own = scores.where(F.col("point") == point).select("fold", "weighted_f1")
+        every_fold = sizes.join(own, "fold", "left").fillna({"weighted_f1": 0.0})
+        return every_fold.select(
+            F.lit(float(settings.reg_param)).alias("reg_param"),
+            F.lit(settings.max_iter).alias("max_iter"),
+            "fold",
+            (grand_total(sizes) - F.col("n")).alias("n_train"),
+            F.col("n").alias("n_validation"),
+            "weighted_f1",
+            every_fold.agg(F.avg("weighted_f1")).scalar().alias("mean_f1"),
+        )
+
+    return union_all(by_fold(point, settings) for point, settings in enumerate(grid))

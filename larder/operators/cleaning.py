@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.tokens import list_key
 from larder.operators.duplicates import with_copy_flags
-from larder.operators.labels import Classes
 from larder.operators.splits import TEST, TRAIN
 from larder.operators.tokenize import sort_tokens
 
@@ -37,22 +36,20 @@ _STAGES = {
 }
 
 
-def clean_training_set(training_side: DataFrame, classes: Classes) -> DataFrame:
-    """The lowest ``id`` of each list with one cuisine; ``label``, ``tokens`` and ``n_copies`` too.
+def clean_training_set(training_side: DataFrame) -> DataFrame:
+    """The lowest ``id`` of each list with one ``cuisine``, with its ``tokens`` and ``n_copies``.
 
-    Both rules are settled in one aggregate. Its state is four numbers per list, so copies are
-    combined before the only shuffle and nothing is joined back.
+    Both rules are settled in one aggregate, so copies are combined before the only shuffle and
+    nothing is joined back. Spark sorts the lists for it, which the leading hash speeds up.
     """
-    numbered = sort_tokens(training_side).withColumn("label", classes.label_of())
-    lists = numbered.groupBy("tokens").agg(
+    lists = sort_tokens(training_side).groupBy(F.xxhash64("tokens").alias("_hash"), "tokens")
+    merged = lists.agg(
         F.min("id").alias("id"),
-        F.min("label").alias("label"),
-        F.max("label").alias("last_label"),
+        F.min("cuisine").alias("cuisine"),
+        F.max("cuisine").alias("last_cuisine"),
         F.count("*").alias("n_copies"),
     )
-    return lists.where("label = last_label").select(
-        "id", classes.name_of().alias("cuisine"), "label", "tokens", "n_copies"
-    )
+    return merged.where("cuisine = last_cuisine").select("id", "cuisine", "tokens", "n_copies")
 
 
 def _in_training(side: Column) -> Column:

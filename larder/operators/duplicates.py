@@ -60,7 +60,7 @@ def with_copy_flags(recipes: DataFrame, counted: str) -> DataFrame:
     ``is_conflict`` says that those have several cuisines, ``is_duplicate`` that one has a lower id.
     Only lists that repeat are joined back, and only their digests are grouped.
     """
-    keyed = recipes.select("*", list_key())
+    keyed = materialize(recipes.select("*", list_key()))
     # Comparing hashes of the names keeps the aggregate's state of fixed width, which saves a sort.
     counted_cuisine = F.when(F.col(counted), F.xxhash64("cuisine"))
     lists = keyed.groupBy("list_key").agg(

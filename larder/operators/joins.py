@@ -44,12 +44,24 @@ def lookup(
     Finding the hot keys takes a pass over ``rows``, unless ``key_counts`` already gives the number
     of rows, ``n``, of every key that repeats.
     """
-    if how not in _ROW_PRESERVING_JOINS:
-        raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
-    keys = list(on)
+    _check_join_type(how)
     if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), keys, how)
+        return rows.join(F.broadcast(facts), list(on), how)
+    return shuffled_lookup(rows, facts, on, how, key_counts=key_counts, row_key=row_key)
 
+
+def shuffled_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    key_counts: DataFrame | None = None,
+    row_key: str = "id",
+) -> DataFrame:
+    """The same for facts that are known to be too large; they are never broadcast."""
+    _check_join_type(how)
+    keys = list(on)
     if key_counts is None:
         key_counts = rows.select(*keys, F.lit(1).alias("n"))
     hot_keys = F.broadcast(_hot_keys(key_counts, keys))
@@ -61,7 +73,13 @@ def lookup(
     sliced_rows = with_slices(rows).withColumn("_slice", F.pmod(F.xxhash64(row_key), "_slices"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     sliced_facts = with_slices(facts).withColumn("_slice", every_slice).drop("_slices")
-    return sliced_rows.join(sliced_facts, [*keys, "_slice"], how).drop("_slice", "_slices")
+    joined = sliced_rows.join(sliced_facts.hint("merge"), [*keys, "_slice"], how)
+    return joined.drop("_slice", "_slices")
+
+
+def _check_join_type(how: str) -> None:
+    if how not in _ROW_PRESERVING_JOINS:
+        raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

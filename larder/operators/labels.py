@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ from larder.functions.values import constant_array
 from larder.operators.joins import lookup
 from larder.operators.profile import by_frequency, class_counts
 from larder.operators.ranking import grand_total, with_place
-from larder.runtime.limits import MODEL_CLASSES
 from larder.runtime.scratch import materialize
 
 # The weights of every class add up to the number of labelled recipes divided by this constant.
@@ -29,9 +29,15 @@ def label_table(recipes: DataFrame) -> DataFrame:
     return ranked.select("cuisine", (F.col("place") - 1).alias("label"))
 
 
-def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def most_frequent_cuisine(recipes: DataFrame) -> str | None:
+    """The cuisine with label 0, if there is any."""
+    first = class_counts(labelled(recipes)).orderBy(*by_frequency("cuisine")).first()
+    return first and first.cuisine
+
+
+def with_label(rows: DataFrame, labels: DataFrame, row_key: str = "id") -> DataFrame:
     """Add ``label`` from a label table; it is null for a cuisine that is null or not listed."""
-    return lookup(rows, labels, ["cuisine"]).select(*rows.columns, "label")
+    return lookup(rows, labels, ["cuisine"], row_key=row_key).select(*rows.columns, "label")
 
 
 def with_class_weight(recipes: DataFrame, divisor: float = WEIGHT_DIVISOR) -> DataFrame:
@@ -62,30 +68,19 @@ class Classes:
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Classes:
-        """Collect rows of ``cuisine`` and ``n``, unless they are too many to be classes."""
-        limit = MODEL_CLASSES.get(counts.sparkSession)
-        rows = counts.orderBy(*by_frequency("cuisine")).limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(
-                f"There are more than {limit} cuisines; clean the labels or raise "
-                f"{MODEL_CLASSES.key}"
-            )
-        return cls(tuple(row.cuisine for row in rows), tuple(row.n for row in rows))
+        """The classes in rows of ``cuisine`` and ``n``."""
+        rows = counts.select("cuisine", "n").toArrow()
+        rows = rows.sort_by([("n", "descending"), ("cuisine", "ascending")])
+        return cls(tuple(rows["cuisine"].to_pylist()), tuple(rows["n"].to_pylist()))
 
     def __len__(self) -> int:
         return len(self.names)
 
-    def present_in(self, recipes: DataFrame) -> Classes:
-        """The classes that ``recipes`` has, in the same order but numbered without gaps."""
-        found = Classes.of(recipes)
-        sizes = dict(zip(found.names, found.sizes, strict=True))
-        names = tuple(name for name in self.names if name in sizes)
-        return Classes(names, tuple(sizes[name] for name in names))
-
-    def label_of(self, cuisine: str = "cuisine") -> Column:
-        """The label of the name in a column; -1 if it is not one of the classes."""
-        position = F.array_position(constant_array(self.names, "string"), F.col(cuisine))
-        return position.cast("int") - 1
+    def with_label(self, rows: DataFrame, row_key: str = "id") -> DataFrame:
+        """Add the ``label`` of each row's cuisine; it is null if that is not one of the classes."""
+        labels = {"cuisine": self.names, "label": range(len(self))}
+        table = pa.table(labels, schema=pa.schema({"cuisine": pa.string(), "label": pa.int32()}))
+        return with_label(rows, rows.sparkSession.createDataFrame(table), row_key)
 
     def name_of(self, label: Column | str = "label") -> Column:
         """The name of the label in a column."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import percent
 from larder.operators.profile import TOP_K
-from larder.operators.ranking import top_rows_by
+from larder.operators.ranking import grand_total, top_rows_by
 
 MEASURES = (
     "accuracy",
@@ -23,6 +23,21 @@ MEASURES = (
     "macro_f1",
 )
 HEADLINE_MEASURES = ("accuracy", "weighted_f1", "macro_f1")
+LOWER_IS_BETTER = ("weighted_fpr",)
+
+# The rows of one matrix are spread over so many tasks, each with its own copy of the header.
+_HEADER_COPIES = 32
+
+
+def check_measures(*names: str) -> None:
+    """Refuse names that are not among the ``MEASURES``."""
+    if unknown := sorted(set(names) - set(MEASURES)):
+        raise ValueError(f"Unknown measures {unknown}; choose from {MEASURES}")
+
+
+def short_name(measure: str) -> str:
+    """A measure as it appears within the names of columns, such as ``mean_f1``."""
+    return measure.removeprefix("weighted_")
 
 
 def _is_judged() -> Column:
@@ -68,9 +83,14 @@ def class_scores(cells: DataFrame, *by: str) -> DataFrame:
 
 def class_metrics(cells: DataFrame, *by: str) -> DataFrame:
     """The class scores with the false positive rate ``fpr``, which is null for a lone class."""
-    n_pairs = F.sum("n_true").over(Window.partitionBy(*by))
-    rate = F.try_divide(F.expr("n_predicted - n_right"), n_pairs - F.col("n_true"))
-    return class_scores(cells, *by).withColumn("fpr", rate)
+    scores = class_scores(cells, *by)
+    if by:
+        totals = cells.groupBy(F.struct(*by).alias("_group")).agg(F.sum("n").alias("_n_pairs"))
+        sized = scores.withColumn("_group", F.struct(*by)).join(totals, "_group", "left")
+    else:
+        sized = scores.withColumn("_n_pairs", grand_total(cells))
+    rate = F.expr("try_divide(n_predicted - n_right, _n_pairs - n_true)")
+    return sized.select(*scores.columns, rate.alias("fpr"))
 
 
 def summary(cells: DataFrame, *by: str) -> DataFrame:
@@ -85,18 +105,10 @@ def summary(cells: DataFrame, *by: str) -> DataFrame:
         "sum(n_true * precision) / sum(n_true) AS weighted_precision",
         "sum(n_right) / sum(n_true) AS weighted_recall",
         "sum(n_true * f1) / sum(n_true) AS weighted_f1",
+        "sum(n_true * fpr) / sum(n_true) AS weighted_fpr",
         "avg(f1) AS macro_f1",
-        # A false positive rate needs the total, so two numbers per class wait for it.
-        "collect_list(struct(n_true, n_predicted - n_right AS n_wrong)) AS classes",
-    )
-    weighted_fpr = """try_divide(
-        aggregate(
-            classes, 0D, (sum, c) -> sum + c.n_true * try_divide(c.n_wrong, n_pairs - c.n_true)),
-        n_pairs)"""
-    summed = class_scores(cells, *by).groupBy(*by).agg(*map(F.expr, totals))
-    return summed.withColumn("weighted_fpr", F.expr(weighted_fpr)).select(
-        *by, "n_pairs", "n_classes", *MEASURES
     )
+    return class_metrics(cells, *by).groupBy(*by).agg(*map(F.expr, totals))
 
 
 def top_mistakes(cells: DataFrame, by: str, k: int = TOP_K) -> DataFrame:
@@ -113,11 +125,18 @@ def _matrix_rows(cells: DataFrame, by: str) -> DataFrame:
     return cells.groupBy(by, "cuisine").agg(F.sum("n").alias("n_true"), counts.alias("row"))
 
 
+def _with_header(rows: DataFrame, headers: DataFrame, by: str) -> DataFrame:
+    copies = headers.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(_HEADER_COPIES))))
+    own_copy = F.pmod(F.hash("cuisine"), F.lit(_HEADER_COPIES)) + 1
+    return rows.withColumn("_copy", own_copy).join(copies, [by, "_copy"]).drop("_copy")
+
+
 def full_matrix(cells: DataFrame, by: str) -> DataFrame:
     """The cells with the empty ones filled in. A class that is only predicted has a column too."""
     classes = cells.select(by, F.explode(F.array("cuisine", "predicted")).alias("name"))
     headers = classes.groupBy(by).agg(F.collect_set("name").alias("header"))
-    grid = _matrix_rows(cells, by).join(headers, by).withColumn("predicted", F.explode("header"))
+    rows = _with_header(_matrix_rows(cells, by), headers, by)
+    grid = rows.withColumn("predicted", F.explode("header"))
     return grid.selectExpr(by, "cuisine", "predicted", "coalesce(row[predicted], 0) AS n")
 
 
@@ -126,14 +145,10 @@ def square_matrix(cells: DataFrame, by: str) -> DataFrame:
 
     Predictions of a class that is never true have no column; ``n_other`` counts them.
     """
-    by_size = Window.partitionBy(by).orderBy(F.desc("n_true"), "cuisine")
-    all_classes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = _matrix_rows(cells, by).withColumns(
-        {
-            "label": F.row_number().over(by_size) - 1,
-            "header": F.collect_list("cuisine").over(all_classes),
-        }
-    )
+    sizes = cells.groupBy(by, "cuisine").agg((-F.sum("n")).alias("rank"))
+    by_size = F.sort_array(F.collect_list(F.struct("rank", "cuisine")))["cuisine"]
+    rows = _with_header(_matrix_rows(cells, by), sizes.groupBy(by).agg(by_size.alias("header")), by)
+    rows = rows.withColumn("label", F.expr("int(array_position(header, cuisine)) - 1"))
     counts = F.expr("transform(header, name -> coalesce(row[name], 0))")
     laid_out = rows.withColumn("counts", counts)
     n_other = F.expr("n_true - aggregate(counts, 0L, (total, n) -> total + n)")

@@ -40,14 +40,21 @@ def on_side(side: str) -> Column:
     return F.col("side") == side
 
 
-def _side(draw: Column, train_fraction: float, fractions: Mapping[str, float] | None) -> Column:
+def training_fraction(
+    default: float = TRAIN_FRACTION, fractions: Mapping[str, float] | None = None
+) -> Column:
+    """The chance that a row's ``cuisine`` gives it of being drawn for training."""
     fractions = fractions or {}
-    if not all(0 <= fraction <= 1 for fraction in (train_fraction, *fractions.values())):
+    if not all(0 <= fraction <= 1 for fraction in (default, *fractions.values())):
         raise ValueError("Training fractions must lie between 0 and 1")
-    chance = F.lit(float(train_fraction))
+    chance = F.lit(float(default))
     for cuisine, fraction in fractions.items():
         chance = F.when(F.col("cuisine") == cuisine, float(fraction)).otherwise(chance)
-    return F.when(draw < chance, TRAIN).otherwise(TEST)
+    return chance
+
+
+def _side(draw: Column, train_fraction: float, fractions: Mapping[str, float] | None) -> Column:
+    return F.when(draw < training_fraction(train_fraction, fractions), TRAIN).otherwise(TEST)
 
 
 def drawn_side(

@@ -50,9 +50,9 @@ def run_full_study(
         return stored[name]
 
     def train_and_evaluate() -> None:
-        grid = keep("cross_validate_grid", lambda: tuning.grid_table(spark, study.grid))
-        points = grid.select(*tuning.GridPoint._fields).collect()
-        study.grid = [tuning.GridPoint(*point) for point in points]
+        metric = settings.metric
+        grid = keep("cross_validate_grid", lambda: tuning.grid_table(spark, study.grid, metric))
+        study.grid = [tuning.GridPoint(*point) for point in grid.drop("is_best").collect()]
         study.tuned_predictions = keep("tuned_predictions", lambda: study.tuned_predictions)
         keep("tuned_model_report", lambda: reports.tuned_report(study))
         keep("smoothing_curve", lambda: reports.smoothing_curve(study))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
-from larder.models import logistic, svm, tuning
+from larder.models import logistic, svm
+from larder.models.classifiers import Model
 from larder.models.naive_bayes import evaluate_variants
 from larder.models.term_counts import TermCounts, count_terms
 from larder.operators import metrics
@@ -32,25 +34,25 @@ def _sizes(n_train: int, n_test: int) -> dict[str, object]:
 
 
 def _test_vectors(study: Study) -> DataFrame:
-    return hash_tokens(study.test, study.num_features).withColumn("label", study.classes.label_of())
+    return hash_tokens(study.classes.with_label(study.test), study.num_features)
 
 
 def untuned_report(study: Study) -> DataFrame:
     """One row: the untuned model's settings, the sizes of both sets, and all measures."""
-    sides, model = concurrently(study.spark, study.check_split, lambda: study.untuned_model)
+    sides, model = concurrently(study.spark, lambda: study.side_sizes, lambda: study.untuned_model)
     facts = {"num_features": model.num_features, "smoothing": model.smoothing}
     facts |= _sizes(model.n_train, sides.n_test)
     return _measured(study.untuned_predictions, facts, metrics.MEASURES)
 
 
 def tuned_report(study: Study) -> DataFrame:
-    """The same for the winner of the cross-validation, with the score ``cv_f1`` that it won by."""
-    sides, model = concurrently(study.spark, study.check_split, lambda: study.tuned_model)
-    best = tuning.best_point(study.grid)
+    """The same for the winner of the cross-validation, with its score, such as ``cv_f1``."""
+    sides, model = concurrently(study.spark, lambda: study.side_sizes, lambda: study.tuned_model)
+    best = study.best_point
     facts = {
         "num_features": best.num_features,
         "smoothing": best.smoothing,
-        "cv_f1": F.lit(best.mean_f1).cast("double"),
+        f"cv_{metrics.short_name(study.settings.metric)}": F.lit(best.score).cast("double"),
     }
     facts |= _sizes(model.n_train, sides.n_test)
     return _measured(study.tuned_predictions, facts, metrics.MEASURES)
@@ -58,10 +60,16 @@ def tuned_report(study: Study) -> DataFrame:
 
 def class_report(study: Study) -> DataFrame:
     """The untuned model's counts and scores for each true test cuisine, beside its ``n_train``."""
-    sizes = constant_array(study.untuned_model.counts.sizes[0].tolist(), "bigint")
+    counts = study.untuned_model.counts
+    sizes = {"cuisine": pa.array(counts.classes.names, pa.string()), "n_train": counts.sizes[0]}
     scores = metrics.class_scores(metrics.confusion_cells(study.untuned_predictions))
-    n_train = F.get(sizes, study.classes.label_of()).alias("n_train")
-    return scores.select("cuisine", n_train, *scores.drop("cuisine").columns)
+    return study.spark.createDataFrame(pa.table(sizes)).join(scores, "cuisine")
+
+
+def model_report(study: Study, model: Model) -> DataFrame:
+    """One row for a model of any kind: the sizes of both sets, and all measures."""
+    sizes = _sizes(model.n_train, study.side_sizes.n_test)
+    return _measured(model.predict(study.test), sizes, metrics.MEASURES)
 
 
 def confusion_matrices(study: Study) -> DataFrame:
@@ -123,9 +131,8 @@ def cleaning_effect(study: Study) -> DataFrame:
 def _counts_by_cleaning_stage(study: Study) -> TermCounts:
     """Three variants: the training side as it is, without conflicts, and without duplicates too."""
     training = study.training
-    raw = hash_tokens(study.uncleaned_train, training.num_features).withColumns(
-        {"variant": F.lit(0), "label": training.classes.label_of()}
-    )
+    uncleaned = training.classes.with_label(study.uncleaned_train)
+    raw = hash_tokens(uncleaned, training.num_features).withColumn("variant", F.lit(0))
     # Until duplicates are removed, each clean recipe is there as often as it has copies.
     clean = training.vectors().selectExpr("*", "stack(2, 1, n_copies, 2, 1L) AS (variant, copies)")
     counts = count_terms(raw, "variant", "label").unionByName(
@@ -142,7 +149,7 @@ def classifier_comparison(study: Study) -> DataFrame:
         "logistic_regression": lambda: logistic.fit(training),
         "one_vs_rest_svm": lambda: svm.fit(training),
     }
-    sides, *models = concurrently(study.spark, study.check_split, *fits.values())
+    sides, *models = concurrently(study.spark, lambda: study.side_sizes, *fits.values())
     sizes = _sizes(study.untuned_model.n_train, sides.n_test)
     rows = {
         name: _measured(model.predict(study.test), sizes, metrics.HEADLINE_MEASURES)

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.models.classifiers import CLASSIFIERS, Model, load_model
 from larder.models.naive_bayes import NaiveBayesModel
+from larder.models.training_set import TrainingSet
+from larder.operators.cleaning import clean_training_set
+from larder.operators.labels import labelled
 from larder.operators.ranking import latest_per_key
 from larder.operators.tokenize import tokenize
 from larder.plans import ingest, reports
@@ -35,7 +39,7 @@ def train_from_uploads(
     return report.read()
 
 
-def predict_messages(model: NaiveBayesModel, messages: DataFrame) -> DataFrame:
+def predict_messages(model: Model, messages: DataFrame) -> DataFrame:
     """The ``predicted`` cuisine and ``score`` of distinct feed messages; their own is ignored."""
     recipes = tokenize(messages).select(F.col("message_id").alias("id"), "recipe_id", "tokens")
     return model.predict(recipes).withColumnRenamed("id", "message_id").drop("tokens")
@@ -47,10 +51,38 @@ def score_feed(feed: DataFrame, model_folder: str, output_folder: str) -> DataFr
     The current version is the one sent last, and of those the highest ``message_id``.
     """
     spark = feed.sparkSession
-    model = NaiveBayesModel.load(spark, model_folder)
+    model = load_model(spark, model_folder)
     versions = feed.select("recipe_id", "message_id", "sent_at", "ingredients")
     current = latest_per_key(versions, ["recipe_id"], ["sent_at", "message_id"])
     predictions = predict_messages(model, current)
     output = VersionedFolder(spark, output_folder)
     output.write(predictions.select("recipe_id", "message_id", "predicted", "score"))
     return output.read()
+
+
+def train_and_score_feed(study: Study, classifier: str, feed: DataFrame, folder: str) -> DataFrame:
+    """Fit the named classifier, save it as ``model``, and store the feed's ``predictions`` by it."""
+    CLASSIFIERS[classifier].fit(study.stored_training).save(f"{folder}/model")
+    return score_feed(feed, f"{folder}/model", f"{folder}/predictions")
+
+
+def fill_missing_cuisines(study: Study, folder: str) -> DataFrame:
+    """Store all rows with their missing cuisines predicted, and return them as stored.
+
+    The tuned model is fitted again on the clean recipes of both sides, since nothing is measured
+    any more. Predicted rows are marked as ``filled`` and have the prediction's ``probability``.
+    """
+    best = study.best_point
+    clean = study.classes.with_label(clean_training_set(labelled(study.recipes)))
+    training = TrainingSet(clean, study.classes, best.num_features)
+    model = NaiveBayesModel.fit(training, best.smoothing)
+
+    to_fill = F.isnull("cuisine") & F.lit(model.n_train > 0)
+    predicted = model.predict_with_probability(study.parsed.where(to_fill))
+    filled = predicted.withColumns({"cuisine": F.col("predicted"), "filled": F.lit(True)})
+    unchanged = study.rows.where(~to_fill).withColumns(
+        {"filled": F.lit(False), "probability": F.lit(None).cast("double")}
+    )
+    output = VersionedFolder(study.spark, folder)
+    output.write(unchanged.union(filled.select(*unchanged.columns)))
+    return output.read()

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from larder.models import naive_bayes, tuning
 from larder.models.naive_bayes import NaiveBayesModel
 from larder.models.training_set import TrainingSet
-from larder.operators import splits
+from larder.operators import metrics, splits
 from larder.operators.cleaning import clean_training_set
 from larder.operators.features import default_num_features
 from larder.operators.labels import Classes, labelled
 from larder.operators.tokenize import tokenize
-from larder.runtime.execution import concurrently
+from larder.runtime.execution import computed_once, concurrently
 from larder.runtime.scratch import materialize
 from larder.sources.tables import read_named_table
 
@@ -28,25 +28,32 @@ log = logging.getLogger(__name__)
 class StudySettings:
     """How recipes are split, and which models are fitted and tried.
 
+    ``fractions`` gives some cuisines a training fraction other than ``train_fraction``.
     ``num_features`` defaults to the number of distinct tokens in all recipes. It is always tried
-    in addition to ``feature_grid``.
+    in addition to ``feature_grid``. ``metric`` is the measure that tuning goes by.
     """
 
     seed: int = splits.SEED
     train_fraction: float = splits.TRAIN_FRACTION
+    fractions: Mapping[str, float] | None = None
     num_features: int | None = None
     smoothing: float = naive_bayes.SMOOTHING
     folds: int = splits.FOLDS
     feature_grid: tuple[int, ...] = (100, 500, 1000, 3000)
-    smoothing_grid: tuple[float, ...] = (1, 2, 3, 4, 5, 6, 7)
+    smoothing_grid: tuple[float, ...] = naive_bayes.SMOOTHING_GRID
+    metric: str = tuning.DEFAULT_METRIC
+
+    def __post_init__(self) -> None:
+        metrics.check_measures(self.metric)
 
 
 class Study:
     """The steps that reports share. Each is computed when it is first needed, and only once.
 
-    ``rows`` have a unique ``id`` and a ``cuisine``. ``tokens`` is the expression that gives their
-    tokens; by default, the items of ``ingredients``. A step that was stored by an earlier run can
-    be assigned to its attribute and is then not computed.
+    ``rows`` have a unique key in ``id_column`` and their class in ``class_column``; results call
+    these ``id`` and ``cuisine``. ``tokens`` is the expression that gives their tokens; by default,
+    the items of ``ingredients``. A step that was stored by an earlier run can be assigned to its
+    attribute and is then not computed.
 
     Test recipes reach the models only through the number of features and the order of the labels.
     """
@@ -56,12 +63,14 @@ class Study:
         rows: DataFrame,
         settings: StudySettings = StudySettings(),
         tokens: Column | None = None,
+        id_column: str = "id",
+        class_column: str = "cuisine",
     ):
         self.spark = rows.sparkSession
-        self.rows = rows
+        self.rows = rows.withColumns({"id": F.col(id_column), "cuisine": F.col(class_column)})
         self.settings = settings
-        self.recipes = tokenize(rows, tokens)
-        self.side = splits.drawn_side(settings.train_fraction, settings.seed)
+        self.parsed = tokenize(self.rows, tokens)
+        self.side = splits.drawn_side(settings.train_fraction, settings.seed, settings.fractions)
 
     @classmethod
     def of_table(
@@ -70,87 +79,109 @@ class Study:
         """A study of the recipes in a catalog table or view, whose columns are checked first."""
         return cls(read_named_table(spark, table), settings)
 
-    def check_split(self) -> splits.SideSizes:
-        """Count the sides before cleaning; raise ``LeakageError`` if a recipe is on both."""
+    @computed_once
+    def recipes(self) -> DataFrame:
+        """All recipes with their ``tokens``, stored so that each text is parsed only once."""
+        row_index = {"row_index"} & set(self.parsed.columns)
+        return materialize(self.parsed.select("id", *row_index, "cuisine", "tokens"))
+
+    @computed_once
+    def side_sizes(self) -> splits.SideSizes:
+        """The sizes of the sides before cleaning. Raises ``LeakageError`` if they overlap."""
         return splits.check_disjoint(self._with_side(self.rows))
 
-    @cached_property
+    @computed_once
     def sides(self) -> DataFrame:
         """The labelled recipes with their ``side``, uncleaned."""
         return self._with_side(self.recipes)
 
-    @cached_property
+    @computed_once
     def classes(self) -> Classes:
         """The cuisines of all recipes, in label order."""
         return Classes.of(self.rows)
 
-    @cached_property
+    @computed_once
     def num_features(self) -> int:
         return self.settings.num_features or default_num_features(self.recipes)
 
-    @cached_property
+    @property
+    def feature_counts(self) -> list[int]:
+        """The feature counts that tuning tries."""
+        return [*self.settings.feature_grid, self.num_features]
+
+    @computed_once
     def test(self) -> DataFrame:
         """The test side, duplicates included."""
         return self.sides.where(splits.on_side(splits.TEST)).select("id", "cuisine", "tokens")
 
-    @cached_property
+    @computed_once
     def uncleaned_train(self) -> DataFrame:
         """The training side with its conflicts and duplicates."""
         return self.sides.where(splits.on_side(splits.TRAIN)).select("id", "cuisine", "tokens")
 
-    @cached_property
+    @computed_once
     def train(self) -> DataFrame:
-        """The clean training recipes, each with its ``label`` and ``fold``."""
-        clean = clean_training_set(self.uncleaned_train, self.classes)
+        """The clean training recipes, each with its ``fold``."""
+        clean = clean_training_set(self.uncleaned_train)
         return splits.with_fold(clean, self.settings.folds, self.settings.seed)
 
-    @cached_property
+    @computed_once
     def training(self) -> TrainingSet:
         """What to fit a model on that reads its recipes only once."""
         train, num_features = concurrently(
-            self.spark, lambda: self.train, lambda: self.num_features
+            self.spark, lambda: self.classes.with_label(self.train), lambda: self.num_features
         )
         return TrainingSet(train, self.classes, num_features)
 
-    @cached_property
+    @computed_once
     def stored_training(self) -> TrainingSet:
         """The same as a scratch table, for repeated reading. From then on ``training`` uses it."""
         train, num_features = concurrently(
-            self.spark, lambda: materialize(self.train), lambda: self.num_features
+            self.spark,
+            lambda: materialize(self.classes.with_label(self.train)),
+            lambda: self.num_features,
         )
         self.training = TrainingSet(train, self.classes, num_features)
         return self.training
 
-    @cached_property
+    @computed_once
     def untuned_model(self) -> NaiveBayesModel:
         return NaiveBayesModel.fit(self.training, self.settings.smoothing)
 
-    @cached_property
+    @computed_once
     def grid(self) -> list[tuning.GridPoint]:
         """The cross-validated score of every grid point; each is also logged."""
-        training = self.stored_training
-        feature_counts = [*self.settings.feature_grid, training.num_features]
+        settings = self.settings
         points = tuning.search_naive_bayes(
-            training, feature_counts, self.settings.smoothing_grid, self.settings.folds
+            self.stored_training,
+            self.feature_counts,
+            settings.smoothing_grid,
+            settings.folds,
+            settings.metric,
         )
-        for point in points:
-            log.info("%s features, smoothing %s: mean weighted F1 %s", *point)
+        for size, smoothing, score in points:
+            log.info("%s features, smoothing %s: %s %s", size, smoothing, settings.metric, score)
         return points
 
-    @cached_property
+    @property
+    def best_point(self) -> tuning.GridPoint:
+        return tuning.best_point(self.grid, self.settings.metric)
+
+    def naive_bayes_at(self, num_features: int, smoothing: float) -> NaiveBayesModel:
+        """A grid point, fitted on all clean training recipes."""
+        if num_features == self.num_features:
+            return replace(self.untuned_model, smoothing=smoothing)
+        return NaiveBayesModel.fit(replace(self.training, num_features=num_features), smoothing)
+
+    @computed_once
     def tuned_model(self) -> NaiveBayesModel:
-        """The best grid point, fitted again on all clean training recipes."""
-        best = tuning.best_point(self.grid)
-        if best.num_features == self.num_features:
-            return replace(self.untuned_model, smoothing=best.smoothing)
-        resized = replace(self.training, num_features=best.num_features)
-        return NaiveBayesModel.fit(resized, best.smoothing)
-
-    @cached_property
+        return self.naive_bayes_at(self.best_point.num_features, self.best_point.smoothing)
+
+    @computed_once
     def untuned_predictions(self) -> DataFrame:
         return self.untuned_model.predict(self.test).drop("tokens")
 
-    @cached_property
+    @computed_once
     def tuned_predictions(self) -> DataFrame:
         model = self.tuned_model
         point = {"num_features": F.lit(model.num_features), "smoothing": F.lit(model.smoothing)}

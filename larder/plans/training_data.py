@@ -28,10 +28,10 @@ def prepare_training_data(study: Study, folder: str) -> DataFrame:
     ``fate=test`` the untouched test set, and the others hold what was set aside. Nothing is stored
     if a recipe is on both sides. Returns all rows as they were stored.
     """
-    recipes = sort_tokens(study.recipes).select("id", "cuisine", "tokens")
+    recipes = sort_tokens(study.parsed).select("id", "cuisine", "tokens")
     _, labels, fated = concurrently(
         study.spark,
-        study.check_split,
+        lambda: study.side_sizes,
         lambda: label_table(study.rows),
         lambda: with_fate(recipes, study.side),
     )

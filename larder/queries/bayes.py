@@ -207,9 +207,9 @@ SCORE_FEED_WITH_SAVED_MODEL_SQL = sql.statement(
 def document_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same split, cleaning and classifier on other labelled text: each language's scores."""
     documents = read_table(spark, data_dir, "documents")
-    rows = documents.withColumnsRenamed({"doc_id": "id", "lang": "cuisine"})
-    report = reports.class_report(Study(rows, tokens=pattern_matches("text")))
-    return report.withColumnRenamed("cuisine", "lang")
+    words = pattern_matches("text")
+    study = Study(documents, tokens=words, id_column="doc_id", class_column="lang")
+    return reports.class_report(study).withColumnRenamed("cuisine", "lang")
 
 
 _PARSED_DOCUMENTS = f"""parsed AS (

@@ -109,7 +109,7 @@ SCALED_FEATURES_SQL = sql.statement(
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF vectors of the test recipes, with weights from the clean training recipes only."""
     study = recipe_study(spark, data_dir)
-    weights = TfIdf.fit(study.training.vectors(), study.num_features)
+    weights = TfIdf.fit(features.hash_tokens(study.train, study.num_features), study.num_features)
     held_out = features.hash_tokens(study.test, study.num_features)
     return weights.transform(held_out).select("id", "bucket", "tfidf")
 
@@ -147,7 +147,7 @@ HASH_COLLISION_REPORT_SQL = sql.statement(
 def unseen_test_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ingredients that training never saw, and whether hashing takes them for known ones."""
     study = recipe_study(spark, data_dir)
-    return features.unseen_tokens(study.training.recipes, study.test, study.num_features)
+    return features.unseen_tokens(study.train, study.test, study.num_features)
 
 
 UNSEEN_TEST_INGREDIENTS_SQL = sql.statement(

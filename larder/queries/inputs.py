@@ -16,7 +16,7 @@ def tokenized_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_study(spark: SparkSession, data_dir: str) -> Study:
     """A study of the recipe table with the default settings."""
-    return Study(tokenized_recipes(spark, data_dir))
+    return Study(read_table(spark, data_dir, "recipes"))
 
 
 def named_table_study(spark: SparkSession, data_dir: str) -> Study:

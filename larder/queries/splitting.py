@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import splits
+from larder.operators.cleaning import clean_training_set
 from larder.queries import sql
-from larder.queries.inputs import recipe_study, tokenized_recipes
+from larder.queries.inputs import tokenized_recipes
 from larder.sources.tables import read_table
 
+# Training fractions that thin out common cuisines and keep rare ones whole.
+UNEVEN_FRACTIONS = {
+    "velmaran": 0.5,
+    "ostrevic": 0.6,
+    "évronais": 0.9,
+    "wexolan": 1.0,
+    "jorvuni": 1.0,
+    "unsorted": 0.0,
+}
+
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled recipe's side in an 80/20 split of every cuisine, the same for every job."""
@@ -21,6 +32,22 @@ STRATIFIED_SPLIT_SQL = (
 )
 
 
+def stratified_split_by_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled recipe's side when some cuisines have a training fraction of their own."""
+    recipes = read_table(spark, data_dir, "recipes")
+    sides = splits.stratified_split(recipes, fractions=UNEVEN_FRACTIONS)
+    fraction = splits.training_fraction(fractions=UNEVEN_FRACTIONS).alias("fraction")
+    return sides.select("id", "cuisine", fraction, "side")
+
+
+STRATIFIED_SPLIT_BY_FRACTION_SQL = f"""
+SELECT id, cuisine, coalesce(own, 0.8)::DOUBLE AS fraction,
+    IF({sql.draw("split")} / 4294967296 < fraction, 'train', 'test') AS side
+FROM recipes LEFT JOIN (VALUES {", ".join(map(repr, UNEVEN_FRACTIONS.items()))}) chosen(cuisine, own)
+    USING (cuisine)
+WHERE cuisine IS NOT NULL"""
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recipe's side in an 80/20 split that pays no regard to cuisine."""
     sides = splits.random_split(read_table(spark, data_dir, "recipes"))
@@ -112,7 +139,9 @@ LEAKED_TEST_RECIPES_SQL = sql.statement(
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean training recipe's validation fold, the same for every search."""
-    return recipe_study(spark, data_dir).train.select("id", "cuisine", "fold")
+    sides = splits.stratified_split(tokenized_recipes(spark, data_dir))
+    clean = clean_training_set(sides.where(splits.on_side(splits.TRAIN)))
+    return splits.with_fold(clean).select("id", "cuisine", "fold")
 
 
 FOLD_ASSIGNMENT_SQL = sql.statement(sql.PARSED, sql.FATES, "SELECT id, cuisine, fold FROM train")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.models import tuning
-from larder.plans import reports
+from larder.plans import reports, scoring, selection
 from larder.plans.full_study import run_full_study
 from larder.queries import sql
 from larder.queries.inputs import named_table_study, recipe_study
 from larder.runtime.scratch import scratch_path
 from larder.sources.tables import register_view
 
+_METRICS = ("accuracy", "weighted_precision", "weighted_f1", "weighted_fpr", "macro_f1")
+
 _SEARCH = ",".join(
     [
         sql.STUDY,
@@ -95,6 +97,64 @@ HOLDOUT_CONFUSION_MATRICES_SQL = sql.statement(
 )
 
 
+def tuning_metric_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid point that each of five metrics picks, and how it does on the held-out recipes."""
+    return selection.metric_effect(recipe_study(spark, data_dir), _METRICS)
+
+
+def _by_metric(measures: str) -> str:
+    return f"""(SELECT trial, weighted_f1 AS f1, unnest({list(_METRICS)}) AS metric,
+        unnest([{", ".join(_METRICS)}]) AS score FROM {measures})"""
+
+
+TUNING_METRIC_EFFECT_SQL = sql.statement(
+    _SEARCH,
+    f"""means AS (
+    SELECT metric, num_features, smoothing, avg(score) AS cv_score,
+        avg(IF(metric = 'weighted_fpr', -score, score)) AS merit
+    FROM (SELECT *, unnest({list(_METRICS)}) AS metric FROM plan)
+    LEFT JOIN {_by_metric("search_measures")} USING (trial, metric) GROUP BY ALL)""",
+    """picks AS MATERIALIZED (
+    FROM (FROM means QUALIFY coalesce(merit >= max(merit) OVER (PARTITION BY metric) - 1e-12, true))
+    QUALIFY row_number() OVER (PARTITION BY metric ORDER BY num_features, smoothing) = 1)""",
+    sql.naive_bayes(
+        "picked",
+        trials="SELECT metric, num_features, smoothing FROM picks",
+        training=f"SELECT unnest({list(_METRICS)}), id, cuisine, 1, tokens FROM train",
+        scoring=f"SELECT unnest({list(_METRICS)}), id, cuisine, tokens FROM test",
+    ),
+    sql.measured("picked"),
+    f"""SELECT metric, num_features, smoothing, cv_score, score AS test_score, f1 AS test_f1
+    FROM picks LEFT JOIN (FROM {_by_metric("picked_measures")} WHERE trial = metric) USING (metric)
+    """,
+)
+
+
+def fill_missing_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the recipe table with the tuned classifier's cuisine wherever one is missing."""
+    study = recipe_study(spark, data_dir)
+    completed = scoring.fill_missing_cuisines(study, scratch_path(spark, "completed"))
+    return completed.select("id", "cuisine", "filled", "probability")
+
+
+FILL_MISSING_CUISINES_SQL = sql.statement(
+    _SEARCH,
+    sql.naive_bayes(
+        "final",
+        trials="SELECT 0, num_features, smoothing FROM best",
+        training="""SELECT 0, min(id), min(cuisine), 1, list FROM sides
+            GROUP BY list HAVING count(DISTINCT cuisine) = 1""",
+        scoring="SELECT 0, id, cuisine, tokens FROM parsed WHERE cuisine IS NULL",
+    ),
+    """guesses AS (
+    SELECT id, predicted, 1 / sum(exp(other.score - winner.score)) AS probability
+    FROM final_predictions winner JOIN final_scores other USING (id) GROUP BY id, predicted)""",
+    """SELECT id, coalesce(cuisine, predicted) AS cuisine, predicted IS NOT NULL AS filled,
+        probability
+    FROM recipes LEFT JOIN guesses USING (id)""",
+)
+
+
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study, store its nine results, and count the rows of each."""
     table = register_view(spark, data_dir, "recipes")

@@ -36,6 +36,3 @@ HOT_KEY_ROWS = Limit("spark.larder.hotKeyRows", 100_000)
 # The most model values, of eight bytes each, that are collected and sent to the executors. What a
 # model has beyond them stays in a table.
 MODEL_CELLS = Limit("spark.larder.modelCells", 8_000_000)
-
-# The most classes that a classifier is fitted on.
-MODEL_CLASSES = Limit("spark.larder.modelClasses", 1_000)

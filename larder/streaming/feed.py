@@ -180,7 +180,7 @@ class CurrentModel(StreamJob):
         with cached(batch) as counts:
             sizes = counts.where(F.col("bucket") == EVERY_RECIPE)
             classes = Classes.from_counts(sizes.withColumnRenamed("doc_freq", "n"))
-            numbered = counts.withColumn("label", classes.label_of())
+            numbered = classes.with_label(counts, row_key="bucket")
             model = NaiveBayesModel.from_counts(
                 numbered, classes, self.num_features, self.smoothing
             )

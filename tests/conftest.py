@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from larder.queries.catalog import QUERIES
 from larder.runtime import limits
 from larder.runtime.session import build_session
 from tests import brute_force
 from tests.awkward_data import awkward_tables, write_table
+from tests.frames import plan_of
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -35,9 +38,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir(sample_dir) -> str:
+    """A supplied data folder with over 5,000 training recipes."""
+    return str(Path(sample_dir).with_name("sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -46,6 +57,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def awkward_result(spark, awkward_dir):
+    """A query's rows on the awkward data and the plan that gave them. Each query runs only once."""
+
+    @cache
+    def run(name: str):
+        result = QUERIES[name].run(spark, awkward_dir)
+        return result.toArrow(), plan_of(result)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_recipes() -> list[tuple]:
     """The awkward recipes as (id, cuisine, tokens)."""

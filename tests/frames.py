@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,10 +29,28 @@ def training_set(spark: SparkSession, rows, num_features: int, names=None, folds
     """Rows of (id, cuisine, tokens) to train on as they are; ``names`` fixes the label order."""
     recipes = frame(spark, rows).coalesce(2)
     classes = Classes.of(recipes) if names is None else Classes(tuple(names), (1,) * len(names))
-    numbered = with_fold(recipes.withColumn("label", classes.label_of()), folds)
+    numbered = with_fold(classes.with_label(recipes), folds)
     return TrainingSet(numbered, classes, num_features)
 
 
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text; after an action, only the plan that really ran."""
     return table._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plan of every table that is written or collected within the block."""
+    plans, table_class = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_act(table):
+            plans.append(plan_of(table))
+            return action(table)
+
+        return record_and_act
+
+    names = ("collect", "count", "toArrow")
+    actions = {name: recording(getattr(table_class, name)) for name in names}
+    with patch.multiple(table_class, write=property(recording(table_class.write.fget)), **actions):
+        yield plans

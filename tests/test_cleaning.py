@@ -10,7 +10,6 @@ from larder.operators.cleaning import clean_training_set
 from larder.operators.labels import Classes, with_class_weight
 from larder.plans import training_data
 from larder.queries.inputs import recipe_study
-from larder.runtime.limits import MODEL_CLASSES
 from larder.sources.versioned import VersionedFolder
 from tests import brute_force
 from tests.compare import rows_of
@@ -49,12 +48,12 @@ def test_dropping_conflicts_keeps_duplicates_and_is_final(recipes):
 
 
 def test_clean_training_set(recipes):
-    clean = clean_training_set(recipes.where("cuisine IS NOT NULL"), Classes.of(recipes))
-    assert rows_of(clean) == [
-        (1, "A", 0, ["egg", "rice"], 2),
-        (8, "B", 1, ["egg", "egg", "rice"], 1),
-        (9, "C", 2, ["kale"], 1),
-        (10, "C", 2, [], 1),
+    clean = clean_training_set(recipes.where("cuisine IS NOT NULL"))
+    assert rows_of(Classes.of(recipes).with_label(clean)) == [
+        (1, "A", ["egg", "rice"], 2, 0),
+        (8, "B", ["egg", "egg", "rice"], 1, 1),
+        (9, "C", ["kale"], 1, 2),
+        (10, "C", [], 1, 2),
     ]
 
 
@@ -72,12 +71,6 @@ def test_class_weights_make_all_classes_weigh_the_same(recipes):
     assert Classes.of(recipes).weights(3) == pytest.approx([2 / 3, 10 / 9, 5 / 3])
 
 
-def test_too_many_classes_are_not_collected(recipes, set_conf):
-    set_conf(MODEL_CLASSES.key, 2)
-    with pytest.raises(ValueError, match="more than 2 cuisines"):
-        Classes.of(recipes)
-
-
 def test_training_and_test_sets_are_stored_with_labels_and_lists(
     spark, awkward_dir, awkward_recipes, tmp_path
 ):

@@ -41,6 +41,17 @@ def test_a_trained_model_scores_the_feed(spark, run, awkward_dir, tmp_path):
     assert "predicted" in shown
 
 
+def test_a_linear_classifier_is_trained_on_an_uneven_split_and_scores_the_feed(
+    spark, run, awkward_dir, tmp_path
+):
+    choices = ["--classifier", "logistic_regression", "--fraction", "north=0", "--num-features", 8]
+    assert "macro_f1" in run("train", "--data", awkward_dir, "--output", tmp_path / "m", *choices)
+    run("score", "--data", awkward_dir, "--model", tmp_path / "m", "--output", tmp_path / "out")
+    predicted = rows_of(VersionedFolder(spark, str(tmp_path / "out")).read(), "predicted")
+    assert predicted
+    assert ("north",) not in predicted
+
+
 def test_a_second_load_upserts_even_if_the_catalog_forgot_the_table(spark, run, tmp_path):
     for number, text in enumerate(["0,1,a,[]\n1,2,a,[]\n", "0,2,b,[]\n"]):
         spark.sql("DROP TABLE IF EXISTS from_cli")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 from statistics import mean
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from larder.models import descent, gradient_fit, logistic, svm, tuning
-from larder.models.kernels.linear import hinge_loss, softmax_loss
+from larder.models.classifiers import load_model
+from larder.models.kernels.linear import hinge_loss, softmax_loss, unpack
+from larder.models.kernels.slabs import REMEMBERED_STEPS, SLOTS, WEIGHT_SLOT
 from larder.queries import bayes, linear
 from larder.runtime import limits
+from larder.runtime.scratch import RollingTable
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.frames import frame, training_set
@@ -148,10 +153,50 @@ def test_support_vector_classifiers_do_not_depend_on_partitions(spark, dense, mo
     np.testing.assert_array_equal(together.head.values, apart.head.values)
 
 
-def test_the_softmax_search_reaches_the_optimum_too(spark, dense):
-    training = training_set(spark, dense.train, dense.num_features)
-    model = gradient_fit.fit(training, softmax_loss, logistic.LogisticSettings())
-    assert_logistic_optimum(dense, model.parameters())
+def test_a_whole_fit_with_weights_in_a_table_gives_the_same_model_at_a_steady_cost(
+    spark, awkward_dir, dense, set_conf, monkeypatch
+):
+    expected = rows_of(linear.logistic_regression_predictions(spark, awkward_dir))
+    models, values_held = [], []
+
+    def fit_and_keep(training, fit=logistic.fit):
+        models.append(fit(training))
+        return models[-1]
+
+    def store_and_measure(storage, rows, store=RollingTable.replace):
+        stored = store(storage, rows)
+        states = pq.read_table([urlparse(path).path for path in stored.inputFiles()])["state"]
+        values_held.append(sum(array.size for state in states for array in unpack(state)))
+        return stored
+
+    monkeypatch.setattr(logistic, "fit", fit_and_keep)
+    monkeypatch.setattr(RollingTable, "replace", store_and_measure)
+    set_conf(limits.MODEL_CELLS.key, 100)
+    set_conf("spark.sql.shuffle.partitions", 2)
+    found = rows_of(linear.logistic_regression_predictions(spark, awkward_dir))
+    assert found == [(*row[:-1], pytest.approx(row[-1], rel=1e-6)) for row in expected]
+    assert_logistic_optimum(dense, models[0].parameters())
+    assert len(values_held) > 2 * REMEMBERED_STEPS
+    assert len(set(values_held)) == 1
+
+
+@pytest.mark.parametrize("loss", [hinge_loss, softmax_loss])
+def test_a_single_iteration_moves_the_weights(spark, dense, loss):
+    training = training_set(spark, dense.train, 30)
+    model = gradient_fit.fit(training, loss, replace(QUICK, max_iter=1))
+    assert not model.parameters().where("weight != 0").isEmpty()
+
+
+@pytest.mark.parametrize("cells", [100, 10_000])
+@pytest.mark.parametrize("loss", [hinge_loss, softmax_loss])
+def test_a_saved_model_predicts_as_the_fitted_one(spark, dense, tmp_path, set_conf, loss, cells):
+    fitted = gradient_fit.fit(training_set(spark, dense.train, 90), loss, QUICK)
+    fitted.save(str(tmp_path))
+    set_conf(limits.MODEL_CELLS.key, cells)
+    loaded, test = load_model(spark, str(tmp_path)), frame(spark, dense.test)
+    assert (loaded.kind, loaded.tail is None) == (fitted.kind, cells > 100)
+    assert_same_rows(loaded.predict(test).drop("tokens"), fitted.predict(test).drop("tokens"))
+    assert_same_rows(loaded.parameters(), fitted.parameters())
 
 
 @pytest.mark.parametrize("loss", [hinge_loss, softmax_loss])
@@ -162,6 +207,7 @@ def test_weights_in_a_table_take_the_same_steps(spark, dense, set_conf, loss):
     divided = gradient_fit.fit(training, loss, QUICK)
     assert whole.tail is None
     assert divided.head.values[:-1].size <= 100
+    assert divided.tail is not None
     assert_same_rows(divided.parameters(), whole.parameters())
     assert_same_rows(divided.predict(test).drop("tokens"), whole.predict(test).drop("tokens"))
 
@@ -185,22 +231,68 @@ def test_one_class_is_always_predicted_and_none_never(spark, fit):
     assert untrained.predict(frame(spark, rows)).isEmpty()
 
 
+def test_a_lone_fold_has_its_row(spark):
+    keys = [key for key in range(60) if brute_force.draw("fold", key) % 5 == 2][:4]
+    training = training_set(spark, [(key, "ab"[key % 2], [str(key)]) for key in keys], 10)
+    assert rows_of(tuning.search_svm(training, [QUICK], folds=5)) == [(0.01, 4, 2, 0, 4, 0.0, 0.0)]
+
+
 def test_searches_share_evaluations_and_finish_separately():
-    scales = {"even": np.ones(4), "steep": np.array([1.0, 10, 100, 1000])}
+    scales = {"even": np.ones(40), "steep": np.geomspace(1, 100, 40)}
+    slots = {name: np.zeros((SLOTS, 40)) for name in scales}
     calls = []
 
-    def evaluate(points):
-        calls.append(set(points))
-        return {
-            name: (scales[name] @ (x - 3) ** 2, 2 * scales[name] * (x - 3))
-            for name, x in points.items()
-        }
-
-    searches = {name: descent.lbfgs(np.zeros(4), 100, 1e-12) for name in scales}
-    for point in descent.run_together(searches, evaluate).values():
-        np.testing.assert_allclose(point, 3, atol=1e-4)
+    def outcome(name, move):
+        own = slots[name]
+        own[WEIGHT_SLOT] -= own[move.step_slot] * move.undo
+        own[move.step_slot] = move.step @ own
+        own[WEIGHT_SLOT] += own[move.step_slot]
+        own[move.gradient_slot] = 2 * scales[name] * (own[WEIGHT_SLOT] - 3)
+        value = 1 + scales[name] @ (own[WEIGHT_SLOT] - 3) ** 2
+        return value, own[[move.step_slot, move.gradient_slot]] @ own.T
+
+    def evaluate(moves):
+        calls.append(set(moves))
+        return {name: outcome(name, move) for name, move in moves.items()}
+
+    searches = {name: descent.lbfgs(200, 1e-12) for name in scales}
+    for name, last_move in descent.run_together(searches, evaluate).items():
+        outcome(name, last_move)
+        np.testing.assert_allclose(slots[name][WEIGHT_SLOT], 3, atol=1e-4)
     assert (calls[0], calls[-1]) == ({"even", "steep"}, {"steep"})
-    assert len(calls) <= 100
+    assert 2 * REMEMBERED_STEPS < len(calls) <= 130
+
+
+def test_class_scores_are_whole_and_both_classifiers_predict_well(spark, larger_dir):
+    scores = linear.linear_class_scores(spark, larger_dir).toArrow().to_pandas()
+    recipes = scores.groupby("id")
+    assert len(scores) == len(recipes) * scores["candidate"].nunique()
+    odds = np.exp(scores["score"] - recipes["score"].transform("max"))
+    expected = odds / odds.groupby(scores["id"]).transform("sum")
+    np.testing.assert_allclose(scores["probability"], expected, atol=1e-9)
+    for column, floor in (("score", 0.55), ("margin", 0.4)):
+        best = scores.loc[recipes[column].idxmax()]
+        assert (best["candidate"] == best["cuisine"]).mean() >= floor
+
+
+def test_the_binary_classifier_ranks_its_cuisine_above_the_others(spark, larger_dir):
+    rows = linear.linear_svm_predictions(spark, larger_dir).toArrow().to_pandas()
+    gaps = np.subtract.outer(*(rows["margin"][rows["is_target"] == own].values for own in (1, 0)))
+    assert (np.sign(gaps).mean() + 1) / 2 >= 0.75
+
+
+def test_cross_validated_support_vector_classifiers_score_well(spark, larger_dir):
+    rows = linear.cross_validate_svm(spark, larger_dir).collect()
+    assert sorted(row.fold for row in rows) == [0, 1, 2, 3, 4]
+    assert sum(row.n_validation for row in rows) >= 5000
+    assert rows[0].mean_f1 >= 0.5
+
+
+def test_one_against_rest_predicts_every_held_out_recipe(spark, awkward_dir, dense):
+    rows = rows_of(linear.one_vs_rest_svm_predictions(spark, awkward_dir))
+    assert [row[:2] for row in rows] == [row[:2] for row in dense.test]
+    assert all(row[2] in dense.cuisines and np.isfinite(row[3]) for row in rows)
+    assert mean(row[1] == row[2] for row in rows) >= 0.3
 
 
 def test_all_classifiers_beat_guessing_on_held_out_sample_recipes(spark, sample_dir):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -14,7 +15,7 @@ from larder.plans.study import Study, StudySettings
 from larder.runtime.limits import MODEL_CELLS
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame, training_set
+from tests.frames import frame, plan_of, training_set
 
 NUM_FEATURES = 120
 
@@ -73,9 +74,14 @@ def test_a_model_that_is_too_large_to_broadcast(
     set_conf(MODEL_CELLS.key, cells)
     model = NaiveBayesModel.fit(training, smoothing=0.5)
     assert model.counts.tail is not None
-    assert model.counts.head.num_rows <= 2 + cells // len(training.classes)
+    assert model.counts.head.num_rows <= len(training.classes) + cells // 4
     assert_predicts_like_brute_force(spark, model, train_rows, awkward_recipes)
 
+    predictions = model.predict(frame(spark, awkward_recipes))
+    predictions.collect()
+    broadcasts = re.findall(r"BroadcastHashJoin .*", plan_of(predictions))
+    assert all("_key_hash" in join for join in broadcasts)
+
 
 def test_a_class_without_training_recipes_is_skipped_and_shifts_no_other(spark):
     rows = [(1, "a", ["leek"] * 9), (2, "c", ["plum"] * 9)]

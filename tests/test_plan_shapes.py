@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from larder.operators import splits
 from larder.queries.catalog import QUERIES
 from larder.runtime.execution import spread
-from tests.frames import plan_of
+from tests.frames import plan_of, recorded_plans
 
 
 def final_plan(spark, name, data_dir):
@@ -23,8 +25,8 @@ def final_plan(spark, name, data_dir):
         ("ingredient_occurrences", 1, 0),
         ("exclude_blocked_lists", 1, 0),
         ("tfidf_features", 0, 0),
-        ("holdout_features", 1, 0),
-        ("naive_bayes_predictions", 1, 0),
+        ("holdout_features", 0, 0),
+        ("naive_bayes_predictions", 0, 0),
         ("label_conflicts", 1, 1),
         ("duplicates_any_cuisine", 1, 1),
         ("dedup_ingredient_lists", 1, 1),
@@ -38,6 +40,21 @@ def test_how_often_the_last_pass_parses_and_shuffles(spark, sample_dir, name, pa
     assert len(re.findall(r"- Exchange ", plan)) == shuffles
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["prepare_training_data", "untuned_model_report", "tuned_model_report", "full_study_run"],
+)
+def test_a_study_parses_each_text_once_and_checks_its_split_once(
+    spark, awkward_dir, monkeypatch, name
+):
+    checks = Mock(wraps=splits.check_disjoint)
+    monkeypatch.setattr(splits, "check_disjoint", checks)
+    with recorded_plans(spark) as plans:
+        QUERIES[name].run(spark, awkward_dir).toArrow()
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 1
+    assert checks.call_count == 1
+
+
 def test_top_tokens_are_cut_before_the_shuffle_and_counted_once(spark, sample_dir):
     plan = final_plan(spark, "top_ingredients_by_cuisine", sample_dir)
     assert re.search(r"WindowGroupLimit .* Partial", plan)

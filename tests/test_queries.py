@@ -32,6 +32,7 @@ WITH_ROWS_EVEN_WITHOUT_INPUT = [
     "idf_weights",
     "hash_collision_report",
     "tuned_model_report",
+    "tuning_metric_effect",
     "smoothing_curve",
 ]
 
@@ -45,8 +46,10 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_rows(spark, awkward_dir, name):
-    plan = plan_of(check(spark, name, awkward_dir))
+def test_awkward_rows(awkward_result, awkward_dir, name):
+    rows, plan = awkward_result(name)
+    assert_same_rows(rows, run_sql(QUERIES[name].sql, awkward_dir))
+    assert rows.num_rows > 0
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 

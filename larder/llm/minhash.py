@@ -1,8 +1,10 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF word shingles.
 
 1. Exact copies are reduced to one *original* each.
-2. Every shingle of an original is weighted by its count there times ``1 + ln((1 + N) / (1 + df))``,
-   where ``df`` of all ``N`` originals hold it. Boilerplate therefore counts for little.
+2. A shingle of an original is weighted by its count there times its inverse document frequency,
+   ``1 + ln((1 + N) / (1 + df)) / ln(1 + N)``, where ``df`` of all ``N`` originals hold it. So
+   boilerplate counts for less, but never under half. Without that floor, a very large group of near
+   copies would make its own common text weightless, and fall apart.
 3. Consistent weighted samples of each text are hashed in bands. Texts that share a band are
    candidates, and are linked if their exact weighted Jaccard similarity reaches the threshold.
 4. A class is a connected component of these links, with all copies of its originals.
@@ -156,7 +158,8 @@ def _block_profiles(
     """
     for doc_id, shingles, counts in shingles_of(block, settings.shingle_words):
         holders = frequencies.of(shingles)
-        weights = (counts * (1 + np.log((1 + n_texts) / (1 + holders)))).astype(np.float32)
+        idf = 1 + np.log((1 + n_texts) / (1 + holders)) / np.log(1 + n_texts)
+        weights = (counts * idf).astype(np.float32)
         is_shared = holders > 1
         total, shared = weights.sum(dtype=np.float64), weights[is_shared].sum(dtype=np.float64)
         if shared > 0 and shared >= (settings.threshold - _ROUNDING) * total:

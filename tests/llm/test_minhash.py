@@ -36,7 +36,7 @@ def plain_classes(rows) -> dict[int, int]:
     text_of = {key: text or "" for key, text in rows}
     counts = {text: shingles(text) for text in set(text_of.values())}
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
+    idf = {shingle: 2 - math.log(1 + n, 1 + len(counts)) for shingle, n in holders.items()}
     total = {text: sum(n * idf[s] for s, n in own.items()) for text, own in counts.items()}
 
     def alike(a: str, b: str) -> bool:
@@ -75,12 +75,13 @@ def test_the_supplied_documents_get_the_classes_of_comparing_all_pairs(spark, sa
     assert dict(rows_of(found, "doc_id", "class_id")) == expected
 
 
-def test_one_row_of_each_class_stays_among_odd_rows(spark):
+def test_one_row_of_each_class_stays_among_odd_rows_and_a_crowd_of_near_copies(spark):
     near_long = (9020, reworded(dict(ODD_ROWS)[9006], 10, 39_990))
-    docs = documents(spark, [*ODD_ROWS, near_long])
+    crowd = [(10_000 + n, reworded(prose(4, 200), n, word=f"own{n}")) for n in range(200)]
+    docs = documents(spark, [*ODD_ROWS, near_long, *crowd, (10_200, prose(4, 200))])
     kept = minhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [None, None, -(2**63), 9001, *range(9003, 9010)]
+    expected = [None, None, -(2**63), 9001, *range(9003, 9010), 10_000]
     assert [key for (key,) in rows_of(kept, "doc_id")] == expected
 
 

@@ -9,6 +9,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +73,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder, and free the shuffle files that led to them at once.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free the shuffle files of each write as soon as it is complete.
 
-    Otherwise Spark keeps those files until it next collects garbage, which matters where they hold
-    a copy of the corpus. The stored table has no lineage, so nothing can need them again.
+    Otherwise Spark keeps them until it next collects garbage, which matters where they hold a copy
+    of the corpus. What was written has no lineage, so nothing can need them again.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the shared folder, and free the shuffle files that led to them."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)

@@ -1,8 +1,8 @@
 """A second-order factorization machine on sets of terms (Rendle, 2010).
 
 The parameters are one matrix. Each term has a row with its own weight and then its factors, and the
-first cell of an extra last row is the bias. The logit of a set is the bias, plus its terms' weights,
-plus the dot product of the factors of every pair of its terms.
+first cell of an extra last row is the bias. The logit of a set is the bias, plus its terms'
+weights, plus the dot product of the factors of every pair of its terms.
 """
 
 from __future__ import annotations

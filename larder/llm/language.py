@@ -1,8 +1,8 @@
 """Language identification by sparse logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled texts. The weights are then fitted by FTRL to a
-bounded sample of them, and a part of that sample is kept back to choose the temperature at which the
-model's confidence matches how often it is right (Guo and others, 2017).
+bounded sample of them, and a part of that sample is kept back to choose the temperature at which
+the model's confidence matches how often it is right (Guo and others, 2017).
 """
 
 from __future__ import annotations

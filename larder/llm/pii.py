@@ -186,7 +186,7 @@ def _best_kind(instances: DataFrame) -> DataFrame:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The lexical patterns of a mention: the word before it, the two before it, one on each side."""
+    """A mention's lexical patterns: the word before it, the two before it, one on each side."""
     left = F.lower(F.right(before, F.lit(_CONTEXT_CHARS)))
     right = F.lower(F.left(after, F.lit(_CONTEXT_CHARS)))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larder.functions.values import constant_array
 from larder.llm import spans
 from larder.llm.corpus import whole_text
+from larder.llm.redaction import redact
 from larder.operators.joins import lookup
 from larder.runtime.execution import spread
 from larder.runtime.scratch import materialize
@@ -93,7 +94,7 @@ class BlobLedger:
         self.rules = tuple(dict.fromkeys(rules))
 
     def entries(self) -> DataFrame:
-        """A row for each scan of a ``blob``: the versions of the ``rules`` and their ``findings``."""
+        """Each scan of a ``blob``, with the versions of the ``rules`` and their ``findings``."""
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*self.parts.versions().values())
 
     def update(self, docs: DataFrame, path: Sequence[str] = ("doc_id",)) -> int:
@@ -160,7 +161,7 @@ class BlobLedger:
         )
         found = lookup(rows, materialize(self.findings()), ["blob"], row_key="place")
         leaking = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-        text = F.coalesce(spans.redact(leaking, "spans"), "row.text")
+        text = F.coalesce(redact(leaking, "spans"), "row.text")
         return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _versions(self) -> Column:

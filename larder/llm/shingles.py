@@ -2,8 +2,8 @@
 
 A corpus has about as many distinct shingles as words, so neither a row for each nor a broadcast
 table of them is affordable. Instead each block of texts counts its own shingles, and sends them in
-packed parcels to the ranges of the hash space that they fall in. Each range adds up what it got, and
-answers each block with the totals of its shingles, leaving out the many that occur only once. A
+packed parcels to the ranges of the hash space that they fall in. Each range adds up what it got,
+and answers each block with the totals of its shingles, leaving out the many that occur only once. A
 shingle that is in every text costs one entry for each block.
 """
 

@@ -2,7 +2,7 @@
 
 Besides a weight for each word, the model has factors through which any two words can reinforce each
 other. It can thus learn that an insult is toxic together with the mention of a group, although each
-is harmless alone. A text is the set of its words, so a few toxic ones are not diluted by its length.
+is harmless alone. A text is the set of its words, so its length does not dilute toxic ones.
 """
 
 from __future__ import annotations
@@ -122,8 +122,9 @@ def _choose_terms(
         .where("toxic + harmless > 1")
     )
     toxic, harmless = F.col("toxic"), F.col("harmless")
-    apart = _log_likelihood(toxic, harmless) + _log_likelihood(n_toxic - toxic, n_harmless - harmless)
-    evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_harmless)))
+    with_term = _log_likelihood(toxic, harmless)
+    without_term = _log_likelihood(n_toxic - toxic, n_harmless - harmless)
+    evidence = 2 * (with_term + without_term - _log_likelihood(F.lit(n_toxic), F.lit(n_harmless)))
     telling = counted.where(evidence >= settings.min_evidence).orderBy(F.desc(evidence), "term")
     common = counted.orderBy(F.desc(toxic + harmless), "term")
     chosen = telling.limit(settings.telling_terms).union(common.limit(settings.common_terms))

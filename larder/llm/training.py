@@ -27,7 +27,7 @@ Learner = Callable[[np.ndarray, pa.Table, int], np.ndarray]
 
 
 def held_out(modulus: int, remainder: int) -> Column:
-    """Whether the CRC-32 of a row's ``doc_id``, as text, leaves this remainder; false without one."""
+    """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder; false for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % modulus).eqNullSafe(remainder)
 
@@ -41,7 +41,7 @@ def sample_by_label(rows: DataFrame, rows_per_label: int) -> DataFrame:
     sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("n")))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
     sized = lookup(rows, sizes, ["label"], "inner", key_counts=sizes, row_key="doc_id")
-    drawn = sized.where(draw * F.col("n") < rows_per_label * _OVERDRAW)
+    drawn = sized.where(draw * F.col("n") < rows_per_label * _OVERDRAW).distinct()
     weight = F.greatest(F.col("n") / rows_per_label, F.lit(1.0)).alias("weight")
     chosen = top_rows_by(drawn, ["label"], [draw, *rows.columns], rows_per_label)
     return materialize(chosen.select(*rows.columns, weight))
@@ -58,7 +58,9 @@ def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return distinct.withColumn("key", F.xxhash64("text"))
 
 
-def fit_by_mixing(examples: DataFrame, state: np.ndarray, learn: Learner, passes: int) -> np.ndarray:
+def fit_by_mixing(
+    examples: DataFrame, state: np.ndarray, learn: Learner, passes: int
+) -> np.ndarray:
     """Fit a model to stored ``examples`` by iterative parameter mixing (McDonald and others, 2010).
 
     The examples are dealt to learners by their ``key``. In each pass, every learner goes on from

@@ -67,7 +67,9 @@ def path_of(url: Column | str) -> Column:
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule] = (), settings: ReputationSettings = ReputationSettings()
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    settings: ReputationSettings = ReputationSettings(),
 ) -> DataFrame:
     """The ``verdict`` on each row of ``page_id``, ``url`` and ``bad`` (null if unlabelled).
 

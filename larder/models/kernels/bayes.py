@@ -79,9 +79,9 @@ def _scores(
 ) -> np.ndarray:
     """The scores of a batch, by smoothing value, recipe and class.
 
-    A bucket's counts come from ``head``, or from the ``tail`` cells that the recipes carry. A bucket
-    that is in neither was not used in training. Every class is first scored as if it had used no
-    bucket, and only the cells that exist are then visited.
+    A bucket's counts come from ``head``, or from the ``tail`` cells that the recipes carry. A
+    bucket that is in neither was not used in training. Every class is first scored as if it had
+    used no bucket, and only the cells that exist are then visited.
     """
     num_classes = len(sums.weights)
     variants = batch.field("variant").to_numpy().astype(np.int64)

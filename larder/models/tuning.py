@@ -117,7 +117,7 @@ def grid_table(
 def validate_linear(
     training: TrainingSet, loss: Loss, grid: Sequence[gradient_fit.FitSettings], folds: int
 ) -> DataFrame:
-    """All measures for each ``point``, a place in ``grid``, and each ``fold`` that can be scored."""
+    """All measures for each ``point``, a place in ``grid``, and each scorable ``fold``."""
     places = list(product(range(len(grid)), range(folds)))
     trials = [gradient_fit.Trial(grid[point], fold) for point, fold in places]
     recipes = training.recipes

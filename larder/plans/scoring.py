@@ -61,7 +61,7 @@ def score_feed(feed: DataFrame, model_folder: str, output_folder: str) -> DataFr
 
 
 def train_and_score_feed(study: Study, classifier: str, feed: DataFrame, folder: str) -> DataFrame:
-    """Fit the named classifier, save it as ``model``, and store the feed's ``predictions`` by it."""
+    """Fit the named classifier, save it as ``model``, and store the feed's ``predictions``."""
     CLASSIFIERS[classifier].fit(study.stored_training).save(f"{folder}/model")
     return score_feed(feed, f"{folder}/model", f"{folder}/predictions")
 

@@ -43,7 +43,8 @@ def stratified_split_by_fraction(spark: SparkSession, data_dir: str) -> DataFram
 STRATIFIED_SPLIT_BY_FRACTION_SQL = f"""
 SELECT id, cuisine, coalesce(own, 0.8)::DOUBLE AS fraction,
     IF({sql.draw("split")} / 4294967296 < fraction, 'train', 'test') AS side
-FROM recipes LEFT JOIN (VALUES {", ".join(map(repr, UNEVEN_FRACTIONS.items()))}) chosen(cuisine, own)
+FROM recipes
+LEFT JOIN (VALUES {", ".join(map(repr, UNEVEN_FRACTIONS.items()))}) chosen(cuisine, own)
     USING (cuisine)
 WHERE cuisine IS NOT NULL"""
 

@@ -46,7 +46,8 @@ def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
     whole = F.when(F.size("texts") == F.size("numbers"), F.arrays_zip("numbers", "texts"))
     damaged = F.raise_error(F.concat(F.lit("Lines were lost from the upload "), "file_name"))
     named = lookup(landed.withColumn("texts", texts), parts, ["part"], row_key="part")
-    numbered = named.select("file_name", F.inline(whole.otherwise(damaged)).alias("line_no", "line"))
+    each_line = F.inline(whole.otherwise(damaged)).alias("line_no", "line")
+    numbered = named.select("file_name", each_line)
     return numbered.union(lines.where(line.contains("\n")).select(*numbered.columns))
 
 

@@ -39,7 +39,8 @@ def test_few_facts_are_broadcast_and_the_rows_stay_in_place(skewed):
 
 
 @pytest.mark.parametrize(
-    "fact", ["sequence(id, id + 200)", "repeat('x', 2000 + id)", "map(id, array(repeat('x', 2000)))"]
+    "fact",
+    ["sequence(id, id + 200)", "repeat('x', 2000 + id)", "map(id, array(repeat('x', 2000)))"],
 )
 def test_few_but_wide_facts_are_not_broadcast(spark, set_conf, fact):
     set_conf(BROADCAST_BYTES.key, 10_000)

@@ -82,12 +82,11 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, tmp_path):
 
 
 def test_a_long_stream_reads_and_keeps_a_bounded_number_of_files(spark, tmp_path):
-    table = UpsertTable(
-        spark, str(tmp_path), "n int, day int", ["day"], batches_per_snapshot=5, partition_by=["day"]
-    )
+    schema, key = "n int, day int", ["day"]
+    table = UpsertTable(spark, str(tmp_path), schema, key, batches_per_snapshot=5, partition_by=key)
     read, kept = [], []
     for batch_id in range(50):
-        table.upsert(frame(spark, [(batch_id, batch_id // 2)], "n int, day int"), batch_id)
+        table.upsert(frame(spark, [(batch_id, batch_id // 2)], schema), batch_id)
         kept.append(len(list(tmp_path.glob("*/v*"))))
         if batch_id % 10 == 8:
             one_day = table.read(F.col("day") == 1)

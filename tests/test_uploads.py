@@ -56,7 +56,7 @@ def test_loading_again_leaves_the_same_table_and_bad_lines_keep_their_text(spark
 
 
 def test_no_file_name_loses_lines_and_bad_ones_keep_their_origin(spark, tmp_path):
-    names = ["a.csv", "b.csv._COPYING_", "_hidden", ".dot", "a/../b", "", "é" * 400, "a?csv", "a*csv"]
+    names = ["a.csv", "b.csv._COPYING_", "_hidden", ".dot", "a/../b", "", "é" * 400, "a?", "a*"]
     lines = {1: "0,1,north,[]", 7: '1,2,"cut off', 9: None, 60_000: "2,3,north,[]", 60_001: ""}
     rows = [(0, name, START, number, line) for name in names for number, line in lines.items()]
     landed = land_upload_files(frame(spark, rows[::-1], UPLOAD_LINES), str(tmp_path / "files"))

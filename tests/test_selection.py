@@ -23,11 +23,17 @@ FEW_STEPS = {
 }
 
 
+def first_of_the_highest(rows):
+    highest = max(row.mean_f1 for row in rows)
+    return next(row for row in rows if row.mean_f1 >= highest - 1e-12)
+
+
 def test_the_best_setting_of_each_classifier_is_saved_and_one_wins(spark, awkward_dir, tmp_path):
     study = recipe_study(spark, awkward_dir)
     rows = sorted(select_classifier(study, str(tmp_path), FEW_STEPS).collect())
     assert [row.setting for row in rows] == [0.01, 0.1, *range(1, 8), 0, 0.01]
-    assert [row for row in rows if row.is_winner] == [max(rows, key=lambda row: row.mean_f1)]
+    as_listed = sorted(rows, key=lambda row: list(CLASSIFIERS).index(row.classifier))
+    assert [row for row in rows if row.is_winner] == [first_of_the_highest(as_listed)]
 
     grid = run_sql(CROSS_VALIDATE_GRID_SQL, awkward_dir).to_pandas().sort_values("smoothing")
     expected = grid["mean_f1"][grid["num_features"] == study.num_features].tolist()
@@ -35,7 +41,7 @@ def test_the_best_setting_of_each_classifier_is_saved_and_one_wins(spark, awkwar
 
     for name in CLASSIFIERS:
         own = [row for row in rows if row.classifier == name]
-        best = max(own, key=lambda row: row.mean_f1)
+        best = first_of_the_highest(own)
         assert [row for row in own if row.is_best or row.test_f1 is not None] == [best]
         saved = load_model(spark, str(tmp_path / ("winner" if best.is_winner else name)))
         pairs = rows_of(saved.predict(study.test), "cuisine", "predicted")

@@ -34,7 +34,7 @@ def test_scores_equal_those_of_the_mllib_cross_validator(spark, awkward_recipes)
         parallelism=4,
     )
     expected = validator.fit(training.recipes).avgMetrics
-    assert [point.mean_f1 for point in points] == pytest.approx(expected)
+    assert [point.score for point in points] == pytest.approx(expected)
 
 
 def test_empty_folds_are_skipped_and_folds_may_lack_classes(spark, awkward_recipes):

@@ -26,7 +26,7 @@ from larder.llm.buckets import find_partners
 from larder.llm.components import connected_components
 from larder.llm.kernels.sampling import band_hashes, overlap, weighted_samples
 from larder.llm.shingles import Frequencies, repeated_shingles, shingles_of
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, shuffled_lookup
 from larder.runtime.scratch import materialize
 
 # Sums of weights are rounded, so a similarity may miss the threshold by this much.
@@ -61,7 +61,7 @@ class MinHashSettings:
 
 
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """Each ``doc_id`` with its ``class_id``, the lowest id of its class, and whether to ``keep`` it.
+    """Each ``doc_id``, the lowest id of its class as ``class_id``, and whether to ``keep`` it.
 
     A null text is an exact copy of the empty one. A text with fewer words than a shingle has one
     shingle of them all; one without words has only exact copies. Rows that repeat a ``doc_id`` are
@@ -236,7 +236,7 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         weighted = F.struct("total", "shingles", "weights").alias(f"of_{side}")
         sets = profiles.select(F.col("doc_id").alias(side), weighted)
         uses = pairs.select(side, F.lit(1).alias("n"))
-        loaded = lookup(loaded, sets, [side], "inner", key_counts=uses, row_key=other)
+        loaded = shuffled_lookup(loaded, sets, [side], "inner", key_counts=uses, row_key=other)
     compared = loaded.mapInArrow(_similarities, "doc_id bigint, partner bigint, similarity double")
     return corpus.materialize_and_release(compared)
 

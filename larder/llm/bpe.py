@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,7 +39,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # English contractions, then letters, digits or other signs after an optional space, then spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# In a parcel, a byte that UTF-8 never uses parts the words, and an impossible id ends each one's ids.
+# In a parcel, a byte that UTF-8 never uses parts the words, and an impossible id parts their ids.
 _BETWEEN_WORDS = b"\xff"
 _END_OF_WORD = -1
 
@@ -95,23 +95,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Repeated rows and null ids are encoded like any others, and an
     empty table gives no rows.
     """
-    spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
-    pattern, n_buckets = vocabulary.pattern, 4 * shuffle_partitions(spark)
+    return _answered_blocks(docs, vocabulary).applyInArrow(_lay_out, from_arrow_schema(_ENCODED))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_chunks(batches, BLOCK_BYTES):
-            yield _split_block(block, regex.compile(pattern), n_buckets)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _answer_requests(batches, ranks.value)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of ``encode`` with ``n_tokens``, and digests that let a later job verify them.
 
-    # Sorting makes a task that is run again, after its executor was lost, cut the same blocks.
-    ordered = texts(docs).sortWithinPartitions("doc_id", "text")
-    parcels = ordered.mapInArrow(split, from_arrow_schema(_PARCEL))
-    answers = parcels.groupBy("route").applyInArrow(answer, from_arrow_schema(_ANSWER))
-    answered = parcels.groupBy("route").cogroup(answers.groupBy("block"))
-    return answered.applyInArrow(_lay_out, from_arrow_schema(_ENCODED))
+    ``ids_sha256`` is of the ids as little-endian 32-bit integers. ``decoded_sha256`` is of what
+    they decode to, which each task works out while it still holds them.
+    """
+    tokens = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+
+    def lay_out_and_decode(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _lay_out(parcels, answers)
+        lists = encoded["ids"].combine_chunks()
+        forms = {
+            "ids_sha256": (ids.values.to_numpy().astype("<u4") for ids in lists),
+            "decoded_sha256": (raw.as_py() for raw in _join_token_bytes(lists, tokens.value)),
+        }
+        for name, contents in forms.items():
+            digests = (hashlib.sha256(content).hexdigest() for content in contents)
+            encoded = encoded.append_column(name, pa.array(digests, pa.string()))
+        return encoded
+
+    schema = from_arrow_schema(_ENCODED).add("ids_sha256", "string").add("decoded_sha256", "string")
+    verified = _answered_blocks(docs, vocabulary).applyInArrow(lay_out_and_decode, schema)
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return verified.select("doc_id", n_tokens, "ids", "ids_sha256", "decoded_sha256")
 
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -120,29 +130,13 @@ def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> C
     The token table is no larger than the vocabulary. It is broadcast and joined inside each task,
     so the ids stay in order and are not shuffled.
     """
-    table = spark.sparkContext.broadcast(vocabulary.token_bytes())
+    tokens = spark.sparkContext.broadcast(vocabulary.token_bytes())
 
     @F.arrow_udf("binary")
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        tokens, keys = table.value, lists.flatten()
-        known = pc.and_(pc.greater_equal(keys, 0), pc.less(keys, len(tokens)))
-        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        pieces = tokens.take(pc.if_else(known, keys, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    def decode(lists: pa.Array) -> pa.Array:
+        return _join_token_bytes(lists, tokens.value)
 
-    return join_token_bytes(ids)
-
-
-def as_bytes(ids: Column | str) -> Column:
-    """A column of token ids as little-endian unsigned 32-bit integers; null counts as no ids."""
-
-    @F.arrow_udf("binary")
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        values, offsets = from_lists(lists)
-        buffers = map(pa.py_buffer, [(offsets * 4).astype(np.int32), values.astype("<u4")])
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *buffers])
-
-    return pack_ids(ids)
+    return decode(ids)
 
 
 def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -170,6 +164,35 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _answered_blocks(docs: DataFrame, vocabulary: Vocabulary) -> PandasCogroupedOps:
+    """Each block's layout, grouped with the ids of its words."""
+    spark = docs.sparkSession
+    ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
+    pattern, n_buckets = vocabulary.pattern, 4 * shuffle_partitions(spark)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_chunks(batches, BLOCK_BYTES):
+            yield _split_block(block, regex.compile(pattern), n_buckets)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer_requests(batches, ranks.value)
+
+    # Sorting makes a task that is run again, after its executor was lost, cut the same blocks.
+    ordered = texts(docs).sortWithinPartitions("doc_id", "text")
+    parcels = ordered.mapInArrow(split, from_arrow_schema(_PARCEL))
+    answers = parcels.groupBy("route").applyInArrow(answer, from_arrow_schema(_ANSWER))
+    return parcels.groupBy("route").cogroup(answers.groupBy("block"))
+
+
+def _join_token_bytes(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """Join each list of ids to the token table, whose row numbers they are, and concatenate."""
+    keys = lists.flatten()
+    known = pc.and_(pc.greater_equal(keys, 0), pc.less(keys, len(tokens)))
+    offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+    pieces = tokens.take(pc.if_else(known, keys, None))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+
+
 def _split_block(block: pa.RecordBatch, pattern: regex.Pattern, n_buckets: int) -> pa.RecordBatch:
     """A block's layout, and a parcel of its distinct words for each bucket."""
     cut = [pa.array(pattern.findall(text), pa.string()) for text in block["text"].to_pylist()]

@@ -39,14 +39,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; give the token count and a digest of each form."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, bpe.Vocabulary.load()).drop("ids")
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:

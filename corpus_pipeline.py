@@ -8,12 +8,16 @@ empty. Each stage's operator says what becomes of repeated rows and of rows with
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, decontamination, minhash, secret_scan, toxicity
 from larder.llm.corpus import materialize_and_release, read_table
 from larder.runtime.scratch import scratch_path
+from larder.runtime.session import build_session
+from larder.sources.versioned import VersionedFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its token ``ids``, their number, and a digest of what they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        F.sha2(bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    """Each ``doc_id`` with its token ``ids``, and digests of them and of what they decode to."""
+    return bpe.round_trip(docs, bpe.Vocabulary.load())
 
 
 STAGES = [
@@ -70,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_release(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print where its result was stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables, each named <table>.parquet")
+    parser.add_argument("output", help="folder that receives the token ids as its next version")
+    args = parser.parse_args()
+    spark = build_session()
+    print(VersionedFolder(spark, args.output).write(run(spark, args.data)))
+
+
+if __name__ == "__main__":
+    main()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
@@ -15,16 +13,15 @@ from larder.runtime.scratch import materialize
 SLICE_ROWS = Limit("spark.larder.bucketSliceRows", 512)
 
 
-def find_partners(entries: DataFrame, accept: Callable[[Column, Column], Column]) -> DataFrame:
-    """For each seeking member of a bucket, the members of that bucket that ``accept`` passes.
+def meetings(entries: DataFrame) -> DataFrame:
+    """Rows of ``seekers`` and ``members`` in which each seeker meets all members of its bucket.
 
     ``entries`` has a ``bucket``, a ``member`` of any type, and whether that member ``seeks``
-    partners. It is read twice. The result has a row of ``member`` and ``partners`` for each slice
-    in which a seeker found any.
+    partners. It is read twice. Buckets without a seeker or with a single member give no row.
 
     A crowded bucket is not capped. Its seekers and its members are cut into slices, and each slice
-    of seekers meets each slice of members in a task of its own. Members that are not accepted never
-    become rows.
+    of seekers has a ``meeting`` with each slice of members. The caller compares within a meeting,
+    so pairs that do not match never become rows.
     """
     slice_rows = SLICE_ROWS.get(entries.sparkSession)
     sizes = materialize(
@@ -50,11 +47,6 @@ def find_partners(entries: DataFrame, accept: Callable[[Column, Column], Column]
 
     seekers = slices(shared.where("seeks"), "seeker", "member")
     members = slices(shared, "member", "seeker")
-    meetings = seekers.join(members, ["bucket", "seeker_slice", "member_slice"])
-
-    def with_partners(seeker: Column) -> Column:
-        partners = F.filter("members", lambda member: accept(seeker, member))
-        return F.struct(seeker.alias("member"), partners.alias("partners"))
-
-    found = F.filter(F.transform("seekers", with_partners), lambda row: F.size(row["partners"]) > 0)
-    return meetings.select(F.inline(found))
+    place = ["bucket", "seeker_slice", "member_slice"]
+    met = seekers.join(members, place)
+    return met.select(F.xxhash64(*place).alias("meeting"), "seekers", "members")

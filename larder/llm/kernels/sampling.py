@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
+from larder.llm.kernels.batches import offsets_of, row_sums
 from larder.llm.kernels.terms import mix
 
 # So many elements are sampled at once, which bounds memory however large the set.
@@ -45,12 +49,38 @@ def band_hashes(samples: np.ndarray, bands: int) -> np.ndarray:
     return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
 
 
-def overlap(
-    left: np.ndarray, left_weights: np.ndarray, right: np.ndarray, right_weights: np.ndarray
-) -> float:
-    """The sum, over the elements that two sets share, of the smaller weight."""
-    _, in_left, in_right = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-    return float(np.minimum(left_weights[in_left], right_weights[in_right]).sum(dtype=np.float64))
+class WeightedSet(NamedTuple):
+    """Sorted ``elements`` and their ``weights``; ``total`` also counts those no other set has."""
+
+    elements: np.ndarray
+    weights: np.ndarray
+    total: float
+
+    def similarity(self, other: WeightedSet) -> float:
+        """Weighted Jaccard similarity: the sum of the smaller weights over that of the larger."""
+        common = np.minimum(self.weights, other.weights_of(self.elements)).sum(dtype=np.float64)
+        return common / (self.total + other.total - common)
+
+    def weights_of(self, elements: np.ndarray) -> np.ndarray:
+        """The weight that this set gives to each of some elements."""
+        places = np.searchsorted(self.elements, elements).clip(max=len(self.elements) - 1)
+        return self.weights[places] * (self.elements[places] == elements)
+
+
+class SetIndex:
+    """Several weighted sets, laid out so that another is compared with all of them at once."""
+
+    def __init__(self, sets: Sequence[WeightedSet]):
+        elements, weights, totals = zip(*sets)
+        self._elements, self._places = np.unique(np.concatenate(elements), return_inverse=True)
+        self._weights, self._totals = np.concatenate(weights, dtype=np.float64), np.array(totals)
+        self._offsets = offsets_of(np.fromiter(map(len, elements), np.int64))
+
+    def similarities(self, other: WeightedSet) -> np.ndarray:
+        """The weighted Jaccard similarity of each set to the other one."""
+        smaller = np.minimum(self._weights, other.weights_of(self._elements)[self._places])
+        common = row_sums(smaller, self._offsets)
+        return common / (self._totals + other.total - common)
 
 
 def _open_unit(bits: np.ndarray) -> np.ndarray:

@@ -17,14 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.llm import corpus
-from larder.llm.buckets import find_partners
+from larder.llm.buckets import meetings
 from larder.llm.components import connected_components
-from larder.llm.kernels.sampling import band_hashes, overlap, weighted_samples
+from larder.llm.kernels.sampling import SetIndex, WeightedSet, band_hashes, weighted_samples
 from larder.llm.shingles import Frequencies, repeated_shingles, shingles_of
 from larder.operators.joins import lookup, shuffled_lookup
 from larder.runtime.scratch import materialize
@@ -178,79 +179,100 @@ def _link(profiles: DataFrame, threshold: float) -> DataFrame:
     """The components of all verified links within buckets, as rows of ``node`` and ``root``.
 
     First each member of a bucket is compared with one *pivot*, its most typical text. That settles
-    a group of copies with as many comparisons as it has members. Only members that this leaves
-    outside the pivot's class seek other partners, and only among those in another class that two
-    exact bounds do not rule out. The classes are the same as if all pairs had been compared.
+    a group of copies with as many comparisons as it has members. Only the *strays* that this leaves
+    outside their pivot's class are then compared with its other members. No link is lost that
+    comparing all pairs of a bucket would have found.
     """
     entries = profiles.select("doc_id", "total", "shared", F.explode("buckets").alias("bucket"))
     most_typical = F.min_by("doc_id", F.struct(-F.col("shared") / F.col("total"), "doc_id"))
     pivots = materialize(
         entries.groupBy("bucket")
-        .agg(most_typical.alias("partner"), F.count("*").alias("n"))
+        .agg(most_typical.alias("pivot"), F.count("*").alias("n"))
         .where("n > 1")
     )
     members = lookup(entries, pivots, ["bucket"], "inner", key_counts=pivots, row_key="doc_id")
-    to_pivots = _compare(members.where("doc_id != partner"), profiles)
-    roots = connected_components(_reaching(to_pivots, threshold))
+    compared = _compare_with_pivots(members.where("doc_id != pivot"), profiles)
+    close = compared.where(F.col("similarity") >= threshold)
+    roots = connected_components(close.select("doc_id", "pivot"))
+    further = _links_of_strays(compared, roots, profiles, threshold)
+    return roots if further.isEmpty() else connected_components(roots.union(further))
+
+
+def _compare_with_pivots(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The stored, exact ``similarity`` of each distinct pair of ``doc_id`` and ``pivot``."""
+    pairs = materialize(members.select("doc_id", "pivot").distinct())
+    # A text has at most one pivot for each band, but a pivot may have any number of members.
+    loaded = pairs.join(_sets(profiles, "doc_id", "own").hint("merge"), "doc_id")
+    loaded = shuffled_lookup(
+        loaded,
+        _sets(profiles, "pivot", "other"),
+        ["pivot"],
+        key_counts=pairs.withColumn("n", F.lit(1)),
+        row_key="doc_id",
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(map(_unpacked, batch["own"]), map(_unpacked, batch["other"]))
+            found = pa.array([own.similarity(other) for own, other in sides], pa.float64())
+            yield batch.select(["doc_id", "pivot"]).append_column("similarity", found)
+
+    compared = loaded.mapInArrow(compare, "doc_id bigint, pivot bigint, similarity double")
+    return corpus.materialize_and_release(compared)
+
 
-    placed = members.join(to_pivots, ["doc_id", "partner"], "left")
-    placed = placed.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    placed = lookup(placed, roots.toDF("partner", "pivot_root"), ["partner"], row_key="doc_id")
+def _links_of_strays(
+    compared: DataFrame, roots: DataFrame, profiles: DataFrame, threshold: float
+) -> DataFrame:
+    """Stored links between classes, enough to join all that a stray connects."""
+    placed = compared.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    placed = lookup(placed, roots.toDF("pivot", "pivot_root"), ["pivot"], row_key="doc_id")
     root = F.coalesce("root", "doc_id")
-    to_pivot = F.coalesce("similarity", F.lit(1.0)).alias("to_pivot")
-    seeking = placed.select(
-        "bucket",
-        F.struct("doc_id", "total", "shared", root.alias("root"), to_pivot).alias("member"),
-        (root != F.coalesce("pivot_root", "partner")).alias("seeks"),
+    entries = placed.select(
+        F.col("pivot").alias("bucket"),
+        F.struct("doc_id", root.alias("root"), "similarity").alias("member"),
+        (root != F.coalesce("pivot_root", "pivot")).alias("seeks"),
     )
-    found = find_partners(materialize(seeking), lambda a, b: _could_join(a, b, threshold))
-    pairs = found.select("member.doc_id", F.explode("partners.doc_id").alias("other"))
-    pairs = pairs.select(F.greatest(*pairs).alias("doc_id"), F.least(*pairs).alias("partner"))
-    further = _reaching(_compare(pairs, profiles), threshold)
-    return roots if further.isEmpty() else connected_components(roots.union(further))
 
+    # One minus the similarity is a metric, so two texts are no closer to each other than their
+    # distances from the pivot differ.
+    def could_join(a: Column, b: Column) -> Column:
+        near_enough = F.abs(a["similarity"] - b["similarity"]) <= 1 - threshold
+        return near_enough & (a["root"] != b["root"])
 
-def _could_join(a: Column, b: Column, threshold: float) -> Column:
-    """Whether two members of a bucket are in different classes and might be similar enough.
+    def needed(side: str, other_side: str) -> Column:
+        hopeful = F.filter(side, lambda a: F.exists(other_side, lambda b: could_join(a, b)))
+        return F.transform(hopeful, lambda a: a.withField("seeks", F.lit(side == "seekers")))
 
-    They overlap in no more than the smaller shared weight. And as one minus the similarity is a
-    metric, they are no closer to each other than their distances from the pivot differ.
-    """
-    most = F.least(a["shared"], b["shared"])
-    heavy_enough = most >= threshold * (a["total"] + b["total"] - most)
-    near_enough = F.abs(a["to_pivot"] - b["to_pivot"]) <= 1 - threshold
-    return (a["root"] != b["root"]) & heavy_enough & near_enough
-
-
-def _reaching(compared: DataFrame, threshold: float) -> DataFrame:
-    return compared.where(F.col("similarity") >= threshold).select("doc_id", "partner")
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The stored, exact ``similarity`` of each distinct pair of ``doc_id`` and ``partner``."""
-    pairs = materialize(pairs.select("doc_id", "partner").distinct())
-    if pairs.isEmpty():
-        return pairs.withColumn("similarity", F.lit(0.0))
-    loaded = pairs
-    for side, other in (("doc_id", "partner"), ("partner", "doc_id")):
-        weighted = F.struct("total", "shingles", "weights").alias(f"of_{side}")
-        sets = profiles.select(F.col("doc_id").alias(side), weighted)
-        uses = pairs.select(side, F.lit(1).alias("n"))
-        loaded = shuffled_lookup(loaded, sets, [side], "inner", key_counts=uses, row_key=other)
-    compared = loaded.mapInArrow(_similarities, "doc_id bigint, partner bigint, similarity double")
-    return corpus.materialize_and_release(compared)
+    both_sides = F.concat(needed("seekers", "members"), needed("members", "seekers"))
+    attending = materialize(meetings(materialize(entries)).select("meeting", F.inline(both_sides)))
+    sets = _sets(profiles, "doc_id", "own")
+    loaded = shuffled_lookup(attending, sets, ["doc_id"], row_key="meeting")
+
+    def connect(meeting: pa.Table) -> pa.Table:
+        links = np.array(list(_spanning_links(meeting, threshold)), np.int64).reshape(-1, 2)
+        return pa.table({"node": links[:, 0], "root": links[:, 1]})
+
+    links = loaded.groupBy("meeting").applyInArrow(connect, "node bigint, root bigint")
+    return corpus.materialize_and_release(links)
+
+
+def _spanning_links(meeting: pa.Table, threshold: float) -> Iterator[tuple[int, int]]:
+    """Compare each stray with all members of a meeting, and name each merger of classes once."""
+    strays, members = (meeting.filter(pc.field("seeks") == seeks) for seeks in (True, False))
+    index = SetIndex([_unpacked(cell) for cell in members["own"]])
+    classes = np.concatenate([members["root"], strays["root"]])
+    for place, cell in enumerate(strays["own"], start=members.num_rows):
+        close = np.flatnonzero(index.similarities(_unpacked(cell)) >= threshold)
+        for other in np.setdiff1d(classes[close], classes[place]):
+            yield classes[place], other
+            classes[classes == other] = classes[place]
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def unpacked(profile: dict) -> tuple[np.ndarray, np.ndarray]:
-        shingles = np.frombuffer(profile["shingles"], np.uint64)
-        return shingles, np.frombuffer(profile["weights"], np.float32)
+def _sets(profiles: DataFrame, key: str, name: str) -> DataFrame:
+    return profiles.select("doc_id", F.struct("shingles", "weights", "total")).toDF(key, name)
 
-    def similarity(left: dict, right: dict) -> float:
-        common = overlap(*unpacked(left), *unpacked(right))
-        return common / (left["total"] + right["total"] - common)
 
-    for batch in batches:
-        sides = zip(batch["of_doc_id"], batch["of_partner"])
-        found = pa.array([similarity(a.as_py(), b.as_py()) for a, b in sides], pa.float64())
-        yield batch.select(["doc_id", "partner"]).append_column("similarity", found)
+def _unpacked(cell: pa.StructScalar) -> WeightedSet:
+    shingles, weights, total = cell.as_py().values()
+    return WeightedSet(np.frombuffer(shingles, "<u8"), np.frombuffer(weights, "<f4"), total)

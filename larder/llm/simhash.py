@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
-from larder.llm.buckets import find_partners
+from larder.llm.buckets import meetings
 from larder.llm.corpus import whole_text
 from larder.operators.joins import lookup
 from larder.runtime.scratch import materialize
@@ -124,9 +124,16 @@ def link_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFra
         F.struct("fingerprint", "class_id").alias("member"),
         F.lit(True).alias("seeks"),
     )
-    found = find_partners(
-        entries, lambda a, b: distance(a["fingerprint"], b["fingerprint"]).between(1, radius)
-    )
+
+    def with_partners(seeker: Column) -> Column:
+        def is_near(member: Column) -> Column:
+            return distance(seeker["fingerprint"], member["fingerprint"]).between(1, radius)
+
+        return F.struct(seeker.alias("member"), F.filter("members", is_near).alias("partners"))
+
+    searched = F.transform("seekers", with_partners)
+    matched = F.filter(searched, lambda row: F.size(row["partners"]) > 0)
+    found = meetings(entries).select(F.inline(matched))
     # However large the corpus, a fingerprint has only so many others within the radius.
     near = F.sort_array(F.array_distinct(F.flatten(F.collect_list("partners.class_id"))))
     links = found.groupBy("member.fingerprint").agg(near.alias("links"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.llm import buckets, minhash, queries
 from larder.llm.components import connected_components
@@ -69,6 +70,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, set_conf):
     assert rows_of(found) == [(key, root, key == root) for key, root in sorted(expected.items())]
 
 
+def test_a_stray_is_linked_to_a_member_although_it_is_far_from_the_pivot(spark, set_conf):
+    set_conf(buckets.SLICE_ROWS.key, 2)
+
+    def profile(key: int, first: int) -> tuple:
+        shingles = np.arange(first, first + 100, dtype=np.uint64)
+        return key, 100.0, 100.0, shingles.tobytes(), np.ones(100, np.float32).tobytes(), [1]
+
+    # Neighbours in the chain share 90 of 110 shingles. The last two are only near each other.
+    rows = [profile(key, first) for key, first in enumerate([0, 10, 20, 30, 40, 70, 80])]
+    roots = minhash._link(frame(spark, rows, from_arrow_schema(minhash._PROFILE)), 0.8)
+    assert rows_of(roots) == [(1, 0), (2, 0), (3, 0), (4, 0), (6, 5)]
+
+
 def test_the_supplied_documents_get_the_classes_of_comparing_all_pairs(spark, sample_dir):
     expected = plain_classes(stored_rows(sample_dir, "documents", "doc_id", "text"))
     found = queries.near_duplicate_classes(spark, sample_dir)

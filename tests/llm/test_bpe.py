@@ -8,11 +8,12 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from larder.llm import bpe, queries
 from tests.compare import rows_of
 from tests.frames import frame, plan_of
-from tests.llm.documents import ODD_ROWS, documents, stored_rows
+from tests.llm.documents import ODD_ROWS, documents, prose, stored_rows
 
 AWKWARD_TEXTS = [
     "I'll say it's THEY'RE   three spaces\n\n\nand a tail  ",
@@ -36,6 +37,16 @@ def test_odd_rows_are_encoded_as_tiktoken_does_and_decode_to_themselves(
     assert "ReusedExchange" in plan_of(both)
 
 
+def test_a_task_that_runs_again_on_reordered_rows_cuts_the_same_blocks(
+    spark, vocabulary, tokenizer, set_conf
+):
+    set_conf("spark.sql.exchange.reuse", False)
+    rows = [(key, prose(key, 20)) for key in range(50)]
+    in_any_order = F.expr("reflect('java.lang.Math', 'random')")
+    encoded = bpe.encode(documents(spark, rows).sortWithinPartitions(in_any_order), vocabulary)
+    assert rows_of(encoded) == [(key, tokenizer.encode_ordinary(text)) for key, text in rows]
+
+
 def test_equal_partitions_are_all_kept(spark, vocabulary, tokenizer):
     docs = spark.range(0, 4, 1, 4).selectExpr("7L AS doc_id", "'the same row' AS text")
     expected = (7, tokenizer.encode_ordinary("the same row"))

@@ -7,7 +7,6 @@ import pytest
 from larder.queries.catalog import QUERIES
 from tests.awkward_data import awkward_tables, write_table
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import plan_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 

@@ -18,6 +18,10 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # Compressed text of this size is enough parsing work for one task.
 _WORTHWHILE_TASK_BYTES = 256 * 1024
 
+# How many open blocks use each cached plan.
+_cache_users: dict[int, int] = {}
+_cache_lock = RLock()
+
 
 def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Deal out an input that is too small to give every core a split, ahead of costly parsing.
@@ -37,12 +41,23 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    """Cache ``rows`` for the length of a block. Lost partitions are computed again.
+
+    Concurrent blocks that cache the same rows share them until the last one ends.
+    """
+    plan = rows.semanticHash()
+    with _cache_lock:
+        _cache_users[plan] = _cache_users.get(plan, 0) + 1
+        if _cache_users[plan] == 1:
+            rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                rows.unpersist()
 
 
 class computed_once(cached_property):

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.llm import corpus
-from larder.llm.bpe import Vocabulary
+from larder.llm.bpe import SPLIT_PATTERN, Vocabulary
 from larder.llm.kernels.batches import offsets_of
 from larder.llm.kernels.feistel import Permutation
+from larder.llm.kernels.pieces import BETWEEN_PIECES, PieceEncoder
 from larder.sources import files
 from larder.sources.versioned import VersionedFolder
 
@@ -171,23 +172,28 @@ def _packed(
     rows = docs.select(corpus.version(), corpus.whole_text().alias("text"))
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_blocks = corpus.block_count(n_bytes or 0, n_rows)
-    separator = np.array([vocabulary.size])
+    separator, pattern = vocabulary.size, vocabulary.pattern
     tokenizer = docs.sparkSession.sparkContext.broadcast(
         tiktoken.Encoding(
             "shards",
-            pat_str=vocabulary.pattern,
+            pat_str=pattern,
             mergeable_ranks=dict(vocabulary.ranks),
-            special_tokens={},
+            special_tokens={BETWEEN_PIECES: separator},
         )
     )
+    by_pieces = PieceEncoder()
+
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        # Only the standard pattern is known to allow cutting a text at its spaces.
+        if pattern == SPLIT_PATTERN:
+            return by_pieces.encode(texts, tokenizer.value)
+        encode_whole = tokenizer.value.encode_to_numpy
+        return [encode_whole(text, disallowed_special=()) for text in texts.to_pylist()]
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-        encode = tokenizer.value.encode_to_numpy
-        documents = [
-            np.append(encode(text.as_py(), disallowed_special=()), separator).astype(dtype)
-            for text in block["text"]
-        ]
+        encoded = encode(block["text"].combine_chunks())
+        documents = [np.append(ids, separator).astype(dtype) for ids in encoded]
         return _cut_sequences(block, documents, length)
 
     block = F.pmod(F.xxhash64("version"), F.lit(n_blocks)).alias("block")

@@ -6,14 +6,33 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from larder.llm import queries, shards
 from larder.llm.kernels.feistel import Permutation
+from larder.llm.kernels.pieces import BETWEEN_PIECES, PieceEncoder
 from tests.llm.documents import ODD_ROWS, documents, stored_rows
 
 SETTINGS = shards.ShardSettings(sequence_length=128, sequences_per_shard=300)
 
+WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+FRAGMENTS = [" ", "  ", "<", ">", BETWEEN_PIECES, "'s", "'", "word", "é", "«", "…", "語", "7", "\0"]
+FRAGMENT = st.sampled_from(FRAGMENTS) | st.sampled_from(WHITE_SPACE) | st.just(" ") | st.text()
+
+
+@pytest.fixture(scope="module")
+def piece_tokenizer(vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding(
+        "pieces",
+        pat_str=vocabulary.pattern,
+        mergeable_ranks=dict(vocabulary.ranks),
+        special_tokens={BETWEEN_PIECES: vocabulary.size},
+    )
+
 
 @pytest.fixture(scope="module")
 def written(spark, vocabulary, tmp_path_factory) -> shards.TrainingShards:
@@ -38,6 +57,22 @@ def test_the_permutation_scatters_neighbours_and_follows_its_key():
         Permutation(5, "key").forward(np.array([5]))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(FRAGMENT, max_size=30).map("".join), max_size=5), st.integers(0, 5000))
+def test_pieces_get_the_ids_of_whole_texts(piece_tokenizer, tokenizer, texts, memory_bytes):
+    encoder = PieceEncoder(memory_bytes)
+    for block in (texts[:2], texts, texts[::-1]):
+        found = encoder.encode(pa.array(block, pa.string()), piece_tokenizer)
+        assert [ids.tolist() for ids in found] == list(map(tokenizer.encode_ordinary, block))
+
+
+def test_another_split_pattern_may_reach_across_spaces(spark, vocabulary, tmp_path):
+    ranks = {**vocabulary.ranks, b"as one < >": vocabulary.size}
+    by_line = replace(vocabulary, ranks=ranks, pattern=r"[^\n]+|\n")
+    stored = shards.write_shards(documents(spark, [(1, "as one < >")]), by_line, str(tmp_path))
+    assert next(stored.sequences())[:2].tolist() == [vocabulary.size, by_line.size]
+
+
 def test_the_shards_hold_every_odd_row_exactly_once(written, tokenizer):
     manifest = written.manifest
     by_slot = np.array(list(written.sequences()))

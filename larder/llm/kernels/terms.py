@@ -1,4 +1,4 @@
-"""Hashed words, word shingles and character n-grams of a chunk of texts.
+"""Hashed words, stems, word shingles and character n-grams of a chunk of texts.
 
 A word is a run of letters, marks and digits, in lower case. Results for all texts are returned in
 one array, with the offsets at which each text's part begins.
@@ -30,13 +30,27 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order."""
-    codes, bounds = _code_points(texts)
-    in_word = _in_categories(codes, "LMN")
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    multipliers = mix(np.arange(lengths.max(initial=0), dtype=np.uint64))
-    weighted = multipliers[ranges(np.zeros_like(starts), lengths)] * codes[in_word]
-    return mix(row_sums(weighted, offsets_of(lengths))), np.searchsorted(starts, bounds)
+    letters, lengths, offsets = _weighted_letters(texts)
+    return mix(row_sums(letters, offsets_of(lengths))), offsets
+
+
+def word_and_stem_hashes(texts: pa.Array, stem_lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """For every word in order, hashes of its beginnings of these lengths, and then its own.
+
+    A stem is another term than the word of the same letters.
+    """
+    letters, lengths, offsets = _weighted_letters(texts)
+    n_terms = np.searchsorted(stem_lengths, lengths, "right") + 1
+    first_terms = offsets_of(n_terms)
+    whole_words = first_terms[1:] - 1
+    sizes = stem_lengths.start + stem_lengths.step * ranges(np.zeros_like(n_terms), n_terms)
+    sizes[whole_words] = lengths
+
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters)])
+    starts = np.repeat(offsets_of(lengths)[:-1], n_terms)
+    sums = ~(running[starts + sizes] - running[starts])
+    sums[whole_words] = ~sums[whole_words]
+    return mix(sums), first_terms[offsets]
 
 
 def shingle_counts(texts: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -88,6 +102,17 @@ def ngram_counts(
     return buckets, counts, np.searchsorted(distinct, first_keys)
 
 
+def _weighted_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each letter times a factor for its place in its word, word lengths, and offsets of texts."""
+    codes, bounds = _code_points(texts)
+    in_word = _in_categories(codes, "LMN")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    multipliers = mix(np.arange(lengths.max(initial=0), dtype=np.uint64))
+    weighted = multipliers[ranges(np.zeros_like(starts), lengths)] * codes[in_word]
+    return weighted, lengths, np.searchsorted(starts, bounds)
+
+
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased texts as one array, each between two spaces, and their offsets."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]

@@ -1,8 +1,8 @@
-"""Toxicity scores from a factorization machine over hashed words.
+"""Toxicity scores from a factorization machine over hashed words and their stems.
 
-Besides a weight for each word, the model has factors through which any two words can reinforce each
+Besides a weight for each term, the model has factors through which any two terms can reinforce each
 other. It can thus learn that an insult is toxic together with the mention of a group, although each
-is harmless alone. A text is the set of its words, so its length does not dilute toxic ones.
+is harmless alone. A text is the set of its terms, so its length does not dilute toxic ones.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from larder.llm import corpus, training
 from larder.llm.kernels.batches import from_lists, runs, text_chunks, to_lists
 from larder.llm.kernels.factorization import Trainer, logits, sigmoid
-from larder.llm.kernels.terms import word_hashes
+from larder.llm.kernels.terms import word_and_stem_hashes
 from larder.runtime.execution import spread
 from larder.runtime.scratch import materialize
 
 THRESHOLD = 0.3
 
-# Words are counted over this much text before Spark sees the counts.
+# A word's beginnings of these lengths are terms too, so that its inflections share their evidence.
+_STEM_LENGTHS = range(4, 9)
+
+# Terms are counted over this much text before Spark sees the counts.
 _COUNTING_BYTES = 1024 * 1024
 
 
@@ -48,7 +51,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model: sorted word hashes ``terms``, and their rows of ``parameters``."""
+    """A fitted model: the sorted hashes of its ``terms``, and their rows of ``parameters``."""
 
     terms: np.ndarray
     parameters: np.ndarray
@@ -141,9 +144,9 @@ def _log_likelihood(ones: Column, zeros: Column) -> Column:
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word hash in a chunk, the number of its toxic or harmless texts that have it."""
+    """For each term in a chunk, the number of its toxic or harmless texts that have it."""
     for chunk in text_chunks(batches, _COUNTING_BYTES):
-        words, offsets = word_hashes(chunk["text"])
+        words, offsets = word_and_stem_hashes(chunk["text"], _STEM_LENGTHS)
         sets = [runs(np.sort(text))[0] for text in np.split(words, offsets[1:-1])]
         labels = chunk["label"].to_pylist()
         for label in set(labels):
@@ -154,8 +157,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _term_sets(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct places in ``terms`` of each text's words, and the texts' offsets among them."""
-    words, offsets = word_hashes(texts)
+    """The places in ``terms`` of those that each text has, and the texts' offsets among them."""
+    words, offsets = word_and_stem_hashes(texts, _STEM_LENGTHS)
     places = pc.index_in(words, pa.array(terms)).fill_null(-1).to_numpy()
     first_keys = np.arange(len(texts) + 1) * (len(terms) + 1)
     keys = (np.repeat(first_keys[:-1], np.diff(offsets)) + places)[places >= 0]

@@ -7,10 +7,12 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm import queries, toxicity
 from larder.llm.kernels import factorization
+from larder.llm.kernels.terms import word_and_stem_hashes
 from tests.compare import rows_of
 from tests.frames import frame
 from tests.llm.documents import ODD_ROWS, documents, prose, stored_rows
@@ -56,6 +58,33 @@ def test_odd_rows_are_scored_and_only_toxic_versions_are_dropped(spark, model):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(ODD_ROWS)
 
 
+def test_an_unseen_inflection_is_known_by_its_stem(spark):
+    # Made up for the test: forms of an invented insult, none of which occurs twice.
+    def text(key: int) -> str:
+        return prose(key, 8) + (f" grumbl{key}" if key % 4 == 0 else "")
+
+    taught = [(key, int(key % 4 == 0)) for key in range(200)]
+    docs = documents(spark, [(key, text(key)) for key in range(240)])
+    kept = toxicity.fit(docs, frame(spark, taught, LABELS)).drop_toxic(docs.where("doc_id >= 200"))
+    assert rows_of(kept, "doc_id") == [(key,) for key in range(200, 240) if key % 4]
+
+
+def test_equal_words_and_equal_stems_alone_share_a_hash():
+    texts = ["", "Rude rudest RUDE rud", "!", "été étés étésianwinds x"]
+    hashes, offsets = word_and_stem_hashes(pa.array(texts), range(4, 7))
+    expected = [
+        [
+            term
+            for word in text.lower().replace("!", "").split()
+            for term in [*(f"{word[:size]}-" for size in range(4, 7) if size <= len(word)), word]
+        ]
+        for text in texts
+    ]
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    terms = sum(expected, [])
+    assert len(set(zip(terms, hashes))) == len(set(terms)) == len(set(hashes))
+
+
 def test_without_labels_nothing_is_rejected(spark):
     untaught = toxicity.fit(documents(spark, []), frame(spark, [], LABELS))
     assert untaught.drop_toxic(documents(spark, ODD_ROWS)).count() == len(ODD_ROWS)

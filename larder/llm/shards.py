@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 import zstandard
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +37,9 @@ from larder.sources.versioned import VersionedFolder
 _MANIFEST = "manifest.json"
 _INDEX = "index"
 
+# The shards are written in so many waves, and only one wave's shuffle is on disk at a time.
+_WAVES = 3
+
 _SEQUENCE = pa.schema(
     [
         ("block", pa.int64()),
@@ -45,8 +49,8 @@ _SEQUENCE = pa.schema(
         ("tokens", pa.binary()),
     ]
 )
-_SLOTTED_TYPE = "slot bigint, sequence bigint, n_tokens bigint, doc_ids array<bigint>"
-_INDEX_TYPE = f"{_SLOTTED_TYPE}, shard int, byte_offset bigint, sha256 string"
+_SLOTTED_TYPE = "slot bigint, sequence bigint, n_tokens bigint, doc_ids array<bigint>, shard int"
+_INDEX_TYPE = f"{_SLOTTED_TYPE}, byte_offset bigint, sha256 string"
 
 
 @dataclass(frozen=True)
@@ -147,22 +151,34 @@ def write_shards(
         **asdict(settings), n_sequences=int(sizes.sum()), dtype=dtype, separator=separator
     )
 
+    # Even without sequences one wave runs, to write the empty index.
+    all_shards = range(max(1, manifest.n_shards))
+    wave_size = math.ceil(len(all_shards) / _WAVES)
+    with VersionedFolder(spark, folder).publish() as path, corpus.releasing_shuffles(spark):
+        written = TrainingShards(path, manifest)
+        files.create_text(spark, f"{path}/{_MANIFEST}", json.dumps(asdict(manifest)))
+        for first in all_shards[::wave_size]:
+            _write_wave(sequences, first_numbers, written, all_shards[first : first + wave_size])
+    return written
+
+
+def _write_wave(
+    sequences: DataFrame, first_numbers: Broadcast, shards: TrainingShards, wave: range
+) -> None:
+    """Write the shards with these numbers, and add their slots to the index."""
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_assign_slots(batch, first_numbers.value, manifest.order) for batch in batches)
+        for batch in batches:
+            yield _assign_slots(batch, first_numbers.value, shards.manifest, wave)
+
+    def write(rows: pa.Table) -> pa.Table:
+        return _write_shard(rows, shards)
 
     slotted = sequences.mapInArrow(assign, f"{_SLOTTED_TYPE}, tokens binary")
-    shard = F.expr(f"int(slot div {manifest.sequences_per_shard})")
     # Slots have no gaps, so the bounds of the range partitions are known without sampling.
-    ranges = slotted.withColumn("shard", shard).repartitionById(max(1, manifest.n_shards), "shard")
-    with VersionedFolder(spark, folder).publish() as path:
-        written = TrainingShards(path, manifest)
-
-        def write(rows: pa.Table) -> pa.Table:
-            return _write_shard(rows, written)
-
-        files.create_text(spark, f"{path}/{_MANIFEST}", json.dumps(asdict(manifest)))
-        ranges.groupBy("shard").applyInArrow(write, _INDEX_TYPE).write.parquet(f"{path}/{_INDEX}")
-    return written
+    placed = slotted.withColumn("range", F.col("shard") - wave.start)
+    ranges = placed.repartitionById(len(wave), "range").groupBy("range")
+    ranges.applyInArrow(write, _INDEX_TYPE).write.parquet(f"{shards.path}/{_INDEX}", mode="append")
 
 
 def _packed(
@@ -222,18 +238,23 @@ def _cut_sequences(block: pa.Table, documents: list[np.ndarray], length: int) ->
 
 
 def _assign_slots(
-    batch: pa.RecordBatch, first_numbers: np.ndarray, order: Permutation
+    batch: pa.RecordBatch, first_numbers: np.ndarray, manifest: Manifest, wave: range
 ) -> pa.RecordBatch:
-    """Give sequences their slots, and compress them harder than a shuffle would."""
+    """The sequences whose slots fall in a wave, compressed harder than a shuffle would."""
     numbers = first_numbers[batch["block"].to_numpy()] + batch["serial"].to_numpy()
+    slots = manifest.order.forward(numbers)
+    shards = (slots // manifest.sequences_per_shard).astype(np.int32)
+    is_due = (wave.start <= shards) & (shards < wave.stop)
+    due = batch.filter(is_due)
     compress = zstandard.ZstdCompressor().compress
     return pa.record_batch(
         {
-            "slot": order.forward(numbers),
-            "sequence": numbers,
-            "n_tokens": batch["n_tokens"],
-            "doc_ids": batch["doc_ids"],
-            "tokens": pa.array((compress(ids.as_py()) for ids in batch["tokens"]), pa.binary()),
+            "slot": slots[is_due],
+            "sequence": numbers[is_due],
+            "n_tokens": due["n_tokens"],
+            "doc_ids": due["doc_ids"],
+            "shard": shards[is_due],
+            "tokens": pa.array((compress(ids.as_py()) for ids in due["tokens"]), pa.binary()),
         }
     )
 
@@ -255,5 +276,5 @@ def _write_shard(rows: pa.Table, shards: TrainingShards) -> pa.Table:
             digests.append(hashlib.sha256(record).hexdigest())
     file_system.move(draft, name)
     offsets = pa.array(np.arange(rows.num_rows) * shards.manifest.stride)
-    index = rows.drop_columns("tokens").append_column("byte_offset", offsets)
+    index = rows.drop_columns(["tokens", "range"]).append_column("byte_offset", offsets)
     return index.append_column("sha256", pa.array(digests))

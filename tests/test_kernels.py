@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from larder.models.kernels import arrays, bayes, linear
+from larder.models.kernels import arrays, bayes, bundles, linear
+from larder.models.kernels.slabs import Classifiers
 
 WIDTH = 6
 
@@ -49,3 +50,29 @@ def test_kernels_load_where_the_library_cannot_be_imported():
     )
     shipped = cloudpickle.dumps((bayes, linear))
     assert subprocess.check_output([sys.executable, "-c", program], input=shipped) == b"locate\n"
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(vectors, st.sampled_from([1, 300]), st.sampled_from(["hinge_loss", "softmax_loss"]))
+def test_bundles_give_the_dense_slopes_without_scoring_the_held_out_fold(rows, copies, loss_name):
+    rows, loss, scored = rows * copies, getattr(linear, loss_name), []
+    labels, folds = np.arange(len(rows)) % 2, np.arange(len(rows)) % 3
+    buckets = pa.array([list(row) for row in rows], pa.list_(pa.int32()))
+    tf = pa.array([list(row.values()) for row in rows], pa.list_(pa.float64()))
+    batch = pa.record_batch({"fold": folds, "label": labels, "buckets": buckets, "tf": tf})
+    cells = [linear.pack(*own.to_arrays()) for own in bundles.bundles_of([batch[:1], batch[1:]], 2)]
+    weights = linear.Coefficients(np.array([0, 1, 3, 4]), np.arange(-5, 5).reshape(5, 2) / 16)
+    both = Classifiers(*np.array([[0, 0], [1, 1], [0, 0], [0, 0], [0, 1], [0, 0]]))
+
+    def counting_loss(margins, is_target):
+        scored.append(len(margins) if margins.shape[1] == 2 else 0)
+        return loss(margins, is_target)
+
+    sums = linear.slope_sums([pa.record_batch({"bundle": cells})], weights, both, counting_loss)
+    dense = np.array([[*(row.get(bucket, 0) for bucket in weights.buckets), 1] for row in rows])
+    dense, labels = dense[folds != 1], labels[folds != 1]
+    slopes, remainders = loss(dense @ weights.values, labels[:, None] == both.target)
+    expected = np.vstack([dense.T @ slopes, remainders.sum(axis=0)]).T
+    np.testing.assert_allclose(sums, expected, rtol=1e-12, atol=1e-9)
+    assert sum(scored) == len(dense)
+    np.testing.assert_array_equal(linear.total_of(pa.array([linear.pack_sums(sums)] * 2)), 2 * sums)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from statistics import mean
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from larder.models import descent, gradient_fit, logistic, svm, tuning
+from larder.models import descent, gradient_fit, logistic, svm, tuning, weight_stores
 from larder.models.classifiers import load_model
 from larder.models.kernels.linear import hinge_loss, softmax_loss, unpack
-from larder.models.kernels.slabs import REMEMBERED_STEPS, SLOTS, WEIGHT_SLOT
+from larder.models.kernels.slabs import REMEMBERED_STEPS, SLOTS, WEIGHT_SLOT, Slab
 from larder.queries import bayes, linear
 from larder.runtime import limits
 from larder.runtime.scratch import RollingTable
@@ -212,6 +213,27 @@ def test_weights_in_a_table_take_the_same_steps(spark, dense, set_conf, loss):
     assert_same_rows(divided.predict(test).drop("tokens"), whole.predict(test).drop("tokens"))
 
 
+def test_models_whose_histories_are_too_large_together_take_turns(
+    spark, dense, set_conf, monkeypatch
+):
+    training, bytes_held = training_set(spark, dense.train, 60), []
+    trials = [gradient_fit.Trial(QUICK, fold) for fold in range(3)]
+
+    def start_and_measure(features, classifiers, start=Slab.start):
+        slab = start(features, classifiers)
+        bytes_held.append(slab.slots.nbytes)
+        return slab
+
+    monkeypatch.setattr(weight_stores, "Slab", SimpleNamespace(start=start_and_measure))
+    together = list(gradient_fit.fit_trials(training, hinge_loss, trials))
+    limit = bytes_held.pop() * 3 // 4
+    set_conf("spark.larder.sharedFitBytes", limit)
+    in_turns = list(gradient_fit.fit_trials(training, hinge_loss, trials))
+    assert max(bytes_held) <= limit
+    for found, expected in zip(in_turns, together, strict=True):
+        np.testing.assert_allclose(found.head.values, expected.head.values, rtol=1e-9, atol=1e-11)
+
+
 def test_a_fold_is_scored_by_classifiers_fitted_on_the_other_folds_only(spark, dense):
     training = training_set(spark, dense.train, 60, names=dense.order)
     scores = {row.fold: row for row in tuning.search_svm(training, [QUICK], folds=5).collect()}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from larder.models.kernels import arrays
 
@@ -22,6 +23,11 @@ VARIANT_STRIDE = 2**32
 # How many recipes of a variant and true label were predicted as what; a trial is a smoothing value.
 OUTCOMES = "trial bigint, variant bigint, label bigint, predicted bigint, n bigint"
 
+TERM_COUNTS = "size_index int, fold int, label int, bucket int, doc_freq bigint, tf_sum bigint"
+
+# Visiting one cell by its index costs about as much as multiplying so many that lie side by side.
+_CELL_VISIT_COST = 4
+
 
 class BucketRows(NamedTuple):
     """Some buckets' training counts, in key order.
@@ -50,6 +56,28 @@ def bucket_rows_of(cells: pa.Table | pa.RecordBatch) -> BucketRows:
     return BucketRows(distinct, users, starts, lengths, labels[order], counts[order])
 
 
+def count_at_sizes(
+    vectors: pa.RecordBatch, sizes: Mapping[int, int], extra_bucket: int
+) -> Iterator[pa.RecordBatch]:
+    """The ``TERM_COUNTS`` at divisors of the vectors' feature count. All use ``extra_bucket``."""
+    folds, labels = vectors["fold"].to_numpy(), vectors["label"].to_numpy()
+    tf, order = arrays.matrix_of(vectors["buckets"], vectors["tf"]), np.lexsort((labels, folds))
+    ranks, repeats = np.argsort(order).repeat(tf.lengths), tf.values.astype(np.int64)
+    extras = (extra_bucket << 32) + np.arange(len(vectors))
+    for index, size in sizes.items():
+        # A token is one number: its bucket above the rank of its recipe by fold and label.
+        tokens = np.append(extras, ((tf.columns % size << 32) + ranks).repeat(repeats))
+        tokens.sort()
+        recipes = order[tokens.astype(np.uint32)]
+        cells = np.stack([folds[recipes], labels[recipes], tokens >> 32], dtype=np.int32)
+        new_user, new_cell = np.ones((2, len(tokens)), bool)
+        new_user[1:], new_cell[1:] = tokens[1:] != tokens[:-1], np.diff(cells).any(axis=0)
+        starts = np.flatnonzero(new_cell)
+        counts = np.add.reduceat(new_user, starts), np.diff(starts, append=len(tokens))
+        columns = [np.full(len(starts), index, np.int32), *cells.take(starts, axis=1), *counts]
+        yield pa.record_batch(columns, [field.split()[0] for field in TERM_COUNTS.split(",")])
+
+
 class ClassSums(NamedTuple):
     """What Naive Bayes needs besides the buckets. ``sizes`` and ``totals`` are variant by class."""
 
@@ -87,7 +115,8 @@ def _scores(
     variants = batch.field("variant").to_numpy().astype(np.int64)
     tf = arrays.matrix_of(batch.field("buckets"), batch.field("tf"))
     recipes = np.arange(len(batch)).repeat(tf.lengths)
-    keys, columns = np.unique(variants[recipes] * VARIANT_STRIDE + tf.columns, return_inverse=True)
+    numbered = pc.dictionary_encode(variants[recipes] * VARIANT_STRIDE + tf.columns)
+    keys, columns = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
 
     sources = [head]
     if "tail" in batch.type.names:
@@ -99,19 +128,48 @@ def _scores(
     feature_totals = np.bincount(recipes, features, len(batch))[:, None]
     bucket_sums = used.counts * sums.weights[used.labels] * idf.repeat(used.lengths)
 
-    n_cells = used.lengths[columns]
-    cells = arrays.ranges(used.starts[columns], n_cells)
-    places = (recipes * num_classes).repeat(n_cells) + used.labels[cells]
-    cell_features = features.repeat(n_cells)
-    scores = np.empty((len(smoothings), len(batch), num_classes))
+    gains = np.log1p(bucket_sums / np.array(smoothings)[:, None])
+    matrix = arrays.SparseMatrix(tf.lengths, columns, features)
+    scores = _summed_gains(matrix, used, gains, num_classes)
     for own, smoothing in zip(scores, smoothings):
-        gains = np.log1p(bucket_sums / smoothing).take(cells) * cell_features
-        own[:] = np.bincount(places, gains, own.size).reshape(own.shape)
         own += (np.log(smoothing) - sums.log_normalizers(smoothing))[variants] * feature_totals
         own += sums.log_priors(smoothing)[variants]
     return scores
 
 
+def _summed_gains(
+    features: arrays.SparseMatrix, used: BucketRows, gains: np.ndarray, num_classes: int
+) -> np.ndarray:
+    """Features times the gains of their buckets' cells, by smoothing value, recipe and class.
+
+    Where most cells exist, several smoothing values are served by one product with a dense table.
+    """
+    n_trials, n_recipes, n_cells = len(gains), len(features.lengths), used.lengths[features.columns]
+    if n_trials > 1 and _CELL_VISIT_COST * n_cells.sum() > len(n_cells) * num_classes:
+        table = np.zeros((len(used.keys), num_classes, n_trials))
+        table[np.arange(len(table)).repeat(used.lengths), used.labels] = gains.T
+        product = features.times(table.reshape(len(table), -1))
+        return product.reshape(n_recipes, num_classes, n_trials).transpose(2, 0, 1).copy()
+    cells = arrays.ranges(used.starts[features.columns], n_cells)
+    recipes = np.arange(n_recipes).repeat(features.lengths)
+    places = (recipes * num_classes).repeat(n_cells) + used.labels[cells]
+    cell_features = features.values.repeat(n_cells)
+    sums = np.empty((n_trials, n_recipes, num_classes))
+    for own, own_gains in zip(sums, gains):
+        terms = own_gains.take(cells) * cell_features
+        own[:] = np.bincount(places, terms, own.size).reshape(own.shape)
+    return sums
+
+
+def is_covered(vectors: pa.RecordBatch, head: BucketRows) -> np.ndarray:
+    """Whether ``head`` has all the ``buckets`` that each row uses in its ``variant``."""
+    rows = pc.list_parent_indices(vectors["buckets"]).to_numpy()
+    variants = vectors["variant"].to_numpy().astype(np.int64)
+    keys = variants[rows] * VARIANT_STRIDE + vectors["buckets"].flatten().to_numpy()
+    known = pc.is_in(keys, pa.array(head.keys)).to_numpy(zero_copy_only=False)
+    return np.bincount(rows[~known], minlength=len(vectors)) == 0
+
+
 def _gather(keys: np.ndarray, sources: Sequence[BucketRows]) -> BucketRows:
     """The rows of just these keys, each from the source that has it."""
     doc_freq, lengths = np.zeros((2, len(keys)), np.int64)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import constant_array
 from larder.models import storage
+from larder.models.kernels import arrays
 from larder.models.kernels import bayes as kernel
 from larder.models.term_counts import TermCounts, count_terms
 from larder.models.training_set import TrainingSet
@@ -31,12 +32,16 @@ from larder.operators.labels import Classes
 from larder.operators.profile import TOP_K
 from larder.operators.ranking import top_rows_by
 from larder.operators.tokenize import explode_tokens
+from larder.runtime.scratch import materialize
 
 NAIVE_BAYES = "naive_bayes"
 
 SMOOTHING = 2
 SMOOTHING_GRID = (1, 2, 3, 4, 5, 6, 7)
 
+# Vectors are evaluated in batches of this size, so that each variant has many in a batch.
+_EVALUATED_BYTES = 16 * 1024 * 1024
+
 
 def _check_smoothing(*values: float) -> None:
     if not values or min(values) <= 0:
@@ -54,24 +59,43 @@ def evaluate_variants(
     """The confusion cells of many models, by ``variant`` and ``smoothing``, from one pass.
 
     Each vector has a true ``label`` and is classified by the models of its ``variant``. Tasks
-    return counts, not predictions. A variant without training recipes has no cells.
+    return counts, not predictions. A variant without training recipes has no cells. If the counts
+    have a tail, only the vectors with a bucket outside the head are set aside and joined to it.
     """
     _check_smoothing(*smoothings)
     head, sums = counts.shared_head, _class_sums(counts)
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = kernel.BucketRows(*head.value)
-        for batch in batches:
+        for batch in arrays.joined(batches, _EVALUATED_BYTES):
             inputs, labels = batch.columns
             yield from kernel.count_outcomes(inputs, labels, buckets, sums, smoothings)
 
-    cells = (
-        _scorable(counts, vectors)
-        .select("_input", "label")
-        .mapInArrow(count_task, kernel.OUTCOMES)
-        .groupBy("variant", "trial", "label", "predicted")
-        .agg(F.sum("n").alias("n"))
-    )
+    def count_or_set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = kernel.BucketRows(*head.value)
+        for batch in arrays.joined(batches, _EVALUATED_BYTES):
+            rows, covered = batch.to_struct_array(), kernel.is_covered(batch, buckets)
+            ready, aside = rows.filter(covered), rows.filter(~covered)
+            labels = ready.field("label")
+            counted = kernel.count_outcomes(ready, labels, buckets, sums, smoothings)
+            done = pa.concat_arrays([part.to_struct_array() for part in counted])
+            yield pa.record_batch({"done": done, "aside": pa.nulls(len(done), aside.type)})
+            yield pa.record_batch({"done": pa.nulls(len(aside), done.type), "aside": aside})
+
+    def outcomes_of(rows: DataFrame) -> DataFrame:
+        inputs = counts.with_kernel_input(rows).select("_input", "label")
+        return inputs.mapInArrow(count_task, kernel.OUTCOMES)
+
+    vectors = _of_trained_variants(counts, vectors)
+    if counts.tail is None:
+        outcomes = outcomes_of(vectors)
+    else:
+        vectors = vectors.select("id", "label", "variant", "buckets", "tf")
+        columns = f"done struct<{kernel.OUTCOMES}>, aside {vectors.schema.simpleString()}"
+        first = materialize(vectors.mapInArrow(count_or_set_aside, columns))
+        done, aside = (first.where(F.isnotnull(own)).select(f"{own}.*") for own in first.columns)
+        outcomes = done.union(outcomes_of(aside))
+    cells = outcomes.groupBy("variant", "trial", "label", "predicted").agg(F.sum("n").alias("n"))
     return cells.select(
         F.col("variant").cast("int"),
         F.get(F.lit(list(smoothings)), "trial").alias("smoothing"),
@@ -81,9 +105,9 @@ def evaluate_variants(
     )
 
 
-def _scorable(counts: TermCounts, vectors: DataFrame) -> DataFrame:
+def _of_trained_variants(counts: TermCounts, vectors: DataFrame) -> DataFrame:
     trained_variants = np.flatnonzero(counts.sizes.sum(axis=1)).tolist()
-    return counts.with_kernel_input(vectors.where(F.col("variant").isin(trained_variants)))
+    return vectors.where(F.col("variant").isin(trained_variants))
 
 
 @dataclass(frozen=True)
@@ -236,8 +260,8 @@ class NaiveBayesModel:
         return scored.select(*recipes.columns, predicted, "_winner.score")
 
     def _scorable(self, recipes: DataFrame) -> DataFrame:
-        vectors = hash_tokens(recipes, self.num_features)
-        return _scorable(self.counts, vectors.withColumn("variant", F.lit(0)))
+        vectors = hash_tokens(recipes, self.num_features).withColumn("variant", F.lit(0))
+        return self.counts.with_kernel_input(_of_trained_variants(self.counts, vectors))
 
     def _each_class(self) -> Column:
         """A generator of one row per trained class, with what all its buckets have in common."""

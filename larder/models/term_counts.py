@@ -10,7 +10,7 @@ told apart by a ``variant`` column that counts from 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,9 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.models.kernels import arrays
 from larder.models.kernels import bayes as kernel
-from larder.operators.features import EVERY_RECIPE, inverse_frequency, vector_entries
-from larder.operators.joins import lookup, shuffled_lookup
+from larder.operators.features import (
+    EVERY_RECIPE,
+    hash_tokens,
+    inverse_frequency,
+    shared_hashings,
+    vector_entries,
+)
+from larder.operators.joins import lookup, shuffled_lookup, union_all
 from larder.operators.labels import Classes
 from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
@@ -31,6 +38,9 @@ from larder.runtime.scratch import materialize
 # What is collected of each cell: its key, its label and its two counts.
 _VALUES_PER_CELL = 4
 
+# The size of the vectors that a task counts at once.
+_COUNTED_BYTES = 24 * 1024 * 1024
+
 
 def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataFrame:
     """For each group and ``bucket``: the recipes that use it, ``doc_freq``, and their ``tf_sum``.
@@ -44,6 +54,27 @@ def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataF
     )
 
 
+def count_terms_at_sizes(recipes: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The same counts of the recipes' tokens by ``size_index``, ``fold`` and ``label``.
+
+    Tasks count whole batches, which spares the aggregate a row for every token at every size.
+    """
+
+    def partial_counts(multiple: int, group: dict[int, int]) -> DataFrame:
+        def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.joined(batches, _COUNTED_BYTES):
+                yield from kernel.count_at_sizes(batch, group, EVERY_RECIPE)
+
+        vectors = hash_tokens(recipes.dropna(subset="fold"), multiple)
+        columns = vectors.selectExpr("int(fold) AS fold", "int(label) AS label", "buckets", "tf")
+        return columns.mapInArrow(count_task, kernel.TERM_COUNTS)
+
+    counts = union_all(partial_counts(*hashing) for hashing in shared_hashings(sizes))
+    return counts.groupBy("size_index", "fold", "label", "bucket").agg(
+        F.sum("doc_freq").alias("doc_freq"), F.sum("tf_sum").alias("tf_sum")
+    )
+
+
 def _key() -> Column:
     return F.expr(f"variant * {kernel.VARIANT_STRIDE} + bucket AS key")
 

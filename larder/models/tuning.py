@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.models import gradient_fit
 from larder.models.kernels.linear import Loss, hinge_loss
 from larder.models.naive_bayes import evaluate_variants
-from larder.models.term_counts import TermCounts, count_terms
+from larder.models.term_counts import TermCounts, count_terms_at_sizes
 from larder.models.training_set import TrainingSet
 from larder.operators import metrics
 from larder.operators.features import hash_tokens_at_sizes
@@ -65,7 +65,7 @@ def search_by_metrics(
     vectors = hashed.drop("tokens")
     variant = F.expr(f"size_index * {folds} + fold")
     other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
-    by_fold = count_terms(vectors, "size_index", "fold", "label")
+    by_fold = count_terms_at_sizes(training.recipes, sizes)
     counts = TermCounts.from_counts(
         by_fold.withColumn("fold", other_folds).withColumn("variant", variant),
         training.classes,

@@ -7,6 +7,7 @@ tables, so the number of features is not bounded by the memory of any one proces
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.joins import lookup, union_tagged
+from larder.operators.joins import lookup, union_all, union_tagged
 from larder.operators.profile import vocabulary
 from larder.operators.tokenize import explode_tokens
 from larder.runtime.scratch import materialize
@@ -23,6 +24,9 @@ from larder.runtime.scratch import materialize
 # tokens, in the same pass as the real buckets.
 EVERY_RECIPE = -1
 
+# The largest feature count that ``HashingTF`` takes.
+_MOST_FEATURES = 2**31 - 1
+
 
 def default_num_features(recipes: DataFrame) -> int:
     """As many buckets as there are distinct tokens, and at least one."""
@@ -37,14 +41,37 @@ def hash_tokens(recipes: DataFrame, num_features: int) -> DataFrame:
     return hasher.transform(recipes).withColumns(arrays).drop("_vector")
 
 
-def hash_tokens_at_sizes(recipes: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Each recipe once for each feature count, with that vector and its ``size_index``."""
-    hashed = recipes
+def shared_hashings(sizes: Sequence[int]) -> list[tuple[int, dict[int, int]]]:
+    """A few feature counts to hash at, each with the ``sizes``, by index, that it stands for.
+
+    A token's bucket is the remainder of its bucket at any multiple of the feature count.
+    """
+    if min(sizes) < 1:
+        raise ValueError("Feature counts must be at least 1")
+    groups: list[dict[int, int]] = []
     for index, size in enumerate(sizes):
-        vector = F.struct(F.lit(index).alias("size_index"), "buckets", "tf")
-        hashed = hash_tokens(hashed, size).withColumn(f"_vector_{index}", vector)
-    vectors = F.array(*[f"_vector_{index}" for index in range(len(sizes))])
-    return hashed.select(*recipes.columns, F.inline(vectors))
+        if not groups or math.lcm(size, *groups[-1].values()) > _MOST_FEATURES:
+            groups.append({})
+        groups[-1][index] = size
+    return [(math.lcm(*group.values()), group) for group in groups]
+
+
+def hash_tokens_at_sizes(recipes: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each recipe once for each feature count, with its ``size_index``, ``buckets`` and ``tf``.
+
+    These are for scoring: buckets are in no order, and one may be listed with parts of its count.
+    """
+
+    def folded(index: int, size: int) -> Column:
+        buckets = F.transform("buckets", lambda bucket: bucket % size).alias("buckets")
+        return F.struct(F.lit(index).alias("size_index"), buckets)
+
+    return union_all(
+        hash_tokens(recipes, multiple).select(
+            *recipes.columns, F.inline(F.array(*map(folded, group, group.values()))), "tf"
+        )
+        for multiple, group in shared_hashings(sizes)
+    )
 
 
 def with_bucket(tokens: DataFrame, num_features: int) -> DataFrame:

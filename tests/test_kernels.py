@@ -76,3 +76,24 @@ def test_bundles_give_the_dense_slopes_without_scoring_the_held_out_fold(rows, c
     np.testing.assert_allclose(sums, expected, rtol=1e-12, atol=1e-9)
     assert sum(scored) == len(dense)
     np.testing.assert_array_equal(linear.total_of(pa.array([linear.pack_sums(sums)] * 2)), 2 * sums)
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(vectors)
+def test_smoothing_values_give_the_same_outcomes_together_as_alone(rows):
+    keys, labels = np.divmod(np.arange(1, 3 * (WIDTH - 1)), 3)
+    counts = 1 + (keys * 7 + labels * 5) % 11
+    cells = pa.table({"key": keys, "label": labels, "doc_freq": counts, "tf_sum": counts})
+    head, sizes = bayes.bucket_rows_of(cells), np.array([[30, 40, 50]])
+    sums = bayes.ClassSums(np.array([WIDTH]), sizes, np.full((1, 3), 60.0), np.ones(3))
+    buckets = pa.array([list(row) for row in rows], pa.list_(pa.int32()))
+    tf = pa.array([list(row.values()) for row in rows], pa.list_(pa.float64()))
+    batch = pa.record_batch({"variant": [0] * len(rows), "buckets": buckets, "tf": tf})[1:]
+    assert bayes.is_covered(batch, head).tolist() == [WIDTH - 1 not in row for row in rows[1:]]
+
+    def outcomes(*smoothings):
+        truth = pa.array(np.arange(len(batch)) % 3)
+        counted = bayes.count_outcomes(batch.to_struct_array(), truth, head, sums, smoothings)
+        return [part.drop_columns("trial") for part in counted]
+
+    assert outcomes(0.5, 7) == outcomes(0.5) + outcomes(7)

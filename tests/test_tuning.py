@@ -10,10 +10,14 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.tuning import CrossValidator
 
 from larder.models import tuning
+from larder.models.term_counts import TermCounts, count_terms, count_terms_at_sizes
 from larder.models.tuning import GridPoint
+from larder.operators.features import hash_tokens, hash_tokens_at_sizes
+from larder.runtime.limits import MODEL_CELLS
 from tests import brute_force
 from tests.awkward_data import CUISINES
-from tests.frames import training_set
+from tests.compare import assert_same_rows
+from tests.frames import plan_of, training_set
 
 
 def test_scores_equal_those_of_the_mllib_cross_validator(spark, awkward_recipes):
@@ -52,6 +56,35 @@ def test_empty_folds_are_skipped_and_folds_may_lack_classes(spark, awkward_recip
     assert points == [(90, 3, pytest.approx(mean(scores)))]
 
 
+def test_only_recipes_with_rare_tokens_are_joined_to_the_tail(spark, set_conf, monkeypatch):
+    rows = [(key, "ab"[key % 2], ["salt", f"herb {key % 4}"]) for key in range(80)]
+    rows += [(key, "ab"[key % 2], ["salt", f"slip {key % 10}"]) for key in range(80, 100)]
+    training, joined = training_set(spark, rows, 1, folds=2), set()
+    expected = tuning.search_naive_bayes(training, [1000], [1, 5], folds=2)
+
+    def record_and_join(counts, vectors, join=TermCounts.with_kernel_input):
+        assert counts.tail is not None
+        joined.update(row.id for row in vectors.select("id").collect())
+        return join(counts, vectors)
+
+    monkeypatch.setattr(TermCounts, "with_kernel_input", record_and_join)
+    set_conf(MODEL_CELLS.key, 48)
+    found = tuning.search_naive_bayes(training, [1000], [1, 5], folds=2)
+    assert found == [(*point[:2], pytest.approx(point.score, abs=1e-12)) for point in expected]
+    assert joined == set(range(80, 100))
+
+
+def test_feature_counts_share_a_hashing_and_keep_their_own_term_counts(spark, awkward_recipes):
+    rows = [row for row in awkward_recipes if row[1] is not None]
+    recipes, sizes = training_set(spark, rows, 1).recipes.repartition(2), [3, 100, 2_000_000_011]
+    hashed = [plan_of(hash_tokens_at_sizes(recipes, own)).count("UDF(") for own in ([3], [3, 100])]
+    assert hashed[0] == hashed[1] > 0
+    counts = count_terms_at_sizes(recipes, sizes)
+    for index, size in enumerate(sizes):
+        own = counts.where(counts["size_index"] == index).drop("size_index")
+        assert_same_rows(own, count_terms(hash_tokens(recipes, size), "fold", "label"))
+
+
 def test_of_tied_points_the_simplest_wins():
     points = [
         GridPoint(500, 1, 0.7 + 1e-13),

@@ -9,14 +9,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.runtime.execution import spread
+from larder.runtime.execution import releasing_shuffles, spread
 from larder.runtime.scratch import materialize
 
 SCHEMAS = {
@@ -31,8 +29,6 @@ SCHEMAS = {
 BLOCK_BYTES = 4 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -73,21 +69,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, free the shuffle files of each write as soon as it is complete.
-
-    Otherwise Spark keeps them until it next collects garbage, which matters where they hold a copy
-    of the corpus. What was written has no lineage, so nothing can need them again.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that led to them."""
     with releasing_shuffles(rows.sparkSession):

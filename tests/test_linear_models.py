@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 from statistics import mean
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from larder.models.kernels.linear import hinge_loss, softmax_loss, unpack
 from larder.models.kernels.slabs import REMEMBERED_STEPS, SLOTS, WEIGHT_SLOT, Slab
 from larder.queries import bayes, linear
 from larder.runtime import limits
+from larder.runtime.execution import releasing_shuffles
 from larder.runtime.scratch import RollingTable
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -234,6 +236,29 @@ def test_models_whose_histories_are_too_large_together_take_turns(
         np.testing.assert_allclose(found.head.values, expected.head.values, rtol=1e-9, atol=1e-11)
 
 
+def test_gradients_that_add_up_to_too_many_bytes_stay_on_the_executors(
+    spark, dense, set_conf, monkeypatch
+):
+    training = training_set(spark, dense.train, 90)
+    trials = [gradient_fit.Trial(QUICK, fold) for fold in range(2)]
+    collected = list(gradient_fit.fit_trials(training, softmax_loss, trials))
+    set_conf("spark.larder.gradientBytes", QUICK.max_iter * len(training.classes) * 90 * 8)
+    monkeypatch.delattr(weight_stores.BroadcastWeights, "evaluate")
+    in_table = list(gradient_fit.fit_trials(training, softmax_loss, trials))
+    for found, expected in zip(in_table, collected, strict=True):
+        assert found.tail is None
+        assert_same_rows(found.parameters(), expected.parameters())
+
+
+def test_overlapping_fits_release_shuffles_until_the_last_one_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as later:
+        with releasing_shuffles(spark):
+            later.enter_context(releasing_shuffles(spark))
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_fold_is_scored_by_classifiers_fitted_on_the_other_folds_only(spark, dense):
     training = training_set(spark, dense.train, 60, names=dense.order)
     scores = {row.fold: row for row in tuning.search_svm(training, [QUICK], folds=5).collect()}

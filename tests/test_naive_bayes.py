@@ -11,8 +11,10 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
 from larder.models.naive_bayes import NaiveBayesModel
+from larder.operators.metrics import confusion_cells
 from larder.plans.study import Study, StudySettings
 from larder.runtime.limits import MODEL_CELLS
+from larder.runtime.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame, plan_of, training_set
@@ -90,6 +92,14 @@ def test_a_class_without_training_recipes_is_skipped_and_shifts_no_other(spark):
     assert rows_of(model.parameters().select("label").distinct()) == [(0,), (2,)]
 
 
+def test_measuring_predictions_takes_one_worker_with_a_compact_head(spark, training):
+    model = NaiveBayesModel.fit(training)
+    recipes = materialize(training.recipes.select("id", "cuisine", "tokens"))
+    assert plan_of(confusion_cells(model.predict(recipes))).count("ArrowEvalPython") == 1
+    _, *counts = model.counts.shared_head.value
+    assert max(own.itemsize for own in counts) <= 4
+
+
 def test_ties_go_to_the_lowest_label(spark):
     rows = [(1, "a", ["x"]), (2, "z", ["y"])]
     model = NaiveBayesModel.fit(training_set(spark, rows, 50, names="za"))

@@ -23,17 +23,28 @@ class SparseMatrix(NamedTuple):
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix. Rows of equal length are multiplied as dense blocks."""
+        """The product with a dense matrix."""
         product = np.zeros((len(self.lengths), weights.shape[1]))
+        for rows, block in self.product_blocks(weights):
+            product[rows] = block
+        return product
+
+    def product_blocks(self, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """That product in small blocks, each with the numbers of its rows, all of equal length."""
         starts = np.cumsum(self.lengths) - self.lengths
-        for length in np.setdiff1d(self.lengths, [0]).tolist():
+        for length in np.unique(self.lengths).tolist():
             alike = np.flatnonzero(self.lengths == length)
-            height = max(1, _BLOCK_CELLS // (length * weights.shape[1]))
-            for rows in np.split(alike, range(height, len(alike), height)):
+            height = max(1, _BLOCK_CELLS // max(1, max(1, length) * weights.shape[1]))
+            for rows in (alike[first : first + height] for first in range(0, len(alike), height)):
                 entries = starts[rows, None] + np.arange(length)
                 block = weights.take(self.columns[entries], axis=0)
-                product[rows] = np.einsum("re,rek->rk", self.values[entries], block)
-        return product
+                yield rows, np.einsum("re,rek->rk", self.values[entries], block)
+
+    def only(self, rows: np.ndarray) -> SparseMatrix:
+        """The matrix of the rows with these numbers."""
+        lengths = self.lengths[rows]
+        entries = ranges(np.cumsum(self.lengths)[rows] - lengths, lengths)
+        return SparseMatrix(lengths, self.columns[entries], self.values[entries])
 
     def add_rows_to(self, total: np.ndarray, row_weights: np.ndarray) -> None:
         """Add the weighted rows to ``total``. If most have weight 0, those are not visited."""

@@ -28,6 +28,12 @@ TERM_COUNTS = "size_index int, fold int, label int, bucket int, doc_freq bigint,
 # Visiting one cell by its index costs about as much as multiplying so many that lie side by side.
 _CELL_VISIT_COST = 4
 
+# The most values in a table of what each bucket adds to each class at each smoothing value.
+_TABLE_CELLS = 4_000_000
+
+# A lead of this share of a score is far beyond both rounding and the tolerance for ties.
+_CLEAR_LEAD = 1e-6
+
 
 class BucketRows(NamedTuple):
     """Some buckets' training counts, in key order.
@@ -118,11 +124,7 @@ def _scores(
     numbered = pc.dictionary_encode(variants[recipes] * VARIANT_STRIDE + tf.columns)
     keys, columns = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
 
-    sources = [head]
-    if "tail" in batch.type.names:
-        tail = pa.RecordBatch.from_struct_array(batch.field("tail").flatten())
-        sources.append(bucket_rows_of(tail))
-    used = _gather(keys, sources)
+    used = _gather(keys, _sources(batch, head))
     idf = idf_of(keys, used.doc_freq, sums.sizes)
     features = tf.values * idf[columns]
     feature_totals = np.bincount(recipes, features, len(batch))[:, None]
@@ -137,6 +139,12 @@ def _scores(
     return scores
 
 
+def _sources(batch: pa.StructArray, head: BucketRows) -> list[BucketRows]:
+    if "tail" not in batch.type.names:
+        return [head]
+    return [head, bucket_rows_of(pa.RecordBatch.from_struct_array(batch.field("tail").flatten()))]
+
+
 def _summed_gains(
     features: arrays.SparseMatrix, used: BucketRows, gains: np.ndarray, num_classes: int
 ) -> np.ndarray:
@@ -166,8 +174,24 @@ def is_covered(vectors: pa.RecordBatch, head: BucketRows) -> np.ndarray:
     rows = pc.list_parent_indices(vectors["buckets"]).to_numpy()
     variants = vectors["variant"].to_numpy().astype(np.int64)
     keys = variants[rows] * VARIANT_STRIDE + vectors["buckets"].flatten().to_numpy()
-    known = pc.is_in(keys, pa.array(head.keys)).to_numpy(zero_copy_only=False)
-    return np.bincount(rows[~known], minlength=len(vectors)) == 0
+    numbered = pc.dictionary_encode(keys)
+    _, known = arrays.locate(numbered.dictionary.to_numpy(), head.keys)
+    return np.bincount(rows[~known[numbered.indices.to_numpy()]], minlength=len(vectors)) == 0
+
+
+def by_variant(
+    vectors: pa.RecordBatch, served: Mapping[int, Sequence[int]], num_features: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``variant``, once for each variant it serves, in that one's buckets."""
+    variants = vectors["variant"].to_numpy()
+    for variant in np.unique(variants).tolist():
+        own = vectors.filter(variants == variant)
+        columns, lists = dict(zip(own.schema.names, own.columns)), own["buckets"]
+        for target in served.get(variant, [variant]):
+            buckets = lists.values.to_numpy() % int(num_features[target])
+            columns["buckets"] = pa.ListArray.from_arrays(lists.offsets, buckets, lists.type)
+            columns["variant"] = np.full(len(own), target, variants.dtype)
+            yield pa.record_batch(columns)
 
 
 def _gather(keys: np.ndarray, sources: Sequence[BucketRows]) -> BucketRows:
@@ -208,21 +232,86 @@ def count_outcomes(
     smoothings: Sequence[float],
 ) -> Iterator[pa.RecordBatch]:
     """The ``OUTCOMES`` of a batch whose true labels are given, at each smoothing value."""
-    # Recipes of one variant share many buckets, which are then looked up once.
-    order = np.argsort(batch.field("variant").to_numpy(), kind="stable")
-    batch, labels = batch.take(order), labels.take(order)
-    by_slice = [
-        [arrays.winners(scores, TIE_TOLERANCE).field("label") for scores in by_smoothing]
-        for by_smoothing in (_scores(part, head, sums, smoothings) for part in _slices(batch, sums))
-    ]
-    shape = (*sums.sizes.shape, len(sums.weights))
-    for trial, predicted in enumerate(map(pa.concat_arrays, zip(*by_slice))):
-        outcomes = np.ravel_multi_index((batch.field("variant"), labels, predicted), shape)
-        cells, sizes = np.unique(outcomes, return_counts=True)
+    variants, shape = batch.field("variant").to_numpy(), (*sums.sizes.shape, len(sums.weights))
+    predicted = np.empty((len(batch), len(smoothings)), np.int64)
+    for variant in np.unique(variants).tolist():
+        own = variants == variant
+        rows = batch if own.all() else batch.filter(own)
+        predicted[own] = _predictions(rows, variant, head, sums, smoothings)
+    firsts = np.ravel_multi_index((variants, labels, 0), shape)
+    for trial, own in enumerate(predicted.T):
+        cells, sizes = np.unique(firsts + own, return_counts=True)
         columns = [np.full(len(cells), trial), *np.unravel_index(cells, shape), sizes]
         yield pa.record_batch(columns, names=["trial", "variant", "label", "predicted", "n"])
 
 
+def _predictions(
+    batch: pa.StructArray,
+    variant: int,
+    head: BucketRows,
+    sums: ClassSums,
+    smoothings: Sequence[float],
+) -> np.ndarray:
+    """The winning labels of one variant's recipes, by recipe and smoothing value.
+
+    What a bucket adds to a score is worked out once for the whole batch, and only close calls are
+    scored at every smoothing value. If that table would be too large, the batch goes in slices.
+    """
+    tf = arrays.matrix_of(batch.field("buckets"), batch.field("tf"))
+    numbered = pc.dictionary_encode(variant * VARIANT_STRIDE + tf.columns)
+    keys, columns = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    priors = np.array([sums.log_priors(smoothing)[variant] for smoothing in smoothings])
+    if len(keys) * priors.size > _TABLE_CELLS:
+        by_slice = (_scores(part, head, sums, smoothings) for part in _slices(batch, sums))
+        return np.vstack([_first_best(scores).T for scores in by_slice])
+
+    used = _gather(keys, _sources(batch, head))
+    idf = idf_of(keys, used.doc_freq, sums.sizes)
+    bucket_sums = used.counts * sums.weights[used.labels] * idf.repeat(used.lengths)
+    table = np.zeros((len(keys), *priors.shape))
+    gains = np.log1p(bucket_sums[:, None] / np.array(smoothings))
+    table[np.arange(len(keys)).repeat(used.lengths), :, used.labels] = gains
+    table += [np.log(own) - sums.log_normalizers(own)[variant] for own in smoothings]
+    # What a bucket adds to all classes alike decides nothing, and would only widen the bounds.
+    table -= table.max(axis=2, keepdims=True)
+    table *= idf[:, None, None]
+
+    matrix = arrays.SparseMatrix(tf.lengths, columns, tf.values)
+    leaders, is_clear = _clear_leaders(matrix, table, priors)
+    predicted, close = leaders[:, None].repeat(len(smoothings), axis=1), np.flatnonzero(~is_clear)
+    for rows, scores in matrix.only(close).product_blocks(table.reshape(len(keys), priors.size)):
+        predicted[close[rows]] = _first_best(scores.reshape(-1, *priors.shape) + priors)
+    return predicted
+
+
+def _clear_leaders(
+    tf: arrays.SparseMatrix, table: np.ndarray, priors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each recipe's most promising label, and whether it is sure to win at every smoothing value.
+
+    It is if the least that it can score is above the most that any other can.
+    """
+    n_recipes, best_priors = len(tf.lengths), priors.max(axis=0)
+    leaders, rivals = np.empty(n_recipes, np.int64), np.empty(n_recipes)
+    for rows, most in tf.product_blocks(table.max(axis=1)):
+        most += best_priors
+        each, first = np.arange(len(rows)), most.argmax(axis=1)
+        most[each, first] = -np.inf
+        leaders[rows], rivals[rows] = first, most[each, most.argmax(axis=1)]
+    cells = tf.columns * priors.shape[1] + leaders.repeat(tf.lengths)
+    terms = table.min(axis=1).take(cells) * tf.values
+    least = np.bincount(np.arange(n_recipes).repeat(tf.lengths), terms, n_recipes)
+    least = least + priors.min(axis=0)[leaders]
+    return leaders, least - rivals > _CLEAR_LEAD * (1 + np.abs(least))
+
+
+def _first_best(scores: np.ndarray) -> np.ndarray:
+    """Along the last axis, the lowest label that ties with the best."""
+    flat = scores.reshape(-1, scores.shape[-1])
+    lowest_tie = flat[np.arange(len(flat)), flat.argmax(axis=1)] - TIE_TOLERANCE
+    return (flat >= lowest_tie[:, None]).argmax(axis=1).reshape(scores.shape[:-1])
+
+
 def weigh(
     batch: pa.StructArray, head: BucketRows, sums: ClassSums, smoothing: float
 ) -> pa.ListArray:

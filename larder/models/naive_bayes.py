@@ -7,7 +7,7 @@ and a model may be larger than any one process can hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -55,13 +55,19 @@ def _class_sums(counts: TermCounts, weights: Sequence[float] | None = None) -> k
 
 
 def evaluate_variants(
-    counts: TermCounts, vectors: DataFrame, smoothings: Sequence[float]
+    counts: TermCounts,
+    vectors: DataFrame,
+    smoothings: Sequence[float],
+    served: Mapping[int, Sequence[int]] | None = None,
 ) -> DataFrame:
     """The confusion cells of many models, by ``variant`` and ``smoothing``, from one pass.
 
     Each vector has a true ``label`` and is classified by the models of its ``variant``. Tasks
     return counts, not predictions. A variant without training recipes has no cells. If the counts
     have a tail, only the vectors with a bucket outside the head are set aside and joined to it.
+
+    ``served`` lists all the variants that a variant's vectors stand for. These must be hashed at a
+    multiple of each one's feature count.
     """
     _check_smoothing(*smoothings)
     head, sums = counts.shared_head, _class_sums(counts)
@@ -72,9 +78,19 @@ def evaluate_variants(
             inputs, labels = batch.columns
             yield from kernel.count_outcomes(inputs, labels, buckets, sums, smoothings)
 
+    def each_variant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.joined(batches, _EVALUATED_BYTES):
+            yield from kernel.by_variant(batch, served or {}, sums.num_features)
+
+    def count_by_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = kernel.BucketRows(*head.value)
+        for batch in each_variant(batches):
+            rows = batch.to_struct_array()
+            yield from kernel.count_outcomes(rows, batch["label"], buckets, sums, smoothings)
+
     def count_or_set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = kernel.BucketRows(*head.value)
-        for batch in arrays.joined(batches, _EVALUATED_BYTES):
+        for batch in each_variant(batches):
             rows, covered = batch.to_struct_array(), kernel.is_covered(batch, buckets)
             ready, aside = rows.filter(covered), rows.filter(~covered)
             labels = ready.field("label")
@@ -83,19 +99,17 @@ def evaluate_variants(
             yield pa.record_batch({"done": done, "aside": pa.nulls(len(done), aside.type)})
             yield pa.record_batch({"done": pa.nulls(len(aside), done.type), "aside": aside})
 
-    def outcomes_of(rows: DataFrame) -> DataFrame:
-        inputs = counts.with_kernel_input(rows).select("_input", "label")
-        return inputs.mapInArrow(count_task, kernel.OUTCOMES)
-
     vectors = _of_trained_variants(counts, vectors)
     if counts.tail is None:
-        outcomes = outcomes_of(vectors)
+        vectors = vectors.select("label", "variant", "buckets", "tf")
+        outcomes = vectors.mapInArrow(count_by_head, kernel.OUTCOMES)
     else:
         vectors = vectors.select("id", "label", "variant", "buckets", "tf")
         columns = f"done struct<{kernel.OUTCOMES}>, aside {vectors.schema.simpleString()}"
         first = materialize(vectors.mapInArrow(count_or_set_aside, columns))
         done, aside = (first.where(F.isnotnull(own)).select(f"{own}.*") for own in first.columns)
-        outcomes = done.union(outcomes_of(aside))
+        inputs = counts.with_kernel_input(aside).select("_input", "label")
+        outcomes = done.union(inputs.mapInArrow(count_task, kernel.OUTCOMES))
     cells = outcomes.groupBy("variant", "trial", "label", "predicted").agg(F.sum("n").alias("n"))
     return cells.select(
         F.col("variant").cast("int"),

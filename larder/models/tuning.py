@@ -16,7 +16,7 @@ from larder.models.naive_bayes import evaluate_variants
 from larder.models.term_counts import TermCounts, count_terms_at_sizes
 from larder.models.training_set import TrainingSet
 from larder.operators import metrics
-from larder.operators.features import hash_tokens_at_sizes
+from larder.operators.features import hash_tokens_at_sizes, shared_hashings
 from larder.operators.joins import union_all
 from larder.operators.ranking import grand_total
 from larder.runtime.scratch import materialize
@@ -71,7 +71,11 @@ def search_by_metrics(
         training.classes,
         [size for size in sizes for _ in range(folds)],
     )
-    cells = evaluate_variants(counts, vectors.withColumn("variant", variant), smoothings)
+    served = {
+        min(group) * folds + fold: [index * folds + fold for index in group]
+        for (_, group), fold in product(shared_hashings(sizes), range(folds))
+    }
+    cells = evaluate_variants(counts, vectors.withColumn("variant", variant), smoothings, served)
     fold_scores = metrics.summary(cells, "variant", "smoothing")
     by_point = fold_scores.groupBy(F.expr(f"variant DIV {folds}"), "smoothing")
     found = by_point.agg(*(F.avg(name).alias(name) for name in measures)).collect()

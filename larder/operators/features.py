@@ -57,19 +57,9 @@ def shared_hashings(sizes: Sequence[int]) -> list[tuple[int, dict[int, int]]]:
 
 
 def hash_tokens_at_sizes(recipes: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Each recipe once for each feature count, with its ``size_index``, ``buckets`` and ``tf``.
-
-    These are for scoring: buckets are in no order, and one may be listed with parts of its count.
-    """
-
-    def folded(index: int, size: int) -> Column:
-        buckets = F.transform("buckets", lambda bucket: bucket % size).alias("buckets")
-        return F.struct(F.lit(index).alias("size_index"), buckets)
-
+    """Each recipe's vector at each shared hashing, with the first ``size_index`` that it serves."""
     return union_all(
-        hash_tokens(recipes, multiple).select(
-            *recipes.columns, F.inline(F.array(*map(folded, group, group.values()))), "tf"
-        )
+        hash_tokens(recipes, multiple).withColumn("size_index", F.lit(min(group)))
         for multiple, group in shared_hashings(sizes)
     )
 

@@ -71,6 +71,7 @@ class Study:
         self.settings = settings
         self.parsed = tokenize(self.rows, tokens)
         self.side = splits.drawn_side(settings.train_fraction, settings.seed, settings.fractions)
+        self._models_by_size: dict[int, NaiveBayesModel] = {}
 
     @classmethod
     def of_table(
@@ -168,10 +169,13 @@ class Study:
         return tuning.best_point(self.grid, self.settings.metric)
 
     def naive_bayes_at(self, num_features: int, smoothing: float) -> NaiveBayesModel:
-        """A grid point, fitted on all clean training recipes."""
+        """A grid point, fitted on all clean training recipes. Smoothing values share one fit."""
         if num_features == self.num_features:
             return replace(self.untuned_model, smoothing=smoothing)
-        return NaiveBayesModel.fit(replace(self.training, num_features=num_features), smoothing)
+        if num_features not in self._models_by_size:
+            resized = replace(self.training, num_features=num_features)
+            self._models_by_size[num_features] = NaiveBayesModel.fit(resized)
+        return replace(self._models_by_size[num_features], smoothing=smoothing)
 
     @computed_once
     def tuned_model(self) -> NaiveBayesModel:

@@ -97,3 +97,27 @@ def test_smoothing_values_give_the_same_outcomes_together_as_alone(rows):
         return [part.drop_columns("trial") for part in counted]
 
     assert outcomes(0.5, 7) == outcomes(0.5) + outcomes(7)
+
+
+def test_only_close_calls_are_scored_at_every_smoothing_value(monkeypatch):
+    generator, height, scored = np.random.default_rng(2), 2000, []
+    keys, labels = np.divmod(np.arange(120), 3)
+    counts = generator.integers(1, 8, len(keys)) ** 3
+    cells = pa.table({"key": keys, "label": labels, "doc_freq": counts, "tf_sum": counts})
+    sums = bayes.ClassSums(np.array([50]), np.full((1, 3), 900), np.full((1, 3), 9e3), np.ones(3))
+    rows = [generator.integers(0, 50, number % 6) for number in range(height)]
+    columns = {"variant": [0] * height, "buckets": rows, "tf": [1.0 + row % 2 for row in rows]}
+    batch, truth = pa.record_batch(columns).to_struct_array(), pa.array(np.arange(height) % 3)
+
+    def outcomes():
+        return list(bayes.count_outcomes(batch, truth, bayes.bucket_rows_of(cells), sums, [1, 7]))
+
+    def record(scores, first_best=bayes._first_best):
+        scored.append(len(scores))
+        return first_best(scores)
+
+    monkeypatch.setattr(bayes, "_first_best", record)
+    found = outcomes()
+    assert height // 6 < sum(scored) < height // 2
+    monkeypatch.setattr(bayes, "_TABLE_CELLS", 0)
+    assert found == outcomes()

@@ -15,6 +15,7 @@ from larder.operators.metrics import confusion_cells
 from larder.plans.study import Study, StudySettings
 from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
+from larder.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame, plan_of, training_set
@@ -100,6 +101,14 @@ def test_measuring_predictions_takes_one_worker_with_a_compact_head(spark, train
     assert max(own.itemsize for own in counts) <= 4
 
 
+def test_smoothing_values_of_one_feature_count_share_a_fit(spark, awkward_dir):
+    study = Study(read_table(spark, awkward_dir, "recipes"))
+    light, heavy = (study.naive_bayes_at(17, smoothing) for smoothing in (1, 7))
+    assert (light.smoothing, heavy.smoothing) == (1, 7)
+    assert light.counts is heavy.counts
+    assert study.naive_bayes_at(18, 1).num_features == 18
+
+
 def test_ties_go_to_the_lowest_label(spark):
     rows = [(1, "a", ["x"]), (2, "z", ["y"])]
     model = NaiveBayesModel.fit(training_set(spark, rows, 50, names="za"))

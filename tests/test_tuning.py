@@ -85,6 +85,24 @@ def test_feature_counts_share_a_hashing_and_keep_their_own_term_counts(spark, aw
         assert_same_rows(own, count_terms(hash_tokens(recipes, size), "fold", "label"))
 
 
+@pytest.mark.parametrize("cells", [400, 1_000_000])
+def test_one_vector_of_a_recipe_serves_all_feature_counts(spark, awkward_recipes, set_conf, cells):
+    rows, sizes = [row for row in awkward_recipes[:120] if row[1] is not None], [3, 40, 70]
+    training = training_set(spark, rows, 1, folds=2)
+    assert hash_tokens_at_sizes(training.recipes, sizes).count() == len(rows)
+
+    def score(size, smoothing, fold):
+        own = [row for row in rows if brute_force.draw("fold", row[0]) % 2 == fold]
+        others = [row for row in rows if row not in own]
+        order = brute_force.label_order(rows)
+        model = brute_force.NaiveBayes(others, order, size, smoothing=smoothing)
+        return brute_force.weighted_f1([(row[1], model.predict(row[2])[0]) for row in own])
+
+    set_conf(MODEL_CELLS.key, cells)
+    for size, smoothing, found in tuning.search_naive_bayes(training, sizes, [1, 5], folds=2):
+        assert found == pytest.approx(mean(score(size, smoothing, fold) for fold in range(2)))
+
+
 def test_of_tied_points_the_simplest_wins():
     points = [
         GridPoint(500, 1, 0.7 + 1e-13),

@@ -25,7 +25,9 @@ def land_upload_files(lines: DataFrame, folder: str) -> DataFrame:
     """
     line = F.coalesce("line", F.lit(""))
     part = F.floor(F.col("line_no") / _LINES_PER_PART)
-    part_name = F.concat(F.lit("h"), F.sha2(F.to_json(F.struct("file_name", part)), 256))
+    # Two threads plan with this expression, so it must keep no state, as ``to_json`` does.
+    identity = F.concat_ws(":", F.coalesce(part.cast("string"), F.lit("")), "file_name")
+    part_name = F.concat(F.lit("h"), F.sha2(identity, 256))
     fitting = lines.where(~line.contains("\n")).select(
         part_name.alias("part"), "file_name", "line_no", line.alias("line")
     )

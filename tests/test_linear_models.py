@@ -250,6 +250,19 @@ def test_gradients_that_add_up_to_too_many_bytes_stay_on_the_executors(
         assert_same_rows(found.parameters(), expected.parameters())
 
 
+def test_support_vector_classifiers_that_are_too_large_together_take_turns(
+    spark, dense, set_conf, monkeypatch
+):
+    training, test = training_set(spark, dense.train, 90), frame(spark, dense.test)
+    whole = svm.fit(training, QUICK)
+    set_conf(limits.MODEL_CELLS.key, 90 * (len(whole.cuisines) // 3 + 1))
+    monkeypatch.delattr(weight_stores.TableWeights, "evaluate")
+    in_turns = svm.fit(training, QUICK)
+    assert in_turns.tail is not None
+    assert_same_rows(in_turns.parameters(), whole.parameters())
+    assert_same_rows(in_turns.predict(test).drop("tokens"), whole.predict(test).drop("tokens"))
+
+
 def test_overlapping_fits_release_shuffles_until_the_last_one_ends(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with ExitStack() as later:

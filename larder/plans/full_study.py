@@ -49,9 +49,13 @@ def run_full_study(
         stored[name] = output.read()
         return stored[name]
 
+    def search() -> DataFrame:
+        # The smoothing curve reads the clean recipes again.
+        study.training = study.stored_training
+        return tuning.grid_table(spark, study.grid, settings.metric)
+
     def train_and_evaluate() -> None:
-        metric = settings.metric
-        grid = keep("cross_validate_grid", lambda: tuning.grid_table(spark, study.grid, metric))
+        grid = keep("cross_validate_grid", search)
         study.grid = [tuning.GridPoint(*point) for point in grid.drop("is_best").collect()]
         study.tuned_predictions = keep("tuned_predictions", lambda: study.tuned_predictions)
         keep("tuned_model_report", lambda: reports.tuned_report(study))

@@ -36,20 +36,22 @@ _STAGES = {
 }
 
 
-def clean_training_set(training_side: DataFrame) -> DataFrame:
+def clean_training_set(training_side: DataFrame, class_column: str = "cuisine") -> DataFrame:
     """The lowest ``id`` of each list with one ``cuisine``, with its ``tokens`` and ``n_copies``.
 
     Both rules are settled in one aggregate, so copies are combined before the only shuffle and
-    nothing is joined back. Spark sorts the lists for it, which the leading hash speeds up.
+    nothing is joined back. Spark sorts the lists for it, which the leading hash speeds up. With
+    a ``class_column`` of numbers in place of the cuisine, it need not sort them at all.
     """
     lists = sort_tokens(training_side).groupBy(F.xxhash64("tokens").alias("_hash"), "tokens")
     merged = lists.agg(
         F.min("id").alias("id"),
-        F.min("cuisine").alias("cuisine"),
-        F.max("cuisine").alias("last_cuisine"),
+        F.min(class_column).alias(class_column),
+        F.max(class_column).alias("_last_class"),
         F.count("*").alias("n_copies"),
     )
-    return merged.where("cuisine = last_cuisine").select("id", "cuisine", "tokens", "n_copies")
+    agreed = merged.where(F.col(class_column) == F.col("_last_class"))
+    return agreed.select("id", class_column, "tokens", "n_copies")
 
 
 def _in_training(side: Column) -> Column:

@@ -73,7 +73,8 @@ def fill_missing_cuisines(study: Study, folder: str) -> DataFrame:
     any more. Predicted rows are marked as ``filled`` and have the prediction's ``probability``.
     """
     best = study.best_point
-    clean = study.classes.with_label(clean_training_set(labelled(study.recipes)))
+    numbered = study.classes.with_label(labelled(study.recipes))
+    clean = clean_training_set(numbered, "label").withColumn("cuisine", study.classes.name_of())
     training = TrainingSet(clean, study.classes, best.num_features)
     model = NaiveBayesModel.fit(training, best.smoothing)
 

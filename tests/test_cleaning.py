@@ -13,7 +13,7 @@ from larder.queries.inputs import recipe_study
 from larder.sources.versioned import VersionedFolder
 from tests import brute_force
 from tests.compare import rows_of
-from tests.frames import frame
+from tests.frames import frame, plan_of
 
 BLOCKLIST = "list_id bigint, entries array<string>"
 
@@ -57,6 +57,13 @@ def test_clean_training_set(recipes):
     ]
 
 
+def test_cleaning_by_label_keeps_the_same_recipes_without_sorting_them(recipes):
+    known, classes = recipes.where("cuisine IS NOT NULL"), Classes.of(recipes)
+    clean = clean_training_set(classes.with_label(known), "label")
+    assert rows_of(clean) == rows_of(classes.with_label(clean_training_set(known)), *clean.columns)
+    assert "SortAggregate" not in plan_of(clean)
+
+
 def test_blocklist_entries_match_only_as_stored(spark, recipes):
     entries = [["egg", "rice"]] * 2 + [["lime", "corn"], ["Oil"], ["kale", None], [], None]
     allowed = exclude_blocked(recipes, frame(spark, enumerate(entries), BLOCKLIST))

@@ -18,6 +18,7 @@ def plans_of(spark, name, data_dir):
     ("name", "sets_of_recipes"),
     [
         ("tuned_model_report", 2),
+        ("fill_missing_cuisines", 3),
     ],
 )
 def test_tuning_hashes_each_set_of_recipes_in_one_job(spark, awkward_dir, name, sets_of_recipes):

@@ -68,22 +68,35 @@ def count_at_sizes(
     """The ``TERM_COUNTS`` at divisors of the vectors' feature count. All use ``extra_bucket``."""
     folds, labels = vectors["fold"].to_numpy(), vectors["label"].to_numpy()
     tf, order = arrays.matrix_of(vectors["buckets"], vectors["tf"]), np.lexsort((labels, folds))
-    ranks, repeats = np.argsort(order).repeat(tf.lengths), tf.values.astype(np.int64)
-    extras = (extra_bucket << 32) + np.arange(len(vectors))
+    folds, labels, repeats = folds[order], labels[order], tf.values.astype(np.int64)
+    new_group = np.append(False, (folds[1:] != folds[:-1]) | (labels[1:] != labels[:-1]))
+    groups = new_group.cumsum(dtype=np.min_scalar_type(new_group.sum()))
+    ranks, hashes = np.argsort(order).repeat(tf.lengths).repeat(repeats), tf.columns.repeat(repeats)
+    # A token is one number: its bucket above the rank of its recipe by fold and label.
+    tokens = np.empty(len(vectors) + len(hashes), np.int64)
+    (extras, own), (recipes, buckets) = np.split(tokens, [len(vectors)]), _halves(tokens)
     for index, size in sizes.items():
-        # A token is one number: its bucket above the rank of its recipe by fold and label.
-        tokens = np.append(extras, ((tf.columns % size << 32) + ranks).repeat(repeats))
+        extras[:] = (extra_bucket << 32) + np.arange(len(vectors))
+        np.remainder(hashes, size, out=own)
+        own <<= 32
+        own += ranks
         tokens.sort()
-        recipes = order[tokens.astype(np.uint32)]
-        cells = np.stack([folds[recipes], labels[recipes], tokens >> 32], dtype=np.int32)
-        new_user, new_cell = np.ones((2, len(tokens)), bool)
-        new_user[1:], new_cell[1:] = tokens[1:] != tokens[:-1], np.diff(cells).any(axis=0)
-        starts = np.flatnonzero(new_cell)
-        counts = np.add.reduceat(new_user, starts), np.diff(starts, append=len(tokens))
-        columns = [np.full(len(starts), index, np.int32), *cells.take(starts, axis=1), *counts]
+        group, new_cell = groups[recipes], np.ones(len(tokens), bool)
+        new_cell[1:] = (buckets[1:] != buckets[:-1]) | (group[1:] != group[:-1])
+        starts, repeated = np.flatnonzero(new_cell), np.flatnonzero(tokens[1:] == tokens[:-1])
+        tf_sum, first = np.diff(starts, append=len(tokens)), recipes[starts]
+        n_repeated = np.bincount(starts.searchsorted(repeated, "right") - 1, minlength=len(starts))
+        cells = np.full(len(starts), index), folds[first], labels[first], buckets[starts]
+        columns = [*np.stack(cells, dtype=np.int32), tf_sum - n_repeated, tf_sum]
         yield pa.record_batch(columns, [field.split()[0] for field in TERM_COUNTS.split(",")])
 
 
+def _halves(numbers: np.ndarray) -> np.ndarray:
+    """Views of the lower and of the upper 32 bits."""
+    halves = numbers.view(np.int32).reshape(-1, 2).T
+    return halves if np.little_endian else halves[::-1]
+
+
 class ClassSums(NamedTuple):
     """What Naive Bayes needs besides the buckets. ``sizes`` and ``totals`` are variant by class."""
 

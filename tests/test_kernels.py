@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +123,23 @@ def test_only_close_calls_are_scored_at_every_smoothing_value(monkeypatch):
     assert height // 6 < sum(scored) < height // 2
     monkeypatch.setattr(bayes, "_TABLE_CELLS", 0)
     assert found == outcomes()
+
+
+def test_terms_are_counted_exactly_with_few_copies_of_the_tokens():
+    rows = np.random.default_rng(3).integers(0, 700, (5000, 10))
+    folds, labels, tf = np.arange(len(rows)) % 2, np.arange(len(rows)) % 3, 1 + (rows == 5)
+    columns = {"fold": folds, "label": labels, "buckets": list(rows), "tf": list(tf * 1.0)}
+    batch, doc_freq, tf_sum = pa.record_batch(columns), Counter(), Counter()
+    for fold, label, buckets, repeats in zip(folds, labels, rows, tf):
+        cells = [(4, fold, label, bucket) for bucket in (-1, *(buckets % 7).repeat(repeats))]
+        doc_freq.update(set(cells))
+        tf_sum.update(cells)
+    _, counted = bayes.count_at_sizes(batch, {0: 100, 4: 7}, -1)
+    found = sorted(tuple(row.values()) for row in counted.to_pylist())
+    assert found == sorted((*cell, doc_freq[cell], tf_sum[cell]) for cell in tf_sum)
+
+    tracemalloc.start()
+    list(bayes.count_at_sizes(batch, {0: 100, 1: 140}, -1))
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most_bytes < 70 * rows.size

@@ -27,7 +27,7 @@ def test_tuning_hashes_each_set_of_recipes_in_one_job(spark, awkward_dir, name,
     assert sum("UDF(" in plan for plan in plans_of(spark, name, awkward_dir)) == sets_of_recipes
 
 
-@pytest.mark.parametrize("name", ["linear_svm_model"])
+@pytest.mark.parametrize("name", ["linear_svm_model", "linear_svm_predictions"])
 def test_the_binary_classifier_hashes_its_recipes_as_they_are_cleaned(spark, awkward_dir, name):
     cleaning = [plan for plan in plans_of(spark, name, awkward_dir) if "sort_array(tokens" in plan]
     assert cleaning

@@ -21,6 +21,7 @@ def plans_of(spark, name, data_dir):
         ("fill_missing_cuisines", 3),
         ("cross_validate_grid", 1),
         ("tuned_predictions", 2),
+        ("holdout_confusion_matrices", 2),
     ],
 )
 def test_tuning_hashes_each_set_of_recipes_in_one_job(spark, awkward_dir, name, sets_of_recipes):

@@ -184,12 +184,19 @@ def _summed_gains(
 
 def is_covered(vectors: pa.RecordBatch, head: BucketRows) -> np.ndarray:
     """Whether ``head`` has all the ``buckets`` that each row uses in its ``variant``."""
+    rows, _ = outside_head(vectors, head)
+    return np.bincount(rows, minlength=len(vectors)) == 0
+
+
+def outside_head(vectors: pa.RecordBatch, head: BucketRows) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the key of each entry whose bucket is not in ``head``."""
     rows = pc.list_parent_indices(vectors["buckets"]).to_numpy()
     variants = vectors["variant"].to_numpy().astype(np.int64)
     keys = variants[rows] * VARIANT_STRIDE + vectors["buckets"].flatten().to_numpy()
     numbered = pc.dictionary_encode(keys)
     _, known = arrays.locate(numbered.dictionary.to_numpy(), head.keys)
-    return np.bincount(rows[~known[numbered.indices.to_numpy()]], minlength=len(vectors)) == 0
+    rare = ~known[numbered.indices.to_numpy()]
+    return rows[rare], keys[rare]
 
 
 def by_variant(

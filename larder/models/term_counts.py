@@ -10,8 +10,8 @@ told apart by a ``variant`` column that counts from 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -31,7 +31,7 @@ from larder.operators.features import (
     shared_hashings,
     vector_entries,
 )
-from larder.operators.joins import lookup, shuffled_lookup, union_all
+from larder.operators.joins import shuffled_lookup, union_all
 from larder.operators.labels import Classes
 from larder.runtime.limits import MODEL_CELLS
 from larder.runtime.scratch import materialize
@@ -42,6 +42,9 @@ _VALUES_PER_CELL = 4
 # The size of the vectors that a task counts at once.
 _COUNTED_BYTES = 24 * 1024 * 1024
 
+# Stands in for a null fold while terms are counted.
+_MISSING_FOLD = -(2**31)
+
 
 def count_terms(vectors: DataFrame, *by: str, copies: Column | int = 1) -> DataFrame:
     """For each group and ``bucket``: the recipes that use it, ``doc_freq``, and their ``tf_sum``.
@@ -60,36 +63,44 @@ def count_terms_at_sizes(recipes: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return count_shared_vectors(hash_tokens_at_sizes(recipes, sizes), sizes)
 
 
+def counted_for(training: TrainingSet, feature_counts: Iterable[int]) -> TrainingSet:
+    """The same set with its vectors and their counts stored, so that it is counted only once."""
+    training = training.hashed_for(feature_counts)
+    stored = training.stored
+    if stored.counts is not None:
+        return training
+    counts = count_shared_vectors(stored.vectors.fillna({"fold": _MISSING_FOLD}), stored.sizes)
+    counts = counts.withColumn("fold", F.nullif("fold", F.lit(_MISSING_FOLD)))
+    return replace(training, stored=stored._replace(counts=materialize(counts)))
+
+
 def count_training_terms(training: TrainingSet) -> DataFrame:
-    """``count_terms`` by ``label`` of a whole training set, from its stored vectors if any."""
+    """``count_terms`` by ``label`` of a whole training set; if stored, the sum of its folds."""
     if training.num_features not in training.stored_sizes:
         return count_terms(training.vectors(), "label")
-    one_fold = training.stored.vectors.withColumn("fold", F.lit(0))
-    counts = count_shared_vectors(one_fold, training.stored_sizes, only=training.num_features)
-    return counts.drop("size_index", "fold")
+    stored = counted_for(training, training.stored_sizes).stored
+    by_fold = stored.counts.where(F.col("size_index") == stored.sizes.index(training.num_features))
+    return by_fold.groupBy("label", "bucket").agg(
+        F.sum("doc_freq").alias("doc_freq"), F.sum("tf_sum").alias("tf_sum")
+    )
 
 
-def count_shared_vectors(
-    vectors: DataFrame, sizes: Sequence[int], only: int | None = None
-) -> DataFrame:
-    """Count what ``hash_tokens_at_sizes`` gave, at all these sizes or at ``only`` one of them.
+def count_shared_vectors(vectors: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Count what ``hash_tokens_at_sizes`` gave, at all these sizes.
 
     Tasks count whole batches, which spares the aggregate a row for every token at every size.
     """
 
     def partial_counts(group: dict[int, int]) -> DataFrame:
-        wanted = {index: size for index, size in group.items() if only in (None, size)}
-
         def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.joined(batches, _COUNTED_BYTES):
-                yield from kernel.count_at_sizes(batch, wanted, EVERY_RECIPE)
+                yield from kernel.count_at_sizes(batch, group, EVERY_RECIPE)
 
         own = vectors.where(F.col("size_index") == min(group)).dropna(subset="fold")
         columns = own.selectExpr("int(fold) AS fold", "int(label) AS label", "buckets", "tf")
         return columns.mapInArrow(count_task, kernel.TERM_COUNTS)
 
-    groups = (group for _, group in shared_hashings(sizes) if only in (None, *group.values()))
-    counts = union_all(map(partial_counts, groups))
+    counts = union_all(partial_counts(group) for _, group in shared_hashings(sizes))
     return counts.groupBy("size_index", "fold", "label", "bucket").agg(
         F.sum("doc_freq").alias("doc_freq"), F.sum("tf_sum").alias("tf_sum")
     )
@@ -185,9 +196,7 @@ class TermCounts:
         fields = ["variant", "buckets", "tf"]
         if self.tail is None:
             return vectors.withColumn("_input", F.struct(*fields))
-        head_keys = self.spark.createDataFrame(pa.table({"key": self._head_rows.keys}))
-        entries = vector_entries(vectors, "id", "variant").select("id", "variant", _key())
-        rare = materialize(lookup(entries, head_keys, ["key"], "left_anti"))
+        rare = materialize(self._rare_entries(vectors))
         cell = ["key", "label", "doc_freq", "tf_sum"]
         tails = (
             shuffled_lookup(rare, self.tail.select(*cell), ["key"], "inner")
@@ -197,6 +206,22 @@ class TermCounts:
         carrying = vectors.join(tails.hint("merge"), ["id", "variant"], "left")
         return carrying.select(*vectors.columns, F.struct(*fields, "tail").alias("_input"))
 
+    def _rare_entries(self, vectors: DataFrame) -> DataFrame:
+        """The ``id``, ``variant`` and ``key`` of each entry whose bucket is not in the head.
+
+        Tasks hold the head anyway, so the many other entries need not become rows or be joined.
+        """
+        head = self.shared_head
+
+        def rare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            buckets = kernel.BucketRows(*head.value)
+            for batch in batches:
+                rows, keys = kernel.outside_head(batch, buckets)
+                yield batch.drop_columns("buckets").take(rows).append_column("key", pa.array(keys))
+
+        own = vectors.select("id", "variant", "buckets")
+        return own.mapInArrow(rare_task, f"{own.drop('buckets').schema.toDDL()}, key bigint")
+
 
 def _bucket_usage(cells: DataFrame) -> DataFrame:
     return cells.groupBy("key").agg(F.sum("doc_freq").alias("doc_freq"), F.count("*").alias("n"))

@@ -15,11 +15,15 @@ from larder.runtime.scratch import materialize
 
 
 class StoredVectors(NamedTuple):
-    """The ``vectors`` that ``hash_tokens_at_sizes`` gave for these recipes and sizes."""
+    """The ``vectors`` that ``hash_tokens_at_sizes`` gave for these recipes and sizes.
+
+    Once their terms have been counted by fold, those ``counts`` are kept with them.
+    """
 
     recipes: DataFrame
     sizes: tuple[int, ...]
     vectors: DataFrame
+    counts: DataFrame | None = None
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.models import gradient_fit
 from larder.models.kernels.linear import Loss, hinge_loss
 from larder.models.naive_bayes import evaluate_variants
-from larder.models.term_counts import TermCounts, count_shared_vectors
+from larder.models.term_counts import TermCounts, counted_for
 from larder.models.training_set import TrainingSet
 from larder.operators import metrics
 from larder.operators.features import shared_hashings
@@ -61,10 +61,10 @@ def search_by_metrics(
     """
     metrics.check_measures(*measures)
     sizes, smoothings = sorted(set(feature_counts)), sorted(set(smoothings))
-    vectors = training.hashed_for(sizes).stored.vectors
+    stored = counted_for(training, sizes).stored
+    vectors, by_fold = stored.vectors, stored.counts
     variant = F.expr(f"size_index * {folds} + fold")
     other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))")
-    by_fold = count_shared_vectors(vectors, sizes)
     counts = TermCounts.from_counts(
         by_fold.withColumn("fold", other_folds).withColumn("variant", variant),
         training.classes,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.models import naive_bayes, tuning
 from larder.models.naive_bayes import NaiveBayesModel
+from larder.models.term_counts import counted_for
 from larder.models.training_set import TrainingSet
 from larder.operators import metrics, splits
 from larder.operators.cleaning import clean_training_set
@@ -147,8 +148,8 @@ class Study:
 
     @computed_once
     def hashed_training(self) -> TrainingSet:
-        """The same with stored vectors for a search and its refits. ``training`` then uses it."""
-        self.training = self.training.hashed_for(self.feature_counts)
+        """The same with stored vectors and counts for tuning. ``training`` then uses it."""
+        self.training = counted_for(self.training, self.feature_counts)
         return self.training
 
     @computed_once

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
+from larder.models.naive_bayes import NaiveBayesModel
+from larder.models.term_counts import count_training_terms
 from larder.queries.catalog import QUERIES
-from tests.frames import recorded_plans
+from larder.queries.inputs import recipe_study
+from larder.runtime import limits
+from tests.compare import assert_same_rows, rows_of
+from tests.frames import recorded_plans, training_set
 
 
 def plans_of(spark, name, data_dir):
@@ -33,3 +41,36 @@ def test_the_binary_classifier_hashes_its_recipes_as_they_are_cleaned(spark, awk
     cleaning = [plan for plan in plans_of(spark, name, awkward_dir) if "sort_array(tokens" in plan]
     assert cleaning
     assert all("UDF(" in plan for plan in cleaning)
+
+
+def test_refits_add_up_the_counts_of_the_search_without_reading_a_recipe(spark, awkward_dir):
+    study = recipe_study(spark, awkward_dir)
+    size = study.grid[-1].num_features
+    with recorded_plans(spark) as plans:
+        cells = study.naive_bayes_at(size, 1).counts.cells()
+    assert plans
+    assert not any("buckets" in plan or "tokens" in plan for plan in plans)
+    expected = count_training_terms(replace(study.training, num_features=size, stored=None))
+    assert rows_of(cells, *expected.columns) == rows_of(expected)
+
+
+def test_a_refit_also_counts_the_recipes_that_are_in_no_fold(spark):
+    training = training_set(spark, [(key, "ab"[key % 2], [str(key % 3)]) for key in range(20)], 7)
+    some_folds = training.recipes.withColumn("fold", F.expr("IF(id < 9, fold, NULL)"))
+    stored = replace(training, recipes=some_folds).hashed_for([3, 7])
+    assert rows_of(count_training_terms(stored)) == rows_of(count_training_terms(training))
+
+
+def test_rare_buckets_are_found_in_one_pass_that_shuffles_no_entry(spark, set_conf):
+    rows = [(key, "aabc"[key % 4], [str(key % 3), str(key % 23)]) for key in range(60)]
+    training = training_set(spark, rows, 30)
+    whole = NaiveBayesModel.fit(training).predict(training.recipes)
+    set_conf(limits.MODEL_CELLS.key, 40)
+    set_conf(limits.SMALL_TABLE_ROWS.key, 1)
+    model = NaiveBayesModel.fit(training)
+    with recorded_plans(spark) as plans:
+        divided = model.predict(training.recipes)
+    (search,) = [plan for plan in plans if "UDF(" in plan]
+    assert "hashpartitioning" not in search
+    assert "Generate" not in search
+    assert_same_rows(divided.drop("tokens"), whole.drop("tokens"))

@@ -164,13 +164,17 @@ class NaiveBayesModel:
     def n_train(self) -> int:
         return int(self.counts.sizes.sum())
 
-    def predict(self, recipes: DataFrame) -> DataFrame:
-        """Add the ``predicted`` cuisine and its ``score``; no rows if nothing was trained on."""
-        return self._winners(recipes, normalized=False)
+    def predict(self, recipes: DataFrame, **others: NaiveBayesModel) -> DataFrame:
+        """Add the ``predicted`` cuisine and its ``score``; no rows if a model is untrained.
+
+        Other models add their cuisines under the given names, in the same pass. Those that are
+        made of the same counts also share the recipes' vectors.
+        """
+        return self._winners(recipes, others, normalized=False)
 
     def predict_with_probability(self, recipes: DataFrame) -> DataFrame:
         """Add the ``predicted`` cuisine and its ``probability``."""
-        winners = self._winners(recipes, normalized=True)
+        winners = self._winners(recipes, {}, normalized=True)
         return winners.withColumn("probability", F.exp("score")).drop("score")
 
     def probabilities(self, recipes: DataFrame) -> DataFrame:
@@ -262,7 +266,19 @@ class NaiveBayesModel:
         model = cls(counts, saved["smoothing"])
         return model if saved["class_weights"] is None else model.weighted(saved["class_weights"])
 
-    def _winners(self, recipes: DataFrame, normalized: bool) -> DataFrame:
+    def _winners(
+        self, recipes: DataFrame, others: Mapping[str, NaiveBayesModel], normalized: bool
+    ) -> DataFrame:
+        rows, inputs, winners, cuisines = recipes, {}, {}, []
+        for number, (name, model) in enumerate([("predicted", self), *others.items()]):
+            own = inputs.setdefault(id(model.counts), f"_input_{number}")
+            if own not in rows.columns:
+                rows = model._scorable(rows).select(*rows.columns, F.col("_input").alias(own))
+            winners[f"_winner_{number}"] = model._winner(own, normalized)
+            cuisines.append(model.counts.classes.name_of(f"_winner_{number}.label").alias(name))
+        return rows.withColumns(winners).select(*recipes.columns, *cuisines, "_winner_0.score")
+
+    def _winner(self, inputs: str, normalized: bool) -> Column:
         head, sums, smoothing = self.counts.shared_head, self._sums(), self.smoothing
 
         @F.arrow_udf("struct<label: int, score: double>")
@@ -270,9 +286,7 @@ class NaiveBayesModel:
             buckets = kernel.BucketRows(*head.value)
             return kernel.classify(batch, buckets, sums, smoothing, normalized)
 
-        scored = self._scorable(recipes).withColumn("_winner", evaluated_once(classify)("_input"))
-        predicted = self.counts.classes.name_of("_winner.label").alias("predicted")
-        return scored.select(*recipes.columns, predicted, "_winner.score")
+        return evaluated_once(classify)(inputs)
 
     def _scorable(self, recipes: DataFrame) -> DataFrame:
         vectors = hash_tokens(recipes, self.num_features).withColumn("variant", F.lit(0))

@@ -74,9 +74,7 @@ def model_report(study: Study, model: Model) -> DataFrame:
 
 def confusion_matrices(study: Study) -> DataFrame:
     """The non-empty confusion cells of the ``tuned`` and the ``untuned`` model."""
-    predictions = {"tuned": study.tuned_predictions, "untuned": study.untuned_predictions}
-    cells = {name: metrics.confusion_cells(rows) for name, rows in predictions.items()}
-    return union_tagged("model", cells)
+    return metrics.confusion_cells(study.predictions_by_model(), "model")
 
 
 def smoothing_curve(study: Study) -> DataFrame:

@@ -16,6 +16,7 @@ from larder.models.training_set import TrainingSet
 from larder.operators import metrics, splits
 from larder.operators.cleaning import clean_training_set
 from larder.operators.features import default_num_features
+from larder.operators.joins import union_tagged
 from larder.operators.labels import Classes, labelled
 from larder.operators.tokenize import tokenize
 from larder.runtime.execution import computed_once, concurrently
@@ -198,5 +199,19 @@ class Study:
         point = {"num_features": F.lit(model.num_features), "smoothing": F.lit(model.smoothing)}
         return model.predict(self.test).drop("tokens").withColumns(point)
 
+    def predictions_by_model(self) -> DataFrame:
+        """Each test recipe's ``cuisine`` and ``predicted`` one by the tuned and untuned ``model``.
+
+        One pass serves both, unless the predictions of either are already there.
+        """
+        if {"tuned_predictions", "untuned_predictions"} & vars(self).keys():
+            parts = {"tuned": self.tuned_predictions, "untuned": self.untuned_predictions}
+            pairs = {name: rows.select("cuisine", "predicted") for name, rows in parts.items()}
+            return union_tagged("model", pairs)
+        scored = self.tuned_model.predict(self.test, untuned=self.untuned_model)
+        both = scored.withColumnRenamed("predicted", "tuned")
+        rows = both.unpivot("cuisine", ["tuned", "untuned"], "model", "predicted")
+        return rows.select("model", "cuisine", "predicted")
+
     def _with_side(self, rows: DataFrame) -> DataFrame:
         return labelled(rows).withColumn("side", self.side)

@@ -74,3 +74,20 @@ def test_rare_buckets_are_found_in_one_pass_that_shuffles_no_entry(spark, set_co
     assert "hashpartitioning" not in search
     assert "Generate" not in search
     assert_same_rows(divided.drop("tokens"), whole.drop("tokens"))
+
+
+def test_both_confusion_matrices_come_from_one_pass_over_the_test_side(awkward_result):
+    _, plan = awkward_result("holdout_confusion_matrices")
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
+@pytest.mark.parametrize("cells", [40, 10_000])
+def test_models_predict_side_by_side_as_they_do_alone(spark, set_conf, cells):
+    set_conf(limits.MODEL_CELLS.key, cells)
+    rows = [(key, "aabc"[key % 4], [str(key % 6), str(key % 11)]) for key in range(60)]
+    training = training_set(spark, rows, 30)
+    wide, narrow = (NaiveBayesModel.fit(replace(training, num_features=n)) for n in (30, 3))
+    others, recipes = {"smooth": replace(wide, smoothing=50), "narrow": narrow}, training.recipes
+    together = wide.predict(recipes, **others)
+    for name, model in {"predicted": wide, **others}.items():
+        assert rows_of(together, "id", name) == rows_of(model.predict(recipes), "id", "predicted")
